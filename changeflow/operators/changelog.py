@@ -77,6 +77,16 @@ def insert_select(rows: DataFrame, target: T.StructType | str) -> DataFrame:
     return rows.select(*_by_position(rows.schema, as_schema(target)))
 
 
+def log_schema(source: T.StructType | str) -> T.StructType:
+    """The columns of a keyed table's log: ``seq``, ``op``, and each of the table's twice."""
+    images = [
+        T.StructField(f"{side}_{field.name}", field.dataType)
+        for side in ("before", "after")
+        for field in as_schema(source)
+    ]
+    return T.StructType([*as_schema("seq BIGINT, op STRING"), *images])
+
+
 def typed_changes(log: DataFrame, source: T.StructType | str, target: KeyedSchema) -> DataFrame:
     """Pack a log's ``before_<column>`` and ``after_<column>`` into target rows, by position."""
     source = as_schema(source)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import field_count, integer_at, string_at, with_objects
 from changeflow.jobs.alert import alert_digest, alert_on_changes, alert_with_cooldown, deliver_backlog
+from changeflow.operators import alerts, startup
 from changeflow.operators.alerts import MESSAGE_SCHEMA, alert_payload
 from changeflow.plans.frames import computed_once
 from changeflow.queries.inputs import Recording
 from changeflow.sinks.stand_ins import accept_everything, fail_by_row_id
 from changeflow.sinks.webhook import Webhook
+from changeflow.sources.catalog import TABLE
+from changeflow.sources.envelope_lines import POSITION, first_per_position
 from changeflow.sources.replay import Replay
 
 ALERTED_TABLE = "store.users"
@@ -44,6 +47,20 @@ def alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def startup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of all tables that are new to a job which starts midway through the log."""
+    lines = Recording(spark, data_dir).envelopes()
+    start = startup.end_of_log(lines.where(F.col("arrived_at") < ALERTS_START_AT), POSITION)
+    new = startup.startup_latest(lines, POSITION, start)
+    return first_per_position(new.select(*POSITION, "line_id", *TABLE, "op"))
+
+
+def after_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new row of every valid line as JSON text without its null fields; deletes have none."""
+    images = alerts.after_image(Recording(spark, data_dir).envelopes())
+    return images.select("line_id", *TABLE, "content")
+
+
 def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap every document in a chat message, and read the message back."""
     texts = Recording(spark, data_dir)["documents"].selectExpr("doc_id", "text AS content")

@@ -11,8 +11,8 @@ from changeflow.functions.json_values import field_count, number_at, text_at, wi
 from changeflow.jobs.archive import PARTITIONS, archive_records, read_archive
 from changeflow.jobs.capture import capture_to_folder, capture_to_topic, capture_window_counts
 from changeflow.jobs.relay import relay_records
+from changeflow.operators import envelopes, startup
 from changeflow.operators.filters import Subscription, fan_out
-from changeflow.operators.startup import snapshot_scan
 from changeflow.operators.temporals import normalize_temporals
 from changeflow.operators.validation import validate_records
 from changeflow.operators.windows import window_label
@@ -156,12 +156,37 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def startup_initial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first run's tables as one change frame: their snapshots, then each later change once."""
+    data = Recording(spark, data_dir)
+    changes = data.snapshot_and_changes(data["source_tables"].where("capture_run = 1"))
+    return changes.select(*ROW, "seq", "op", "before_image", "after_image").distinct()
+
+
+def new_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the first run's capture lacks of the tables that the second run adds."""
+    data = Recording(spark, data_dir)
+    wanted = data.captured_tables()
+    missed = startup.new_table_backfill(
+        wanted.where("capture_run = 1"), wanted, data["snapshot_rows"], data.changes()
+    )
+    return missed.select(*ROW, "seq", "op", "before_image", "after_image").distinct()
+
+
+def flat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of every table in the log as a flat envelope, to refill a consumer in bulk."""
+    data = Recording(spark, data_dir)
+    changes = data.changes().select(*ROW, "seq", "op", "ts_sec", "before_image", "after_image")
+    flat = envelopes.flat_envelope(changes.distinct(), data["source_columns"])
+    return flat.select("seq", *ROW, "envelope")
+
+
 def snapshot_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bookings as snapshot changes, converted by declared type, and read the images back."""
     data, table = Recording(spark, data_dir), "campus.bookings"
     sql_types = declared_types(data["source_columns"].where(is_table(table)))[table]
     rows = normalize_temporals(data["bookings"], sql_types)
-    changes = snapshot_scan(rows, "booking_id", data.snapshot_position(table))
+    changes = startup.snapshot_scan(rows, "booking_id", data.snapshot_position(table))
     texts = ("booked_on", "due_days", "start_micros", "local_at", "created_at", "legacy_day")
     return with_objects(write_table(changes, data.path("snapshot")), image="after_image").select(
         F.col("row_id").alias("booking_id"),
