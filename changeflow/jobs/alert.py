@@ -18,10 +18,11 @@ from changeflow.operators.windows import TEN_MINUTES, time_window, window_label,
 from changeflow.plans.frames import cached, union_all
 from changeflow.plans.skew import salted_join
 from changeflow.sinks.console import console_sink
-from changeflow.sinks.webhook import Webhook, post_messages
+from changeflow.sinks.webhook import OUTCOME_SCHEMA, Webhook, post_messages
 from changeflow.sources.catalog import TABLE, is_table
 from changeflow.sources.envelope_lines import (
     POSITION,
+    POSITION_SCHEMA,
     changed_row_id,
     first_per_position,
     parse_lines,
@@ -36,6 +37,7 @@ from changeflow.streaming.runner import JobOptions
 
 ALERT_INTERVAL = "10 minutes"
 
+_MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, line_id BIGINT, body STRING"
 _DIGEST_KEY = ["window_start", "window_end", *TABLE]
 _DIGEST_KEY_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, db_name STRING, table_name STRING"
 
@@ -54,19 +56,21 @@ def alert_on_changes(
     runs keep that. A failed post is recorded and not retried. After a crash, the posts of the
     unfinished batch are repeated, so each alert goes out at least once.
     """
-    deliveries = BatchFolder(lines.spark, output)
+    deliveries = BatchFolder(lines.spark, output, f"{_MESSAGE_SCHEMA}, {OUTCOME_SCHEMA}")
     start = options.remembered(
-        lines.spark, "start-position", lambda: end_of_log(valid_lines(parse_lines(lines.read())), POSITION)
+        lines.spark,
+        "start-position",
+        lambda: end_of_log(valid_lines(parse_lines(lines.read())), POSITION),
     )
 
     def narrow(valid: DataFrame) -> DataFrame:
         return _images_of(startup_latest(valid, POSITION, start), table)
 
     def post(changes: DataFrame, batch: int) -> None:
-        outcomes = post_messages(_messages(changes, mentions).select(*POSITION, "line_id", "body"), webhook)
-        deliveries.append(outcomes, batch)
+        messages = _messages(changes, mentions).select(*POSITION, "line_id", "body")
+        deliveries.append(post_messages(messages, webhook), batch)
         if options.console:
-            console_sink(deliveries.read_batch(batch, outcomes.schema), batch)
+            console_sink(deliveries.written_by(batch), batch)
 
     follow_envelopes(lines, narrow, post, replace(options, interval=options.interval or ALERT_INTERVAL))
     return deliveries
@@ -96,7 +100,9 @@ def alert_with_cooldown(
     the row's next alert says how many there were.
     """
     spark = lines.spark
-    outbox = BatchFolder(spark, output)
+    outbox = BatchFolder(
+        spark, output, f"{_MESSAGE_SCHEMA}, row_id BIGINT, arrived_at TIMESTAMP, n_held BIGINT"
+    )
     last_alerts = KeyedTable(
         spark,
         options.state_path("last_alerts"),
@@ -121,12 +127,11 @@ def alert_with_cooldown(
             # A row has at most one entry per cooldown here, however busy it is.
             held = F.lag("weight", 1, 1).over(Window.partitionBy("row_id").orderBy("time")) - 1
             chosen = workspace.save(chosen.withColumn("n_held", held))
-            sent = _messages(alerts.join(chosen.select("origin", "n_held"), "origin"), mentions)
-            sent = sent.select(*POSITION, "line_id", "row_id", "arrived_at", "n_held", "body")
-            outbox.append(sent, batch)
+            sent = alerts.join(chosen.select("origin", "n_held"), "origin")
+            outbox.append(_messages(sent, mentions), batch)
             last_alerts.upsert(chosen, batch)
         if options.console:
-            console_sink(outbox.read_batch(batch, sent.schema), batch)
+            console_sink(outbox.written_by(batch), batch)
 
     follow_envelopes(lines, lambda valid: _images_of(valid, table), choose, options)
     return outbox

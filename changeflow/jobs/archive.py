@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import instant_from_seconds, utc_day
-from changeflow.sources.catalog import TABLE
+from changeflow.sources.catalog import TABLE, TABLE_SCHEMA
 from changeflow.sources.change_records import RECORD_SCHEMA, sound_changes
 from changeflow.storage.paths import SharedFolder
 
@@ -35,5 +35,5 @@ def archive_records(records: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived records, with their database, table and day."""
-    schema = f"{RECORD_SCHEMA}, db_name STRING, table_name STRING, change_day DATE"
+    schema = f"{RECORD_SCHEMA}, {TABLE_SCHEMA}, change_day DATE"
     return spark.read.schema(schema).parquet(path)

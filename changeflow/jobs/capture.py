@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 
 from changeflow.functions.temporal_text import DEFAULT_ZONE, TemporalFormat
 from changeflow.operators.envelopes import flat_envelope
-from changeflow.operators.windows import TEN_MINUTES, window_change_count, window_label
+from changeflow.operators.windows import (
+    TEN_MINUTES,
+    WINDOW_KEY,
+    WINDOW_SCHEMA,
+    window_change_count,
+    window_label,
+)
 from changeflow.sinks.console import console_sink
 from changeflow.sinks.topics import Topic, unkeyed_records
-from changeflow.sources.change_records import ROW
+from changeflow.sources.change_records import ROW_SCHEMA
 from changeflow.storage.tables import BatchFolder, RunningTotals
 from changeflow.streaming.mixed_log import CaptureSource, follow_tables
 from changeflow.streaming.runner import JobOptions
@@ -30,13 +36,12 @@ def capture_to_folder(
     style: TemporalFormat = TemporalFormat(),
 ) -> BatchFolder:
     """Write each snapshot row and change as a flat ``envelope``, next to its row key and ``seq``."""
-    folder = BatchFolder(source.spark, output)
+    folder = BatchFolder(source.spark, output, f"{ROW_SCHEMA}, seq BIGINT, envelope STRING")
 
     def write(changes: DataFrame, batch: int) -> None:
-        envelopes = flat_envelope(changes, source.columns, style).select(*ROW, "seq", "envelope")
-        folder.append(envelopes, batch)
+        folder.append(flat_envelope(changes, source.columns, style), batch)
         if options.console:
-            console_sink(envelopes.select("envelope"), batch)
+            console_sink(folder.written_by(batch).select("envelope"), batch)
 
     follow_tables(source, tables, write, options)
     return folder
@@ -73,12 +78,7 @@ def capture_window_counts(
 
     Nothing is ever too late to count. ``zone`` is that of the labels printed on the console.
     """
-    counts = RunningTotals(
-        source.spark,
-        output,
-        "window_start TIMESTAMP, window_end TIMESTAMP, table_name STRING, n BIGINT",
-        ["window_start", "window_end", "table_name"],
-    )
+    counts = RunningTotals(source.spark, output, f"{WINDOW_SCHEMA}, n BIGINT", WINDOW_KEY)
 
     def count(changes: DataFrame, batch: int) -> None:
         counts.add(window_change_count(changes, "read_at", size, slide), batch)

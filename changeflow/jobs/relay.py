@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from changeflow.plans.frames import as_schema
 from changeflow.sinks.console import console_sink
-from changeflow.sources.catalog import TABLE
-from changeflow.sources.change_records import CHANGE_COLUMNS, sound_changes, unsound_records
-from changeflow.sources.envelope_lines import POSITION
+from changeflow.sources.catalog import TABLE, TABLE_SCHEMA
+from changeflow.sources.change_records import RECORD_SCHEMA, sound_changes, unsound_records
+from changeflow.sources.envelope_lines import POSITION_SCHEMA
 from changeflow.sources.logs import Log
 from changeflow.storage.tables import BatchFolder, RunningTotals
 from changeflow.streaming.envelope_log import follow_envelopes
@@ -19,15 +20,15 @@ from changeflow.streaming.runner import JobOptions, Stream, run_streams
 
 def relay_lines(lines: Log, output: str, options: JobOptions) -> BatchFolder:
     """Keep the first valid line of each log position, verbatim, however late a resend comes."""
-    folder = BatchFolder(lines.spark, output)
+    schema = as_schema(f"{POSITION_SCHEMA}, line_id BIGINT, op STRING, payload STRING")
+    folder = BatchFolder(lines.spark, output, schema)
 
     def write(kept: DataFrame, batch: int) -> None:
         folder.append(kept, batch)
         if options.console:
             console_sink(kept, batch)
 
-    columns = [*POSITION, "line_id", "op", "payload"]
-    follow_envelopes(lines, lambda valid: valid.select(*columns), write, options)
+    follow_envelopes(lines, lambda valid: valid.select(*schema.names), write, options)
     return folder
 
 
@@ -44,8 +45,8 @@ def relay_records(
     both are written and before the position is saved, for instance to notify a consumer.
     """
     spark = records.spark
-    folder = BatchFolder(spark, changes_output)
-    counts = RunningTotals(spark, counts_output, "db_name STRING, table_name STRING, n BIGINT", TABLE)
+    folder = BatchFolder(spark, changes_output, f"{TABLE_SCHEMA}, {RECORD_SCHEMA}")
+    counts = RunningTotals(spark, counts_output, f"{TABLE_SCHEMA}, n BIGINT", TABLE)
     quarantine = options.quarantine_folder(spark)
 
     def write(changes: DataFrame, batch: int) -> None:
@@ -60,7 +61,7 @@ def relay_records(
 
     def handle(raw: DataFrame, batch: int) -> None:
         quarantine.append(unsound_records(raw), batch)
-        write_once(sound_changes(raw).select(*CHANGE_COLUMNS), batch)
+        write_once(sound_changes(raw), batch)
 
     run_streams(options, Stream("log", records.stream(), handle))
     return folder, counts

@@ -1,15 +1,16 @@
 """Reading an upsert topic as a stream, into either a table or a running changelog.
 
-Each function returns a stream to pass to ``run_streams``, alone or next to the topic's writer.
 ``order`` names the integer columns that order a key's records. Unusable records are quarantined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.operators.changelog import KeyedSchema
 from changeflow.operators.upserts import OFFSET_ORDER, decode_upserts, upsert_changelog
@@ -22,25 +23,32 @@ from changeflow.storage.tables import BatchFolder, KeyedTable
 from changeflow.streaming.runner import BatchHandler, JobOptions, Stream
 
 
+class TopicReader(NamedTuple):
+    """A stream to run, alone or next to the topic's writer, and the output that it keeps."""
+
+    stream: Stream
+    output: KeyedTable | BatchFolder
+
+
 def table_reader(
     topic: Log,
     table: KeyedSchema,
     output: str,
     options: JobOptions,
     order: Sequence[str] = OFFSET_ORDER,
-) -> Stream:
-    """Keep the deciding record of every key, in any order of arrival, in a ``KeyedTable``.
+) -> TopicReader:
+    """Keep the deciding record of every key, in whatever order the records arrive.
 
     Deleted keys stay, marked ``is_tombstone``, so that a stale record cannot bring them back.
     """
-    latest = _latest_records(topic.spark, output, table, order)
+    latest = KeyedTable(topic.spark, output, _effect_schema(table, order), table.keys, order)
 
     def merge(effects: DataFrame, batch: int) -> None:
         latest.upsert(effects, batch)
         if options.console:
             console_sink(latest.lookup(effects.select(*table.keys)), batch)
 
-    return _reader(topic, table, order, merge, options)
+    return TopicReader(_stream(topic, table, order, merge, options), latest)
 
 
 def changelog_reader(
@@ -49,13 +57,14 @@ def changelog_reader(
     output: str,
     options: JobOptions,
     order: Sequence[str] = OFFSET_ORDER,
-) -> Stream:
-    """Append the ``+I``, ``-U``, ``+U`` and ``-D`` rows that the records cause to a ``BatchFolder``.
+) -> TopicReader:
+    """Append the ``+I``, ``-U``, ``+U`` and ``-D`` rows that the records cause.
 
     Each key's last value is held across batches; a record at or below its position is ignored.
     """
-    held = _latest_records(topic.spark, options.state_path("held_values"), table, order)
-    folder = BatchFolder(topic.spark, output)
+    schema = _effect_schema(table, order)
+    held = KeyedTable(topic.spark, options.state_path("held_values"), schema, table.keys, order)
+    folder = BatchFolder(topic.spark, output, _effect_schema(table, order, "row_kind STRING"))
     position = F.struct(*order)
 
     def emit(effects: DataFrame, batch: int) -> None:
@@ -68,34 +77,31 @@ def changelog_reader(
             )
             # The held values go in as each key's first record; what they cause is not emitted.
             with cached(union_all([fresh, earlier])) as seeded:
-                changelog = upsert_changelog(seeded, table, order).where("_fresh").drop("_fresh")
-                folder.append(changelog, batch)
+                folder.append(upsert_changelog(seeded, table, order).where("_fresh"), batch)
         held.upsert(effects, batch)
         if options.console:
-            console_sink(folder.read_batch(batch, changelog.schema), batch)
+            console_sink(folder.written_by(batch), batch)
 
-    return _reader(topic, table, order, emit, options)
+    return TopicReader(_stream(topic, table, order, emit, options), folder)
 
 
-def _latest_records(
-    spark: SparkSession, path: str, table: KeyedSchema, order: Sequence[str]
-) -> KeyedTable:
-    positions = "".join(f"{name} BIGINT, " for name in order)
-    schema = table.extended(f"{positions}is_tombstone BOOLEAN, proc_time TIMESTAMP")
-    return KeyedTable(spark, path, schema, table.keys, order)
+def _effect_schema(
+    table: KeyedSchema, order: Sequence[str], kind: str = "is_tombstone BOOLEAN"
+) -> StructType:
+    positions = ", ".join(f"{name} BIGINT" for name in order)
+    return table.extended(f"{positions}, {kind}, proc_time TIMESTAMP")
 
 
-def _reader(
+def _stream(
     topic: Log, table: KeyedSchema, order: Sequence[str], handle: BatchHandler, options: JobOptions
 ) -> Stream:
     records = topic.stream()
     quarantine = options.quarantine_folder(topic.spark)
-    positions = [F.col(name).cast("long") for name in order]
+    schema = _effect_schema(table, order)
 
     def handle_records(decoded: DataFrame, batch: int) -> None:
         with cached(decoded):
             quarantine.append(decoded.where("NOT is_usable").select(*records.columns), batch)
-            usable = decoded.where("is_usable")
-            handle(usable.select(*table.schema.names, *positions, "is_tombstone", "proc_time"), batch)
+            handle(decoded.where("is_usable").to(schema), batch)
 
     return Stream("topic", processing_time(decode_upserts(records, table)), handle_records)

@@ -11,6 +11,8 @@ from pyspark.sql.types import TimestampType
 from changeflow.functions.clock import FIRST_MICRO, instant_from_seconds, micros_in
 from changeflow.operators.windows import (
     TEN_MINUTES,
+    WINDOW_KEY,
+    WINDOW_SCHEMA,
     processing_time,
     time_window,
     window_change_count,
@@ -23,8 +25,6 @@ from changeflow.sources.logs import Log
 from changeflow.storage.tables import BatchFolder, KeyedTable
 from changeflow.streaming.runner import JobOptions, Stream, run_streams
 
-_WINDOW_KEY = ["window_start", "window_end", "table_name"]
-
 
 def count_by_message_time(
     messages: Log,
@@ -73,7 +73,7 @@ def _instant(rows: DataFrame, name: str) -> Column:
 
 
 def _keep_updated(counts: DataFrame, output: str, options: JobOptions) -> KeyedTable:
-    table = KeyedTable(counts.sparkSession, output, counts.schema, _WINDOW_KEY)
+    table = KeyedTable(counts.sparkSession, output, counts.schema, WINDOW_KEY)
 
     def store(updated: DataFrame, batch: int) -> None:
         if table.has(batch):
@@ -102,8 +102,10 @@ def count_closed_windows(
     and would discard late messages unseen. Only the open windows are carried from batch to batch.
     """
     spark = messages.spark
-    published, too_late = BatchFolder(spark, output), BatchFolder(spark, late_output)
-    open_windows = BatchFolder(spark, options.state_path("open_windows"))
+    stream = messages.stream()
+    published = BatchFolder(spark, output, f"{WINDOW_SCHEMA}, n BIGINT")
+    open_windows = BatchFolder(spark, options.state_path("open"), f"{WINDOW_SCHEMA}, n BIGINT")
+    too_late = BatchFolder(spark, late_output, f"{WINDOW_SCHEMA}, {stream.schema.toDDL()}")
     closes_at = F.unix_micros("window_end") + micros_in(wait)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
@@ -116,14 +118,14 @@ def count_closed_windows(
         timed = with_bounds(parse_flat(arrivals).select(*arrivals.columns, "table_name", window))
         with cached(timed):
             too_late.append(timed.where(clock >= closes_at), batch)
-            counted = timed.where(clock < closes_at).selectExpr(*_WINDOW_KEY, "1L AS n")
+            counted = timed.where(clock < closes_at).selectExpr(*WINDOW_KEY, "1L AS n")
             if batch:
-                counted = counted.unionByName(open_windows.read_batch(batch - 1, counted.schema))
-            with cached(counted.groupBy(*_WINDOW_KEY).agg(F.sum("n").alias("n"))) as counts:
+                counted = counted.unionByName(open_windows.written_by(batch - 1))
+            with cached(counted.groupBy(*WINDOW_KEY).agg(F.sum("n").alias("n"))) as counts:
                 published.append(counts.where(closes_at <= now), batch)
                 open_windows.append(counts.where(closes_at > now), batch)
         if options.console:
-            console_sink(published.read_batch(batch, counted.schema), batch)
+            console_sink(published.written_by(batch), batch)
 
-    run_streams(options, Stream("messages", messages.stream(), handle))
+    run_streams(options, Stream("messages", stream, handle))
     return published, too_late

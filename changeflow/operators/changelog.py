@@ -28,7 +28,7 @@ class KeyedSchema:
     """A table's columns and its primary key."""
 
     def __init__(self, schema: T.StructType | str, keys: Sequence[str]):
-        self.schema = as_schema(schema)
+        self.schema = as_schema(schema).toNullable()
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
         if not self.keys or not set(self.keys) <= set(self.schema.names):

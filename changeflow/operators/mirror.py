@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import utc_day
 from changeflow.plans.frames import latest_per_key
 from changeflow.sources.catalog import TABLE
-from changeflow.sources.change_records import ROW
+from changeflow.sources.change_records import ROW, ROW_SCHEMA
 
-MIRROR_SCHEMA = (
-    "db_name STRING, table_name STRING, row_id BIGINT, last_seq BIGINT, "
-    "is_tombstone BOOLEAN, row_image STRING"
-)
+MIRROR_SCHEMA = f"{ROW_SCHEMA}, last_seq BIGINT, is_tombstone BOOLEAN, row_image STRING"
 
 
 def row_states(changes: DataFrame) -> DataFrame:

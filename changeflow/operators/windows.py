@@ -13,6 +13,10 @@ from changeflow.functions.temporal_text import DEFAULT_ZONE, timestamp_text
 
 TEN_MINUTES = timedelta(minutes=10)
 
+# What identifies one table's count in one window.
+WINDOW_KEY = ["window_start", "window_end", "table_name"]
+WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, table_name STRING"
+
 # Label formats; each takes a window's start and its end.
 BRACKETED = "[%s-%s]"
 HALF_OPEN = "窗口[ %s,%s ) "

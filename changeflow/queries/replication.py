@@ -13,7 +13,6 @@ from changeflow.operators import changelog, replicas
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import MEMBERS, Recording, members_schema, users_schema
 from changeflow.sinks.topics import FolderTopic
-from changeflow.storage.tables import BatchFolder, KeyedTable
 
 RESTORE_MOMENT = datetime(2024, 11, 5, tzinfo=UTC)
 
@@ -24,8 +23,7 @@ def replicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = data.replay("member_changes", "read_at")
     source, topic = data.members_source(replay.log), FolderTopic(spark, data.path("topic"))
     for _ in replay.deliveries():
-        replicate(source, users_schema(), topic, data.path("users"), data.job_options())
-    users = KeyedTable.open(spark, data.path("users"))
+        users = replicate(source, users_schema(), topic, data.path("users"), data.job_options())
     return existing(users.read()).select("user_id", "user_name", "proc_time")
 
 
@@ -34,10 +32,10 @@ def replicate_running_result_job(spark: SparkSession, data_dir: str) -> DataFram
     data = Recording(spark, data_dir)
     replay = data.replay("member_changes", "seq")
     source, topic = data.members_source(replay.log), FolderTopic(spark, data.path("topic"))
-    output = data.path("running_result")
+    output, options = data.path("running_result"), data.job_options()
     for _ in replay.deliveries():
-        replicate(source, users_schema(), topic, output, data.job_options(), running_result=True)
-    return BatchFolder(spark, output).read().select("seq", "user_id", "row_kind", "user_name", "proc_time")
+        result = replicate(source, users_schema(), topic, output, options, running_result=True)
+    return result.read().select("seq", "user_id", "row_kind", "user_name", "proc_time")
 
 
 def replicate_append_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from changeflow.jobs.topic_readers import changelog_reader, table_reader
 from changeflow.operators import upserts
 from changeflow.operators.changelog import row_effects
 from changeflow.queries.inputs import Recording, users_schema
-from changeflow.storage.tables import BatchFolder, KeyedTable
 from changeflow.storage.workspace import write_table
 from changeflow.streaming.runner import run_streams
 
@@ -68,8 +67,8 @@ def stream_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, options = data.replay("upsert_records", "sent_at"), data.job_options()
     reader = table_reader(replay.log, users_schema(), data.path("users"), options)
     for _ in replay.deliveries():
-        run_streams(options, reader)
-    users = KeyedTable.open(spark, data.path("users")).read()
+        run_streams(options, reader.stream)
+    users = reader.output.read()
     return users.selectExpr("user_id", "user_name", "is_tombstone AS is_deleted", "msg_offset")
 
 
@@ -79,8 +78,7 @@ def stream_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, options = data.replay("upsert_records", "msg_offset", 3), data.job_options()
     reader = changelog_reader(replay.log, users_schema(), data.path("changelog"), options)
     for _ in replay.deliveries():
-        run_streams(options, reader)
-    changelog = BatchFolder(spark, data.path("changelog")).read()
-    return changelog.selectExpr(
+        run_streams(options, reader.stream)
+    return reader.output.read().selectExpr(
         "int(partition_no) AS partition_no", "msg_offset", "row_kind", "user_id", "user_name"
     )

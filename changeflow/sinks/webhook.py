@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[str, bytes, float], int]
 """Posts a body to a URL within a timeout in seconds, and returns the HTTP status."""
 
+OUTCOME_SCHEMA = "outcome STRING, status INT, error STRING"
+
 # The request headers of every post.
 HEADERS = {"Content-Type": "application/json; charset=utf-8", "Accept": "application/json"}
 
@@ -54,7 +56,7 @@ def post_messages(messages: DataFrame, webhook: Webhook) -> DataFrame:
     The outcome is ``delivered``, ``refused``, ``timeout`` or ``failed``, and none of them stops
     the other posts. Every evaluation of the result posts again, so write it, then read that.
     """
-    outcome = StructType.fromDDL("outcome STRING, status INT, error STRING")
+    outcome = StructType.fromDDL(OUTCOME_SCHEMA)
     post = partial(_attempt, webhook.transport, webhook.url, webhook.timeout)
     return messages.mapInArrow(
         partial(_post_batches, post, webhook.concurrency), StructType([*messages.schema, *outcome])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from changeflow.plans.frames import collect_metadata
 
 TABLE = ["db_name", "table_name"]
+TABLE_SCHEMA = "db_name STRING, table_name STRING"
 
 
 class SnapshotPosition(NamedTuple):

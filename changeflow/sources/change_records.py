@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from changeflow.sources.catalog import TABLE
+from changeflow.sources.catalog import TABLE, TABLE_SCHEMA
 
 RECORD_SCHEMA = (
     "seq BIGINT, topic STRING, row_id BIGINT, op_name STRING, ts_sec BIGINT, "
     "before_image STRING, after_image STRING, read_at TIMESTAMP"
 )
 ROW = [*TABLE, "row_id"]
+ROW_SCHEMA = f"{TABLE_SCHEMA}, row_id BIGINT"
 CHANGE_COLUMNS = [*ROW, "seq", "op", "action", "before_image", "after_image", "ts_sec", "read_at"]
 
 IS_SOUND = "db_name IS NOT NULL AND row_id IS NOT NULL AND op_name IS NOT NULL"

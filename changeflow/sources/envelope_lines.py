@@ -9,6 +9,7 @@ from changeflow.functions.json_values import integer_at, object_at, string_at, w
 from changeflow.plans.frames import computed_once, earliest_per_key
 
 POSITION = ["log_file", "log_pos", "log_row"]
+POSITION_SCHEMA = "log_file STRING, log_pos BIGINT, log_row BIGINT"
 
 # The declared envelope schema: each column with its JSON type and path.
 ENVELOPE_SCHEMA = {

@@ -26,24 +26,33 @@ def _write_once(folder: SharedFolder, name: str, rows: DataFrame) -> None:
 
 
 class BatchFolder:
-    """An append-only Parquet table with one ``batch=N`` partition for each batch."""
+    """An append-only Parquet table with one ``batch=N`` partition for each batch.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Without a ``schema`` it takes the columns that it is given, and cannot be read while empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        self._schema = schema and as_schema(schema)
         self._folder = SharedFolder(spark, path)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch; if it is already there, ``rows`` is not even computed."""
-        _write_once(self._folder, f"batch={batch}", rows)
+        columns = self._schema.names if self._schema else ["*"]
+        _write_once(self._folder, f"batch={batch}", rows.select(*columns))
 
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self._folder.names())
 
     def read(self) -> DataFrame:
         """All rows, with the number of the ``batch`` that brought each."""
-        return self._folder.spark.read.parquet(self._folder.root)
+        self._folder.create()
+        schema = self._schema and StructType([*self._schema, StructField("batch", LongType())])
+        return self._folder.spark.read.load(self._folder.root, "parquet", schema)
 
-    def read_batch(self, batch: int, schema: StructType) -> DataFrame:
-        return self._folder.spark.read.schema(schema).parquet(self._folder.path(f"batch={batch}"))
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch appended."""
+        path = self._folder.path(f"batch={batch}")
+        return self._folder.spark.read.load(path, "parquet", self._schema)
 
 
 class _Segment(NamedTuple):

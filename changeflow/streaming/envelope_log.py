@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from changeflow.plans.frames import cached
 from changeflow.sources.envelope_lines import (
+    POSITION_SCHEMA,
     first_per_position,
     parse_lines,
     rejected_lines,
@@ -27,8 +28,8 @@ def follow_envelopes(
     position, before they are shuffled to drop resends.
     """
     quarantine = options.quarantine_folder(lines.spark)
-    position = "log_file STRING, log_pos BIGINT, log_row BIGINT"
-    handle_new = Ledger(lines.spark, options.state_path("handled"), position).only_new(handle)
+    ledger = Ledger(lines.spark, options.state_path("handled"), POSITION_SCHEMA)
+    handle_new = ledger.only_new(handle)
 
     def handle_lines(parsed: DataFrame, batch: int) -> None:
         with cached(parsed):

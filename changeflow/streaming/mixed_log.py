@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,54 +52,78 @@ def follow_tables(
     Records that are not sound are quarantined. A handler that does not mind seeing a change twice
     can save work by turning ``drop_copies`` off.
     """
-    stored = SharedFolder(source.spark, options.state_path("table_lists"))
-    lists = [[SnapshotPosition(*row) for row in stored.read_json(name)] for name in stored.names()]
-    handle_log = each_seq_once(source.spark, options, handle) if drop_copies else handle
-
-    if not lists or {table.full_name for table in lists[-1]} != set(tables):
-        known = {table.full_name: table for earlier in lists for table in earlier}
-        listed = [table for name, table in known.items() if name in tables]
-        listed += snapshot_positions(source.tables, sorted(set(tables) - set(known)))
-        if lists:
-            # A batch left half-written must be finished under the list that it was begun with.
-            unfinished = _stream(source, lists, handle, handle_log, options)
-            run_streams(replace(options, drain=True), unfinished)
-        stored.write_json(f"{len(lists):06d}.json", listed)
-        lists = [*lists, listed]
-    run_streams(options, _stream(source, lists, handle, handle_log, options))
-
-
-def _stream(
-    source: CaptureSource,
-    lists: Sequence[TableList],
-    handle_snapshot: BatchHandler,
-    handle_log: BatchHandler,
-    options: JobOptions,
-) -> Stream:
-    """The stream for the last of the table lists that a checkpoint has seen."""
-    spark = source.spark
-    *earlier, listed = lists
-    quarantine = options.quarantine_folder(spark)
-
-    def later_changes(records: DataFrame, tables: TableList) -> DataFrame:
-        return after_snapshot(sound_changes(records), positions_frame(spark, tables))
-
-    def load_snapshots(batch: int) -> None:
-        new = [table for table in listed if not any(table in tables for tables in earlier)]
-        handle_snapshot(snapshot_changes(source.snapshot_rows, positions_frame(spark, new)), batch)
-
-    def catch_up(batch: int) -> None:
-        added = [table for table in listed if table not in earlier[-1]]
-        handle_log(later_changes(source.log.read(), added), batch)
-
-    def handle_records(records: DataFrame, batch: int) -> None:
-        quarantine.append(unsound_records(records), batch)
-        handle_log(later_changes(records, listed), batch)
-
-    return Stream(
-        "log",
-        source.log.stream(),
-        handle_records,
-        loads=[load_snapshots, catch_up] if earlier else [load_snapshots],
-        first_batch=len(earlier) * _BATCHES_PER_LIST,
-    )
+    capture = _Capture(source, set(tables), handle, options, drop_copies)
+    if capture.list_has_changed():
+        listed = capture.resolve_list()
+        if capture.lists:
+            # A batch left half-written must be finished under the number that it was begun with.
+            run_streams(replace(options, drain=True), capture.stream())
+        capture.store_list(listed)
+    run_streams(options, capture.stream())
+
+
+class _Capture:
+    """One run's ``wanted`` tables, and the table ``lists`` that its checkpoint has seen so far."""
+
+    def __init__(
+        self,
+        source: CaptureSource,
+        wanted: set[str],
+        handle: BatchHandler,
+        options: JobOptions,
+        drop_copies: bool,
+    ):
+        spark = source.spark
+        self._source, self._wanted = source, wanted
+        self._handle_snapshot = handle
+        self._handle_log = each_seq_once(spark, options, handle) if drop_copies else handle
+        self._quarantine = options.quarantine_folder(spark)
+        self._stored = SharedFolder(spark, options.state_path("table_lists"))
+        self.lists: list[TableList] = [
+            [SnapshotPosition(*row) for row in self._stored.read_json(name)]
+            for name in self._stored.names()
+        ]
+
+    def list_has_changed(self) -> bool:
+        return not self.lists or {table.full_name for table in self.lists[-1]} != self._wanted
+
+    def resolve_list(self) -> TableList:
+        """The wanted tables at their stored positions or, if they are new, at the catalog's."""
+        known = {table.full_name: table for tables in self.lists for table in tables}
+        new = snapshot_positions(self._source.tables, sorted(self._wanted - set(known)))
+        return [table for name, table in known.items() if name in self._wanted] + new
+
+    def store_list(self, listed: TableList) -> None:
+        self._stored.write_json(f"{len(self.lists):06d}.json", listed)
+        self.lists.append(listed)
+
+    def stream(self) -> Stream:
+        """The stream for the newest stored list, with the loads that this list calls for."""
+        *earlier, listed = self.lists
+        known = set().union(*earlier)
+        loads = [partial(self._snapshot, [table for table in listed if table not in known])]
+        if earlier:
+            loads.append(partial(self._catch_up, sorted(set(listed) - set(earlier[-1]))))
+        followed = [table for table in listed if table.full_name in self._wanted]
+        return Stream(
+            "log",
+            self._source.log.stream(),
+            partial(self._follow, followed),
+            loads,
+            first_batch=len(earlier) * _BATCHES_PER_LIST,
+        )
+
+    def _snapshot(self, tables: TableList, batch: int) -> None:
+        positions = positions_frame(self._source.spark, tables)
+        self._handle_snapshot(snapshot_changes(self._source.snapshot_rows, positions), batch)
+
+    def _catch_up(self, tables: TableList, batch: int) -> None:
+        self._hand_over(tables, self._source.log.read(), batch)
+
+    def _follow(self, tables: TableList, records: DataFrame, batch: int) -> None:
+        self._quarantine.append(unsound_records(records), batch)
+        self._hand_over(tables, records, batch)
+
+    def _hand_over(self, tables: TableList, records: DataFrame, batch: int) -> None:
+        positions = positions_frame(self._source.spark, tables)
+        self._handle_log(after_snapshot(sound_changes(records), positions), batch)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from time import sleep
 from typing import Any
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,24 +79,21 @@ def run_streams(options: JobOptions, *streams: Stream) -> None:
 
     After a failure they all restart from the checkpoint, up to ``max_restarts`` times.
     """
-    for stream in streams:
-        for batch, load in enumerate(stream.loads, stream.first_batch):
-            spark = stream.rows.sparkSession
-            options.remembered(spark, f"{stream.name}-loaded-{batch}", partial(load, batch))
     for restarts_left in range(options.max_restarts, -1, -1):
         try:
             return _run_once(streams, options)
-        except StreamingQueryException as failure:
+        except (PySparkException, Py4JJavaError, OSError) as failure:
             if not restarts_left:
                 raise
             _log.warning("restarting in %s s after: %s", options.restart_delay_seconds, failure)
-            time.sleep(options.restart_delay_seconds)
+            sleep(options.restart_delay_seconds)
 
 
 def _run_once(streams: Sequence[Stream], options: JobOptions) -> None:
     queries: list[StreamingQuery] = []
     try:
         for stream in streams:
+            _run_loads(stream, options)
             queries.append(_start(stream, options))
             if options.drain:
                 queries[-1].awaitTermination()
@@ -106,6 +104,12 @@ def _run_once(streams: Sequence[Stream], options: JobOptions) -> None:
             query.stop()
 
 
+def _run_loads(stream: Stream, options: JobOptions) -> None:
+    spark = stream.rows.sparkSession
+    for batch, load in enumerate(stream.loads, stream.first_batch):
+        options.remembered(spark, f"{stream.name}-loaded-{batch}", partial(load, batch))
+
+
 def _start(stream: Stream, options: JobOptions) -> StreamingQuery:
     first_batch = stream.first_batch + len(stream.loads)
     writer = (

@@ -1,7 +1,9 @@
 """Builders for small inputs, and order-free comparison of results."""
 
 import json
+import threading
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -13,6 +15,8 @@ from changeflow.plans.frames import as_schema
 from changeflow.sources.change_records import sound_changes
 from changeflow.sources.dataset import SCHEMAS
 from changeflow.sources.logs import FolderLog
+from changeflow.storage.paths import SharedFolder
+from changeflow.streaming import runner
 
 START = datetime(2024, 1, 1)
 
@@ -139,3 +143,32 @@ class Inbox:
         name = f"{len(list(self._folder.iterdir()))}.parquet"
         pq.write_table(_arrow_table(self.log.schema, rows), self._folder / f"_{name}")
         (self._folder / f"_{name}").rename(self._folder / name)
+
+
+def crash_before_commit(monkeypatch):
+    """Make every stream fail once on each batch, after handling it and before saving its position."""
+    start, crashed = runner._start, set()
+
+    def start_crashing(stream, options):
+        def handle(rows, batch):
+            stream.handle(rows, batch)
+            if (stream.name, batch) not in crashed:
+                crashed.add((stream.name, batch))
+                raise RuntimeError("crash before commit")
+
+        return start(replace(stream, handle=handle), options)
+
+    monkeypatch.setattr(runner, "_start", start_crashing)
+
+
+def crash_after_each_write(monkeypatch, options):
+    """Make a running stream fail after every single table write; returns options that outlast it."""
+    publish = SharedFolder.publish
+
+    def publish_and_crash(folder, pending, name):
+        publish(folder, pending, name)
+        if name.startswith("batch") and threading.current_thread() is not threading.main_thread():
+            raise RuntimeError(f"crash after writing {folder.path(name)}")
+
+    monkeypatch.setattr(SharedFolder, "publish", publish_and_crash)
+    return replace(options, max_restarts=20)
