@@ -10,8 +10,10 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changeflow.functions.temporal_text import DEFAULT_ZONE, TemporalFormat
 from changeflow.jobs.alert import alert_on_changes
@@ -28,14 +30,15 @@ from changeflow.sinks.topics import FolderTopic, KafkaTopic, Topic
 from changeflow.sinks.webhook import Webhook
 from changeflow.sources.catalog import table_names
 from changeflow.sources.change_records import RECORD_SCHEMA
+from changeflow.sources.databases import CaptureSource, KeyedSource
 from changeflow.sources.dataset import load
+from changeflow.sources.envelope_adapters import as_change_records, as_keyed_log
 from changeflow.sources.jdbc import JdbcTable
 from changeflow.sources.logs import FolderLog, Log, text_log
-from changeflow.streaming.keyed_log import KeyedSource
-from changeflow.streaming.mixed_log import CaptureSource
 from changeflow.streaming.runner import JobOptions
 
 _KAFKA = "kafka://"
+_ENVELOPES_HELP = "the log is standard envelopes in text files or Kafka, not Parquet records"
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -67,10 +70,12 @@ def _mirror(spark: SparkSession, arguments: Namespace) -> None:
 
 def _replicate(spark: SparkSession, arguments: Namespace) -> None:
     """Copy a keyed table to a topic, and read the topic back."""
-    schema = arguments.source_schema
-    log = FolderLog(spark, arguments.log, log_schema(schema), options=_batch_limit(arguments))
+    name, schema = arguments.table, arguments.source_schema
+    log = _log(
+        spark, arguments, log_schema(schema), partial(as_keyed_log, table=name, schema=schema)
+    )
     if arguments.live:
-        table = JdbcTable(spark, _secret("CHANGEFLOW_JDBC_URL"), *arguments.live)
+        table = JdbcTable(spark, _secret("CHANGEFLOW_JDBC_URL"), name, arguments.live)
         source = KeyedSource.live(table, schema, log)
     else:
         path, position = arguments.snapshot
@@ -138,11 +143,13 @@ def _job_arguments(parser: ArgumentParser) -> ArgumentParser:
 
 
 def _table_arguments(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument(
-        "--source", required=True, help="folder with source_tables, source_columns and snapshot_rows"
-    )
-    parser.add_argument("--databases", nargs="+", default=[".*"], help="database patterns")
-    parser.add_argument("--tables", nargs="+", default=[], help="db.table patterns; default all")
+    snapshots = parser.add_mutually_exclusive_group(required=True)
+    snapshots.add_argument("--source", help="folder with a stored catalog and snapshots")
+    snapshots.add_argument("--live", nargs="+", metavar="DB.TABLE", help="tables to read over JDBC")
+    parser.add_argument("--databases", nargs="+", default=[".*"], help="patterns for --source")
+    parser.add_argument("--tables", nargs="+", default=[], help="db.table patterns for --source")
+    parser.add_argument("--key", default="id", help="the tables' integer primary key")
+    parser.add_argument("--envelopes", action="store_true", help=_ENVELOPES_HELP)
     return parser
 
 
@@ -160,7 +167,9 @@ def _capture_arguments(parser: ArgumentParser) -> None:
 def _replicate_arguments(parser: ArgumentParser) -> None:
     snapshot = parser.add_mutually_exclusive_group(required=True)
     snapshot.add_argument("--snapshot", nargs=2, metavar=("PATH", "SEQ"), help="a stored snapshot")
-    snapshot.add_argument("--live", nargs=2, metavar=("TABLE", "KEY"), help="read it over JDBC")
+    snapshot.add_argument("--live", metavar="COLUMN", help="read over JDBC, split by this column")
+    parser.add_argument("--table", required=True, help="the source's db.table")
+    parser.add_argument("--envelopes", action="store_true", help=_ENVELOPES_HELP)
     parser.add_argument("--source-schema", required=True, help="such as 'id INT, name STRING'")
     parser.add_argument("--target-schema", required=True, help="filled by position")
     parser.add_argument("--key", nargs="+", required=True, help="the target's key columns")
@@ -169,7 +178,9 @@ def _replicate_arguments(parser: ArgumentParser) -> None:
     mode.add_argument("--output", help="folder for what is read back from the upsert topic")
     mode.add_argument("--append-only", action="store_true", help="write only inserts, unkeyed")
     parser.add_argument("--running-result", action="store_true", help="read back a changelog")
-    parser.add_argument("--strict", action="store_true", help="if append-only, fail on other changes")
+    parser.add_argument(
+        "--strict", action="store_true", help="if append-only, fail on other changes"
+    )
 
 
 def _alert_arguments(parser: ArgumentParser) -> None:
@@ -220,11 +231,25 @@ def _lines(spark: SparkSession, arguments: Namespace) -> Log:
     return _topic(spark, arguments.log).reshaped(lambda records: records.selectExpr(*columns))
 
 
+def _log(
+    spark: SparkSession,
+    arguments: Namespace,
+    schema: StructType | str,
+    from_envelopes: Callable[[DataFrame], DataFrame],
+) -> Log:
+    """A folder of Parquet files in a job's own schema, or envelopes brought into that shape."""
+    if arguments.envelopes:
+        return _lines(spark, arguments).reshaped(from_envelopes)
+    return FolderLog(spark, arguments.log, schema, options=_batch_limit(arguments))
+
+
 def _capture_source(spark: SparkSession, arguments: Namespace) -> tuple[CaptureSource, list[str]]:
-    source = CaptureSource(
-        tables=load(spark, arguments.source, "source_tables"),
-        columns=load(spark, arguments.source, "source_columns"),
-        snapshot_rows=load(spark, arguments.source, "snapshot_rows"),
-        log=FolderLog(spark, arguments.log, RECORD_SCHEMA, options=_batch_limit(arguments)),
-    )
-    return source, table_names(capture_filter(source.tables, arguments.databases, arguments.tables))
+    log = _log(spark, arguments, RECORD_SCHEMA, partial(as_change_records, key=arguments.key))
+    if arguments.live:
+        url = _secret("CHANGEFLOW_JDBC_URL")
+        live = {name: JdbcTable(spark, url, name, arguments.key) for name in arguments.live}
+        return CaptureSource.live(live, log), arguments.live
+    stored = partial(load, spark, arguments.source)
+    tables = capture_filter(stored("source_tables"), arguments.databases, arguments.tables)
+    source = CaptureSource.stored(tables, stored("source_columns"), stored("snapshot_rows"), log)
+    return source, table_names(tables)

@@ -18,6 +18,8 @@ LAST_DAY = (date.max - EPOCH.date()).days
 FIRST_MICRO = FIRST_DAY * MICROS_PER_DAY
 LAST_MICRO = (LAST_DAY + 1) * MICROS_PER_DAY - 1
 
+_EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def micros_in(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -60,14 +62,23 @@ def wall_clock_from_micros(micros: Column) -> Column:
     return _after_epoch(F.when(micros.between(FIRST_MICRO, LAST_MICRO), micros))
 
 
+def wall_clock_micros(wall_clock: Column | str) -> Column:
+    """The inverse of ``wall_clock_from_micros``."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_SQL), wall_clock)
+
+
 def wall_clock_in_zone(micros: Column, zone: str) -> Column:
     """What clocks in ``zone`` showed at an instant given in microseconds since the epoch."""
-    near = micros.between(FIRST_MICRO - MICROS_PER_DAY, LAST_MICRO + MICROS_PER_DAY)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _after_epoch(F.when(near, micros)))
+    local, utc = F.lit(zone), F.lit("UTC")
+    first, last = (
+        wall_clock_micros(F.convert_timezone(local, utc, _after_epoch(F.lit(edge))))
+        for edge in (FIRST_MICRO, LAST_MICRO)
+    )
+    return F.convert_timezone(utc, local, _after_epoch(F.when(micros.between(first, last), micros)))
 
 
 def _after_epoch(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_SQL))
 
 
 def utc_day(instant: Column | str) -> Column:

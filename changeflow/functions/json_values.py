@@ -38,7 +38,9 @@ def with_objects(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
         for name, text in texts.items()
     }
     objects = {
-        name: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, object_at(pair, "$[0]"))
+        name: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, object_at(pair, "$[0]")
+        )
         for name, pair in zip(texts, pairs, strict=True)
     }
     return computed_once(computed_once(rows, **pairs), **objects).drop(*pairs)
@@ -77,13 +79,14 @@ def number_at(value: ColumnOrName, path: str, sql_type: str) -> Column:
     return F.when(is_number, F.try_variant_get(value, path, sql_type))
 
 
-def is_huge_integer(value: ColumnOrName) -> Column:
-    """Whether a value is a whole number too large for ``integer_at``."""
-    return F.schema_of_variant(value).rlike(r"^DECIMAL\((19|[23]\d),0\)")
+def is_integer(value: ColumnOrName) -> Column:
+    """Whether a value is an integer, even one too large for ``integer_at``."""
+    return F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
 
 
-def typed_at(value: ColumnOrName, path: str, data_type: T.DataType) -> Column:
-    """Read back, as ``data_type``, what ``to_json`` writes for a column of that type."""
+def typed_field(value: ColumnOrName, field: T.StructField) -> Column:
+    """Read back from an object what ``to_json`` writes for a column of this name and type."""
+    path, data_type = f'$["{field.name}"]', field.dataType
     if isinstance(data_type, T.StringType):
         return string_at(value, path)
     if isinstance(data_type, T.IntegralType):
@@ -100,7 +103,7 @@ def typed_at(value: ColumnOrName, path: str, data_type: T.DataType) -> Column:
 
 
 def text_at(value: ColumnOrName, path: str = "$") -> Column:
-    """A string's content, ``true``, ``false``, or a number in plain digits (``1.50`` is ``1.5``)."""
+    """A string's content, ``true``, ``false``, or a number in plain digits (1.50 is ``1.5``)."""
     # Only numbers written with an exponent are stored as doubles.
     double = F.try_variant_get(value, path, "double")
     plain = F.call_function("format_number", double, F.lit(_PLAIN_DIGITS))

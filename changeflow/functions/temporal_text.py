@@ -47,7 +47,7 @@ def datetime_text(wall_clock: Column) -> Column:
 
 def timestamp_text(micros: Column, zone: str) -> Column:
     """The same form for an instant, as local time in ``zone`` and without an offset."""
-    return datetime_text(clock.wall_clock_in_zone(micros, zone))
+    return clock.wall_clock_in_zone(micros, zone).cast("string")
 
 
 @dataclass(frozen=True)

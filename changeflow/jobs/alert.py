@@ -19,7 +19,7 @@ from changeflow.plans.frames import cached, union_all
 from changeflow.plans.skew import salted_join
 from changeflow.sinks.console import console_sink
 from changeflow.sinks.webhook import OUTCOME_SCHEMA, Webhook, post_messages
-from changeflow.sources.catalog import TABLE, is_table
+from changeflow.sources.catalog import TABLE, TABLE_SCHEMA, is_table
 from changeflow.sources.envelope_lines import (
     POSITION,
     POSITION_SCHEMA,
@@ -39,7 +39,7 @@ ALERT_INTERVAL = "10 minutes"
 
 _MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, line_id BIGINT, body STRING"
 _DIGEST_KEY = ["window_start", "window_end", *TABLE]
-_DIGEST_KEY_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, db_name STRING, table_name STRING"
+_DIGEST_KEY_SCHEMA = f"window_start TIMESTAMP, window_end TIMESTAMP, {TABLE_SCHEMA}"
 
 
 def alert_on_changes(
@@ -72,14 +72,16 @@ def alert_on_changes(
         if options.console:
             console_sink(deliveries.written_by(batch), batch)
 
-    follow_envelopes(lines, narrow, post, replace(options, interval=options.interval or ALERT_INTERVAL))
+    follow_envelopes(
+        lines, narrow, post, replace(options, interval=options.interval or ALERT_INTERVAL)
+    )
     return deliveries
 
 
 def deliver_backlog(
     lines: DataFrame, webhook: Webhook, output: str, mentions: Sequence[str] = DEFAULT_MENTIONS
 ) -> DataFrame:
-    """Post the new row image of every change in a stored log once, and return the delivery table."""
+    """Post every new row image in a stored log once, and return the delivery table."""
     valid = valid_lines(parse_lines(lines))
     changes = first_per_position(valid.select(*POSITION, "line_id", "op", "after"))
     messages = _messages(changes, mentions).select(*POSITION, "line_id", "body")
@@ -121,7 +123,10 @@ def alert_with_cooldown(
             # A row's last alert competes again and, having no origin, wins every tie. A change
             # that claims to be older than that alert is treated as arriving along with it.
             candidates = salted_join(arrivals, waiting, ["row_id"], "origin", "left").selectExpr(
-                "row_id", "greatest(unix_micros(arrived_at), time) AS time", "origin", "1L AS weight"
+                "row_id",
+                "greatest(unix_micros(arrived_at), time) AS time",
+                "origin",
+                "1L AS weight",
             )
             chosen = throttle(union_all([candidates, waiting]), micros_in(cooldown), workspace)
             # A row has at most one entry per cooldown here, however busy it is.

@@ -23,8 +23,9 @@ from changeflow.operators.windows import (
 from changeflow.sinks.console import console_sink
 from changeflow.sinks.topics import Topic, unkeyed_records
 from changeflow.sources.change_records import ROW_SCHEMA
+from changeflow.sources.databases import CaptureSource
 from changeflow.storage.tables import BatchFolder, RunningTotals
-from changeflow.streaming.mixed_log import CaptureSource, follow_tables
+from changeflow.streaming.mixed_log import follow_tables
 from changeflow.streaming.runner import JobOptions
 
 
@@ -35,7 +36,7 @@ def capture_to_folder(
     options: JobOptions,
     style: TemporalFormat = TemporalFormat(),
 ) -> BatchFolder:
-    """Write each snapshot row and change as a flat ``envelope``, next to its row key and ``seq``."""
+    """Write each snapshot row and change as a flat ``envelope``, with its row key and ``seq``."""
     folder = BatchFolder(source.spark, output, f"{ROW_SCHEMA}, seq BIGINT, envelope STRING")
 
     def write(changes: DataFrame, batch: int) -> None:

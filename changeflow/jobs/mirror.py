@@ -19,9 +19,10 @@ from changeflow.operators.typed_tables import Layout, TypedColumn, misfit_fields
 from changeflow.plans.frames import cached, empty_frame, union_all
 from changeflow.sources.catalog import declared_types, is_table
 from changeflow.sources.change_records import ROW
+from changeflow.sources.databases import CaptureSource
 from changeflow.storage.paths import SharedFolder
 from changeflow.storage.tables import KeyedTable
-from changeflow.streaming.mixed_log import CaptureSource, follow_tables
+from changeflow.streaming.mixed_log import follow_tables
 from changeflow.streaming.runner import JobOptions
 
 _TABLES_AT_ONCE = 8
@@ -30,7 +31,7 @@ _TABLES_AT_ONCE = 8
 def maintain_mirror(
     source: CaptureSource, tables: Sequence[str], output: str, options: JobOptions
 ) -> KeyedTable:
-    """Keep one table with the latest image of every row of ``tables``; read it with ``existing``."""
+    """Keep the last image of each row of ``tables`` in one table; read it with ``existing``."""
     mirror = KeyedTable(source.spark, output, MIRROR_SCHEMA, ROW, ["last_seq"])
 
     def merge(changes: DataFrame, batch: int) -> None:
@@ -62,7 +63,9 @@ class TypedMirror:
         self._columns = columns
         self._rescue = rescue
         self._versions = SharedFolder(self._spark, f"{path}/layouts")
-        self._layouts = {name: Layout.declared(types) for name, types in declared_types(columns).items()}
+        self._layouts = {
+            name: Layout.declared(types) for name, types in declared_types(columns).items()
+        }
         for newest in self._versions.names()[-1:]:
             for name, stored in self._versions.read_json(newest).items():
                 self._layouts[name] = Layout(TypedColumn(*column) for column in stored)
@@ -77,7 +80,9 @@ class TypedMirror:
             self._grow(misfits)
 
             def merge_table(table: str) -> None:
-                self._table(table).upsert(self.layout(table).apply(states.where(is_table(table))), batch)
+                self._table(table).upsert(
+                    self.layout(table).apply(states.where(is_table(table))), batch
+                )
 
             with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
                 merges = [
@@ -112,13 +117,20 @@ class TypedMirror:
             )
             for column in self.layout(table).columns
         ]
-        totals = self.read(table).agg(F.count("*").alias("n_rows"), F.array(per_column).alias("usage"))
+        totals = self.read(table).agg(
+            F.count("*").alias("n_rows"), F.array(per_column).alias("usage")
+        )
         return totals.select(F.lit(table).alias("full_name"), "n_rows", F.inline("usage"))
 
     def _grow(self, misfits: dict[str, set[str]]) -> None:
-        grown = {table: self.layout(table).grown(fields, self._rescue) for table, fields in misfits.items()}
+        grown = {
+            table: self.layout(table).grown(fields, self._rescue)
+            for table, fields in misfits.items()
+        }
         versions = self._versions.names()
-        if not versions or any(grown[table].columns != self.layout(table).columns for table in grown):
+        if not versions or any(
+            grown[table].columns != self.layout(table).columns for table in grown
+        ):
             layouts = self._layouts | grown
             stored = {table: layout.columns for table, layout in layouts.items()}
             self._versions.write_json(f"{len(versions):06d}.json", stored)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import epoch_micros
-from changeflow.functions.json_values import integer_at, number_at, string_at, with_objects
+from changeflow.functions.json_values import typed_field, with_objects
 from changeflow.operators.changelog import KeyedSchema, row_effects
 from changeflow.operators.history import ForeignKey
 from changeflow.operators.mirror import existing, latest_states
@@ -21,17 +21,13 @@ from changeflow.plans.frames import cached, latest_per_key, union_all
 from changeflow.plans.ordered import following, scan_in_order
 from changeflow.plans.skew import salted_join
 from changeflow.sources.catalog import is_table
+from changeflow.sources.databases import CaptureSource, KeyedSource
 from changeflow.storage.tables import KeyedTable, RunningTotals
-from changeflow.streaming.keyed_log import KeyedSource, keyed_stream
-from changeflow.streaming.mixed_log import CaptureSource, follow_tables
+from changeflow.streaming.keyed_log import keyed_stream
+from changeflow.streaming.mixed_log import follow_tables
 from changeflow.streaming.runner import JobOptions, run_streams
 
 _MONEY = "DECIMAL(38,2)"
-_READERS = {
-    "STRING": string_at,
-    "BIGINT": integer_at,
-    _MONEY: lambda image, path: number_at(image, path, _MONEY),
-}
 
 
 class _RowStates(KeyedTable):
@@ -42,9 +38,7 @@ class _RowStates(KeyedTable):
         schema = f"row_id BIGINT, last_seq BIGINT, is_tombstone BOOLEAN{columns}"
         super().__init__(spark, path, schema, ["row_id"], ["last_seq"])
         self._is_own = is_table(table)
-        self._fields: dict[str, Column] = {
-            name: _READERS[sql_type]("_image", f'$["{name}"]') for name, sql_type in fields.items()
-        }
+        self._fields = {name: typed_field("_image", self.schema[name]) for name in fields}
 
     def merge(self, changes: DataFrame, batch: int) -> DataFrame:
         """Merge the table's share of a change frame, and return the states that it brought."""
@@ -62,8 +56,12 @@ def maintain_totals(
     table with ``n_rows`` 0, so that a consumer of the updates learns that it is gone.
     """
     spark = source.spark
-    rows = _RowStates(spark, options.state_path("rows"), table, {group_by: "STRING", amount: _MONEY})
-    totals = RunningTotals(spark, output, f"`{group_by}` STRING, n_rows BIGINT, total {_MONEY}", [group_by])
+    rows = _RowStates(
+        spark, options.state_path("rows"), table, {group_by: "STRING", amount: _MONEY}
+    )
+    totals = RunningTotals(
+        spark, output, f"`{group_by}` STRING, n_rows BIGINT, total {_MONEY}", [group_by]
+    )
 
     def share(states: DataFrame, sign: str) -> DataFrame:
         return existing(states).selectExpr(
@@ -100,11 +98,15 @@ def maintain_joined_view(
         spark, options.state_path("parents"), link.parent, dict.fromkeys(parent_fields, "STRING")
     )
     inherited = "".join(f", `parent_{name}` STRING" for name in parent_fields)
-    view = KeyedTable(spark, output, f"{children.schema.toDDL()}, has_parent BOOLEAN{inherited}", ["row_id"])
+    view = KeyedTable(
+        spark, output, f"{children.schema.toDDL()}, has_parent BOOLEAN{inherited}", ["row_id"]
+    )
 
     def update(changes: DataFrame, batch: int) -> None:
         with cached(changes):
-            changed_parents = parents.merge(changes, batch).select(F.col("row_id").alias(link.field))
+            changed_parents = parents.merge(changes, batch).select(
+                F.col("row_id").alias(link.field)
+            )
             reached = children.keys_ever_with(changed_parents)
             affected = children.merge(changes, batch).select("row_id").union(reached)
         with cached(children.lookup(affected)) as rows:
@@ -122,7 +124,11 @@ def maintain_joined_view(
 
 
 def maintain_history(
-    source: KeyedSource, target: KeyedSchema, snapshot_at: datetime, output: str, options: JobOptions
+    source: KeyedSource,
+    target: KeyedSchema,
+    snapshot_at: datetime,
+    output: str,
+    options: JobOptions,
 ) -> KeyedTable:
     """Keep a type 2 history of a keyed table whose log has ``changed_at``.
 

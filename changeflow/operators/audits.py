@@ -36,7 +36,9 @@ def field_changes(changes: DataFrame) -> DataFrame:
                   name AS field_name,
                   try_element_at(old, name) AS old_text,
                   try_element_at(new, name) AS new_text))"""
-    return _with_texts(once, "before_image", "after_image").selectExpr("seq", *ROW, f"inline({edits})")
+    return _with_texts(once, "before_image", "after_image").selectExpr(
+        "seq", *ROW, f"inline({edits})"
+    )
 
 
 def lost_changes(changes: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def schema_changes(changes: DataFrame, columns: DataFrame, workspace: Workspace)
     A field with no ``declared_type`` was added, one that is not ``in_latest`` was dropped, and one
     with two types other than null was retyped.
     """
-    types = F.map_entries(F.transform_values(fields_at("_image"), lambda _name, value: json_type(value)))
+    types = F.map_entries(
+        F.transform_values(fields_at("_image"), lambda _name, value: json_type(value))
+    )
     images = with_objects(changes, _image="after_image").where("_image IS NOT NULL")
     # Most records of a table share one of a few shapes, so shapes are counted before their fields.
     shapes = workspace.save(

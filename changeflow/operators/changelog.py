@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.json_values import typed_at
+from changeflow.functions.json_values import typed_field
 from changeflow.plans.frames import as_schema, computed_once
 
 # Names of the columns that travel next to a table's own in changelogs, topics and mirrors.
@@ -102,13 +102,15 @@ def typed_changes_from_json(changes: DataFrame, target: KeyedSchema) -> DataFram
     """Read parsed standard envelopes under a declared schema. A snapshot row counts as a create."""
     images = {
         f"_{side}": F.struct(
-            *[typed_at(side, f'$["{f.name}"]', f.dataType).alias(f.name) for f in target.schema]
+            *[typed_field(side, field).alias(field.name) for field in target.schema]
         )
         for side in ("before", "after")
     }
     typed = computed_once(changes, **images).drop("before", "after")
     typed = typed.withColumnsRenamed({"_before": "before", "_after": "after"})
-    return _drop_keyless_images(typed.withColumn("op", F.expr("if(op = 'r', 'c', op)")), target.keys)
+    return _drop_keyless_images(
+        typed.withColumn("op", F.expr("if(op = 'r', 'c', op)")), target.keys
+    )
 
 
 def _drop_keyless_images(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,7 +145,9 @@ def keyed_changelog(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def row_effects(changes: DataFrame, table: KeyedSchema, keep: Sequence[str] = ("seq",)) -> DataFrame:
+def row_effects(
+    changes: DataFrame, table: KeyedSchema, keep: Sequence[str] = ("seq",)
+) -> DataFrame:
     """What typed changes do to each key: set its row, or remove it (``is_tombstone``).
 
     A change has at most one effect per key, so an update in place is just a set. The value

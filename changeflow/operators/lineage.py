@@ -32,7 +32,9 @@ def key_moves(changes: DataFrame, key: str, workspace: Workspace) -> DataFrame:
             ) AS (id, new_id, arrival)""",
     )
     linked = scan_in_order(
-        events.where("id IS NOT NULL"), ["id"], ["seq"], drop_copies=True, prior=last_known("arrival")
+        events.where("id IS NOT NULL"), ["id"], ["seq"], drop_copies=True, prior=last_known(
+            "arrival"
+        )
     )
     moves = linked.where("arrival IS NULL").selectExpr(
         "seq AS node",
@@ -41,7 +43,11 @@ def key_moves(changes: DataFrame, key: str, workspace: Workspace) -> DataFrame:
         "new_id",
     )
     return trace_to_roots(moves, workspace).selectExpr(
-        "node AS seq", "new_id", "root.id AS origin_id", "root.seq AS origin_seq", "depth + 1 AS n_moves"
+        "node AS seq",
+        "new_id",
+        "root.id AS origin_id",
+        "root.seq AS origin_seq",
+        "depth + 1 AS n_moves",
     )
 
 

@@ -16,7 +16,9 @@ from changeflow.sources.change_records import ROW
 from changeflow.storage.workspace import Workspace
 
 
-def recoverable_rows(changes: DataFrame, snapshot_rows: DataFrame, workspace: Workspace) -> DataFrame:
+def recoverable_rows(
+    changes: DataFrame, snapshot_rows: DataFrame, workspace: Workspace
+) -> DataFrame:
     """The rows that were deleted and never came back, each with the best image to restore.
 
     ``image_source`` tells where the first readable image was found: in the ``delete`` itself,
@@ -28,7 +30,9 @@ def recoverable_rows(changes: DataFrame, snapshot_rows: DataFrame, workspace: Wo
         "if(action = 'delete', (ts_sec, before_image), NULL) AS deletion",
     )
     last = latest_per_key(endings, ROW, ["deleted_seq"]).where("deletion IS NOT NULL")
-    deleted = workspace.save(_if_readable(last.select(*ROW, "deleted_seq", "deletion.*"), "before_image"))
+    deleted = workspace.save(
+        _if_readable(last.select(*ROW, "deleted_seq", "deletion.*"), "before_image")
+    )
 
     # Few deletes lack an image, and only for those is the rest of the log parsed.
     imageless = deleted.where("before_image IS NULL").select(*ROW, "deleted_seq")

@@ -53,7 +53,9 @@ def rewrite_risk(
         peers = Window.partitionBy(*level)
         risk = (F.sum("n_changed").over(peers) + risk * weight) / (F.sum("n").over(peers) + weight)
     model = rates.select(*group, risk.alias("risk"))
-    return salted_join(scored, model, group, "row_id").select(*ROW, "n_past", "changed_again", "risk")
+    return salted_join(scored, model, group, "row_id").select(
+        *ROW, "n_past", "changed_again", "risk"
+    )
 
 
 def _as_of(moment: int, span: int) -> Column:

@@ -134,7 +134,9 @@ def misfit_fields(states: DataFrame, columns: DataFrame) -> dict[str, set[str]]:
 
     These are the undeclared fields, and those with a value of the wrong type or out of range.
     """
-    fields = _with_fields(states).selectExpr(*TABLE, "explode_outer(_fields) AS (column_name, value)")
+    fields = _with_fields(states).selectExpr(
+        *TABLE, "explode_outer(_fields) AS (column_name, value)"
+    )
     declared = columns.selectExpr(*TABLE, "column_name", "upper(sql_type) AS sql_type")
     value, sql_type = F.col("value"), F.col("sql_type")
     misfit = F.when(F.isnull(sql_type), True).when(F.is_variant_null(value), False)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import micros_in
-from changeflow.functions.json_values import to_json, typed_at, with_objects
+from changeflow.functions.json_values import to_json, typed_field, with_objects
 from changeflow.operators.changelog import KeyedSchema
 from changeflow.plans.frames import latest_per_key
 from changeflow.plans.ordered import previous, scan_in_order, total_before
@@ -38,9 +38,7 @@ def decode_upserts(records: DataFrame, table: KeyedSchema) -> DataFrame:
     null or a JSON object, so a broken value neither replaces nor deletes a row.
     """
     columns = {
-        field.name: typed_at(
-            "_key" if field.name in table.keys else "_value", f'$["{field.name}"]', field.dataType
-        )
+        field.name: typed_field("_key" if field.name in table.keys else "_value", field)
         for field in table.schema
     }
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in table.keys)
@@ -65,12 +63,14 @@ def partition_of(key: Column | str, n_partitions: int) -> Column:
 
 
 def assign_offsets(records: DataFrame, n_partitions: int) -> DataFrame:
-    """Add each record's ``partition_no`` by key, and its ``msg_offset`` there, counted by ``seq``."""
+    """Add each record's ``partition_no`` by key, and its ``msg_offset`` there by ``seq``."""
     placed = records.withColumns(
         {"partition_no": partition_of("msg_key", n_partitions), "_one": F.lit(1)}
     )
     numbered = scan_in_order(
-        placed, ["partition_no"], ["seq", "msg_key"], drop_copies=True, msg_offset=total_before("_one")
+        placed, ["partition_no"], ["seq", "msg_key"], drop_copies=True, msg_offset=total_before(
+            "_one"
+        )
     )
     return numbered.drop("_one")
 

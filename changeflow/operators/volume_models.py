@@ -40,7 +40,9 @@ class Horizon:
 def volume_anomalies(messages: DataFrame, horizon: Horizon, threshold: float = 5.0) -> DataFrame:
     """Score each hour after the cutoff by how many spreads it lies from its slot's median."""
     score = F.expr("(n_actual - expected) / spread")
-    verdict = F.when(score > threshold, "burst").when(score < -threshold, "drop").otherwise("normal")
+    verdict = F.when(score > threshold, "burst").when(score < -threshold, "drop").otherwise(
+        "normal"
+    )
     return (
         _with_baseline(_hourly_counts(messages, horizon))
         .where("n_trained IS NULL")
@@ -88,7 +90,7 @@ def volume_forecast(messages: DataFrame, horizon: Horizon) -> DataFrame:
 
 
 def _hourly_counts(messages: DataFrame, horizon: Horizon) -> DataFrame:
-    """Every hour of the horizon for every table seen in training; ``n_trained`` is null after it."""
+    """Every hour for every table seen in training; ``n_trained`` is null after the cutoff."""
     first, cutoff, end = (
         clock.epoch_micros(moment) // clock.micros_in(_HOUR)
         for moment in (horizon.start, horizon.cutoff, horizon.end)

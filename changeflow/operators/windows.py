@@ -1,4 +1,4 @@
-"""Time windows over changes. All are aligned to the epoch and hold their start but not their end."""
+"""Time windows over changes: aligned to the epoch, and holding their start but not their end."""
 
 from __future__ import annotations
 
@@ -85,7 +85,9 @@ def _overlapping_counts(
             ) AS (_from, _step)""",
     )
     along = Window.partitionBy(*keys, "_block").orderBy("_from")
-    runs = steps.withColumns({"n": F.sum("_step").over(along), "_until": F.lead("_from").over(along)})
+    runs = steps.withColumns(
+        {"n": F.sum("_step").over(along), "_until": F.lead("_from").over(along)}
+    )
     return (
         runs.where("n > 0 AND _until > _from")
         .selectExpr(*keys, "n", "explode(sequence(_from, _until - 1)) AS _number")

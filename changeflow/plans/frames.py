@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,14 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows of settings as a frame whose size the optimiser knows."""
+    if not rows:
+        return empty_frame(spark, schema)
+    columns = as_schema(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), columns.names), columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

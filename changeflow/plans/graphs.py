@@ -70,7 +70,9 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         merged = trace_to_roots(forest, workspace).where("depth > 0").drop("depth")
         labels = workspace.save(_relabel(labels, "root", "node", merged).unionByName(merged))
         # Edges are stored both ways, so the same nodes are hot at either end.
-        edges = _relabel(_relabel(edges.where("a < b"), "a", "b", merged, skew), "b", "a", merged, skew)
+        edges = _relabel(
+            _relabel(edges.where("a < b"), "a", "b", merged, skew), "b", "a", merged, skew
+        )
 
 
 def _relabel(

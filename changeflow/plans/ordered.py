@@ -109,7 +109,9 @@ def scan_in_order(
         sliced.where(hot)
         .groupBy(*groups)
         .agg(*[m.summarize(m.column, position).alias(name) for name, m in measures.items()])
-        .select(*groups, *[m.over(name, across).alias(beyond[name]) for name, m in measures.items()])
+        .select(
+            *groups, *[m.over(name, across).alias(beyond[name]) for name, m in measures.items()]
+        )
     )
     # The window leaves the rows partitioned by the join keys, so they are not shuffled again.
     return (

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import field_count, integer_at, string_at, with_objects
-from changeflow.jobs.alert import alert_digest, alert_on_changes, alert_with_cooldown, deliver_backlog
+from changeflow.jobs.alert import (
+    alert_digest,
+    alert_on_changes,
+    alert_with_cooldown,
+    deliver_backlog,
+)
 from changeflow.operators import alerts, startup
 from changeflow.operators.alerts import MESSAGE_SCHEMA, alert_payload
 from changeflow.plans.frames import computed_once
@@ -31,7 +36,9 @@ def _with_posted_row(deliveries: DataFrame) -> DataFrame:
 def alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start alerting on the users midway through the log, and list what was posted."""
     data = Recording(spark, data_dir)
-    replay = Replay.split_at(data["envelope_lines"], data.path("log"), "arrived_at", ALERTS_START_AT)
+    replay = Replay.split_at(
+        data["envelope_lines"], data.path("log"), "arrived_at", ALERTS_START_AT
+    )
     webhook = Webhook(STAND_IN_URL, transport=accept_everything)
     for _ in replay.deliveries():
         deliveries = alert_on_changes(
@@ -88,7 +95,9 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Recording(spark, data_dir)
     replay = data.replay("envelope_lines", "line_id", also_by="arrived_at")
     for _ in replay.deliveries():
-        outbox = alert_with_cooldown(replay.log, ALERTED_TABLE, data.path("outbox"), data.job_options())
+        outbox = alert_with_cooldown(
+            replay.log, ALERTED_TABLE, data.path("outbox"), data.job_options()
+        )
     return outbox.read().select("line_id", "row_id", "arrived_at", "n_held")
 
 

@@ -124,7 +124,7 @@ def capture_add_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: relay and count the log through a crash and a stop, and compare the outputs.
+    """A recovery drill: relay and count the log through a crash and a stop, and compare the two.
 
     The crash comes after the second batch is written and before its position is saved.
     """
@@ -182,7 +182,7 @@ def flat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bookings as snapshot changes, converted by declared type, and read the images back."""
+    """Write the bookings as snapshot changes, converted by declared type, and read them back."""
     data, table = Recording(spark, data_dir), "campus.bookings"
     sql_types = declared_types(data["source_columns"].where(is_table(table)))[table]
     rows = normalize_temporals(data["bookings"], sql_types)

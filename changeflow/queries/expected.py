@@ -21,7 +21,8 @@ def stated_queries() -> list[str]:
 def expected_sql(query: str) -> str:
     """One self-contained statement for a query, preceded by the shared relations that it uses."""
     shared = {
-        file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (_FOLDER / "shared").iterdir()
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for file in (_FOLDER / "shared").iterdir()
     }
     needed: dict[str, str] = {}
 

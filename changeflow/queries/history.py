@@ -92,7 +92,10 @@ def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Recording(spark, data_dir)
     mirror = current_state(data.snapshot_and_changes(data.linked_tables(TASK_PROJECT)))
     return cascaded_rows(mirror, TASK_PROJECT, "parent_id", data.workspace).selectExpr(
-        "row_id", "root_id", "depth", "if(broken_field = 'project_id', 'project', 'parent') AS cause"
+        "row_id",
+        "root_id",
+        "depth",
+        "if(broken_field = 'project_id', 'project', 'parent') AS cause",
     )
 
 

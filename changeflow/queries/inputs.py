@@ -11,14 +11,13 @@ from changeflow.operators.history import ForeignKey
 from changeflow.operators.startup import startup_initial
 from changeflow.sources.catalog import SnapshotPosition, is_table, snapshot_positions
 from changeflow.sources.change_records import sound_changes
+from changeflow.sources.databases import CaptureSource, KeyedSource
 from changeflow.sources.dataset import SCHEMAS, load
 from changeflow.sources.envelope_lines import parse_lines, valid_lines
 from changeflow.sources.flat_messages import parse_flat
 from changeflow.sources.logs import Log
 from changeflow.sources.replay import Replay
 from changeflow.storage.workspace import Workspace
-from changeflow.streaming.keyed_log import KeyedSource
-from changeflow.streaming.mixed_log import CaptureSource
 from changeflow.streaming.runner import JobOptions
 
 MEMBERS = "campus.members"
@@ -56,7 +55,9 @@ class Recording:
         """Options under which a job handles what has been delivered, and then stops."""
         return JobOptions(self.path("checkpoint"), drain=True, quarantine=self.path("quarantine"))
 
-    def replay(self, table: str, order: str, n_deliveries: int = 2, also_by: str | None = None) -> Replay:
+    def replay(
+        self, table: str, order: str, n_deliveries: int = 2, also_by: str | None = None
+    ) -> Replay:
         return Replay.in_order(self[table], self.path("log"), order, n_deliveries, also_by)
 
     def changes(self) -> DataFrame:
@@ -84,7 +85,9 @@ class Recording:
         return startup_initial(self["snapshot_rows"], self.changes(), tables)
 
     def capture_source(self, log: Log) -> CaptureSource:
-        return CaptureSource(self["source_tables"], self["source_columns"], self["snapshot_rows"], log)
+        return CaptureSource.stored(
+            self["source_tables"], self["source_columns"], self["snapshot_rows"], log
+        )
 
     def members_source(self, log: Log) -> KeyedSource:
         return KeyedSource.stored(self["members"], self.snapshot_position(MEMBERS).seq, log)

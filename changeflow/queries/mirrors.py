@@ -73,7 +73,9 @@ def stream_retracting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = data.replay("change_records", "read_at")
     source = data.capture_source(replay.log)
     for _ in replay.deliveries():
-        totals = maintain_totals(source, TASKS, "status", "cost", data.path("totals"), data.job_options())
+        totals = maintain_totals(
+            source, TASKS, "status", "cost", data.path("totals"), data.job_options()
+        )
     return totals.read().where("n_rows > 0").toDF("status", "n_tasks", "total_cost")
 
 
@@ -84,7 +86,12 @@ def stream_joined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     source = data.capture_source(replay.log)
     for _ in replay.deliveries():
         view = maintain_joined_view(
-            source, TASK_PROJECT, ["status"], ["title", "stage"], data.path("view"), data.job_options()
+            source,
+            TASK_PROJECT,
+            ["status"],
+            ["title", "stage"],
+            data.path("view"),
+            data.job_options(),
         )
     return existing(view.read()).selectExpr(
         "row_id",

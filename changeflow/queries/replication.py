@@ -45,13 +45,17 @@ def replicate_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source, topic = data.members_source(replay.log), FolderTopic(spark, data.path("topic"))
     for _ in replay.deliveries():
         replicate_inserts(source, users, topic, data.job_options())
-    return topic.read().withColumn("row", F.from_json("msg_value", users.schema)).select("seq", "row.*")
+    return topic.read().withColumn("row", F.from_json("msg_value", users.schema)).select(
+        "seq", "row.*"
+    )
 
 
 def keyed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' changes as insert, retract and delete rows in the target's columns."""
     users = users_schema()
-    changes = Recording(spark, data_dir).member_changes(users).select("seq", "op", "before", "after")
+    changes = Recording(spark, data_dir).member_changes(users).select(
+        "seq", "op", "before", "after"
+    )
     return changelog.keyed_changelog(changes.distinct(), users.keys)
 
 

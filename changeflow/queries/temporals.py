@@ -14,7 +14,10 @@ from changeflow.sources.catalog import TABLE
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings' DATE columns, which arrive as a date, as epoch days and as free text."""
     dates = Recording(spark, data_dir)["bookings"].selectExpr(
-        "booking_id", "booked_on AS booked_text", "due_days AS due_text", "legacy_day AS legacy_text"
+        "booking_id",
+        "booked_on AS booked_text",
+        "due_days AS due_text",
+        "legacy_day AS legacy_text",
     )
     return temporals.normalize_date(dates, ["booked_text", "due_text", "legacy_text"])
 

@@ -26,7 +26,14 @@ def upsert_topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     records = upserts.encode_upserts(row_effects(data.member_changes(users), users), users)
     topic = write_topic(upserts.assign_offsets(records, TOPIC_PARTITIONS), data.path("topic"))
     return upserts.decode_upserts(topic, users).select(
-        "seq", "user_id", "is_tombstone", "user_name", "partition_no", "msg_offset", "msg_key", "msg_value"
+        "seq",
+        "user_id",
+        "is_tombstone",
+        "user_name",
+        "partition_no",
+        "msg_offset",
+        "msg_key",
+        "msg_value",
     )
 
 
@@ -62,7 +69,7 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, by its senders' unreliable clocks, into a table of every key's last state."""
+    """Stream the topic, in the unreliable order of sending, into each key's last state."""
     data = Recording(spark, data_dir)
     replay, options = data.replay("upsert_records", "sent_at"), data.job_options()
     reader = table_reader(replay.log, users_schema(), data.path("users"), options)

@@ -21,7 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Micro-batch plans are rebuilt every trigger, and call-site capture triples that cost.
+    # Every batch rebuilds the same plans: keep their compiled code, and skip call-site capture.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

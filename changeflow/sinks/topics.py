@@ -43,7 +43,9 @@ class FolderTopic(Topic):
 
     def publish(self, records: DataFrame, batch: int, keyed: bool) -> None:
         partition = partition_of("msg_key" if keyed else "msg_value", self.n_partitions)
-        BatchFolder(self.spark, self.path).append(records.withColumn("partition_no", partition), batch)
+        BatchFolder(self.spark, self.path).append(
+            records.withColumn("partition_no", partition), batch
+        )
 
     def load(self, reader: Reader) -> DataFrame:
         SharedFolder(self.spark, self.path).create()
@@ -68,7 +70,9 @@ class KafkaTopic(Topic):
         writer.options(**self._options(topic=self.name)).save()
 
     def load(self, reader: Reader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", includeHeaders="true"
+        )
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:

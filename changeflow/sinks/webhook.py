@@ -71,7 +71,8 @@ def _attempt(
     except Exception as failure:
         reason = getattr(failure, "reason", None)
         cause = reason if isinstance(reason, Exception) else failure
-        return "timeout" if isinstance(cause, TimeoutError) else "failed", None, type(cause).__name__
+        outcome = "timeout" if isinstance(cause, TimeoutError) else "failed"
+        return outcome, None, type(cause).__name__
     return "delivered" if 200 <= status < 300 else "refused", status, None
 
 

@@ -6,14 +6,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.plans.frames import collect_metadata
+from changeflow.plans.frames import collect_metadata, small_frame
 
 TABLE = ["db_name", "table_name"]
 TABLE_SCHEMA = "db_name STRING, table_name STRING"
+COLUMN_SCHEMA = f"{TABLE_SCHEMA}, column_name STRING, ordinal_no INT, sql_type STRING"
 
 
 class SnapshotPosition(NamedTuple):
@@ -29,9 +29,15 @@ class SnapshotPosition(NamedTuple):
         return f"{self.db_name}.{self.table_name}"
 
 
+def split_name(full_name: str) -> tuple[str, str]:
+    """The database and the table of ``db.table``."""
+    db_name, _, table_name = full_name.partition(".")
+    return db_name, table_name
+
+
 def is_table(full_name: str) -> Column:
     """Whether a row's ``db_name`` and ``table_name`` are those of ``db.table``."""
-    db_name, _, table_name = full_name.partition(".")
+    db_name, table_name = split_name(full_name)
     return (F.col("db_name") == db_name) & (F.col("table_name") == table_name)
 
 
@@ -53,11 +59,8 @@ def snapshot_positions(tables: DataFrame, names: Sequence[str]) -> list[Snapshot
 
 def positions_frame(spark: SparkSession, positions: Sequence[SnapshotPosition]) -> DataFrame:
     """Positions as catalog rows again, with ``snapshot_seq`` and ``snapshot_at``."""
-    types = (pa.string(), pa.string(), pa.int64(), pa.int64())
-    schema = pa.schema(zip(SnapshotPosition._fields, types, strict=True))
-    rows = pa.Table.from_pylist([position._asdict() for position in positions], schema)
-    return spark.createDataFrame(rows).selectExpr(
-        *TABLE, "seq AS snapshot_seq", "timestamp_micros(epoch_micros) AS snapshot_at"
+    return small_frame(spark, f"{TABLE_SCHEMA}, seq BIGINT, micros BIGINT", positions).selectExpr(
+        *TABLE, "seq AS snapshot_seq", "timestamp_micros(micros) AS snapshot_at"
     )
 
 

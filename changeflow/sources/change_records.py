@@ -18,6 +18,8 @@ A change frame has one row per change, in the columns of ``CHANGE_COLUMNS``:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from changeflow.sources.catalog import TABLE, TABLE_SCHEMA
@@ -30,55 +32,54 @@ ROW = [*TABLE, "row_id"]
 ROW_SCHEMA = f"{TABLE_SCHEMA}, row_id BIGINT"
 CHANGE_COLUMNS = [*ROW, "seq", "op", "action", "before_image", "after_image", "ts_sec", "read_at"]
 
-IS_SOUND = "db_name IS NOT NULL AND row_id IS NOT NULL AND op_name IS NOT NULL"
-
 # How long after its statement a record was read, in milliseconds; negative if clocks disagree.
 LAG_MS = "try_subtract(unix_millis(read_at), try_multiply(ts_sec, 1000))"
 
+# The operations that write a row, each with its published code and its action.
+_CODES = {"create": "c", "insert": "c", "update": "u", "delete": "d"}
+_ACTIONS = {"create": "create", "insert": "create", "update": "update", "delete": "delete"}
+
+_NAMES_A_TABLE = "topic RLIKE '^[^.]*[.][^.]+[.][^.]'"
+_IS_SOUND = f"{_NAMES_A_TABLE} AND row_id IS NOT NULL AND op_name IS NOT NULL"
+_SEGMENTS = {
+    "db_name": "substring_index(substring_index(topic, '.', 2), '.', -1)",
+    "table_name": "substring_index(substring_index(topic, '.', 3), '.', -1)",
+}
+
 
 def topic_route(records: DataFrame) -> DataFrame:
     """Add ``db_name`` and ``table_name`` from a topic of the form ``server.db.table[.more]``.
 
     Both are null if either is missing or empty, as in a heartbeat's topic.
     """
-    db_name, table_name = (
-        f"substring_index(substring_index(concat(topic, '..'), '.', {part}), '.', -1)"
-        for part in (2, 3)
-    )
-    named = f"{db_name} <> '' AND {table_name} <> ''"
-    return records.selectExpr(
-        "*",
-        f"if({named}, {db_name}, NULL) AS db_name",
-        f"if({named}, {table_name}, NULL) AS table_name",
-    )
+    routed = [f"if({_NAMES_A_TABLE}, {sql}, NULL) AS {name}" for name, sql in _SEGMENTS.items()]
+    return records.selectExpr("*", *routed)
 
 
 def op_normalize(records: DataFrame) -> DataFrame:
     """Add ``op`` and ``action`` from ``op_name``, whatever its case."""
     return records.selectExpr(
         "*",
-        """CASE lower(op_name)
-             WHEN 'create' THEN 'c' WHEN 'insert' THEN 'c'
-             WHEN 'update' THEN 'u' WHEN 'delete' THEN 'd'
-             ELSE lower(op_name)
-           END AS op""",
-        """CASE lower(op_name)
-             WHEN 'create' THEN 'create' WHEN 'insert' THEN 'create'
-             WHEN 'update' THEN 'update' WHEN 'delete' THEN 'delete'
-             ELSE 'other'
-           END AS action""",
+        f"coalesce({_look_up(_CODES)}, lower(op_name)) AS op",
+        f"coalesce({_look_up(_ACTIONS)}, 'other') AS action",
     )
 
 
+def _look_up(by_operation: Mapping[str, str]) -> str:
+    entries = ", ".join(f"'{name}', '{value}'" for name, value in by_operation.items())
+    return f"try_element_at(map({entries}), lower(op_name))"
+
+
 def sound_changes(records: DataFrame) -> DataFrame:
     """The change frame of the records that name a table, a row and an operation.
 
     The records' own columns are kept, and so are copies: most aggregates do not mind them, and
     the others drop them more cheaply once they have narrowed the rows.
     """
-    return op_normalize(topic_route(records).where(IS_SOUND))
+    routed = [f"{sql} AS {name}" for name, sql in _SEGMENTS.items()]
+    return op_normalize(records.where(_IS_SOUND).selectExpr("*", *routed))
 
 
 def unsound_records(records: DataFrame) -> DataFrame:
     """The records that ``sound_changes`` leaves out, unchanged."""
-    return topic_route(records).where(f"NOT ({IS_SOUND})").drop(*TABLE)
+    return records.where(f"({_IS_SOUND}) IS NOT TRUE")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.sources.catalog import COLUMN_SCHEMA
 from changeflow.sources.change_records import RECORD_SCHEMA
 
 SCHEMAS = {
@@ -13,9 +14,7 @@ SCHEMAS = {
         "full_name STRING, db_name STRING, table_name STRING, capture_run INT, "
         "snapshot_seq BIGINT, snapshot_at TIMESTAMP"
     ),
-    "source_columns": (
-        "db_name STRING, table_name STRING, column_name STRING, ordinal_no INT, sql_type STRING"
-    ),
+    "source_columns": COLUMN_SCHEMA,
     "envelope_lines": "line_id BIGINT, arrived_at TIMESTAMP, payload STRING",
     "flat_messages": "msg_id BIGINT, arrived_at TIMESTAMP, payload STRING",
     "members": "id BIGINT, name STRING",

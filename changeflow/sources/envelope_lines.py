@@ -60,6 +60,6 @@ def first_per_position(changes: DataFrame) -> DataFrame:
     return earliest_per_key(changes, POSITION, ["line_id"])
 
 
-def changed_row_id() -> Column:
-    """The integer ``id`` of the row that a change leaves behind, or of the one it deletes."""
-    return integer_at(F.expr("if(op = 'd', before, after)"), "$.id")
+def changed_row_id(key: str = "id") -> Column:
+    """The integer ``key`` of the row that a change leaves behind, or of the one it deletes."""
+    return integer_at(F.expr("if(op = 'd', before, after)"), f"$.{key}")

@@ -8,6 +8,28 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from changeflow.functions.clock import wall_clock_micros
+from changeflow.functions.json_values import to_json
+
+# The SQL type names that differ from Spark's.
+_SQL_TYPES = {
+    "byte": "INT",
+    "short": "INT",
+    "integer": "INT",
+    "long": "BIGINT",
+    "float": "DOUBLE",
+    "string": "VARCHAR",
+    "timestamp_ntz": "DATETIME",
+}
+# Spark reads a TIME as that time on 1970-01-01.
+_AS_INTEGER = {
+    "DATE": F.unix_date,
+    "TIME": wall_clock_micros,
+    "DATETIME": wall_clock_micros,
+    "TIMESTAMP": F.unix_micros,
+}
 
 
 @dataclass(frozen=True)
@@ -27,18 +49,33 @@ class JdbcTable:
     def read(self) -> DataFrame:
         """Every row, in key ranges that hold about equally many."""
         predicates = chunk_predicates(self.key, self._cuts())
-        return self.spark.read.jdbc(
-            self.url, self.table, predicates=predicates, properties=dict(self.properties)
+        return self._load(self.table, predicates=predicates)
+
+    def sql_types(self) -> dict[str, str]:
+        """The table's columns in order, with the SQL types that a catalog would declare."""
+        return {column.name: _sql_type(column) for column in self._load(self.table).schema}
+
+    def images(self) -> DataFrame:
+        """Every ``row_id`` with its ``row_image`` as a log holds it, with times as integers."""
+        rows = self.read()
+        counts = {
+            column.name: _AS_INTEGER[_sql_type(column)](column.name)
+            for column in rows.schema
+            if _sql_type(column) in _AS_INTEGER
+        }
+        return rows.withColumns(counts).select(
+            F.col(self.key).cast("long").alias("row_id"),
+            to_json(F.struct("*"), keep_nulls=True).alias("row_image"),
         )
 
     def _cuts(self) -> list[int]:
         """Key quantiles, from a scan of the key alone; ids have gaps, so equal widths won't do."""
-        extent = self._query(f"SELECT MIN({self.key}) AS lo, MAX({self.key}) AS hi FROM {self.table}")
-        low, high = extent.first()
+        extent = f"(SELECT MIN({self.key}) AS lo, MAX({self.key}) AS hi FROM {self.table}) q"
+        low, high = self._load(extent).first()
         if low == high or self.chunks < 2:
             return []
-        keys = self._query(
-            f"SELECT {self.key} FROM {self.table}",
+        keys = self._load(
+            f"(SELECT {self.key} FROM {self.table}) q",
             column=self.key,
             lowerBound=low,
             upperBound=high,
@@ -48,10 +85,17 @@ class JdbcTable:
         cuts = keys.agg(F.percentile_approx(keys[0], shares)).first()[0]
         return sorted({int(cut) for cut in cuts or ()})
 
-    def _query(self, sql: str, **partitioning) -> DataFrame:
-        return self.spark.read.jdbc(
-            self.url, f"({sql}) q", properties=dict(self.properties), **partitioning
-        )
+    def _load(self, relation: str, **partitioning) -> DataFrame:
+        # Wall-clock columns must not pass through the zone of whichever machine reads them.
+        properties = {"preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, relation, properties=properties, **partitioning)
+
+
+def _sql_type(column: StructField) -> str:
+    if column.metadata.get("logical_time_type"):
+        return "TIME"
+    spark_type = column.dataType.typeName()
+    return _SQL_TYPES.get(spark_type, spark_type.upper())
 
 
 def chunk_predicates(key: str, cuts: Sequence[int]) -> list[str]:

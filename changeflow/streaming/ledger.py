@@ -43,6 +43,6 @@ class Ledger:
 
 
 def each_seq_once(spark: SparkSession, options: JobOptions, handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler for a log in which rows with the same ``seq`` are copies."""
+    """Wrap a handler for a log in which rows with the same ``seq`` are the same change."""
     handle_new = Ledger(spark, options.state_path("handled"), "seq BIGINT").only_new(handle)
-    return lambda rows, batch: handle_new(rows.distinct(), batch)
+    return lambda rows, batch: handle_new(rows.dropDuplicates(["seq"]), batch)

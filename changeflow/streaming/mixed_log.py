@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from changeflow.operators.startup import after_snapshot, snapshot_changes
-from changeflow.sources.catalog import SnapshotPosition, positions_frame, snapshot_positions
+from changeflow.sources.catalog import SnapshotPosition, positions_frame
 from changeflow.sources.change_records import sound_changes, unsound_records
-from changeflow.sources.logs import Log
+from changeflow.sources.databases import CaptureSource
 from changeflow.storage.paths import SharedFolder
 from changeflow.streaming.ledger import each_seq_once
 from changeflow.streaming.runner import BatchHandler, JobOptions, Stream, run_streams
@@ -22,20 +22,6 @@ _BATCHES_PER_LIST = 2**32
 TableList = list[SnapshotPosition]
 
 
-@dataclass(frozen=True)
-class CaptureSource:
-    """A database as a capture sees it: its catalog, its snapshots and its log of raw records."""
-
-    tables: DataFrame
-    columns: DataFrame
-    snapshot_rows: DataFrame
-    log: Log
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.log.spark
-
-
 def follow_tables(
     source: CaptureSource,
     tables: Sequence[str],
@@ -88,9 +74,9 @@ class _Capture:
         return not self.lists or {table.full_name for table in self.lists[-1]} != self._wanted
 
     def resolve_list(self) -> TableList:
-        """The wanted tables at their stored positions or, if they are new, at the catalog's."""
+        """The wanted tables at their stored positions or, if they are new, at the source's."""
         known = {table.full_name: table for tables in self.lists for table in tables}
-        new = snapshot_positions(self._source.tables, sorted(self._wanted - set(known)))
+        new = self._source.positions(sorted(self._wanted - set(known)))
         return [table for name, table in known.items() if name in self._wanted] + new
 
     def store_list(self, listed: TableList) -> None:
@@ -115,7 +101,8 @@ class _Capture:
 
     def _snapshot(self, tables: TableList, batch: int) -> None:
         positions = positions_frame(self._source.spark, tables)
-        self._handle_snapshot(snapshot_changes(self._source.snapshot_rows, positions), batch)
+        rows = self._source.snapshot_rows([table.full_name for table in tables])
+        self._handle_snapshot(snapshot_changes(rows, positions), batch)
 
     def _catch_up(self, tables: TableList, batch: int) -> None:
         self._hand_over(tables, self._source.log.read(), batch)

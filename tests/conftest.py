@@ -57,5 +57,5 @@ def sql(data_dir):
 
 @pytest.fixture(scope="session")
 def result_of(spark, data_dir):
-    """Runs a query over the recorded tables, once per test session, and returns its rows as dicts."""
+    """Runs a query over the recorded tables, once per session, and returns its rows as dicts."""
     return cache(lambda query: as_dicts(query(spark, data_dir)))

@@ -50,7 +50,9 @@ def _plain(value):
 
 def as_dicts(rows):
     """A DataFrame's rows, with instants as naive UTC times."""
-    return [{name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
+    return [
+        {name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()
+    ]
 
 
 def _hashable(value):
@@ -88,7 +90,9 @@ def _image(value):
     return json.dumps(value) if isinstance(value, dict) else value
 
 
-def record(seq, row_id=1, op="UPDATE", before=None, after=None, table="shop.items", ts=0, read=START):
+def record(
+    seq, row_id=1, op="UPDATE", before=None, after=None, table="shop.items", ts=0, read=START
+):
     """A raw change record; images are dicts, text or None."""
     return (seq, f"srv.{table}", row_id, op, ts, _image(before), _image(after), read)
 
@@ -104,7 +108,9 @@ def catalog(spark, positions):
 
 
 def declared(spark, table="shop.items", **sql_types):
-    rows = [(*table.split("."), name, n, kind) for n, (name, kind) in enumerate(sql_types.items(), 1)]
+    rows = [
+        (*table.split("."), name, n, kind) for n, (name, kind) in enumerate(sql_types.items(), 1)
+    ]
     return frame(spark, "source_columns", rows)
 
 
@@ -114,11 +120,17 @@ def snapshot(spark, *rows):
     return frame(spark, "snapshot_rows", rows)
 
 
-def line(line_id, pos, op="c", before=None, after=None, table="shop.users", arrived=START, **source):
+def line(
+    line_id, pos, op="c", before=None, after=None, table="shop.users", arrived=START, **source
+):
     """A numbered line that holds a standard envelope."""
     db_name, table_name = table.split(".")
     source = {"db": db_name, "table": table_name, "file": "log.1", "pos": pos, "row": 0, **source}
-    return (line_id, arrived, json.dumps({"before": before, "after": after, "source": source, "op": op}))
+    return (
+        line_id,
+        arrived,
+        json.dumps({"before": before, "after": after, "source": source, "op": op}),
+    )
 
 
 def member_change(seq, op, before=(None, None), after=(None, None), changed=START):
@@ -146,7 +158,7 @@ class Inbox:
 
 
 def crash_before_commit(monkeypatch):
-    """Make every stream fail once on each batch, after handling it and before saving its position."""
+    """Make streams fail once per batch, after handling it and before saving its position."""
     start, crashed = runner._start, set()
 
     def start_crashing(stream, options):
@@ -162,7 +174,7 @@ def crash_before_commit(monkeypatch):
 
 
 def crash_after_each_write(monkeypatch, options):
-    """Make a running stream fail after every single table write; returns options that outlast it."""
+    """Make a running stream fail after every table write; returns options that outlast that."""
     publish = SharedFolder.publish
 
     def publish_and_crash(folder, pending, name):

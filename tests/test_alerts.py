@@ -8,7 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from changeflow.jobs.alert import alert_digest, alert_on_changes, alert_with_cooldown, deliver_backlog
+from changeflow.jobs.alert import (
+    alert_digest,
+    alert_on_changes,
+    alert_with_cooldown,
+    deliver_backlog,
+)
 from changeflow.operators.alerts import alert_payload, throttle
 from changeflow.sinks.stand_ins import fail_by_row_id
 from changeflow.sinks.webhook import Webhook, http_post, post_messages
@@ -20,7 +25,9 @@ URL = "https://chat.invalid/send?key=made-up"
 
 def test_any_text_makes_a_valid_one_line_message(spark):
     texts = ["", 'a "quote" and \\ and \\"', "line\nbreak\r\x00\x1f", "窗口 🚀 é", "x" * 100_000]
-    for row in as_dicts(alert_payload(frame(spark, "content STRING", [(t,) for t in texts]), ["@all"])):
+    for row in as_dicts(
+        alert_payload(frame(spark, "content STRING", [(t,) for t in texts]), ["@all"])
+    ):
         text = {"content": row["content"], "mentioned_list": ["@all"]}
         assert json.loads(row["body"]) == {"msgtype": "text", "text": text}
         assert "\n" not in row["body"]
@@ -67,9 +74,16 @@ def test_a_backlog_is_posted_once_however_often_it_is_read(spark, tmp_path):
         posts.add(1)
         return 200
 
-    lines = [line(1, 1, after={}), line(2, 1, after={}), line(3, 2, "d", before={}), line(4, 3, after={})]
+    lines = [
+        line(1, 1, after={}),
+        line(2, 1, after={}),
+        line(3, 2, "d", before={}),
+        line(4, 3, after={}),
+    ]
     deliveries = deliver_backlog(
-        frame(spark, "envelope_lines", lines), Webhook(URL, transport=transport), str(tmp_path / "out")
+        frame(spark, "envelope_lines", lines), Webhook(URL, transport=transport), str(
+            tmp_path / "out"
+        )
     )
     for _ in range(2):
         assert_rows(deliveries.select("line_id"), [(1,), (4,)])
@@ -79,7 +93,10 @@ def test_a_backlog_is_posted_once_however_often_it_is_read(spark, tmp_path):
 @pytest.mark.parametrize("time_range", [400, 5000])
 def test_throttle_equals_the_sequential_rule(spark, workspace, time_range):
     chance, cooldown = random.Random(time_range), 10
-    rows = [(7 if n % 2 else chance.randrange(20), chance.randrange(time_range), n, 1) for n in range(1500)]
+    rows = [
+        (7 if n % 2 else chance.randrange(20), chance.randrange(time_range), n, 1)
+        for n in range(1500)
+    ]
     expected = []
     for row_id, time, origin, _ in sorted(rows):
         if expected and expected[-1][0] == row_id and time < expected[-1][1] + cooldown:
@@ -90,9 +107,13 @@ def test_throttle_equals_the_sequential_rule(spark, workspace, time_range):
     assert_rows(throttle(candidates, cooldown, workspace), expected)
 
 
-def test_alerts_start_at_the_end_of_the_log_and_keep_that_position(spark, tmp_path, options, monkeypatch):
+def test_alerts_start_at_the_end_of_the_log_and_keep_that_position(
+    spark, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
-    inbox, webhook = Inbox(spark, tmp_path, "envelope_lines"), Webhook(URL, transport=fail_by_row_id)
+    inbox, webhook = Inbox(spark, tmp_path, "envelope_lines"), Webhook(
+        URL, transport=fail_by_row_id
+    )
     history = [line(1, 10, after={"id": 1}), line(2, 20, after={"id": 2}, table="other.table")]
     news = [
         line(3, 15, after={"id": 3}),
@@ -106,13 +127,19 @@ def test_alerts_start_at_the_end_of_the_log_and_keep_that_position(spark, tmp_pa
     ]
     for delivery in (history, news):
         inbox.deliver(*delivery)
-        deliveries = alert_on_changes(inbox.log, "shop.users", webhook, str(tmp_path / "out"), options)
+        deliveries = alert_on_changes(
+            inbox.log, "shop.users", webhook, str(tmp_path / "out"), options
+        )
     assert_rows(deliveries.read().select("line_id", "outcome"), [(4, "timeout"), (5, "delivered")])
-    assert_rows(options.quarantine_folder(spark).read().select("line_id", "reason"), [(10, "not_object")])
+    assert_rows(
+        options.quarantine_folder(spark).read().select("line_id", "reason"), [(10, "not_object")]
+    )
 
 
 def test_everything_is_new_to_a_job_that_started_on_an_empty_log(spark, tmp_path, options):
-    inbox, webhook = Inbox(spark, tmp_path, "envelope_lines"), Webhook(URL, transport=fail_by_row_id)
+    inbox, webhook = Inbox(spark, tmp_path, "envelope_lines"), Webhook(
+        URL, transport=fail_by_row_id
+    )
     deliveries = alert_on_changes(inbox.log, "shop.users", webhook, str(tmp_path / "out"), options)
     assert_rows(deliveries.read().select("status"), [])
     inbox.deliver(line(1, 1, after={"id": 10}))
@@ -130,11 +157,17 @@ def test_a_cooldown_lasts_across_restarts(spark, tmp_path, options):
     assert json.loads(outbox.read().first().body)["text"]["content"] == '{"id":7}'
 
 
-def test_a_digest_counts_a_row_once_across_batches_and_crashes(spark, tmp_path, options, monkeypatch):
+def test_a_digest_counts_a_row_once_across_batches_and_crashes(
+    spark, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
     inbox = Inbox(spark, tmp_path, "envelope_lines")
     first = [line(1, 1, after={"id": 1}), line(2, 2, after={})]
-    second = [line(3, 1, after={"id": 9}), line(4, 3, "d", before={"id": 1}), line(5, 4, after={"id": 2})]
+    second = [
+        line(3, 1, after={"id": 9}),
+        line(4, 3, "d", before={"id": 1}),
+        line(5, 4, after={"id": 2}),
+    ]
     for delivery in (first, second):
         inbox.deliver(*delivery)
         outbox = alert_digest(inbox.log, str(tmp_path / "out"), options)

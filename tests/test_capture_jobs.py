@@ -3,6 +3,7 @@ import threading
 import time
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,10 @@ from changeflow.jobs.archive import archive_records, read_archive
 from changeflow.jobs.capture import capture_to_folder, capture_to_topic, capture_window_counts
 from changeflow.jobs.relay import relay_lines, relay_records
 from changeflow.sinks.topics import FolderTopic
+from changeflow.sources.catalog import snapshot_positions
+from changeflow.sources.databases import CaptureSource
 from changeflow.sources.replay import Replay
 from changeflow.streaming import runner
-from changeflow.streaming.mixed_log import CaptureSource
 from changeflow.streaming.runner import JobOptions, Stream, run_streams
 from tests.helpers import (
     Inbox,
@@ -40,12 +42,22 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def source(spark, inbox):
     rows = snapshot(spark, (ITEMS, 1, {"id": 1}), (ITEMS, 2, {"id": 2}), (CARTS, 1, {"id": 1}))
-    return CaptureSource(catalog(spark, {ITEMS: 10, CARTS: 20}), declared(spark, opens="TIME"), rows, inbox.log)
+    return CaptureSource.stored(
+        catalog(spark, {ITEMS: 10, CARTS: 20}), declared(spark, opens="TIME"), rows, inbox.log
+    )
 
 
-def test_capture_emits_everything_once_through_crashes(spark, inbox, source, tmp_path, options, monkeypatch):
+def test_capture_emits_everything_once_through_crashes(
+    spark, inbox, source, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
-    first = [record(10), record(20), record(20), record(21, table="other.items"), record(22, row_id=None)]
+    first = [
+        record(10),
+        record(20),
+        record(20),
+        record(21, table="other.items"),
+        record(22, row_id=None),
+    ]
     for delivery in (first, [record(20), record(11), record(23, table=CARTS)]):
         inbox.deliver(*delivery)
         output = capture_to_folder(source, [ITEMS, CARTS], str(tmp_path / "out"), options)
@@ -64,7 +76,8 @@ def test_added_tables_get_a_snapshot_and_catch_up(spark, inbox, source, tmp_path
     assert_rows(run(source, [ITEMS]).read().select("seq"), [(10,), (10,), (30,)])
 
     # The catalog has moved on, but the items keep the position that their capture started from.
-    moved = replace(source, tables=catalog(spark, {ITEMS: 99, CARTS: 20}))
+    newer = catalog(spark, {ITEMS: 99, CARTS: 20})
+    moved = replace(source, positions=partial(snapshot_positions, newer))
     inbox.deliver(record(12), record(32, table=CARTS))
     output = run(moved, [ITEMS, CARTS])
     assert_rows(output.read().select("seq"), [(10,), (10,), (30,), (12,), (20,), (31,), (32,)])
@@ -73,17 +86,23 @@ def test_added_tables_get_a_snapshot_and_catch_up(spark, inbox, source, tmp_path
     assert run(moved, [CARTS, ITEMS]).batches() == batches
 
 
-def test_a_table_that_is_listed_again_catches_up_without_a_snapshot(inbox, source, tmp_path, options):
+def test_a_table_that_is_listed_again_catches_up_without_a_snapshot(
+    inbox, source, tmp_path, options
+):
     for seq, tables in ((30, [ITEMS, CARTS]), (31, [CARTS]), (32, [ITEMS, CARTS])):
         inbox.deliver(record(seq, read=at(7)))
         counts = capture_window_counts(
-            source, tables, str(tmp_path / "out"), options, timedelta(minutes=10), timedelta(minutes=5)
+            source, tables, str(tmp_path / "out"), options, timedelta(minutes=10), timedelta(
+                minutes=5
+            )
         )
     items = counts.read().where("table_name = 'items'").select("window_start", "n")
     assert_rows(items, [(at(-5), 2), (at(0), 5), (at(5), 3)])
 
 
-def test_a_topic_gets_unkeyed_envelopes_and_the_console_sees_them(spark, inbox, source, tmp_path, options, capsys):
+def test_a_topic_gets_unkeyed_envelopes_and_the_console_sees_them(
+    spark, inbox, source, tmp_path, options, capsys
+):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     inbox.deliver(record(11, op="INSERT", after={"opens": 1_500_000}, ts=5))
     capture_to_topic(source, [ITEMS], topic, replace(options, console=True))
@@ -104,7 +123,11 @@ def test_a_strict_capture_fails_on_a_time_outside_one_day(inbox, source, tmp_pat
     inbox.deliver(record(11, after={"opens": -1}))
     with pytest.raises(StreamingQueryException, match="TIME outside one day"):
         capture_to_folder(
-            source, [ITEMS], str(tmp_path / "out"), replace(options, max_restarts=0), TemporalFormat(strict=True)
+            source,
+            [ITEMS],
+            str(tmp_path / "out"),
+            replace(options, max_restarts=0),
+            TemporalFormat(strict=True),
         )
 
 
@@ -113,11 +136,15 @@ def test_an_unknown_table_is_refused(source, tmp_path, options):
         capture_to_folder(source, ["shop.Items"], str(tmp_path / "out"), options)
 
 
-def test_both_outputs_of_a_relay_agree_after_crashes_and_copies(inbox, tmp_path, options, monkeypatch):
+def test_both_outputs_of_a_relay_agree_after_crashes_and_copies(
+    inbox, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
     for delivery in ([record(5), record(5), record(6)], [record(5), record(1)]):
         inbox.deliver(*delivery)
-        folder, counts = relay_records(inbox.log, str(tmp_path / "out"), str(tmp_path / "n"), options)
+        folder, counts = relay_records(
+            inbox.log, str(tmp_path / "out"), str(tmp_path / "n"), options
+        )
     assert_rows(folder.read().select("seq"), [(1,), (5,), (6,)])
     assert_rows(counts.read(), [("shop", "items", 3)])
 
@@ -141,14 +168,19 @@ def test_a_failing_job_restarts_twice_five_seconds_apart(inbox, tmp_path, monkey
 
     inbox.deliver(record(1))
     with pytest.raises(StreamingQueryException, match="broken sink"):
-        run_streams(JobOptions(str(tmp_path / "checkpoint"), drain=True), Stream("log", inbox.log.stream(), fail))
+        run_streams(
+            JobOptions(str(tmp_path / "checkpoint"), drain=True),
+            Stream("log", inbox.log.stream(), fail),
+        )
     assert events == ["attempt", 5, "attempt", 5, "attempt"]
 
 
 def test_a_job_follows_its_log_until_it_is_stopped(spark, inbox, options):
     seen = []
     stream = Stream("log", inbox.log.stream(), lambda rows, batch: seen.append(rows.first().seq))
-    job = threading.Thread(target=run_streams, args=(replace(options, drain=False), stream), daemon=True)
+    job = threading.Thread(
+        target=run_streams, args=(replace(options, drain=False), stream), daemon=True
+    )
     job.start()
     for seq in (1, 2):
         inbox.deliver(record(seq))

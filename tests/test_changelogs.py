@@ -28,7 +28,9 @@ ODD_CHANGES = [
 
 
 def user_changes(spark, rows):
-    return typed_changes(frame(spark, "member_changes", rows), "id BIGINT, name STRING", users_schema())
+    return typed_changes(
+        frame(spark, "member_changes", rows), "id BIGINT, name STRING", users_schema()
+    )
 
 
 def effects_of(spark, *records):
@@ -75,14 +77,22 @@ def test_columns_are_copied_by_position_and_may_widen(spark):
 
 @pytest.mark.parametrize(
     "target",
-    ["a BIGINT", "a BIGINT, b DECIMAL(6,2), c INT", "a INT, b DECIMAL(6,2)", "a BIGINT, b DECIMAL(6,3)", "a STRING, b DECIMAL(6,2)"],
+    [
+        "a BIGINT",
+        "a BIGINT, b DECIMAL(6,2), c INT",
+        "a INT, b DECIMAL(6,2)",
+        "a BIGINT, b DECIMAL(6,3)",
+        "a STRING, b DECIMAL(6,2)",
+    ],
 )
 def test_a_target_that_could_lose_data_is_refused(spark, target):
     with pytest.raises(ValueError, match="columns|cannot copy"):
         insert_select(frame(spark, "id BIGINT, fee DECIMAL(6,2)", []), target)
 
 
-@pytest.mark.parametrize(("schema", "keys"), [("id INT", []), ("id INT", ["no"]), ("id INT, Seq INT", ["id"])])
+@pytest.mark.parametrize(
+    ("schema", "keys"), [("id INT", []), ("id INT", ["no"]), ("id INT, Seq INT", ["id"])]
+)
 def test_a_schema_needs_a_key_and_free_names(spark, schema, keys):
     with pytest.raises(ValueError, match="key|reserved"):
         KeyedSchema(schema, keys)
@@ -97,10 +107,23 @@ def test_every_column_type_survives_a_topic(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     fee = Decimal("123456789012345678901.123456")
     rows = [
-        ('é"\\\n', 1, fee, 1.1e-20, True, date(1500, 1, 1), moment, moment, b"\x00\xff", ["a", None]),
+        (
+            'é"\\\n',
+            1,
+            fee,
+            1.1e-20,
+            True,
+            date(1500, 1, 1),
+            moment,
+            moment,
+            b"\x00\xff",
+            ["a", None],
+        ),
         ("", 2, *[None] * 8),
     ]
-    records = upserts.encode_upserts(replicas.snapshot_effects(frame(spark, table.schema, rows), 1), table)
+    records = upserts.encode_upserts(
+        replicas.snapshot_effects(frame(spark, table.schema, rows), 1), table
+    )
     assert_rows(upserts.usable_upserts(records, table).select(*table.schema.names), rows)
 
 
@@ -127,7 +150,9 @@ def test_a_changelog_restores_the_old_values(spark):
     values = [None, {}, {"user_name": "a"}, None, None, {"user_name": "b"}]
     effects = effects_of(spark, *[upsert(offset, 1, value) for offset, value in enumerate(values)])
     assert_rows(
-        upserts.upsert_changelog(effects, users_schema()).select("msg_offset", "row_kind", "user_name"),
+        upserts.upsert_changelog(effects, users_schema()).select(
+            "msg_offset", "row_kind", "user_name"
+        ),
         [(1, "+I", None), (2, "-U", None), (2, "+U", "a"), (3, "-D", "a"), (5, "+I", "b")],
     )
 
@@ -153,7 +178,14 @@ def test_a_partition_with_nothing_usable_has_no_top_key(spark):
 
 
 def test_a_merge_never_overwrites_a_newer_row_and_can_be_repeated(spark, tmp_path):
-    rows = [(1, "newer", 9), (2, "equal", 5), (3, "unknown", None), (4, "a", 1), (4, "b", 1), (5, "x", 1)]
+    rows = [
+        (1, "newer", 9),
+        (2, "equal", 5),
+        (3, "unknown", None),
+        (4, "a", 1),
+        (4, "b", 1),
+        (5, "x", 1),
+    ]
     replica = store_replica(frame(spark, "member_replica", rows), users_schema(), str(tmp_path))
     log = [
         member_change(4, "d", (1, None)),

@@ -5,7 +5,17 @@ import pytest
 from changeflow.cli import main
 from changeflow.operators.mirror import existing
 from changeflow.storage.tables import KeyedTable
-from tests.helpers import Inbox, assert_rows, catalog, declared, frame, line, member_change, record, snapshot
+from tests.helpers import (
+    Inbox,
+    assert_rows,
+    catalog,
+    declared,
+    frame,
+    line,
+    member_change,
+    record,
+    snapshot,
+)
 
 
 def run(tmp_path, command, log, *arguments):
@@ -28,7 +38,17 @@ def records(spark, tmp_path):
 
 
 def test_capture(spark, tmp_path, records):
-    run(tmp_path, "capture", records, "--source", tmp_path, "--tables", ".*items", "--zone", "Asia/Tokyo")
+    run(
+        tmp_path,
+        "capture",
+        records,
+        "--source",
+        tmp_path,
+        "--tables",
+        ".*items",
+        "--zone",
+        "Asia/Tokyo",
+    )
     (row,) = spark.read.parquet(str(tmp_path / "out")).collect()
     assert json.loads(row.envelope)["after"] == {"seen": "1970-01-01 09:00:00"}
 
@@ -45,7 +65,8 @@ def test_replicate(spark, tmp_path, capsys):
     inbox.deliver(member_change(6, "u", (1, None), (1, "new")))
     source = ["--snapshot", tmp_path / "members", 5, "--source-schema", "id BIGINT, name STRING"]
     target = ["--target-schema", "k BIGINT, v STRING", "--key", "k", "--topic", tmp_path / "topic"]
-    run(tmp_path, "replicate", inbox.log.path, *source, *target, "--running-result", "--console")
+    mode = ["--table", "shop.users", "--running-result", "--console"]
+    run(tmp_path, "replicate", inbox.log.path, *source, *target, *mode)
     result = spark.read.parquet(str(tmp_path / "out")).select("row_kind", "k", "v")
     assert_rows(result, [("+I", 1, "old"), ("-U", 1, "old"), ("+U", 1, "new")])
     assert "+U" in capsys.readouterr().out

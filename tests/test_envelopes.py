@@ -42,7 +42,9 @@ def test_operations_are_normalised_and_others_pass_through(spark):
         (" delete", " delete", "other"),
         (None, None, "other"),
     ]
-    assert_rows(op_normalize(frame(spark, "op_name STRING", [row[:1] for row in expected])), expected)
+    assert_rows(
+        op_normalize(frame(spark, "op_name STRING", [row[:1] for row in expected])), expected
+    )
 
 
 def test_a_record_gets_the_first_fault_that_applies(spark):
@@ -177,7 +179,9 @@ def test_standard_envelopes_keep_nulls_and_source(result_of):
 
 def test_a_written_topic_keeps_each_key_in_one_partition_and_in_order(result_of):
     places, next_offsets = {}, dict.fromkeys(range(8), 0)
-    for row in sorted(result_of(upserts.upsert_topic_write), key=lambda row: (row["seq"], row["msg_offset"])):
+    for row in sorted(
+        result_of(upserts.upsert_topic_write), key=lambda row: (row["seq"], row["msg_offset"])
+    ):
         place = (row["msg_key"], row["partition_no"])
         assert places.setdefault(row["user_id"], place) == place
         assert row["msg_offset"] == next_offsets[row["partition_no"]]

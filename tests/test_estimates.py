@@ -55,7 +55,8 @@ def test_lag_quantiles_are_real_lags_at_nearly_the_right_rank(result_of, log):
     for change in log:
         if change["ts_sec"] is not None:
             seconds = epoch_seconds(change["read_at"]) - change["ts_sec"]
-            lags[table_of(change)][change["seq"]] = seconds * 1000 + change["read_at"].microsecond // 1000
+            millis = change["read_at"].microsecond // 1000
+            lags[table_of(change)][change["seq"]] = seconds * 1000 + millis
     estimates = result_of(monitoring.approx_lag_quantiles)
     assert sorted(map(table_of, estimates)) == sorted(lags)
     for row in estimates:
@@ -82,8 +83,10 @@ def test_hot_keys_of_the_recorded_log(result_of, log):
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
     total = 300_000
-    row_id = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 480 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
-    traffic = spark.range(total).selectExpr("'db' AS db_name", "'t' AS table_name", f"{row_id} AS row_id")
+    row_id = "decode(0, id % 3, -1, id % 480 - 1, -2, id % 1200 - 2, -3, id)"
+    traffic = spark.range(total).selectExpr(
+        "'db' AS db_name", "'t' AS table_name", f"{row_id} AS row_id"
+    )
     exact = Counter({("db", "t", -1): 100_000, ("db", "t", -2): 625, ("db", "t", -3): 250})
     assert_hot_keys(as_dicts(sketches.heavy_hitters(traffic, 0.002)), exact, total)
     assert_rows(sketches.heavy_hitters(changes(spark), 0.002), [])
@@ -117,14 +120,21 @@ def test_rewrite_risk_ranks_the_held_out_week(result_of, log):
             changed.add(key_of(change))
     scored = result_of(monitoring.row_rewrite_risk)
     assert {key_of(row): (row["n_past"], row["changed_again"]) for row in scored} == {
-        key: (len(actions), key in changed) for key, actions in past.items() if actions[max(actions)] != "delete"
+        key: (len(actions), key in changed)
+        for key, actions in past.items()
+        if actions[max(actions)] != "delete"
     }
     assert all(0 <= row["risk"] <= 1 for row in scored)
-    did, did_not = ([row["risk"] for row in scored if row["changed_again"] is flag] for flag in (True, False))
+    did, did_not = (
+        [row["risk"] for row in scored if row["changed_again"] is flag] for flag in (True, False)
+    )
     assert fmean((a > b) + (a == b) / 2 for a in did for b in did_not) >= 0.6
 
 
 def test_nothing_after_the_cutoff_affects_the_risk(result_of, recording, workspace):
     past = recording.changes().where(F.col("read_at") < TRAINING_END)
     full = result_of(monitoring.row_rewrite_risk)
-    assert_rows(rewrite_risk(past, TRAINING_END, WEEK, workspace), [{**row, "changed_again": False} for row in full])
+    assert_rows(
+        rewrite_risk(past, TRAINING_END, WEEK, workspace),
+        [{**row, "changed_again": False} for row in full],
+    )

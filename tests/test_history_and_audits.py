@@ -25,7 +25,9 @@ OWNER = history.ForeignKey(ITEMS, "owner", OWNERS)
 
 
 def test_versions_continue_across_deletes(spark):
-    log = changes(spark, *[record(n, op=op) for n, op in enumerate(["READ", "DELETE", "delete", "DDL"])] * 2)
+    log = changes(
+        spark, *[record(n, op=op) for n, op in enumerate(["READ", "DELETE", "delete", "DDL"])] * 2
+    )
     assert_rows(
         history.row_versions(log).select("from_seq", "to_seq", "version_no", "ended_by_delete"),
         [(0, 1, 1, True), (3, None, 2, False)],
@@ -45,7 +47,12 @@ def test_a_late_older_change_does_not_alter_a_table_size(spark):
     sizes = mirror.daily_sizes(events, tables, date(2024, 1, 3))
     assert_rows(
         sizes.selectExpr("table_name", "day(size_day)", "n_rows", "growth"),
-        [("items", 1, 2, 1), ("items", 2, 1, -1), ("items", 3, 1, 0), *[("owners", n, 0, 0) for n in (1, 2, 3)]],
+        [
+            ("items", 1, 2, 1),
+            ("items", 2, 1, -1),
+            ("items", 3, 1, 0),
+            *[("owners", n, 0, 0) for n in (1, 2, 3)],
+        ],
     )
 
 
@@ -65,7 +72,13 @@ def test_a_change_sees_its_parent_as_of_its_own_position(spark, workspace):
     start = startup.snapshot_changes(snapshot(spark, (OWNERS, 1, {"name": "first"})), tables)
     assert_rows(
         history.enrich_as_of(start, log, OWNER, ["name"], workspace).drop("row_id"),
-        [(5, 1, (10, "first")), (12, 1, (11, "renamed")), (14, 1, (13, None)), (16, 1, None), (17, None, None)],
+        [
+            (5, 1, (10, "first")),
+            (12, 1, (11, "renamed")),
+            (14, 1, (13, None)),
+            (16, 1, None),
+            (17, None, None),
+        ],
     )
 
 
@@ -83,7 +96,9 @@ def test_recovery_takes_the_first_readable_image(spark, workspace):
     )
     start = snapshot(spark, (ITEMS, 2, {}), (ITEMS, 3, '{"from":"snapshot"}'), (ITEMS, 4, "[]"))
     assert_rows(
-        recovery.recoverable_rows(log, start, workspace).select("row_id", "image_source", "row_image"),
+        recovery.recoverable_rows(log, start, workspace).select(
+            "row_id", "image_source", "row_image"
+        ),
         [
             (1, "delete", '{"from":"delete"}'),
             (2, "log", '{"from":"log"}'),
@@ -106,19 +121,21 @@ def test_an_undo_covers_the_start_of_an_incident_but_not_its_end(spark):
         record(7, 3, "DELETE", ts=start),
     )
     undo = recovery.undo_incident(log, at(0).replace(tzinfo=UTC), at(30).replace(tzinfo=UTC))
-    assert_rows(undo.drop("db_name", "table_name"), [(1, "c", 2, True, "first"), (2, "d", 1, False, None)])
+    assert_rows(
+        undo.drop("db_name", "table_name"), [(1, "c", 2, True, "first"), (2, "d", 1, False, None)]
+    )
 
 
 def test_fields_are_compared_by_their_text(spark):
-    before = '{"same":1.50,"typed":3,"gone":null,"big":0.12345678901234567891,"blank":"","case":"a"}'
-    after = '{"case": "A", "big": 0.12345678901234567892, "typed": "3", "same": 1.5, "new": false}'
+    before = '{"same":1.50,"typed":3,"gone":null,"big":0.12345678901234567891,"blank":"","up":"a"}'
+    after = '{"up": "A", "big": 0.12345678901234567892, "typed": "3", "same": 1.5, "new": false}'
     log = changes(spark, record(1, before=before, after=after), record(2, before=before, after="{"))
     assert_rows(
         audits.field_changes(log).select("field_name", "old_text", "new_text"),
         [
             ("big", "0.12345678901234567891", "0.12345678901234567892"),
             ("blank", "", None),
-            ("case", "a", "A"),
+            ("up", "a", "A"),
             ("new", None, "false"),
         ],
     )
@@ -158,7 +175,9 @@ def test_every_snapshot_verdict(spark):
 
 
 def test_an_empty_latest_image_names_no_field(spark, workspace):
-    log = changes(spark, record(1, after={"a": 1}), record(2, after={"a": [], "A": None}), record(3, after={}))
+    log = changes(
+        spark, record(1, after={"a": 1}), record(2, after={"a": [], "A": None}), record(3, after={})
+    )
     assert_rows(
         audits.schema_changes(log, declared(spark, a="int"), workspace).select(
             "field_name", "json_type", "declared_type", "in_latest"
@@ -168,9 +187,19 @@ def test_an_empty_latest_image_names_no_field(spark, workspace):
 
 
 def test_a_create_ends_a_chain_of_moves_but_a_delete_does_not(spark, workspace):
-    steps = [("u", 1, 2), ("d", 2, None), ("u", 2, 1), ("u", 1, 3), ("c", None, 3), ("u", 3, 4), ("u", 2, 5)]
+    steps = [
+        ("u", 1, 2),
+        ("d", 2, None),
+        ("u", 2, 1),
+        ("u", 1, 3),
+        ("c", None, 3),
+        ("u", 3, 4),
+        ("u", 2, 5),
+    ]
     log = [member_change(n, op, (old, None), (new, None)) for n, (op, old, new) in enumerate(steps)]
-    typed = typed_changes(frame(spark, "member_changes", log * 2), members_schema().schema, members_schema())
+    typed = typed_changes(
+        frame(spark, "member_changes", log * 2), members_schema().schema, members_schema()
+    )
     assert_rows(
         lineage.key_moves(typed, "id", workspace),
         [(0, 2, 1, 0, 1), (2, 1, 1, 0, 2), (3, 3, 1, 0, 3), (5, 4, 3, 5, 1), (6, 5, 1, 0, 2)],
@@ -178,11 +207,26 @@ def test_a_create_ends_a_chain_of_moves_but_a_delete_does_not(spark, workspace):
 
 
 def test_a_cascade_stops_at_the_nearest_root_and_ignores_cycles(spark, workspace):
-    links = {1: (9, 3), 2: (1, 1), 3: (1, 2), 4: (9, 3), 5: (None, 99), 6: (1, 7), 7: (1, 6), 8: (1, None)}
+    links = {
+        1: (9, 3),
+        2: (1, 1),
+        3: (1, 2),
+        4: (9, 3),
+        5: (None, 99),
+        6: (1, 7),
+        7: (1, 6),
+        8: (1, None),
+    }
     rows = [(ITEMS, row, {"owner": owner, "up": up}) for row, (owner, up) in links.items()]
     assert_rows(
         lineage.cascaded_rows(snapshot(spark, (OWNERS, 1, "{"), *rows), OWNER, "up", workspace),
-        [(1, 1, 0, "owner"), (2, 1, 1, "owner"), (3, 1, 2, "owner"), (4, 4, 0, "owner"), (5, 5, 0, "up")],
+        [
+            (1, 1, 0, "owner"),
+            (2, 1, 1, "owner"),
+            (3, 1, 2, "owner"),
+            (4, 4, 0, "owner"),
+            (5, 5, 0, "up"),
+        ],
     )
 
 
@@ -198,7 +242,9 @@ def test_statements_are_linked_only_through_rows_of_one_table(spark, workspace):
         line(8, 60, after={}),
         line(9, 60, after={"id": 1}),
     ]
-    groups = lineage.statement_groups(valid_lines(parse_lines(frame(spark, "envelope_lines", lines))), workspace)
+    groups = lineage.statement_groups(
+        valid_lines(parse_lines(frame(spark, "envelope_lines", lines))), workspace
+    )
     assert_rows(
         groups.select("log_pos", "group_pos", "n_statements"),
         [(10, 10, 4), (20, 10, 4), (30, 10, 4), (5, 10, 4), (40, 40, 1), (50, 50, 1), (60, 60, 1)],
@@ -206,7 +252,14 @@ def test_statements_are_linked_only_through_rows_of_one_table(spark, workspace):
 
 
 def test_a_silence_may_last_to_the_end_of_the_feed(spark, workspace):
-    arrivals = [("a", at(0)), ("a", at(29)), ("a", at(50)), ("b", at(5)), ("b", at(30)), ("b", at(30))]
+    arrivals = [
+        ("a", at(0)),
+        ("a", at(29)),
+        ("a", at(50)),
+        ("b", at(5)),
+        ("b", at(30)),
+        ("b", at(30)),
+    ]
     messages = frame(spark, "table_name STRING, arrived_at TIMESTAMP", arrivals)
     assert_rows(
         traffic.silences(messages, timedelta(minutes=10), 2, workspace),

@@ -14,7 +14,19 @@ def parsed(spark, texts):
 def test_only_one_complete_object_is_readable(spark):
     readable = ["{}", ' {"a" : 1}\n', '{"a":"]"}']
     # Broken on purpose; made up for this test.
-    unreadable = [None, "", "null", "42", "[{}]", '{"a":', "{'a':1}", '{"a":1} x', "{}{}", "{},{}", "{}]"]
+    unreadable = [
+        None,
+        "",
+        "null",
+        "42",
+        "[{}]",
+        '{"a":',
+        "{'a':1}",
+        '{"a":1} x',
+        "{}{}",
+        "{},{}",
+        "{}]",
+    ]
     rows = parsed(spark, readable + unreadable).select("text", F.isnotnull("object"))
     assert_rows(rows, [(text, text in readable) for text in readable + unreadable])
 
@@ -57,7 +69,9 @@ def test_field_text_keeps_every_digit_and_no_more(spark):
         "null": None,
     }
     rows = parsed(spark, [f'{{"a":{value}}}' for value in expected])
-    assert_rows(rows.select(json_values.text_at("object", "$.a")), [(t,) for t in expected.values()])
+    assert_rows(
+        rows.select(json_values.text_at("object", "$.a")), [(t,) for t in expected.values()]
+    )
 
 
 def test_json_types(spark):

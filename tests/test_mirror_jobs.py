@@ -12,8 +12,7 @@ from changeflow.jobs.views import maintain_history, maintain_joined_view, mainta
 from changeflow.operators.history import ForeignKey
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import members_schema
-from changeflow.streaming.keyed_log import KeyedSource
-from changeflow.streaming.mixed_log import CaptureSource
+from changeflow.sources.databases import CaptureSource, KeyedSource
 from tests.helpers import (
     START,
     Inbox,
@@ -37,7 +36,10 @@ class Scenario:
 
     def __init__(self, spark, folder):
         chance = random.Random(3)
-        self.rows = {ITEMS: {1: {"kind": "first", "price": 1, "owner": 1}}, OWNERS: {1: {"kind": "first"}}}
+        self.rows = {
+            ITEMS: {1: {"kind": "first", "price": 1, "owner": 1}},
+            OWNERS: {1: {"kind": "first"}},
+        }
         start = [(table, 1, rows[1]) for table, rows in self.rows.items()]
         self._records = [record(0, 1, "DELETE")]
         for seq in range(1, 150):
@@ -53,12 +55,17 @@ class Scenario:
                 "owner": chance.choice([*range(9), None]),
             }
             self.rows[table][row_id] = image
-            self._records.append(record(seq, row_id, before={"price": 1000}, after=image, table=table))
+            self._records.append(
+                record(seq, row_id, before={"price": 1000}, after=image, table=table)
+            )
         self._records += chance.sample(self._records, 20)
         chance.shuffle(self._records)
         self._inbox = Inbox(spark, folder, "change_records")
-        self.source = CaptureSource(
-            catalog(spark, {ITEMS: 0, OWNERS: 0}), declared(spark), snapshot(spark, *start), self._inbox.log
+        self.source = CaptureSource.stored(
+            catalog(spark, {ITEMS: 0, OWNERS: 0}),
+            declared(spark),
+            snapshot(spark, *start),
+            self._inbox.log,
         )
 
     def deliveries(self):
@@ -82,10 +89,14 @@ def test_the_mirror_holds_the_surviving_rows(scenario, tmp_path, options):
 def test_totals_take_back_old_values(scenario, tmp_path, options, monkeypatch):
     options = crash_after_each_write(monkeypatch, options)
     for _ in scenario.deliveries():
-        totals = maintain_totals(scenario.source, ITEMS, "kind", "price", str(tmp_path / "out"), options)
+        totals = maintain_totals(
+            scenario.source, ITEMS, "kind", "price", str(tmp_path / "out"), options
+        )
     prices = defaultdict(list)
     for image in scenario.rows[ITEMS].values():
-        prices[image["kind"]].append(Decimal("0.13") if image["price"] == 0.125 else image["price"] or 0)
+        prices[image["kind"]].append(
+            Decimal("0.13") if image["price"] == 0.125 else image["price"] or 0
+        )
     expected = [(kind, len(values), sum(values)) for kind, values in prices.items()]
     assert_rows(totals.read().where("n_rows <> 0 OR total <> 0"), expected)
 
@@ -94,7 +105,9 @@ def test_a_joined_view_follows_both_sides(scenario, tmp_path, options, monkeypat
     options = crash_after_each_write(monkeypatch, options)
     link = ForeignKey(ITEMS, "owner", OWNERS)
     for _ in scenario.deliveries():
-        view = maintain_joined_view(scenario.source, link, ["kind"], ["kind"], str(tmp_path / "out"), options)
+        view = maintain_joined_view(
+            scenario.source, link, ["kind"], ["kind"], str(tmp_path / "out"), options
+        )
     owners = {row_id: image["kind"] for row_id, image in scenario.rows[OWNERS].items()}
     expected = [
         (row_id, item["kind"], item["owner"], item["owner"] in owners, owners.get(item["owner"]))
@@ -114,7 +127,9 @@ def test_a_late_change_shortens_the_version_it_falls_into(spark, tmp_path, optio
     ]
     for delivery in ([delete, create], [*late, delete]):
         inbox.deliver(*delivery)
-        history = maintain_history(source, members_schema(), START.replace(tzinfo=UTC), str(tmp_path / "out"), options)
+        history = maintain_history(
+            source, members_schema(), START.replace(tzinfo=UTC), str(tmp_path / "out"), options
+        )
     assert_rows(
         existing(history.read()),
         [
@@ -128,7 +143,7 @@ def test_a_late_change_shortens_the_version_it_falls_into(spark, tmp_path, optio
 
 def test_a_typed_mirror_keeps_loading_while_columns_change(spark, tmp_path, options):
     inbox = Inbox(spark, tmp_path, "change_records")
-    source = CaptureSource(
+    source = CaptureSource.stored(
         catalog(spark, {ITEMS: 0}),
         declared(spark, grade="int", code="VARCHAR"),
         snapshot(spark, (ITEMS, 1, {"grade": 3, "code": "x"}), (ITEMS, 9, {})),
@@ -140,19 +155,41 @@ def test_a_typed_mirror_keeps_loading_while_columns_change(spark, tmp_path, opti
         mirror = maintain_typed_mirror(source, [ITEMS], str(tmp_path / "out"), options)
     items = mirror.read(ITEMS).drop("last_seq")
     assert items.columns == ["row_id", "grade", "code", "rank", "grade_text"]
-    assert_rows(items, [(1, 3, "x", None, None), (2, 4, "y", "1.5", None), (3, None, None, None, "B+")])
+    assert_rows(
+        items, [(1, 3, "x", None, None), (2, 4, "y", "1.5", None), (3, None, None, None, "B+")]
+    )
     assert_rows(
         mirror.column_usage([ITEMS]).select("column_name", "origin", "n_values", "last_value_seq"),
-        [("grade", "declared", 2, 1), ("code", "declared", 2, 1), ("rank", "added", 1, 1), ("grade_text", "rescue", 1, 3)],
+        [
+            ("grade", "declared", 2, 1),
+            ("code", "declared", 2, 1),
+            ("rank", "added", 1, 1),
+            ("grade_text", "rescue", 1, 3),
+        ],
     )
 
 
 def test_typed_columns_are_strict_and_odd_names_stay_apart(spark, tmp_path):
-    columns = declared(spark, n="INT", fee="Decimal", day="DATE", opens="TIME", made="DATETIME", on="BOOLEAN")
-    good = {"n": 1, "fee": 0.5, "day": -1, "opens": 5, "made": 0, "on": True, "N": 2, "row_id": 3, "a.`b": 4}
+    columns = declared(
+        spark, n="INT", fee="Decimal", day="DATE", opens="TIME", made="DATETIME", on="BOOLEAN"
+    )
+    good = {
+        "n": 1,
+        "fee": 0.5,
+        "day": -1,
+        "opens": 5,
+        "made": 0,
+        "on": True,
+        "N": 2,
+        "row_id": 3,
+        "a.`b": 4,
+    }
     bad = {"n": 2**31, "fee": "1", "day": "0000-00-00", "opens": -1, "made": 2**62, "on": 1}
     mirror = TypedMirror(str(tmp_path), columns)
-    mirror.merge(changes(spark, record(1, 1, after=good), record(2, 2, after=bad), record(3, 3, after="{")), 0)
+    mirror.merge(
+        changes(spark, record(1, 1, after=good), record(2, 2, after=bad), record(3, 3, after="{")),
+        0,
+    )
     items = mirror.read(ITEMS).drop("last_seq")
     assert items.columns[-3:] == ["N_", "a__b", "row_id_"]
     typed = (1, 1, Decimal("0.5"), date(1969, 12, 31), 5, datetime(1970, 1, 1), True, "2", "4", "3")

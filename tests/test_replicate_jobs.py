@@ -1,21 +1,27 @@
 import json
-import uuid
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from changeflow.jobs.replicate import replicate, replicate_inserts, replicate_to_table
+from changeflow.jobs.replicate import replicate, replicate_inserts
 from changeflow.jobs.topic_readers import changelog_reader, table_reader
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import users_schema
 from changeflow.sinks.topics import FolderTopic, from_kafka_records, to_kafka_records
-from changeflow.sources.jdbc import JdbcTable
+from changeflow.sources.databases import KeyedSource
 from changeflow.storage.tables import KeyedTable
-from changeflow.streaming.keyed_log import KeyedSource
 from changeflow.streaming.runner import run_streams
-from tests.helpers import Inbox, as_dicts, assert_rows, crash_after_each_write, frame, member_change, upsert
+from tests.helpers import (
+    Inbox,
+    as_dicts,
+    assert_rows,
+    crash_after_each_write,
+    frame,
+    member_change,
+    upsert,
+)
 
 
 @pytest.fixture
@@ -33,18 +39,17 @@ def topic(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "topic"))
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """The address of an embedded, in-memory database, which needs no server."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-
-
-def test_a_late_change_reaches_neither_topic_nor_table(spark, inbox, source, topic, tmp_path, options, monkeypatch):
+def test_a_late_change_reaches_neither_topic_nor_table(
+    spark, inbox, source, topic, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
     move = member_change(20, "u", (1, "late"), (3, "moved"))
     first = [member_change(10, "d", (2, None)), move, move]
-    second = [member_change(15, "u", (1, "one"), (1, "late")), move, member_change(16, "d", (9, None))]
+    second = [
+        member_change(15, "u", (1, "one"), (1, "late")),
+        move,
+        member_change(16, "d", (9, None)),
+    ]
     for delivery in (first, second):
         inbox.deliver(*delivery)
         replicate(source, users_schema(), topic, str(tmp_path / "out"), options)
@@ -59,7 +64,10 @@ def test_a_late_change_reaches_neither_topic_nor_table(spark, inbox, source, top
         ],
     )
     users = existing(KeyedTable.open(spark, str(tmp_path / "out")).read())
-    assert_rows(users.select("user_id", "user_name", F.isnotnull("proc_time")), [(2, None, True), (3, "moved", True)])
+    assert_rows(
+        users.select("user_id", "user_name", F.isnotnull("proc_time")),
+        [(2, None, True), (3, "moved", True)],
+    )
 
 
 def test_a_mismatched_target_stops_the_job_before_it_writes(source, topic, tmp_path, options):
@@ -69,7 +77,9 @@ def test_a_mismatched_target_stops_the_job_before_it_writes(source, topic, tmp_p
     assert [path.name for path in tmp_path.iterdir()] == ["member_changes"]
 
 
-def test_an_append_only_topic_takes_inserts_and_sets_the_rest_aside(spark, inbox, source, topic, options):
+def test_an_append_only_topic_takes_inserts_and_sets_the_rest_aside(
+    spark, inbox, source, topic, options
+):
     insert = member_change(11, "c", after=(1, "again"))
     for delivery in ([insert, member_change(12, "d", (1, None))], [insert, member_change(13, "c")]):
         inbox.deliver(*delivery)
@@ -81,12 +91,17 @@ def test_an_append_only_topic_takes_inserts_and_sets_the_rest_aside(spark, inbox
 def test_a_strict_append_fails_on_an_update(inbox, source, topic, options):
     inbox.deliver(member_change(11, "u", (1, "one"), (1, "two")))
     with pytest.raises(StreamingQueryException, match="cannot take the change at seq 11"):
-        replicate_inserts(source, users_schema(), topic, replace(options, max_restarts=0), strict=True)
+        replicate_inserts(
+            source, users_schema(), topic, replace(options, max_restarts=0), strict=True
+        )
 
 
 def test_a_stale_record_does_not_revive_a_deleted_key(spark, tmp_path, options):
     records = Inbox(spark, tmp_path, "upsert_records")
-    for delivery in ([upsert(5, 1, None)], [upsert(3, 1, {"user_name": "stale"}), upsert(6, 1, "")]):
+    for delivery in (
+        [upsert(5, 1, None)],
+        [upsert(3, 1, {"user_name": "stale"}), upsert(6, 1, "")],
+    ):
         records.deliver(*delivery)
         reader = table_reader(records.log, users_schema(), str(tmp_path / "out"), options)
         run_streams(options, reader.stream)
@@ -94,7 +109,9 @@ def test_a_stale_record_does_not_revive_a_deleted_key(spark, tmp_path, options):
     assert_rows(options.quarantine_folder(spark).read().select("msg_offset"), [(6,)])
 
 
-def test_a_running_changelog_holds_values_and_ignores_old_records(spark, tmp_path, options, monkeypatch):
+def test_a_running_changelog_holds_values_and_ignores_old_records(
+    spark, tmp_path, options, monkeypatch
+):
     options = crash_after_each_write(monkeypatch, options)
     records = Inbox(spark, tmp_path, "upsert_records")
     put = upsert(5, 1, {"user_name": "held"})
@@ -110,7 +127,9 @@ def test_a_running_changelog_holds_values_and_ignores_old_records(spark, tmp_pat
 
 def test_kafka_records_leave_in_key_order_and_come_back_with_their_position(spark):
     rows = [(3, "a", None), (1, "a", json.dumps("é")), (2, "a", "{}")]
-    sent = to_kafka_records(frame(spark, "seq BIGINT, msg_key STRING, msg_value STRING", rows), keyed=True)
+    sent = to_kafka_records(
+        frame(spark, "seq BIGINT, msg_key STRING, msg_value STRING", rows), keyed=True
+    )
     received = sent.selectExpr(
         "binary(key) AS key",
         "binary(value) AS value",
@@ -121,33 +140,3 @@ def test_kafka_records_leave_in_key_order_and_come_back_with_their_position(spar
     )
     records = [list(row.values())[:3] for row in as_dicts(from_kafka_records(received))]
     assert records == [[1, "a", json.dumps("é")], [77, "a", "{}"], [3, "a", None]]
-
-
-def test_chunks_are_balanced_although_ids_have_gaps(spark, database):
-    ids = [(n,) for n in [*range(390), *range(3_000_000_000, 3_000_000_010)]]
-    frame(spark, "ID BIGINT", ids).coalesce(1).write.jdbc(database, "members")
-    rows = JdbcTable(spark, database, "members", "id", chunks=4).read()
-    assert_rows(rows, ids)
-    sizes = [row["count"] for row in as_dicts(rows.groupBy(F.spark_partition_id()).count())]
-    assert len(sizes) == 4
-    assert max(sizes) <= 110
-
-
-def test_a_live_snapshot_and_the_log_leave_no_gap(spark, database, inbox, tmp_path, options):
-    def insert(member, seq, visible_to_scan=True):
-        inbox.deliver(member_change(seq, "c", after=(member, "name")))
-        if visible_to_scan:
-            rows = frame(spark, "ID BIGINT, NAME STRING", [(member, "name")])
-            rows.write.jdbc(database, "members", mode="append")
-
-    insert(1, seq=5)
-    live = KeyedSource.live(JdbcTable(spark, database, "members", "id"), "id BIGINT, name STRING", inbox.log)
-
-    def scan_between_writes():
-        insert(2, seq=6)
-        insert(3, seq=7, visible_to_scan=False)
-        return live.snapshot()
-
-    busy = replace(live, snapshot=scan_between_writes)
-    copy = replicate_to_table(busy, users_schema(), str(tmp_path / "out"), options)
-    assert_rows(existing(copy.read()).select("user_id", "seq"), [(1, 5), (2, 6), (3, 7)])

@@ -68,7 +68,9 @@ def test_a_hot_key_is_found_and_cut_into_small_slices(spark):
 def test_salted_join_equals_a_plain_join(spark, how):
     many = keyed_rows(spark, 1 / 3).withColumn("key", F.expr("if(key > 700, NULL, key)"))
     one = frame(spark, "key BIGINT, name STRING", [(7, "hot"), (100, "cold"), (None, "nobody")])
-    assert_rows(salted_join(many, one, ["key"], "position", how), as_dicts(many.join(one, "key", how)))
+    assert_rows(
+        salted_join(many, one, ["key"], "position", how), as_dicts(many.join(one, "key", how))
+    )
 
 
 def test_empty_input_gives_empty_output(spark, workspace):
@@ -90,9 +92,21 @@ def test_lookup_broadcasts_only_what_is_small(spark, broadcast_bytes):
 def test_trace_to_roots_follows_long_chains_and_leaves_out_cycles(spark, workspace):
     chain = [(n, n - 1, {0: "top", 150: "middle"}.get(n)) for n in range(200)]
     star = [(n, 0, None) for n in range(1000, 1300)]
-    lost = [(500, 501, None), (501, 502, None), (502, 500, None), (503, 500, None), (504, 504, None)]
+    lost = [
+        (500, 501, None),
+        (501, 502, None),
+        (502, 500, None),
+        (503, 500, None),
+        (504, 504, None),
+    ]
     nodes = frame(
-        spark, "node BIGINT, parent BIGINT, root STRING", [*chain, *star, *lost, (600, 999, None), (601, None, None)]
+        spark, "node BIGINT, parent BIGINT, root STRING", [
+            *chain,
+            *star,
+            *lost,
+            (600, 999, None),
+            (601, None, None),
+        ]
     )
     expected = [(n, "top", n) if n < 150 else (n, "middle", n - 150) for n in range(200)]
     assert_rows(trace_to_roots(nodes, workspace), expected + [(n, "top", 1) for n, _, _ in star])

@@ -25,7 +25,9 @@ def test_the_greatest_version_wins_whatever_its_batch(spark, tmp_path):
     table.upsert(frame(spark, SCHEMA, [("a", 5, "new"), ("b", 1, "old"), ("b", 2, "newer")]), 0)
     table.upsert(frame(spark, SCHEMA, [("a", 3, "stale"), ("b", 3, None)]), 1)
     assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), [("a", 5, "new"), ("b", 3, None)])
-    assert_rows(table.lookup(frame(spark, "key STRING", [("b",), ("c",)]), before=1), [("b", 2, "newer")])
+    assert_rows(
+        table.lookup(frame(spark, "key STRING", [("b",), ("c",)]), before=1), [("b", 2, "newer")]
+    )
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):

@@ -12,7 +12,15 @@ from changeflow.jobs.window_counts import (
 )
 from changeflow.operators import windows
 from changeflow.storage.tables import BatchFolder
-from tests.helpers import Inbox, as_dicts, assert_rows, at, crash_before_commit, epoch_seconds, frame
+from tests.helpers import (
+    Inbox,
+    as_dicts,
+    assert_rows,
+    at,
+    crash_before_commit,
+    epoch_seconds,
+    frame,
+)
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -48,7 +56,12 @@ def test_labels_are_cut_to_the_second(spark):
     )
     assert_rows(
         labels,
-        [("[2024-01-01 08:00:00-2024-01-01 08:00:01]", "窗口[ 2024-01-01 00:00:00,2024-01-01 00:00:01 ) ")],
+        [
+            (
+                "[2024-01-01 08:00:00-2024-01-01 08:00:01]",
+                "窗口[ 2024-01-01 00:00:00,2024-01-01 00:00:01 ) ",
+            )
+        ],
     )
 
 
@@ -66,7 +79,11 @@ def test_a_lateness_limit_leaves_old_windows_as_they_were(spark, tmp_path, optio
     for minutes in ([1, 5000], [2, 5001]):
         inbox.deliver(*[message(at(0), at(minute)) for minute in minutes])
         counts = count_by_message_time(
-            inbox.log, str(tmp_path / "counts"), options, time_field="arrived_at", max_lateness=timedelta(hours=1)
+            inbox.log,
+            str(tmp_path / "counts"),
+            options,
+            time_field="arrived_at",
+            max_lateness=timedelta(hours=1),
         )
     assert_rows(counts.read().select("window_start", "n"), [(at(0), 1), (at(5000), 2)])
 
@@ -91,7 +108,9 @@ def test_a_window_is_published_once_and_then_forgotten(spark, tmp_path, options,
     ]
     for delivery in deliveries:
         inbox.deliver(*delivery)
-        published, late = count_closed_windows(inbox.log, str(tmp_path / "out"), str(tmp_path / "late"), options)
+        published, late = count_closed_windows(
+            inbox.log, str(tmp_path / "out"), str(tmp_path / "late"), options
+        )
     assert_rows(published.read().select("batch", "window_start", "n"), [(1, at(0), 2)])
     assert_rows(late.read().select("arrived_at"), [(at(20),), (at(7),)])
     state = BatchFolder(spark, options.state_path("open")).read().where("batch = 2")
