@@ -62,6 +62,7 @@ class TypedMirror:
         self._path = path
         self._columns = columns
         self._rescue = rescue
+        self._open: dict[tuple[str, str], KeyedTable] = {}
         self._versions = SharedFolder(self._spark, f"{path}/layouts")
         self._layouts = {
             name: Layout.declared(types) for name, types in declared_types(columns).items()
@@ -137,5 +138,9 @@ class TypedMirror:
             self._layouts = layouts
 
     def _table(self, table: str) -> KeyedTable:
-        path = f"{self._path}/tables/{quote(table, safe='')}"
-        return KeyedTable(self._spark, path, self.layout(table).schema, ["row_id"], ["last_seq"])
+        path, schema = f"{self._path}/tables/{quote(table, safe='')}", self.layout(table).schema
+        if (path, schema) not in self._open:
+            self._open[path, schema] = KeyedTable(
+                self._spark, path, schema, ["row_id"], ["last_seq"]
+            )
+        return self._open[path, schema]

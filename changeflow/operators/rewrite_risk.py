@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import epoch_micros, micros_in
-from changeflow.plans.skew import salted_join
-from changeflow.sources.catalog import TABLE
 from changeflow.sources.change_records import ROW
 from changeflow.storage.workspace import Workspace
 
-# Ever finer groups of similar rows. Each group's rate is drawn towards that of the one before.
-_LEVELS = (["activity"], ["activity", "idleness"], ["activity", "idleness", *TABLE])
-_PRIOR_ROWS = 50
-_IDLENESS_STEPS = 4
+# A change weighs 1 when it is made and half as much after half a horizon. The features are the
+# logarithm of a row's total weight, the weight of its last change, and that of its creation.
+_FEATURES = ("activity", "recency", "newness")
+# Weights are summed as whole multiples of this fraction, so the order of rows cannot matter.
+_WEIGHT_STEPS = 1_000_000
+# Features are rounded to this fraction for training, which leaves fewer than 40,000 combinations.
+_FEATURE_STEPS = 10
+_NEWTON_STEPS = 25
 
 
 def rewrite_risk(
@@ -24,49 +27,52 @@ def rewrite_risk(
 ) -> DataFrame:
     """The ``risk`` that each row alive at ``now`` changes within ``horizon``, and whether it did.
 
-    Rows are grouped by table and by how often and how recently they changed. The same groups are
-    formed as of one horizon earlier, where the outcome is known by ``now``, and a group's smoothed
-    rate there is the risk. The model is built from whole-number counts, so runs repeat exactly.
+    The model is a logistic regression. It is trained on the rows as they looked one horizon
+    earlier, whose outcome is known by ``now``, so nothing later can affect a risk.
     """
     moment, span = epoch_micros(now), micros_in(horizon)
-    once = changes.selectExpr(
-        *ROW, "seq", "action <> 'delete' AS survives", "unix_micros(read_at) AS time"
-    ).distinct()
+    once = changes.selectExpr(*ROW, "seq", "action", "unix_micros(read_at) AS time").distinct()
     rows = workspace.save(
         once.groupBy(*ROW).agg(
             _as_of(moment - span, span).alias("earlier"), _as_of(moment, span).alias("present")
         )
     )
-    training, scored = (
-        rows.where(f"{view}.alive").select(*ROW, f"{view}.*") for view in ("earlier", "present")
-    )
-    group = _LEVELS[-1]
-    # Groups that only occur now take part with no examples, and so inherit a coarser rate.
-    examples = training.select(*group, "changed_again").unionByName(
-        scored.select(*group), allowMissingColumns=True
-    )
-    rates = examples.groupBy(*group).agg(
-        F.count("changed_again").alias("n"), F.count_if("changed_again").alias("n_changed")
-    )
-    risk = F.lit(0.5)
-    for level, weight in zip(_LEVELS, (2, _PRIOR_ROWS, _PRIOR_ROWS), strict=True):
-        peers = Window.partitionBy(*level)
-        risk = (F.sum("n_changed").over(peers) + risk * weight) / (F.sum("n").over(peers) + weight)
-    model = rates.select(*group, risk.alias("risk"))
-    return salted_join(scored, model, group, "row_id").select(
-        *ROW, "n_past", "changed_again", "risk"
-    )
+    intercept, *slopes = _fit(rows.where("earlier.alive").select("earlier.*"))
+    terms = (F.col(name) * slope for name, slope in zip(_FEATURES, slopes, strict=True))
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+    alive = rows.where("present.alive").select(*ROW, "present.*")
+    return alive.select(*ROW, "n_past", "changed_again", risk.alias("risk"))
 
 
 def _as_of(moment: int, span: int) -> Column:
     """A row's features from the changes before a moment, and its outcome in the span after it."""
     past = f"time < {moment}"
-    n_recent = f"count_if({past} AND time >= {moment - span})"
-    idle = f"{moment} - max(if({past}, time, NULL))"
+    weight = f"if({past}, bigint({_WEIGHT_STEPS} * pow(4, (time - {moment}) / {span})), 0)"
     return F.expr(
-        f"""(max_by(survives, if({past}, seq, NULL)) AS alive,
+        f"""(max_by(action <> 'delete', if({past}, seq, NULL)) AS alive,
              count_if({past}) AS n_past,
-             int(2 * log2({n_recent} + 1)) AS activity,
-             least(({idle}) div {span // _IDLENESS_STEPS}, {_IDLENESS_STEPS}) AS idleness,
+             log1p(sum({weight}) / {_WEIGHT_STEPS}) AS activity,
+             max({weight}) / {_WEIGHT_STEPS} AS recency,
+             max(if(action = 'create', {weight}, 0)) / {_WEIGHT_STEPS} AS newness,
              any(time >= {moment} AND time < {moment + span}) AS changed_again)"""
     )
+
+
+def _fit(examples: DataFrame) -> list[float]:
+    """The intercept and slopes, from the counts of outcomes per combination of features.
+
+    Those counts are all that the likelihood depends on, so one pass over the examples is enough
+    and every run gives the same model. A unit ridge penalty keeps it finite with few examples.
+    """
+    rounded = [F.round(F.col(name) * _FEATURE_STEPS) / _FEATURE_STEPS for name in _FEATURES]
+    counts = examples.groupBy(*rounded).agg(F.count("*"), F.count_if("changed_again"))
+    cells = np.array(sorted(counts.collect()), dtype=float).reshape(-1, len(_FEATURES) + 2)
+    design = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
+    n_rows, n_changed = cells[:, -2], cells[:, -1]
+    model = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ model))
+        gradient = design.T @ (n_changed - n_rows * chance) - model
+        curvature = (design.T * (n_rows * chance * (1 - chance))) @ design + np.eye(len(model))
+        model += np.linalg.solve(curvature, gradient)
+    return model.tolist()

@@ -71,7 +71,11 @@ class KafkaTopic(Topic):
 
     def load(self, reader: Reader) -> DataFrame:
         options = self._options(
-            subscribe=self.name, startingOffsets="earliest", includeHeaders="true"
+            subscribe=self.name,
+            startingOffsets="earliest",
+            includeHeaders="true",
+            # A database's log often sits in a single partition; read it with every core even so.
+            minPartitions=str(self.spark.sparkContext.defaultParallelism),
         )
         return from_kafka_records(reader.format("kafka").options(**options).load())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,23 @@ class _Segment(NamedTuple):
     def name(self) -> str:
         return f"batches-{self.first}-{self.last}"
 
+    def widest_block_before(self, batch: int) -> _Segment:
+        """The largest aligned run of 16, 256, ... batches around this one that is complete."""
+        width = 1
+        while self.last // (width * FOLD_EVERY) < batch // (width * FOLD_EVERY):
+            width *= FOLD_EVERY
+        start = self.last // width * width
+        return _Segment(max(start, 1), start + width - 1)
+
+
+def _uncovered(segments: Iterable[_Segment]) -> list[_Segment]:
+    """The segments that do not lie within another, in order."""
+    kept: list[_Segment] = []
+    for segment in sorted(segments, key=lambda segment: (segment.first, -segment.last)):
+        if not kept or segment.last > kept[-1].last:
+            kept.append(segment)
+    return kept
+
 
 class KeyedTable:
     """A table with one row per key that is merged when read, so a batch writes only its own rows.
@@ -95,6 +113,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._order = list(order)
         self._folder = SharedFolder(spark, path)
+        self._segments: list[_Segment] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -109,7 +128,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The first batch number not used yet, for writers that are not streams."""
-        segments = self._live_segments()
+        segments = self._refreshed_segments()
         return segments[-1].last + 1 if segments else 0
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -121,7 +140,7 @@ class KeyedTable:
         if self._order:
             rows = latest_per_key(rows, self.keys, self._order)
         stamped = rows.selectExpr("*", f"{batch}L AS {_BATCH}")
-        _write_once(self._folder, _Segment(batch, batch).name, stamped)
+        self._write(_Segment(batch, batch), stamped)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch upserted."""
@@ -129,7 +148,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        segments = self._live_segments()
+        segments = self._refreshed_segments()
         return self._merge(self._scan(segments), segments).drop(_BATCH)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -153,17 +172,22 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders whose rows were folded into a larger segment; a retention job may expire them."""
-        live = {segment.name for segment in self._live_segments()}
+        live = {segment.name for segment in self._refreshed_segments()}
         return [self._folder.path(name) for name in self._folder.names() if name not in live]
 
     def _live_segments(self, before: int | None = None) -> list[_Segment]:
-        stored = map(_Segment.named, self._folder.names())
-        live: list[_Segment] = []
-        for segment in sorted(stored, key=lambda segment: (segment.first, -segment.last)):
-            covered = bool(live) and segment.last <= live[-1].last
-            if not covered and (before is None or segment.last < before):
-                live.append(segment)
-        return live
+        """The segments to read. A writer lists the folder once, and then tracks its own writes."""
+        if self._segments is None:
+            self._segments = _uncovered(map(_Segment.named, self._folder.names()))
+        return [segment for segment in self._segments if before is None or segment.last < before]
+
+    def _refreshed_segments(self) -> list[_Segment]:
+        self._segments = None
+        return self._live_segments()
+
+    def _write(self, segment: _Segment, rows: DataFrame) -> None:
+        _write_once(self._folder, segment.name, rows)
+        self._segments = _uncovered([*self._live_segments(), segment])
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         spark = self._folder.spark
@@ -181,15 +205,11 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, [*self._order, _BATCH])
 
     def _fold_before(self, batch: int) -> None:
-        width = 1
-        while batch and batch % (width * FOLD_EVERY) == 0:
-            width *= FOLD_EVERY
-        if width == 1:
-            return
-        folded = _Segment(max(1, batch - width), batch - 1)
-        parts = [part for part in self._live_segments(batch) if part.first >= folded.first]
-        if len(parts) > 1:
-            _write_once(self._folder, folded.name, self._merge(self._scan(parts), parts))
+        later = (segment for segment in self._live_segments(batch) if segment.first > 0)
+        for block, members in groupby(later, lambda segment: segment.widest_block_before(batch)):
+            parts = list(members)
+            if len(parts) > 1:
+                self._write(block, self._merge(self._scan(parts), parts))
 
 
 class RunningTotals(KeyedTable):

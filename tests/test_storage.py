@@ -52,6 +52,14 @@ def test_folding_keeps_the_contents_and_supersedes_small_segments(spark, tmp_pat
     assert not in_use & {Path(folder).name for folder in table.superseded()}
 
 
+def test_folding_does_not_need_every_batch_number(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, batch BIGINT", ["key"])
+    for batch in (3, 9, 40, 2**32):
+        table.upsert(frame(spark, table.schema, [(batch % 2, batch)]), batch)
+    assert_rows(table.read(), [(1, 9), (0, 2**32)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_totals_count_a_replayed_batch_once_and_keep_a_null_key(spark, tmp_path):
     totals = RunningTotals(spark, str(tmp_path), "key STRING, n BIGINT", ["key"])
     amounts = frame(spark, totals.schema, [("a", 1), ("a", 2), (None, -4)])
