@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from changeflow.functions.temporal_text import DEFAULT_ZONE, TemporalFormat
 from changeflow.jobs.alert import alert_on_changes
 from changeflow.jobs.capture import capture_to_folder, capture_to_topic, capture_window_counts
-from changeflow.jobs.mirror import maintain_mirror, maintain_typed_mirror
+from changeflow.jobs.mirror import maintain_mirror
 from changeflow.jobs.replicate import replicate, replicate_inserts
+from changeflow.jobs.typed_mirror import maintain_typed_mirror
 from changeflow.operators.alerts import DEFAULT_MENTIONS
 from changeflow.operators.changelog import KeyedSchema, log_schema
 from changeflow.operators.filters import capture_filter

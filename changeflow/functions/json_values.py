@@ -30,7 +30,8 @@ def with_objects(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
     """Add one variant column per text: the object it holds, or null unless it is exactly one.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
-    array elements exposes such a remainder, because it displaces or breaks the second.
+    array elements exposes such a remainder, because it displaces or breaks the second. An object
+    that names a field twice is ambiguous, and by Spark's default counts as broken too.
     """
     opening, closing = F.lit("["), F.lit(f',"{_END_MARK}"]')
     pairs = {

@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import micros_in
 from changeflow.functions.json_values import integer_at
 from changeflow.functions.temporal_text import DEFAULT_ZONE
-from changeflow.operators.alerts import DEFAULT_MENTIONS, after_image, alert_payload, throttle
+from changeflow.operators.alerts import DEFAULT_MENTIONS, after_image, alert_payload
+from changeflow.operators.cooldown import resume_throttle
 from changeflow.operators.startup import end_of_log, startup_latest
 from changeflow.operators.windows import TEN_MINUTES, time_window, window_label, with_bounds
 from changeflow.plans.frames import cached, union_all
-from changeflow.plans.skew import salted_join
-from changeflow.sinks.console import console_sink
 from changeflow.sinks.webhook import OUTCOME_SCHEMA, Webhook, post_messages
 from changeflow.sources.catalog import TABLE, TABLE_SCHEMA, is_table
 from changeflow.sources.envelope_lines import (
@@ -69,12 +68,10 @@ def alert_on_changes(
     def post(changes: DataFrame, batch: int) -> None:
         messages = _messages(changes, mentions).select(*POSITION, "line_id", "body")
         deliveries.append(post_messages(messages, webhook), batch)
-        if options.console:
-            console_sink(deliveries.written_by(batch), batch)
+        options.echo(deliveries.written_by, batch)
 
-    follow_envelopes(
-        lines, narrow, post, replace(options, interval=options.interval or ALERT_INTERVAL)
-    )
+    paced = replace(options, interval=options.interval or ALERT_INTERVAL)
+    follow_envelopes(lines, narrow, post, paced)
     return deliveries
 
 
@@ -117,26 +114,16 @@ def alert_with_cooldown(
         alerts = changes.where("op <> 'd'").withColumns(
             {"row_id": integer_at("after", "$.id"), "origin": F.struct("line_id", *POSITION)}
         )
-        arrivals = alerts.dropna(subset="row_id").select("row_id", "arrived_at", "origin")
-        waiting = last_alerts.lookup(arrivals.select("row_id"), before=batch)
+        candidates = alerts.dropna(subset="row_id").selectExpr(
+            "row_id", "unix_micros(arrived_at) AS time", "origin"
+        )
+        waiting = last_alerts.lookup(candidates.select("row_id"), before=batch)
         with cached(waiting), Workspace(spark, "cooldown") as workspace:
-            # A row's last alert competes again and, having no origin, wins every tie. A change
-            # that claims to be older than that alert is treated as arriving along with it.
-            candidates = salted_join(arrivals, waiting, ["row_id"], "origin", "left").selectExpr(
-                "row_id",
-                "greatest(unix_micros(arrived_at), time) AS time",
-                "origin",
-                "1L AS weight",
-            )
-            chosen = throttle(union_all([candidates, waiting]), micros_in(cooldown), workspace)
-            # A row has at most one entry per cooldown here, however busy it is.
-            held = F.lag("weight", 1, 1).over(Window.partitionBy("row_id").orderBy("time")) - 1
-            chosen = workspace.save(chosen.withColumn("n_held", held))
+            chosen = resume_throttle(candidates, waiting, micros_in(cooldown), workspace)
             sent = alerts.join(chosen.select("origin", "n_held"), "origin")
             outbox.append(_messages(sent, mentions), batch)
             last_alerts.upsert(chosen, batch)
-        if options.console:
-            console_sink(outbox.written_by(batch), batch)
+        options.echo(outbox.written_by, batch)
 
     follow_envelopes(lines, lambda valid: _images_of(valid, table), choose, options)
     return outbox
@@ -178,8 +165,7 @@ def alert_digest(
         rows_seen.only_new(add)(touched, batch)
         digests = totals.written_by(batch).withColumn("content", content)
         outbox.upsert(alert_payload(digests, mentions), batch)
-        if options.console:
-            console_sink(digests.select("content"), batch)
+        options.echo(outbox.written_by, batch)
 
     follow_envelopes(lines, narrow, sum_up, options)
     return outbox

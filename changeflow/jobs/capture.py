@@ -20,7 +20,6 @@ from changeflow.operators.windows import (
     window_change_count,
     window_label,
 )
-from changeflow.sinks.console import console_sink
 from changeflow.sinks.topics import Topic, unkeyed_records
 from changeflow.sources.change_records import ROW_SCHEMA
 from changeflow.sources.databases import CaptureSource
@@ -41,8 +40,7 @@ def capture_to_folder(
 
     def write(changes: DataFrame, batch: int) -> None:
         folder.append(flat_envelope(changes, source.columns, style), batch)
-        if options.console:
-            console_sink(folder.written_by(batch).select("envelope"), batch)
+        options.echo(lambda written: folder.written_by(written).select("envelope"), batch)
 
     follow_tables(source, tables, write, options)
     return folder
@@ -60,8 +58,7 @@ def capture_to_topic(
     def publish(changes: DataFrame, batch: int) -> None:
         envelopes = flat_envelope(changes, source.columns, style)
         topic.publish(unkeyed_records(envelopes, "envelope"), batch, keyed=False)
-        if options.console:
-            console_sink(envelopes.select("envelope"), batch)
+        options.echo(lambda _batch: envelopes.select("envelope"), batch)
 
     follow_tables(source, tables, publish, options)
 
@@ -81,11 +78,13 @@ def capture_window_counts(
     """
     counts = RunningTotals(source.spark, output, f"{WINDOW_SCHEMA}, n BIGINT", WINDOW_KEY)
 
+    def labelled(batch: int) -> DataFrame:
+        label = window_label(zone=zone).alias("label")
+        return counts.written_by(batch).select(label, "table_name", "n")
+
     def count(changes: DataFrame, batch: int) -> None:
         counts.add(window_change_count(changes, "read_at", size, slide), batch)
-        if options.console:
-            label = window_label(zone=zone).alias("label")
-            console_sink(counts.written_by(batch).select(label, "table_name", "n"), batch)
+        options.echo(labelled, batch)
 
     follow_tables(source, tables, count, options)
     return counts

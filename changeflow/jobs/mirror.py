@@ -1,4 +1,4 @@
-"""Mirror: keep stored copies of captured tables current, as JSON images or with typed columns.
+"""Mirror: keep a stored copy of captured tables current, as JSON images.
 
 The log position alone decides which change of a row counts, so copies, arrival order, batch
 boundaries and restarts make no difference.
@@ -7,26 +7,16 @@ boundaries and restarts make no difference.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changeflow.operators.mirror import MIRROR_SCHEMA, existing, latest_states, row_states
-from changeflow.operators.typed_tables import Layout, TypedColumn, misfit_fields
-from changeflow.plans.frames import cached, empty_frame, union_all
-from changeflow.sources.catalog import declared_types, is_table
+from changeflow.operators.mirror import MIRROR_SCHEMA, row_states
 from changeflow.sources.change_records import ROW
 from changeflow.sources.databases import CaptureSource
-from changeflow.storage.paths import SharedFolder
 from changeflow.storage.tables import KeyedTable
 from changeflow.streaming.mixed_log import follow_tables
 from changeflow.streaming.runner import JobOptions
 
-_TABLES_AT_ONCE = 8
-
 
 def maintain_mirror(
     source: CaptureSource, tables: Sequence[str], output: str, options: JobOptions
@@ -36,111 +26,7 @@ def maintain_mirror(
 
     def merge(changes: DataFrame, batch: int) -> None:
         mirror.upsert(row_states(changes), batch)
+        options.echo(mirror.touched_by, batch)
 
     follow_tables(source, tables, merge, options, drop_copies=False)
     return mirror
-
-
-def maintain_typed_mirror(
-    source: CaptureSource, tables: Sequence[str], output: str, options: JobOptions
-) -> TypedMirror:
-    """Keep a typed table per source table while columns are added, dropped or retyped."""
-    mirror = TypedMirror(output, source.columns, rescue=True)
-    follow_tables(source, tables, mirror.merge, options, drop_copies=False)
-    return mirror
-
-
-class TypedMirror:
-    """A folder with one typed ``KeyedTable`` per source table, and the history of their layouts.
-
-    Types come from the declared ``columns``. With ``rescue``, values that do not fit their type
-    are kept as text in a column of their own; without it they are just null.
-    """
-
-    def __init__(self, path: str, columns: DataFrame, rescue: bool = False):
-        self._spark = columns.sparkSession
-        self._path = path
-        self._columns = columns
-        self._rescue = rescue
-        self._open: dict[tuple[str, str], KeyedTable] = {}
-        self._versions = SharedFolder(self._spark, f"{path}/layouts")
-        self._layouts = {
-            name: Layout.declared(types) for name, types in declared_types(columns).items()
-        }
-        for newest in self._versions.names()[-1:]:
-            for name, stored in self._versions.read_json(newest).items():
-                self._layouts[name] = Layout(TypedColumn(*column) for column in stored)
-
-    def layout(self, table: str) -> Layout:
-        return self._layouts.get(table, Layout())
-
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Merge a change frame of any tables, after adding the columns that it calls for."""
-        with cached(latest_states(changes)) as states:
-            misfits = misfit_fields(states, self._columns)
-            self._grow(misfits)
-
-            def merge_table(table: str) -> None:
-                self._table(table).upsert(
-                    self.layout(table).apply(states.where(is_table(table))), batch
-                )
-
-            with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
-                merges = [
-                    pool.submit(inheritable_thread_target(self._spark)(merge_table), table)
-                    for table in misfits
-                ]
-                for merge in merges:
-                    merge.result()
-
-    def read(self, table: str) -> DataFrame:
-        """The existing rows of ``db.table``, with ``row_id`` and ``last_seq``."""
-        return existing(self._table(table).read())
-
-    def column_usage(self, tables: Sequence[str]) -> DataFrame:
-        """Per column: where it came from, how many rows fill it, and the last position that did."""
-        schema = (
-            "full_name STRING, n_rows BIGINT, column_name STRING, source_field STRING, "
-            "origin STRING, data_type STRING, n_values BIGINT, last_value_seq BIGINT"
-        )
-        usage = [self._column_usage(table) for table in tables if self.layout(table).columns]
-        return union_all([empty_frame(self._spark, schema), *usage])
-
-    def _column_usage(self, table: str) -> DataFrame:
-        per_column = [
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.lit(column.field).alias("source_field"),
-                F.lit(column.origin).alias("origin"),
-                F.lit(column.spark_type).alias("data_type"),
-                F.expr(f"count(`{column.name}`) AS n_values"),
-                F.expr(f"max(if(`{column.name}` IS NULL, NULL, last_seq)) AS last_value_seq"),
-            )
-            for column in self.layout(table).columns
-        ]
-        totals = self.read(table).agg(
-            F.count("*").alias("n_rows"), F.array(per_column).alias("usage")
-        )
-        return totals.select(F.lit(table).alias("full_name"), "n_rows", F.inline("usage"))
-
-    def _grow(self, misfits: dict[str, set[str]]) -> None:
-        grown = {
-            table: self.layout(table).grown(fields, self._rescue)
-            for table, fields in misfits.items()
-        }
-        versions = self._versions.names()
-        if not versions or any(
-            grown[table].columns != self.layout(table).columns for table in grown
-        ):
-            layouts = self._layouts | grown
-            stored = {table: layout.columns for table, layout in layouts.items()}
-            self._versions.write_json(f"{len(versions):06d}.json", stored)
-            self._layouts = layouts
-
-    def _table(self, table: str) -> KeyedTable:
-        path, schema = f"{self._path}/tables/{quote(table, safe='')}", self.layout(table).schema
-        if (path, schema) not in self._open:
-            self._open[path, schema] = KeyedTable(
-                self._spark, path, schema, ["row_id"], ["last_seq"]
-            )
-        return self._open[path, schema]

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from changeflow.plans.frames import as_schema
-from changeflow.sinks.console import console_sink
 from changeflow.sources.catalog import TABLE, TABLE_SCHEMA
 from changeflow.sources.change_records import RECORD_SCHEMA, sound_changes, unsound_records
 from changeflow.sources.envelope_lines import POSITION_SCHEMA
@@ -25,8 +24,7 @@ def relay_lines(lines: Log, output: str, options: JobOptions) -> BatchFolder:
 
     def write(kept: DataFrame, batch: int) -> None:
         folder.append(kept, batch)
-        if options.console:
-            console_sink(kept, batch)
+        options.echo(folder.written_by, batch)
 
     follow_envelopes(lines, lambda valid: valid.select(*schema.names), write, options)
     return folder
@@ -52,8 +50,7 @@ def relay_records(
     def write(changes: DataFrame, batch: int) -> None:
         folder.append(changes, batch)
         counts.add(changes.selectExpr(*TABLE, "1 AS n"), batch)
-        if options.console:
-            console_sink(counts.written_by(batch), batch)
+        options.echo(counts.written_by, batch)
         if after_write:
             after_write(batch)
 

@@ -17,7 +17,6 @@ from changeflow.operators.upserts import OFFSET_ORDER, decode_upserts, upsert_ch
 from changeflow.operators.windows import processing_time
 from changeflow.plans.frames import cached, union_all
 from changeflow.plans.skew import salted_join
-from changeflow.sinks.console import console_sink
 from changeflow.sources.logs import Log
 from changeflow.storage.tables import BatchFolder, KeyedTable
 from changeflow.streaming.runner import BatchHandler, JobOptions, Stream
@@ -45,8 +44,7 @@ def table_reader(
 
     def merge(effects: DataFrame, batch: int) -> None:
         latest.upsert(effects, batch)
-        if options.console:
-            console_sink(latest.lookup(effects.select(*table.keys)), batch)
+        options.echo(latest.touched_by, batch)
 
     return TopicReader(_stream(topic, table, order, merge, options), latest)
 
@@ -79,8 +77,7 @@ def changelog_reader(
             with cached(union_all([fresh, earlier])) as seeded:
                 folder.append(upsert_changelog(seeded, table, order).where("_fresh"), batch)
         held.upsert(effects, batch)
-        if options.console:
-            console_sink(folder.written_by(batch), batch)
+        options.echo(folder.written_by, batch)
 
     return TopicReader(_stream(topic, table, order, emit, options), folder)
 

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import epoch_micros
 from changeflow.functions.json_values import typed_field, with_objects
 from changeflow.operators.changelog import KeyedSchema, row_effects
-from changeflow.operators.history import ForeignKey
+from changeflow.operators.history import ForeignKey, revise_bounds, unsettled_versions
 from changeflow.operators.mirror import existing, latest_states
-from changeflow.plans.frames import cached, latest_per_key, union_all
-from changeflow.plans.ordered import following, scan_in_order
+from changeflow.plans.frames import cached, latest_per_key
 from changeflow.plans.skew import salted_join
 from changeflow.sources.catalog import is_table
 from changeflow.sources.databases import CaptureSource, KeyedSource
@@ -73,6 +72,7 @@ def maintain_totals(
         with cached(rows.lookup(arrived.select("row_id"), before=batch)) as old:
             new = latest_per_key(arrived.unionByName(old), ["row_id"], ["last_seq"])
             totals.add(share(new, "+").unionByName(share(old, "-")), batch)
+        options.echo(totals.written_by, batch)
 
     follow_tables(source, [table], update, options, drop_copies=False)
     return totals
@@ -104,9 +104,7 @@ def maintain_joined_view(
 
     def update(changes: DataFrame, batch: int) -> None:
         with cached(changes):
-            changed_parents = parents.merge(changes, batch).select(
-                F.col("row_id").alias(link.field)
-            )
+            changed_parents = parents.merge(changes, batch).select("row_id").toDF(link.field)
             reached = children.keys_ever_with(changed_parents)
             affected = children.merge(changes, batch).select("row_id").union(reached)
         with cached(children.lookup(affected)) as rows:
@@ -118,6 +116,7 @@ def maintain_joined_view(
             )
             joined = salted_join(rows, owners, [link.field], "row_id", "left")
             view.upsert(joined.fillna({"has_parent": False}), batch)
+        options.echo(view.written_by, batch)
 
     follow_tables(source, [link.child, link.parent], update, options, drop_copies=False)
     return view
@@ -139,8 +138,7 @@ def maintain_history(
     schema = target.extended(
         "seq BIGINT, is_tombstone BOOLEAN, valid_from TIMESTAMP, to_seq BIGINT, valid_to TIMESTAMP"
     )
-    version = [*target.keys, "seq"]
-    history = KeyedTable(source.spark, output, schema, version)
+    history = KeyedTable(source.spark, output, schema, [*target.keys, "seq"])
 
     def load(effects: DataFrame, batch: int) -> None:
         versions = effects.selectExpr(
@@ -154,17 +152,10 @@ def maintain_history(
     def merge(changes: DataFrame, batch: int) -> None:
         timed = changes.withColumnRenamed("changed_at", "valid_from")
         with cached(row_effects(timed, target, keep=["seq", "valid_from"])) as arrived:
-            oldest = arrived.agg(F.min("seq")).first()[0]
             stored = history.lookup(arrived.select(*target.keys), before=batch)
-            # A version that ended before the batch's oldest change cannot be affected by it.
-            unsettled = stored.where(F.isnull("to_seq") | (F.col("to_seq") >= oldest))
-            together = union_all([unsettled.withColumn("_stored", F.lit(True)), arrived])
-            events = latest_per_key(together, version, ["_stored"])
-            with cached(events.selectExpr("*", "(seq, valid_from) AS _start")) as starts:
-                bounded = scan_in_order(starts, target.keys, ["seq"], _end=following("_start"))
-                revised = bounded.where("_stored IS NULL OR NOT to_seq <=> _end.seq")
-                ends = {"to_seq": F.col("_end.seq"), "valid_to": F.col("_end.valid_from")}
-                history.upsert(revised.withColumns(ends), batch)
+            with cached(unsettled_versions(stored, arrived, target.keys)) as versions:
+                history.upsert(revise_bounds(versions, target.keys), batch)
+        options.echo(history.written_by, batch)
 
     run_streams(options, keyed_stream(source, target, load, merge, options))
     return history

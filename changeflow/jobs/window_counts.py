@@ -19,7 +19,6 @@ from changeflow.operators.windows import (
     with_bounds,
 )
 from changeflow.plans.frames import cached
-from changeflow.sinks.console import console_sink
 from changeflow.sources.flat_messages import parse_flat
 from changeflow.sources.logs import Log
 from changeflow.storage.tables import BatchFolder, KeyedTable
@@ -80,8 +79,7 @@ def _keep_updated(counts: DataFrame, output: str, options: JobOptions) -> KeyedT
             # Spark saves a batch's aggregation state only if the batch is evaluated.
             updated.write.format("noop").mode("append").save()
         table.upsert(updated, batch)
-        if options.console:
-            console_sink(table.written_by(batch), batch)
+        options.echo(table.written_by, batch)
 
     run_streams(options, Stream("counts", counts, store, output_mode="update"))
     return table
@@ -124,8 +122,7 @@ def count_closed_windows(
             with cached(counted.groupBy(*WINDOW_KEY).agg(F.sum("n").alias("n"))) as counts:
                 published.append(counts.where(closes_at <= now), batch)
                 open_windows.append(counts.where(closes_at > now), batch)
-        if options.console:
-            console_sink(published.written_by(batch), batch)
+        options.echo(published.written_by, batch)
 
     run_streams(options, Stream("messages", stream, handle))
     return published, too_late

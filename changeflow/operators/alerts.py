@@ -1,4 +1,4 @@
-"""Turning changes into chat messages, and keeping a busy row from flooding the chat."""
+"""Turning changes into chat messages."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import to_json
 from changeflow.operators.envelopes import row_image_json
-from changeflow.plans.graphs import trace_to_roots
-from changeflow.plans.ordered import last_known, scan_in_order
-from changeflow.storage.workspace import Workspace
 
 DEFAULT_MENTIONS = ("oncall", "@all")
 MESSAGE_SCHEMA = "msgtype STRING, text STRUCT<content: STRING, mentioned_list: ARRAY<STRING>>"
@@ -27,53 +24,3 @@ def alert_payload(rows: DataFrame, mentions: Sequence[str] = DEFAULT_MENTIONS) -
     mentioned = F.lit(list(mentions)).cast("array<string>").alias("mentioned_list")
     message = F.struct(F.lit("text").alias("msgtype"), F.struct("content", mentioned).alias("text"))
     return rows.withColumn("body", to_json(message))
-
-
-def throttle(candidates: DataFrame, cooldown: int, workspace: Workspace) -> DataFrame:
-    """Choose the candidates that come at least ``cooldown`` after their row's last chosen one.
-
-    ``candidates`` has ``row_id``, an integer ``time``, an ``origin`` that breaks ties and a
-    ``weight``. The result has the same columns for the chosen ones, where ``weight`` now includes
-    that of the candidates held back until the next is chosen.
-
-    The rule looks sequential, but need not be run that way. Link each candidate to the latest one
-    at least a cooldown earlier. The n-th chosen candidate is then the earliest that ends a chain
-    of n links, and chain lengths can be found in parallel however busy a row is.
-    """
-    # A moment expires one cooldown later; an expiry sorts before a moment at the same time.
-    events = _merge_into_earliest(candidates, ["row_id", "time"]).selectExpr(
-        "row_id",
-        f"""stack(2,
-              time, true, time, NULL, origin, weight,
-              time + {cooldown}, false, NULL, time, NULL, NULL
-            ) AS (clock, is_moment, time, expired, origin, weight)""",
-    )
-    scanned = scan_in_order(
-        workspace.save(events),
-        ["row_id"],
-        ["clock", "is_moment"],
-        link=last_known("expired"),
-        neighbour=last_known("time"),
-    )
-    moments = workspace.save(scanned.where("is_moment"))
-
-    # Moments with the same link end equally long chains, so one node stands for them all. Chains
-    # are cut short wherever a row was quiet for a whole cooldown: the next moment is always chosen.
-    after_quiet = F.expr("any(link <=> neighbour) AS after_quiet")
-    peers = _merge_into_earliest(moments, ["row_id", "link"], after_quiet)
-    links = moments.selectExpr("row_id", "time AS link", "link AS next_link")
-    nodes = peers.join(links, ["row_id", "link"], "left").selectExpr(
-        "(row_id, link) AS node",
-        "(row_id, next_link AS link) AS parent",
-        "if(after_quiet, time, NULL) AS root",
-        *candidates.columns,
-    )
-    chains = trace_to_roots(nodes, workspace)
-    return _merge_into_earliest(chains, ["row_id", "root", "depth"]).select(*candidates.columns)
-
-
-def _merge_into_earliest(candidates: DataFrame, keys: Sequence[str], *extra) -> DataFrame:
-    merged = candidates.groupBy(*keys).agg(
-        F.expr("min((time, origin)) AS _earliest"), F.expr("sum(weight) AS weight"), *extra
-    )
-    return merged.drop("time").selectExpr("* EXCEPT (_earliest)", "_earliest.*")

@@ -46,7 +46,7 @@ def lost_changes(changes: DataFrame) -> DataFrame:
     writes = changes.where("action <> 'other'").selectExpr(
         *ROW, "seq", "before_image", "(seq, action, after_image) AS this"
     )
-    paired = scan_in_order(writes, ROW, ["seq"], drop_copies=True, prior=previous("this"))
+    paired = scan_in_order(writes.distinct(), ROW, ["seq"], profile=writes, prior=previous("this"))
     # Nearly every before image repeats the previous after image verbatim, and is never parsed.
     suspects = paired.where(
         "(this.action = 'create') <> (prior.action = 'delete')"

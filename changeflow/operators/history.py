@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import utc_day
 from changeflow.functions.json_values import integer_at, string_at, with_objects
 from changeflow.operators.mirror import row_states
-from changeflow.plans.frames import union_all
+from changeflow.plans.frames import latest_per_key, union_all
 from changeflow.plans.ordered import following, last_known, scan_in_order, total_before
 from changeflow.sources.catalog import is_table
 from changeflow.sources.change_records import ROW
@@ -39,10 +39,10 @@ def row_versions(changes: DataFrame) -> DataFrame:
         "row_image",
     )
     bounded = scan_in_order(
-        events,
+        events.distinct(),
         ROW,
         ["from_seq"],
-        drop_copies=True,
+        profile=events,
         next_event=following("event"),
         n_earlier=total_before("is_version"),
     )
@@ -56,6 +56,28 @@ def row_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_versions(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The effects that have ``arrived``, and the ``stored`` versions whose end they could move.
+
+    Stored versions are marked ``is_stored``, and stand in for any copy among the arrivals.
+    """
+    oldest = arrived.agg(F.min("seq")).scalar()
+    still_open = stored.where(F.isnull("to_seq") | (F.col("to_seq") >= oldest))
+    together = union_all([still_open.withColumn("is_stored", F.lit(True)), arrived])
+    return latest_per_key(together, [*keys, "seq"], ["is_stored"])
+
+
+def revise_bounds(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """End each unsettled version where the next begins, and keep those that are new or changed."""
+    starts = versions.selectExpr("*", "(seq, valid_from) AS _start")
+    return (
+        scan_in_order(starts, keys, ["seq"], _end=following("_start"))
+        .where("is_stored IS NULL OR NOT to_seq <=> _end.seq")
+        .withColumns({"to_seq": F.col("_end.seq"), "valid_to": F.col("_end.valid_from")})
+        .drop("is_stored", "_start", "_end")
+    )
+
+
 def net_effect(changes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Collapse the creates, updates and deletes of each group into one ``net_op``.
 

@@ -30,11 +30,9 @@ def key_moves(changes: DataFrame, key: str, workspace: Workspace) -> DataFrame:
               {new}, NULL, named_struct('move', if({moved}, seq, NULL)),
               if({moved}, {old}, NULL), {new}, NULL
             ) AS (id, new_id, arrival)""",
-    )
+    ).where("id IS NOT NULL")
     linked = scan_in_order(
-        events.where("id IS NOT NULL"), ["id"], ["seq"], drop_copies=True, prior=last_known(
-            "arrival"
-        )
+        events.distinct(), ["id"], ["seq"], profile=events, prior=last_known("arrival")
     )
     moves = linked.where("arrival IS NULL").selectExpr(
         "seq AS node",

@@ -62,10 +62,12 @@ def delivery_disorder(changes: DataFrame, late_after: timedelta) -> DataFrame:
 
     A change is *overtaken* if a later change of its row was read strictly before it.
     """
-    once = changes.groupBy(*ROW, "seq", "ts_sec", "read_at").count()
     # Walk each row's history backwards, keeping the earliest read of the changes passed.
-    backwards = once.withColumn("reversed", F.bitwise_not("seq"))
-    compared = scan_in_order(backwards, ROW, ["reversed"], first_later_read=least_before("read_at"))
+    backwards = changes.withColumn("reversed", F.bitwise_not("seq"))
+    once = backwards.groupBy(*ROW, "reversed", "ts_sec", "read_at").count()
+    compared = scan_in_order(
+        once, ROW, ["reversed"], profile=backwards, first_later_read=least_before("read_at")
+    )
     return compared.groupBy(*TABLE, utc_day("read_at").alias("read_day")).agg(
         F.expr("count(*) AS n_changes"),
         F.expr("sum(count - 1) AS n_copies"),

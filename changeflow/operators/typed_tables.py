@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,14 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import clock, json_values
 from changeflow.functions.json_values import integer_at
-from changeflow.plans.frames import collect_metadata, computed_once
+from changeflow.plans.frames import as_schema, collect_metadata, computed_once, small_frame
 from changeflow.sources.catalog import TABLE
 
 BOOKKEEPING = {"row_id": "BIGINT", "last_seq": "BIGINT", "is_tombstone": "BOOLEAN"}
+USAGE_SCHEMA = (
+    "column_name STRING, source_field STRING, origin STRING, data_type STRING, "
+    "n_rows BIGINT, n_values BIGINT, last_value_seq BIGINT"
+)
 
 
 class _Conversion(NamedTuple):
@@ -78,22 +83,22 @@ class TypedColumn(NamedTuple):
         return _CONVERSIONS.get(self.sql_type, _AS_TEXT)
 
 
+@dataclass
 class Layout:
     """The columns of one typed table, after those of ``BOOKKEEPING``."""
 
-    def __init__(self, columns: Iterable[TypedColumn] = ()):
-        self.columns = list(columns)
+    columns: list[TypedColumn]
 
     @classmethod
     def declared(cls, sql_types: Mapping[str, str]) -> Layout:
-        layout = cls()
+        layout = cls([])
         for field, sql_type in sql_types.items():
             layout._append(field, field, "declared", sql_type)
         return layout
 
     def grown(self, misfits: Iterable[str], rescue: bool) -> Layout:
         """This layout with columns for the fields that ``misfit_fields`` found."""
-        grown = Layout(self.columns)
+        grown = Layout(list(self.columns))
         for field in sorted(misfits):
             known = [column for column in self.columns if column.field == field]
             if not known:
@@ -115,6 +120,20 @@ class Layout:
         ]
         return _with_fields(states).select(*BOOKKEEPING, *values)
 
+    def usage(self, rows: DataFrame) -> DataFrame:
+        """Per column: where it came from, how many rows fill it, and the last position that did."""
+        per_column = [
+            F.struct(
+                *map(F.lit, (column.name, column.field, column.origin, column.spark_type)),
+                F.count("*"),
+                F.count(column.name),
+                F.max(F.when(F.isnotnull(column.name), F.col("last_seq"))),
+            )
+            for column in self.columns
+        ]
+        usage = rows.agg(F.array(per_column).alias("usage")).select(F.inline("usage"))
+        return usage.toDF(*as_schema(USAGE_SCHEMA).names)
+
     def _append(self, wish: str, field: str, origin: str, sql_type: str | None = None) -> None:
         """Add a column under a plain name that differs from the others by more than case."""
         taken = {*BOOKKEEPING, *(column.name.lower() for column in self.columns)}
@@ -129,23 +148,27 @@ def _with_fields(states: DataFrame) -> DataFrame:
     return computed_once(parsed, _fields=json_values.fields_at("_image"))
 
 
-def misfit_fields(states: DataFrame, columns: DataFrame) -> dict[str, set[str]]:
-    """For each ``db.table`` among the states: the fields that its declared columns cannot hold.
+def misfit_fields(states: DataFrame, layouts: Mapping[str, Layout]) -> dict[str, set[str]]:
+    """For each ``db.table`` among the states: the fields that its layout has no typed place for.
 
-    These are the undeclared fields, and those with a value of the wrong type or out of range.
+    These are the unknown fields, and those with a value of the wrong type or out of range.
     """
-    fields = _with_fields(states).selectExpr(
-        *TABLE, "explode_outer(_fields) AS (column_name, value)"
+    known = {
+        (table, column.field, column.sql_type or "")
+        for table, layout in layouts.items()
+        for column in layout.columns
+    }
+    types = small_frame(states.sparkSession, "name STRING, field STRING, sql_type STRING", [*known])
+    fields = _with_fields(states).select(
+        F.concat_ws(".", *TABLE).alias("name"), F.explode_outer("_fields").alias("field", "value")
     )
-    declared = columns.selectExpr(*TABLE, "column_name", "upper(sql_type) AS sql_type")
     value, sql_type = F.col("value"), F.col("sql_type")
     misfit = F.when(F.isnull(sql_type), True).when(F.is_variant_null(value), False)
     for name, conversion in _CONVERSIONS.items():
         misfit = misfit.when(sql_type == name, F.isnull(conversion.read(value)))
-    found = fields.join(declared, [*TABLE, "column_name"], "left").select(
-        F.concat_ws(".", *TABLE), F.when(misfit, F.col("column_name"))
-    )
+    typed = fields.join(types, ["name", "field"], "left")
+    found = typed.select("name", F.when(misfit, F.col("field"))).distinct()
     per_table: dict[str, set[str]] = defaultdict(set)
-    for table, field in collect_metadata(found.distinct(), "fields"):
+    for table, field in collect_metadata(found, "fields"):
         per_table[table].update(() if field is None else [field])
     return per_table

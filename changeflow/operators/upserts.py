@@ -68,9 +68,11 @@ def assign_offsets(records: DataFrame, n_partitions: int) -> DataFrame:
         {"partition_no": partition_of("msg_key", n_partitions), "_one": F.lit(1)}
     )
     numbered = scan_in_order(
-        placed, ["partition_no"], ["seq", "msg_key"], drop_copies=True, msg_offset=total_before(
-            "_one"
-        )
+        placed.distinct(),
+        ["partition_no"],
+        ["seq", "msg_key"],
+        profile=placed,
+        msg_offset=total_before("_one"),
     )
     return numbered.drop("_one")
 

@@ -80,18 +80,16 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    drop_copies: bool = False,
+    profile: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, evaluated along the rows of each key.
 
     ``order`` must be unique within a key and start with an integer column that is never null.
-    Rows with a null key are kept, but their measures mean nothing. ``drop_copies`` first removes
-    identical rows, which is cheaper here than beforehand because profiling can skip that shuffle.
+    Rows with a null key are kept, but their measures mean nothing. Hot keys are looked for in
+    ``profile``, if given: any cheaper frame that is much alike, such as the rows with their copies.
     """
-    skew = Skew.measure(rows, keys, order[0])
-    if drop_copies:
-        rows = rows.distinct()
+    skew = Skew.measure(rows if profile is None else profile, keys, order[0])
 
     def along(groups: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*groups).orderBy(*order)

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.jobs.mirror import TypedMirror, maintain_mirror, maintain_typed_mirror
+from changeflow.jobs.mirror import maintain_mirror
+from changeflow.jobs.typed_mirror import TypedMirror, maintain_typed_mirror
 from changeflow.jobs.views import maintain_joined_view, maintain_totals
 from changeflow.operators.mirror import current_state, daily_sizes, existing
 from changeflow.plans.frames import as_schema

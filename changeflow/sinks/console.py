@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def console_sink(rows: DataFrame, batch: int, max_rows: int = 1_000) -> None:
+def console_sink(rows: DataFrame, batch: int, max_rows: int) -> None:
     """Print a batch with no value cut short.
 
     A console can't take a large batch, so Spark says when it shows only the first ``max_rows``.

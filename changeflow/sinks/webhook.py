@@ -58,7 +58,9 @@ def post_messages(messages: DataFrame, webhook: Webhook) -> DataFrame:
     """
     outcome = StructType.fromDDL(OUTCOME_SCHEMA)
     post = partial(_attempt, webhook.transport, webhook.url, webhook.timeout)
-    return messages.mapInArrow(
+    # The shuffle sizes the number of senders to the messages, and completes all earlier work
+    # before the first post, so that no failure there can repeat one.
+    return messages.hint("rebalance").mapInArrow(
         partial(_post_batches, post, webhook.concurrency), StructType([*messages.schema, *outcome])
     )
 

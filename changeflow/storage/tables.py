@@ -146,6 +146,10 @@ class KeyedTable:
         """The rows that one batch upserted."""
         return self._scan([_Segment(batch, batch)]).drop(_BATCH)
 
+    def touched_by(self, batch: int) -> DataFrame:
+        """The current rows of one batch's keys, which differ from its own where it was stale."""
+        return self.lookup(self.written_by(batch).select(*self.keys))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         segments = self._refreshed_segments()

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.sinks.console import console_sink
 from changeflow.storage.paths import SharedFolder
 from changeflow.storage.tables import BatchFolder
 
@@ -33,13 +34,14 @@ class JobOptions:
     and the next run carries on from it. A batch starts every ``interval``, or at the job's own
     default pace; with ``drain`` the job instead handles what is there and returns. Records that
     the job cannot use go to ``quarantine``, by default a folder in the checkpoint. ``console``
-    also prints the output.
+    also prints the output, up to ``console_rows`` rows of each batch.
     """
 
     checkpoint: str
     interval: str | None = None
     drain: bool = False
     console: bool = False
+    console_rows: int = 1_000
     quarantine: str | None = None
     max_restarts: int = 2
     restart_delay_seconds: float = 5.0
@@ -50,6 +52,11 @@ class JobOptions:
     def quarantine_folder(self, spark: SparkSession) -> BatchFolder:
         return BatchFolder(spark, self.quarantine or self.state_path("quarantine"))
 
+    def echo(self, rows_of: Callable[[int], DataFrame], batch: int) -> None:
+        """Print the rows of a batch if the console is on; otherwise they are not even looked up."""
+        if self.console:
+            console_sink(rows_of(batch), batch, self.console_rows)
+
     def remembered(self, spark: SparkSession, name: str, compute: Callable[[], Any]) -> Any:
         """A small value that the first run computes and every later run reads back."""
         notes = SharedFolder(spark, self.state_path("notes"))

@@ -14,7 +14,8 @@ from changeflow.jobs.alert import (
     alert_with_cooldown,
     deliver_backlog,
 )
-from changeflow.operators.alerts import alert_payload, throttle
+from changeflow.operators.alerts import alert_payload
+from changeflow.operators.cooldown import throttle
 from changeflow.sinks.stand_ins import fail_by_row_id
 from changeflow.sinks.webhook import Webhook, http_post, post_messages
 from tests.helpers import Inbox, as_dicts, assert_rows, at, crash_after_each_write, frame, line

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from changeflow.jobs.mirror import TypedMirror, maintain_mirror, maintain_typed_mirror
+from changeflow.jobs.mirror import maintain_mirror
+from changeflow.jobs.typed_mirror import TypedMirror, maintain_typed_mirror
 from changeflow.jobs.views import maintain_history, maintain_joined_view, maintain_totals
 from changeflow.operators.history import ForeignKey
 from changeflow.operators.mirror import existing

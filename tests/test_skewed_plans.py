@@ -42,10 +42,10 @@ def test_scan_in_order_equals_a_plain_window(spark, hot_share):
         F.zeroifnull(F.sum("value").over(earlier)),
     )
     scanned = ordered.scan_in_order(
-        rows.union(rows),
+        rows,
         ["key"],
         ["position"],
-        drop_copies=True,
+        profile=rows.where("position % 2 = 0"),
         previous=ordered.previous("position"),
         following=ordered.following("position"),
         known=ordered.last_known("value"),
