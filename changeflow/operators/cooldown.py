@@ -34,16 +34,49 @@ def resume_throttle(
     return workspace.save(chosen.withColumn("n_held", previous_weight - 1))
 
 
-def throttle(candidates: DataFrame, cooldown: int, workspace: Workspace) -> DataFrame:
+def throttle(
+    candidates: DataFrame, cooldown: int, workspace: Workspace, max_walked: int = 2_000
+) -> DataFrame:
     """Choose the candidates that come at least ``cooldown`` after their row's last chosen one.
 
     ``candidates`` has ``row_id``, an integer ``time``, an ``origin`` that breaks ties and a
     ``weight``. The result has the same columns for the chosen ones, where ``weight`` now includes
     that of the candidates held back until the next is chosen.
 
-    The rule looks sequential, but need not be run that way. Link each candidate to the latest one
-    at least a cooldown earlier. The n-th chosen candidate is then the earliest that ends a chain
-    of n links, and chain lengths can be found in parallel however busy a row is.
+    A row with up to ``max_walked`` candidates is walked through in one step. Busier rows get the
+    same result by a method that spreads each of them over all tasks.
+    """
+    candidates = workspace.save(candidates)
+    busy = workspace.save(candidates.groupBy("row_id").count().where(F.col("count") > max_walked))
+    walked = _walk(candidates.join(busy, "row_id", "left_anti"), cooldown)
+    if busy.isEmpty():
+        return walked
+    crowded = candidates.join(busy, "row_id", "left_semi")
+    return walked.unionByName(_follow_chains(crowded, cooldown, workspace))
+
+
+def _walk(candidates: DataFrame, cooldown: int) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list((time, origin, weight))) AS items")
+    chosen = f"""
+        aggregate(
+          slice(items, 2, size(items)),
+          (slice(items, 1, 0) AS done, items[0] AS last),
+          (so_far, next) -> if(
+            next.time >= so_far.last.time + {cooldown},
+            (array_append(so_far.done, so_far.last) AS done, next AS last),
+            (so_far.done AS done,
+             (so_far.last.time AS time,
+              so_far.last.origin AS origin,
+              so_far.last.weight + next.weight AS weight) AS last)),
+          so_far -> array_append(so_far.done, so_far.last))"""
+    return candidates.groupBy("row_id").agg(in_order).selectExpr("row_id", f"inline({chosen})")
+
+
+def _follow_chains(candidates: DataFrame, cooldown: int, workspace: Workspace) -> DataFrame:
+    """The rule looks sequential, but need not be run that way.
+
+    Link each candidate to the latest one at least a cooldown earlier. The n-th chosen candidate is
+    then the earliest that ends a chain of n, and chain lengths can be found in parallel.
     """
     # A moment expires one cooldown later; an expiry sorts before a moment at the same time.
     events = _merge_into_earliest(candidates, ["row_id", "time"]).selectExpr(

@@ -91,8 +91,8 @@ def test_a_backlog_is_posted_once_however_often_it_is_read(spark, tmp_path):
     assert posts.value == 2
 
 
-@pytest.mark.parametrize("time_range", [400, 5000])
-def test_throttle_equals_the_sequential_rule(spark, workspace, time_range):
+@pytest.mark.parametrize(("time_range", "max_walked"), [(400, 0), (5000, 100), (400, 1500)])
+def test_throttle_equals_the_sequential_rule(spark, workspace, time_range, max_walked):
     chance, cooldown = random.Random(time_range), 10
     rows = [
         (7 if n % 2 else chance.randrange(20), chance.randrange(time_range), n, 1)
@@ -105,7 +105,14 @@ def test_throttle_equals_the_sequential_rule(spark, workspace, time_range):
         else:
             expected.append([row_id, time, origin, 1])
     candidates = frame(spark, "row_id BIGINT, time BIGINT, origin BIGINT, weight BIGINT", rows)
-    assert_rows(throttle(candidates, cooldown, workspace), expected)
+    assert_rows(throttle(candidates, cooldown, workspace, max_walked), expected)
+
+
+@pytest.mark.parametrize("max_walked", [0, 10])
+def test_a_candidate_without_origin_wins_a_tie(spark, workspace, max_walked):
+    rows = [(1, 0, 5, 1), (1, 0, None, 3), (1, 10, 6, 1)]
+    candidates = frame(spark, "row_id BIGINT, time BIGINT, origin BIGINT, weight BIGINT", rows)
+    assert_rows(throttle(candidates, 10, workspace, max_walked), [(1, 0, None, 4), (1, 10, 6, 1)])
 
 
 def test_alerts_start_at_the_end_of_the_log_and_keep_that_position(
