@@ -29,8 +29,9 @@ def archive_records(records: DataFrame, path: str) -> None:
         nearby = F.col("change_day").between(first_day, last_day) & F.col("seq").between(low, high)
         archived = read_archive(spark, path).where(nearby)
         load = load.join(archived.select("seq"), "seq", "left_anti")
-    # Rebalancing gives a small day one file, and still splits a large one over many tasks.
-    load.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    # Ranges give a small day one file, and split a large one by position over many tasks.
+    ordered = load.repartitionByRange(*PARTITIONS, "seq").sortWithinPartitions(*PARTITIONS, "seq")
+    ordered.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.plans.frames import union_all
 from changeflow.plans.graphs import trace_to_roots
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.plans.ordered import last_known, scan_in_order
 from changeflow.plans.skew import salted_join
 from changeflow.storage.workspace import Workspace
@@ -47,7 +48,8 @@ def throttle(
     same result by a method that spreads each of them over all tasks.
     """
     candidates = workspace.save(candidates)
-    busy = workspace.save(candidates.groupBy("row_id").count().where(F.col("count") > max_walked))
+    sizes = candidates.groupBy("row_id").count()
+    busy = broadcast_if_small(workspace.save(sizes.where(F.col("count") > max_walked)))
     walked = _walk(candidates.join(busy, "row_id", "left_anti"), cooldown)
     if busy.isEmpty():
         return walked

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import utc_day
 from changeflow.plans.frames import latest_per_key
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.sources.catalog import TABLE
 from changeflow.sources.change_records import ROW, ROW_SCHEMA
 
@@ -52,7 +53,7 @@ def daily_sizes(changes: DataFrame, tables: DataFrame, last_day: date) -> DataFr
         F.greatest(utc_day("read_at"), "first_day")
     )
     per_row_and_day = (
-        changes.join(starts, TABLE)
+        changes.join(broadcast_if_small(starts), TABLE)
         .groupBy(*ROW, size_day.alias("size_day"))
         .agg(F.expr("max(seq) AS seq"), F.expr("max_by(int(action <> 'delete'), seq) AS present"))
     )

@@ -11,6 +11,7 @@ from changeflow.functions.clock import instant_from_seconds
 from changeflow.functions.json_values import with_objects
 from changeflow.operators.history import net_effect
 from changeflow.plans.frames import latest_per_key
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.plans.skew import salted_join
 from changeflow.sources.change_records import ROW
 from changeflow.storage.workspace import Workspace
@@ -34,8 +35,10 @@ def recoverable_rows(
         _if_readable(last.select(*ROW, "deleted_seq", "deletion.*"), "before_image")
     )
 
-    # Few deletes lack an image, and only for those is the rest of the log parsed.
-    imageless = deleted.where("before_image IS NULL").select(*ROW, "deleted_seq")
+    # Few deletes lack an image. Saving them reveals how few, so the log need not be shuffled.
+    imageless = broadcast_if_small(
+        workspace.save(deleted.where("before_image IS NULL").select(*ROW, "deleted_seq"))
+    )
     earlier = salted_join(changes.select(*ROW, "seq", "after_image"), imageless, ROW, "seq")
     from_log = (
         _if_readable(earlier.where("seq < deleted_seq"), "after_image")

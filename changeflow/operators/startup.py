@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import to_json
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.sources.catalog import TABLE, SnapshotPosition
 from changeflow.sources.change_records import CHANGE_COLUMNS, ROW
 
@@ -32,7 +33,7 @@ def snapshot_scan(rows: DataFrame, key: str, position: SnapshotPosition) -> Data
 def snapshot_changes(snapshot_rows: DataFrame, tables: DataFrame) -> DataFrame:
     """The stored snapshots of ``tables`` as a change frame, each at its own position and time."""
     positions = tables.select(*TABLE, "snapshot_seq", "snapshot_at")
-    return snapshot_rows.join(positions, TABLE).selectExpr(
+    return snapshot_rows.join(broadcast_if_small(positions), TABLE).selectExpr(
         *ROW,
         "snapshot_seq AS seq",
         "'read' AS op",
@@ -55,7 +56,7 @@ def up_to_snapshot(changes: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def _relative_to_snapshot(changes: DataFrame, tables: DataFrame, condition: str) -> DataFrame:
-    positioned = changes.join(tables.select(*TABLE, "snapshot_seq"), TABLE)
+    positioned = changes.join(broadcast_if_small(tables.select(*TABLE, "snapshot_seq")), TABLE)
     return positioned.where(condition).select(*CHANGE_COLUMNS)
 
 

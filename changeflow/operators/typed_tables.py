@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from changeflow.functions import clock, json_values
 from changeflow.functions.json_values import integer_at
 from changeflow.plans.frames import as_schema, collect_metadata, computed_once, small_frame
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.sources.catalog import TABLE
 
 BOOKKEEPING = {"row_id": "BIGINT", "last_seq": "BIGINT", "is_tombstone": "BOOLEAN"}
@@ -166,7 +167,7 @@ def misfit_fields(states: DataFrame, layouts: Mapping[str, Layout]) -> dict[str,
     misfit = F.when(F.isnull(sql_type), True).when(F.is_variant_null(value), False)
     for name, conversion in _CONVERSIONS.items():
         misfit = misfit.when(sql_type == name, F.isnull(conversion.read(value)))
-    typed = fields.join(types, ["name", "field"], "left")
+    typed = fields.join(broadcast_if_small(types), ["name", "field"], "left")
     found = typed.select("name", F.when(misfit, F.col("field"))).distinct()
     per_table: dict[str, set[str]] = defaultdict(set)
     for table, field in collect_metadata(found, "fields"):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import with_objects
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.sources.catalog import TABLE
 from changeflow.sources.change_records import op_normalize, topic_route
 
@@ -30,5 +31,5 @@ def validate_records(records: DataFrame, tables: DataFrame) -> DataFrame:
         _before=F.expr(f"if({_NEEDS_BEFORE}, before_image, NULL)"),
         _after=F.expr(f"if({_NEEDS_AFTER}, after_image, NULL)"),
     )
-    known = tables.selectExpr(*TABLE, "true AS _known")
+    known = broadcast_if_small(tables.selectExpr(*TABLE, "true AS _known"))
     return images.join(known, TABLE, "left").selectExpr(*routed.columns, f"{_STATUS} AS status")

@@ -1,4 +1,4 @@
-"""Finding a batch's keys in a stored table that may be many times larger."""
+"""Joins that leave a large table where it lies, if the other side proves small enough."""
 
 from __future__ import annotations
 
@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 BROADCAST_BYTES = 128 * 1024 * 1024
+# Files are compressed, so a size taken from them gets a lower limit than a measured one.
+BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark a frame for broadcast if its files or local rows fit ``limit``; this runs no job.
+
+    It is meant for catalogs, whose handful of keys would make a very lopsided shuffle. A larger
+    frame is left to adaptive execution, which splits such partitions.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def restrict_to(
     stored: DataFrame, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

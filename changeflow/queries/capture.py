@@ -16,6 +16,7 @@ from changeflow.operators.filters import Subscription, fan_out
 from changeflow.operators.temporals import normalize_temporals
 from changeflow.operators.validation import validate_records
 from changeflow.operators.windows import window_label
+from changeflow.plans.lookup import broadcast_if_small
 from changeflow.queries.inputs import Recording
 from changeflow.sinks.topics import FolderTopic
 from changeflow.sources.catalog import TABLE, declared_types, is_table, table_names
@@ -110,7 +111,7 @@ def capture_add_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_no = F.when(F.col("batch") <= last_batches[0], 1).otherwise(2).alias("run_no")
     written = (
         output.read()
-        .join(catalog, TABLE)
+        .join(broadcast_if_small(catalog), TABLE)
         .groupBy(run_no, *TABLE)
         .agg(
             F.expr("count_if(seq = snapshot_seq) AS n_snapshot"),

@@ -170,6 +170,13 @@ def test_a_typed_mirror_keeps_loading_while_columns_change(spark, tmp_path, opti
     )
 
 
+def test_a_redeclared_column_keeps_its_stored_type_and_loses_no_value(spark, tmp_path):
+    for batch, (sql_type, grade) in enumerate([("INT", 3), ("VARCHAR", "B+")]):
+        mirror = TypedMirror(str(tmp_path), declared(spark, grade=sql_type), rescue=True)
+        mirror.merge(changes(spark, record(batch, batch, after={"grade": grade})), batch)
+    assert_rows(mirror.read(ITEMS).select("grade", "grade_text"), [(3, None), (None, "B+")])
+
+
 def test_typed_columns_are_strict_and_odd_names_stay_apart(spark, tmp_path):
     columns = declared(
         spark, n="INT", fee="Decimal", day="DATE", opens="TIME", made="DATETIME", on="BOOLEAN"

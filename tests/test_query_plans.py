@@ -55,6 +55,14 @@ def test_filters_reach_the_scan_through_parsing_and_start_up(spark, data_dir):
     assert "GreaterThanOrEqual(seq,5)" in plan_of(new)
 
 
+def test_an_ordered_scan_shuffles_its_rows_once_and_by_slice(spark, data_dir):
+    plan = plan_of(upserts.upsert_changelog(spark, data_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "_slice" in exchanges[0]
+    rows_branch = [line for line in exchanges if line.lstrip().startswith(":")]
+    assert rows_branch == exchanges[:1]
+
+
 def test_the_top_rows_are_chosen_before_the_shuffle_by_table(spark, data_dir):
     plan = plan_of(monitoring.hot_rows(spark, data_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.plans import ordered
 from changeflow.plans.graphs import connected_components, trace_to_roots
-from changeflow.plans.lookup import restrict_to
+from changeflow.plans.lookup import broadcast_if_small, restrict_to
 from changeflow.plans.skew import Skew, salted_join
 from tests.helpers import as_dicts, assert_rows, frame
 
@@ -86,7 +86,8 @@ def test_lookup_broadcasts_only_what_is_small(spark, broadcast_bytes):
     wanted = frame(spark, "key STRING", [("b",), ("b",), (None,)])
     found = restrict_to(stored, wanted, broadcast_bytes)
     assert_rows(found, [("b", 2), (None, 3)])
-    assert ("broadcast" in str(found._jdf.queryExecution().analyzed())) == bool(broadcast_bytes)
+    for rows in (found, broadcast_if_small(wanted, broadcast_bytes)):
+        assert ("broadcast" in str(rows._jdf.queryExecution().analyzed())) == bool(broadcast_bytes)
 
 
 def test_trace_to_roots_follows_long_chains_and_leaves_out_cycles(spark, workspace):
