@@ -12,6 +12,8 @@ from changeflow.operators.upserts import compact_topic, unusable_upserts
 from changeflow.storage.tables import KeyedTable
 from changeflow.storage.workspace import write_table
 
+_PLACE = ["partition_no", "msg_offset"]
+
 
 def store_replica(replica: DataFrame, table: KeyedSchema, path: str) -> KeyedTable:
     """Store a replica with one row per key, unless ``path`` holds one already."""
@@ -30,10 +32,8 @@ def merge_into_replica(stored: KeyedTable, changes: DataFrame, table: KeyedSchem
 
 
 def write_topic(records: DataFrame, path: str) -> DataFrame:
-    """Store records by partition and in offset order, a large partition as many files."""
-    position = ["partition_no", "msg_offset"]
-    ordered = records.repartitionByRange(*position).sortWithinPartitions(*position)
-    return write_table(ordered, path, partition_by=["partition_no"])
+    """Store records in one folder per partition, as files that are each in offset order."""
+    return write_table(records.sortWithinPartitions(*_PLACE), path, partition_by=["partition_no"])
 
 
 def rewrite_compacted(
@@ -45,4 +45,5 @@ def rewrite_compacted(
 ) -> DataFrame:
     """Write an upsert topic's last record per key to a new folder, and quarantine unusable ones."""
     write_table(unusable_upserts(records, table), quarantine)
-    return write_topic(compact_topic(records, table, keep_tombstones), output)
+    compacted = compact_topic(records, table, keep_tombstones)
+    return write_topic(compacted.repartitionByRange(*_PLACE), output)

@@ -17,7 +17,7 @@ from changeflow.plans.frames import as_schema, computed_once
 
 # Names of the columns that travel next to a table's own in changelogs, topics and mirrors.
 RESERVED_NAMES = frozenset(
-    "seq op step row_kind before after is_tombstone is_usable proc_time "
+    "seq op step row_kind before after is_tombstone is_usable proc_time batch "
     "msg_key msg_value msg_offset partition_no sent_at".split()
 )
 # Decimal digits needed to hold any value of each integer type.

@@ -24,7 +24,8 @@ def upsert_topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the members' changes as a partitioned upsert topic, and decode it again."""
     data, users = Recording(spark, data_dir), users_schema()
     records = upserts.encode_upserts(row_effects(data.member_changes(users), users), users)
-    topic = write_topic(upserts.assign_offsets(records, TOPIC_PARTITIONS), data.path("topic"))
+    numbered = upserts.assign_offsets(records, TOPIC_PARTITIONS)
+    topic = write_topic(numbered, data.path("topic"))
     return upserts.decode_upserts(topic, users).select(
         "seq",
         "user_id",

@@ -128,7 +128,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The first batch number not used yet, for writers that are not streams."""
-        segments = self._refreshed_segments()
+        segments = self._listed_segments()
         return segments[-1].last + 1 if segments else 0
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -152,7 +152,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        segments = self._refreshed_segments()
+        segments = self._listed_segments()
         return self._merge(self._scan(segments), segments).drop(_BATCH)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -176,19 +176,18 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders whose rows were folded into a larger segment; a retention job may expire them."""
-        live = {segment.name for segment in self._refreshed_segments()}
+        live = {segment.name for segment in self._listed_segments()}
         return [self._folder.path(name) for name in self._folder.names() if name not in live]
 
+    def _listed_segments(self) -> list[_Segment]:
+        return _uncovered(map(_Segment.named, self._folder.names()))
+
     def _live_segments(self, before: int | None = None) -> list[_Segment]:
-        """The segments to read. A writer lists the folder once, and then tracks its own writes."""
+        """The segments as the writer knows them: listed once, and then tracked as it writes."""
         if self._segments is None:
-            self._segments = _uncovered(map(_Segment.named, self._folder.names()))
+            self._segments = self._listed_segments()
         return [segment for segment in self._segments if before is None or segment.last < before]
 
-    def _refreshed_segments(self) -> list[_Segment]:
-        self._segments = None
-        return self._live_segments()
-
     def _write(self, segment: _Segment, rows: DataFrame) -> None:
         _write_once(self._folder, segment.name, rows)
         self._segments = _uncovered([*self._live_segments(), segment])

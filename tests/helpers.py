@@ -2,7 +2,9 @@
 
 import json
 import threading
+import time
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -184,3 +186,27 @@ def crash_after_each_write(monkeypatch, options):
 
     monkeypatch.setattr(SharedFolder, "publish", publish_and_crash)
     return replace(options, max_restarts=20)
+
+
+@contextmanager
+def running(spark, job):
+    """Run a job in the background, then stop its streams and see that it returns."""
+    thread = threading.Thread(target=job, daemon=True)
+    thread.start()
+    try:
+        yield
+    finally:
+        queries = spark.streams.active
+        for query in queries:
+            query.processAllAvailable()
+        for query in queries:
+            query.stop()
+        thread.join(60)
+    assert not thread.is_alive()
+
+
+def wait_until(condition, seconds=180):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)

@@ -1,6 +1,4 @@
 import json
-import threading
-import time
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -28,7 +26,9 @@ from tests.helpers import (
     frame,
     line,
     record,
+    running,
     snapshot,
+    wait_until,
 )
 
 ITEMS, CARTS = "shop.items", "shop.carts"
@@ -178,21 +178,11 @@ def test_a_failing_job_restarts_twice_five_seconds_apart(inbox, tmp_path, monkey
 def test_a_job_follows_its_log_until_it_is_stopped(spark, inbox, options):
     seen = []
     stream = Stream("log", inbox.log.stream(), lambda rows, batch: seen.append(rows.first().seq))
-    job = threading.Thread(
-        target=run_streams, args=(replace(options, drain=False), stream), daemon=True
-    )
-    job.start()
-    for seq in (1, 2):
-        inbox.deliver(record(seq))
-        deadline = time.monotonic() + 120
-        while seq not in seen and time.monotonic() < deadline:
-            time.sleep(0.1)
-    for query in spark.streams.active:
-        query.processAllAvailable()
-        query.stop()
-    job.join(60)
-    assert seen == [1, 2]
-    assert not job.is_alive()
+    with running(spark, lambda: run_streams(replace(options, drain=False), stream)):
+        inbox.deliver(record(1))
+        wait_until(lambda: seen == [1])
+        inbox.deliver(record(2))
+        wait_until(lambda: seen == [1, 2])
 
 
 def test_archive_loads_may_overlap_and_repeat(spark, tmp_path):

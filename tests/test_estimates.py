@@ -2,7 +2,7 @@
 
 import bisect
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, timedelta
 from statistics import fmean
 
 import pytest
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import sketches
 from changeflow.operators.rewrite_risk import rewrite_risk
-from changeflow.operators.volume_models import volume_forecast
+from changeflow.operators.volume_models import Horizon, volume_anomalies, volume_forecast
 from changeflow.queries import monitoring
 from changeflow.queries.inputs import Recording
 from changeflow.queries.monitoring import TRAINING_END, VOLUME_HORIZON, WEEK
 from changeflow.sources.change_records import ROW
-from tests.helpers import as_dicts, assert_rows, changes, epoch_seconds
+from tests.helpers import as_dicts, assert_rows, at, changes, epoch_seconds, frame, record
 
 CUTOFF = TRAINING_END.replace(tzinfo=None)
 
@@ -138,3 +138,39 @@ def test_nothing_after_the_cutoff_affects_the_risk(result_of, recording, workspa
         rewrite_risk(past, TRAINING_END, WEEK, workspace),
         [{**row, "changed_again": False} for row in full],
     )
+
+
+def test_sketches_of_a_few_odd_records_are_exact(spark):
+    now = epoch_seconds(at(0))
+    log = changes(
+        spark,
+        *[record(1, -(2**63), ts=now + 5)] * 3,
+        record(2, 2**63 - 1, ts=None, read=at(days=6)),
+        record(3, 2**63 - 1, ts=None, read=at(days=7)),
+        record(4, None, ts=now),
+    )
+    touched = sketches.rows_touched(log).selectExpr("day(read_day)", "rows_day", "rows_trailing")
+    assert_rows(touched, [(1, 1, 1), (7, 1, 2), (8, 1, 1)])
+    assert_rows(sketches.lag_quantiles(log), [("shop", "items", 1, -5000, -5000, -5000, -5000)])
+
+
+def test_one_burst_in_training_is_not_learnt_but_a_later_one_is_flagged(spark):
+    horizon = Horizon(*(at(days=day).replace(tzinfo=UTC) for day in (0, 14, 15)), zone="UTC")
+    mornings = [("t", at(days=day, hours=9)) for day in range(14)] * 36
+    bursts = [("t", at(days=day, hours=3)) for day in (2, 14)] * 500
+    untrained = [("new", at(days=14))]
+    messages = frame(
+        spark, "table_name STRING, arrived_at TIMESTAMP", mornings + bursts + untrained
+    )
+    busy_hours = volume_forecast(messages, horizon).where("n_forecast > 0")
+    assert_rows(busy_hours, [("t", at(days=14, hours=9), 0, 36.0)])
+    flagged = volume_anomalies(messages, horizon).where("verdict <> 'normal'")
+    assert_rows(
+        flagged.select("n_actual", "score", "verdict"), [(500, 500, "burst"), (0, -6, "drop")]
+    )
+
+
+def test_without_any_training_example_the_risk_is_even(spark, workspace):
+    log = changes(spark, record(1), record(1), record(3, 2, "Delete"), record(2, 2, read=at(1)))
+    risks = rewrite_risk(log, at(days=1).replace(tzinfo=UTC), WEEK, workspace)
+    assert_rows(risks, [("shop", "items", 1, 1, False, 0.5)])

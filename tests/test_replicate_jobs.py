@@ -20,7 +20,9 @@ from tests.helpers import (
     crash_after_each_write,
     frame,
     member_change,
+    running,
     upsert,
+    wait_until,
 )
 
 
@@ -70,6 +72,15 @@ def test_a_late_change_reaches_neither_topic_nor_table(
     )
 
 
+def test_writer_and_reader_run_side_by_side(spark, inbox, source, topic, tmp_path, options):
+    output, continuous = tmp_path / "out", replace(options, drain=False)
+    with running(spark, lambda: replicate(source, users_schema(), topic, str(output), continuous)):
+        wait_until((output / "batches-0-0").exists)
+        inbox.deliver(member_change(11, "d", (1, None)))
+        wait_until((output / "batches-1-1").exists)
+    assert_rows(existing(KeyedTable.open(spark, str(output)).read()).select("user_id"), [(2,)])
+
+
 def test_a_mismatched_target_stops_the_job_before_it_writes(source, topic, tmp_path, options):
     narrow = replace(source, schema="id BIGINT")
     with pytest.raises(ValueError, match="the source has 1 columns, but the target has 2"):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,9 @@ def test_a_workspace_lies_in_the_checkpoint_directory_and_removes_only_itself(sp
         assert temporary.save(spark.range(3)).count() == 3
     assert not temporary.exists()
     assert kept.count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        Workspace(SimpleNamespace(sparkContext=context, conf={}), "test")
