@@ -12,14 +12,18 @@ BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size, from its files or local rows; this runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
     """Mark a frame for broadcast if its files or local rows fit ``limit``; this runs no job.
 
     It is meant for catalogs, whose handful of keys would make a very lopsided shuffle. A larger
     frame is left to adaptive execution, which splits such partitions.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
 
 
 def restrict_to(

@@ -49,10 +49,13 @@ class SharedFolder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Store a small value, such as a log position, under a name that is still free."""
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         pending = self.pending_name()
         stream = self._fs.create(self._locate(pending), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(pending, name)
