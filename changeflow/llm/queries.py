@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeflow.llm.corpus import load
+from changeflow.llm.corpus import is_held_out, load
 from changeflow.llm.decontamination import find_contamination
+from changeflow.llm.jaccard_join import JaccardJoin
+from changeflow.llm.packing import pack_mixture
+from changeflow.llm.page_diff import extract_main_text
+from changeflow.llm.quality import QualityModel
 from changeflow.llm.repeats import remove_repeats
+from changeflow.llm.secret_examples import starter_findings
+from changeflow.llm.secret_scan import SecretScanner
+from changeflow.llm.toxicity import ToxicityModel
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+TOKENIZER_NAME = "word_bpe_49k.json"
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +46,65 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit > 0 AS contaminated",
         "coalesce(array_max(matches.length), 0) AS longest_match",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies: five-word shingles, Jaccard similarity from 0.8."""
+    return JaccardJoin().groups(load(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string in a document that could be a credential, and whether the forest takes it so."""
+    scanner = SecretScanner.fit(starter_findings(spark))
+    return scanner.findings(load(spark, data_dir, "documents"), path_column="source")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site around it."""
+    return extract_main_text(load(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_lines"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies, when all sequences mix the sources alike."""
+    return piece_checksums(pack_mixture(load(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the held-out fold's labels."""
+    docs = load(spark, data_dir, "documents")
+    model = QualityModel.fit(docs, training_labels(spark, data_dir, "quality"))
+    return _with_verdict(model.score(docs), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out fold's labels."""
+    docs = load(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_verdict(model.score(docs), TOXICITY_THRESHOLD)
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id`` and one ``label`` column, without the held-out fold."""
+    labels = load(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer for packing, in ``folder`` or else in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)

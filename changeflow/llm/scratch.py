@@ -34,6 +34,16 @@ class Scratch(Workspace):
             self.spark.conf.set(_RELEASE_SHUFFLES, before)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def join_back(
+        self, rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
+
+        Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
+        and an aggregate's last step would sit in between. So the aggregate is stored first.
+        """
+        return rows.join(self.save(summary).hint("shuffle_hash"), keys, how)
+
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a result that has to outlive the scratch folder that it was computed from."""
