@@ -6,104 +6,159 @@ arguments: the webhook's address from CHANGEFLOW_WEBHOOK_URL, a database's from
 
 from __future__ import annotations
 
-import os
+import re
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeflow.functions.temporal_text import DEFAULT_ZONE, TemporalFormat
-from changeflow.jobs.alert import alert_on_changes
+from changeflow import arguments
+from changeflow.arguments import add_job_options, add_table_options, add_time_options, job_options
+from changeflow.jobs.alert import DEFAULT_ROUTE, Route, route_alerts
 from changeflow.jobs.capture import capture_to_folder, capture_to_topic, capture_window_counts
+from changeflow.jobs.database_capture import CapturedTables, capture_databases
+from changeflow.jobs.erasure import erase_deleted
 from changeflow.jobs.mirror import maintain_mirror
-from changeflow.jobs.replicate import replicate, replicate_inserts
+from changeflow.jobs.overdue import Deadline, OverdueAlerts
+from changeflow.jobs.replicate import replicate, replicate_envelopes, replicate_inserts
+from changeflow.jobs.topic_split import Rule, split_topic
 from changeflow.jobs.typed_mirror import maintain_typed_mirror
 from changeflow.operators.alerts import DEFAULT_MENTIONS
 from changeflow.operators.changelog import KeyedSchema, log_schema
-from changeflow.operators.filters import capture_filter
+from changeflow.operators.filters import Subscription, capture_filter
 from changeflow.queries.registry import all_queries
 from changeflow.session import build_session
 from changeflow.sinks.stand_ins import accept_everything
-from changeflow.sinks.topics import FolderTopic, KafkaTopic, Topic
 from changeflow.sinks.webhook import Webhook
-from changeflow.sources.catalog import table_names
+from changeflow.sources.catalog import columns_frame, declared_types, table_names
 from changeflow.sources.change_records import RECORD_SCHEMA
 from changeflow.sources.databases import CaptureSource, KeyedSource
 from changeflow.sources.dataset import load
 from changeflow.sources.envelope_adapters import as_change_records, as_keyed_log
 from changeflow.sources.jdbc import JdbcTable
-from changeflow.sources.logs import FolderLog, Log, text_log
-from changeflow.streaming.runner import JobOptions
+from changeflow.sources.logs import FolderLog, Log, TextLog
 
-_KAFKA = "kafka://"
 _ENVELOPES_HELP = "the log is standard envelopes in text files or Kafka, not Parquet records"
 
 Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"changeflow {arguments.command}")
-    arguments.run(spark, arguments)
+    given = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(f"changeflow {given.command}")
+    given.run(spark, given)
 
 
-def _capture(spark: SparkSession, arguments: Namespace) -> None:
+def _capture(spark: SparkSession, given: Namespace) -> None:
     """Snapshot tables, follow their changes, and write flat envelopes or counts per window."""
-    source, tables = _capture_source(spark, arguments)
-    options, style = _job_options(arguments), TemporalFormat(arguments.zone, arguments.strict)
-    if arguments.topic:
-        capture_to_topic(source, tables, _topic(spark, arguments.topic), options, style)
-    elif arguments.counts:
-        window = arguments.window, arguments.slide
-        capture_window_counts(source, tables, arguments.counts, options, *window, arguments.zone)
+    source, tables = _capture_source(spark, given)
+    options, style = job_options(given), arguments.temporal_format(given)
+    if given.topic:
+        capture_to_topic(source, tables, arguments.topic(spark, given, given.topic), options, style)
+    elif given.counts:
+        window = given.window, given.slide
+        capture_window_counts(source, tables, given.counts, options, *window, given.zone)
     else:
-        capture_to_folder(source, tables, arguments.output, options, style)
+        capture_to_folder(source, tables, given.output, options, style)
 
 
-def _mirror(spark: SparkSession, arguments: Namespace) -> None:
+def _capture_databases(spark: SparkSession, given: Namespace) -> None:
+    """Publish the standard envelopes of whole databases as flat ones, with no snapshot."""
+    tables = CapturedTables(
+        Subscription(given.databases, given.tables),
+        arguments.table_keys(given),
+        arguments.column_types(given),
+    )
+    lines, topic = arguments.lines(spark, given), arguments.topic(spark, given, given.topic)
+    style = arguments.temporal_format(given)
+    capture_databases(lines, tables, topic, given.output, job_options(given), style)
+
+
+def _mirror(spark: SparkSession, given: Namespace) -> None:
     """Keep a stored copy of tables current."""
-    maintain = maintain_typed_mirror if arguments.typed else maintain_mirror
-    maintain(*_capture_source(spark, arguments), arguments.output, _job_options(arguments))
+    source, tables = _capture_source(spark, given)
+    if keyless := [name for name in tables if not arguments.table_keys(given).of(name)]:
+        raise SystemExit(f"a mirror needs a key for {', '.join(keyless)}")
+    maintain = maintain_typed_mirror if given.typed else maintain_mirror
+    maintain(source, tables, given.output, job_options(given))
 
 
-def _replicate(spark: SparkSession, arguments: Namespace) -> None:
+def _replicate(spark: SparkSession, given: Namespace) -> None:
     """Copy a keyed table to a topic, and read the topic back."""
-    name, schema = arguments.table, arguments.source_schema
-    log = _log(
-        spark, arguments, log_schema(schema), partial(as_keyed_log, table=name, schema=schema)
-    )
-    if arguments.live:
-        table = JdbcTable(spark, _secret("CHANGEFLOW_JDBC_URL"), name, arguments.live)
+    name, schema = given.table, given.source_schema
+    target = KeyedSchema(given.target_schema, given.key)
+    topic, options = arguments.topic(spark, given, given.topic), job_options(given)
+    if given.no_snapshot:
+        if given.append_only or given.running_result:
+            raise SystemExit("--no-snapshot reads the topic back only as a table")
+        lines = arguments.lines(spark, given)
+        replicate_envelopes(lines, name, schema, target, topic, given.output, options)
+        return
+    log = _log(spark, given, log_schema(schema), partial(as_keyed_log, table=name, schema=schema))
+    if given.live:
+        table = JdbcTable(spark, arguments.secret("CHANGEFLOW_JDBC_URL"), name, given.live)
         source = KeyedSource.live(table, schema, log)
     else:
-        path, position = arguments.snapshot
+        path, position = given.snapshot
         source = KeyedSource.stored(spark.read.schema(schema).parquet(path), int(position), log)
-    target = KeyedSchema(arguments.target_schema, arguments.key)
-    topic, options = _topic(spark, arguments.topic), _job_options(arguments)
-    if arguments.append_only:
-        replicate_inserts(source, target, topic, options, arguments.strict)
+    if given.append_only:
+        replicate_inserts(source, target, topic, options, given.strict)
     else:
-        replicate(source, target, topic, arguments.output, options, arguments.running_result)
+        replicate(source, target, topic, given.output, options, given.running_result)
+
 
+def _alert(spark: SparkSession, given: Namespace) -> None:
+    """Post each new row image of some tables to one chat webhook or to several."""
 
-def _alert(spark: SparkSession, arguments: Namespace) -> None:
-    """Post each new row image of one table to a chat webhook."""
-    if arguments.dry_run:
-        webhook = Webhook("", transport=accept_everything)
+    def route(
+        name: str,
+        tables: Sequence[str],
+        url_variable: str = "CHANGEFLOW_WEBHOOK_URL",
+        mentions: Sequence[str] = given.mentions,
+    ) -> Route:
+        if given.dry_run:
+            return Route(name, tables, Webhook("", transport=accept_everything), mentions)
+        webhook = Webhook(arguments.secret(url_variable), given.timeout, given.concurrency)
+        return Route(name, tables, webhook, mentions)
+
+    if given.routes:
+        routes = [route(name, **entry) for name, entry in _sections(given.routes).items()]
     else:
-        webhook = Webhook(_secret("CHANGEFLOW_WEBHOOK_URL"), arguments.timeout)
-    lines, options = _lines(spark, arguments), _job_options(arguments)
-    alert_on_changes(lines, arguments.table, webhook, arguments.output, options, arguments.mentions)
+        routes = [route(DEFAULT_ROUTE, given.tables or [re.escape(given.table)])]
+    route_alerts(arguments.lines(spark, given), routes, given.output, job_options(given))
+
+
+def _overdue(spark: SparkSession, given: Namespace) -> None:
+    """Put a message in an outbox when a row has kept one value for too long."""
+    deadline = Deadline(given.table, *given.state, given.wait)
+    lines = arguments.lines(spark, given)
+    OverdueAlerts(lines, deadline, given.output, job_options(given), given.mentions).run()
+
 
+def _split(spark: SparkSession, given: Namespace) -> None:
+    """Load a log of flat envelopes into one table per rule."""
+    rules = [Rule(target, **entry) for target, entry in _sections(given.rules).items()]
+    lines = arguments.lines(spark, given)
+    messages = lines.reshaped(lambda rows: rows.withColumnRenamed("line_id", "msg_id"))
+    split_topic(messages, rules, given.output, job_options(given))
 
-def _query(spark: SparkSession, arguments: Namespace) -> None:
+
+def _erase(spark: SparkSession, given: Namespace) -> None:
+    """Copy a stored log without the values of deleted rows and of rows that refer to them."""
+    lines, referring = TextLog(spark, given.log).read(), dict(given.referring)
+    erase_deleted(lines, given.table, referring, given.output, given.quarantine, given.key)
+
+
+def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a named query over a recorded data set."""
-    result = all_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    result = all_queries()[given.name](spark, given.data)
+    if given.output:
+        result.write.parquet(given.output)
     else:
         result.show(truncate=80)
 
@@ -117,14 +172,43 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    _capture_arguments(_table_arguments(_job_arguments(command("capture", _capture))))
-    _replicate_arguments(_job_arguments(command("replicate", _replicate)))
-    _alert_arguments(_job_arguments(command("alert", _alert)))
+    def job(name: str, run: Command) -> ArgumentParser:
+        return add_job_options(command(name, run))
+
+    _add_capture_options(add_time_options(_add_source_options(job("capture", _capture))))
+    _add_replicate_options(job("replicate", _replicate))
+    _add_alert_options(job("alert", _alert))
+
+    databases = add_table_options(job("capture-databases", _capture_databases), default_key="")
+    add_time_options(databases)
+    databases.add_argument("--topic", required=True, help="topic for the envelopes")
+    databases.add_argument("--output", required=True, help="folder for them, with their keys")
 
-    mirror = _table_arguments(_job_arguments(command("mirror", _mirror)))
+    mirror = _add_source_options(job("mirror", _mirror))
     mirror.add_argument("--output", required=True, help="folder for the mirror")
     mirror.add_argument("--typed", action="store_true", help="one typed table per source table")
 
+    overdue = job("overdue", _overdue)
+    overdue.add_argument("--table", required=True, help="db.table")
+    overdue.add_argument("--state", required=True, type=arguments.pair, metavar="FIELD=VALUE")
+    overdue.add_argument("--wait", required=True, type=arguments.seconds, help="in seconds")
+    overdue.add_argument("--output", required=True, help="folder for the outbox and the waits")
+    overdue.add_argument("--mentions", nargs="*", default=DEFAULT_MENTIONS)
+
+    split = job("split", _split)
+    split.add_argument("--rules", required=True, help="TOML: [target] tables, columns, upsert")
+    split.add_argument("--output", required=True, help="folder for the tables")
+
+    erase = command("erase", _erase)
+    erase.add_argument("--log", required=True, help="folder of text files with standard envelopes")
+    erase.add_argument("--table", required=True, help="the db.table whose deleted rows are erased")
+    erase.add_argument("--key", default="id", help="the integer key, which images keep")
+    erase.add_argument(
+        "--referring", nargs="+", type=arguments.pair, default=[], metavar="DB.TABLE=COLUMN"
+    )
+    erase.add_argument("--output", required=True, help="new folder for the rewritten log")
+    erase.add_argument("--quarantine", required=True, help="new folder for unreadable lines")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("data", help="folder of recorded Parquet tables")
@@ -132,43 +216,28 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _job_arguments(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--log", required=True, help="where the change log arrives")
-    parser.add_argument("--checkpoint", required=True, help="shared folder to resume from")
-    parser.add_argument("--interval", help="time between batches, such as '30 seconds'")
-    parser.add_argument("--max-batch-bytes", type=int, help="most bytes of log files per batch")
-    parser.add_argument("--drain", action="store_true", help="handle what is there, then stop")
-    parser.add_argument("--console", action="store_true", help="also print the output")
-    parser.add_argument("--quarantine", help="folder for records that cannot be used")
-    return parser
-
-
-def _table_arguments(parser: ArgumentParser) -> ArgumentParser:
+def _add_source_options(parser: ArgumentParser) -> ArgumentParser:
     snapshots = parser.add_mutually_exclusive_group(required=True)
     snapshots.add_argument("--source", help="folder with a stored catalog and snapshots")
     snapshots.add_argument("--live", nargs="+", metavar="DB.TABLE", help="tables to read over JDBC")
-    parser.add_argument("--databases", nargs="+", default=[".*"], help="patterns for --source")
-    parser.add_argument("--tables", nargs="+", default=[], help="db.table patterns for --source")
-    parser.add_argument("--key", default="id", help="the tables' integer primary key")
     parser.add_argument("--envelopes", action="store_true", help=_ENVELOPES_HELP)
-    return parser
+    return add_table_options(parser)
 
 
-def _capture_arguments(parser: ArgumentParser) -> None:
+def _add_capture_options(parser: ArgumentParser) -> None:
     sink = parser.add_mutually_exclusive_group(required=True)
     sink.add_argument("--output", help="folder for the envelopes")
     sink.add_argument("--topic", help="topic for the envelopes")
     sink.add_argument("--counts", help="folder for the counts per window and table")
-    parser.add_argument("--window", type=_seconds, default="600", help="window size in seconds")
-    parser.add_argument("--slide", type=_seconds, help="seconds between windows; default the size")
-    parser.add_argument("--zone", default=DEFAULT_ZONE, help="zone in which instants are printed")
-    parser.add_argument("--strict", action="store_true", help="fail on a TIME outside one day")
+    parser.add_argument("--window", type=arguments.seconds, default="600", help="size in seconds")
+    parser.add_argument("--slide", type=arguments.seconds, help="seconds; by default the size")
 
 
-def _replicate_arguments(parser: ArgumentParser) -> None:
+def _add_replicate_options(parser: ArgumentParser) -> None:
     snapshot = parser.add_mutually_exclusive_group(required=True)
     snapshot.add_argument("--snapshot", nargs=2, metavar=("PATH", "SEQ"), help="a stored snapshot")
     snapshot.add_argument("--live", metavar="COLUMN", help="read over JDBC, split by this column")
+    snapshot.add_argument("--no-snapshot", action="store_true", help="from envelopes alone")
     parser.add_argument("--table", required=True, help="the source's db.table")
     parser.add_argument("--envelopes", action="store_true", help=_ENVELOPES_HELP)
     parser.add_argument("--source-schema", required=True, help="such as 'id INT, name STRING'")
@@ -179,78 +248,50 @@ def _replicate_arguments(parser: ArgumentParser) -> None:
     mode.add_argument("--output", help="folder for what is read back from the upsert topic")
     mode.add_argument("--append-only", action="store_true", help="write only inserts, unkeyed")
     parser.add_argument("--running-result", action="store_true", help="read back a changelog")
-    parser.add_argument(
-        "--strict", action="store_true", help="if append-only, fail on other changes"
-    )
+    parser.add_argument("--strict", action="store_true", help="if append-only, fail on updates")
 
 
-def _alert_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--table", required=True, help="db.table")
+def _add_alert_options(parser: ArgumentParser) -> None:
+    tables = parser.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--table", help="one db.table")
+    tables.add_argument("--tables", nargs="+", help="patterns of db.table")
+    tables.add_argument("--routes", help="TOML: [route] tables, url_variable, mentions")
     parser.add_argument("--output", required=True, help="folder for the delivery table")
     parser.add_argument("--mentions", nargs="*", default=DEFAULT_MENTIONS)
     parser.add_argument("--timeout", type=float, default=Webhook.timeout, help="seconds per post")
+    parser.add_argument("--concurrency", type=int, default=1, help="posts in flight per task")
     parser.add_argument("--dry-run", action="store_true", help="record alerts without posting")
 
 
-def _seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
-
-
-def _secret(variable: str) -> str:
-    if variable not in os.environ:
-        raise SystemExit(f"set the environment variable {variable}")
-    return os.environ[variable]
-
-
-def _job_options(arguments: Namespace) -> JobOptions:
-    return JobOptions(
-        checkpoint=arguments.checkpoint,
-        interval=arguments.interval,
-        drain=arguments.drain,
-        console=arguments.console,
-        quarantine=arguments.quarantine,
-    )
-
-
-def _batch_limit(arguments: Namespace) -> dict[str, str]:
-    limit = arguments.max_batch_bytes
-    return {"maxBytesPerTrigger": str(limit)} if limit else {}
-
-
-def _topic(spark: SparkSession, address: str) -> Topic:
-    if not address.startswith(_KAFKA):
-        return FolderTopic(spark, address)
-    brokers, _, name = address.removeprefix(_KAFKA).partition("/")
-    return KafkaTopic(spark, brokers, name)
-
-
-def _lines(spark: SparkSession, arguments: Namespace) -> Log:
-    """A log of standard envelopes, from text files or from Kafka."""
-    if not arguments.log.startswith(_KAFKA):
-        return text_log(spark, arguments.log, _batch_limit(arguments))
-    columns = ("msg_offset AS line_id", "sent_at AS arrived_at", "msg_value AS payload")
-    return _topic(spark, arguments.log).reshaped(lambda records: records.selectExpr(*columns))
+def _sections(path: str) -> dict[str, dict]:
+    return tomllib.loads(Path(path).read_text("utf-8"))
 
 
 def _log(
     spark: SparkSession,
-    arguments: Namespace,
+    given: Namespace,
     schema: StructType | str,
     from_envelopes: Callable[[DataFrame], DataFrame],
 ) -> Log:
     """A folder of Parquet files in a job's own schema, or envelopes brought into that shape."""
-    if arguments.envelopes:
-        return _lines(spark, arguments).reshaped(from_envelopes)
-    return FolderLog(spark, arguments.log, schema, options=_batch_limit(arguments))
-
-
-def _capture_source(spark: SparkSession, arguments: Namespace) -> tuple[CaptureSource, list[str]]:
-    log = _log(spark, arguments, RECORD_SCHEMA, partial(as_change_records, key=arguments.key))
-    if arguments.live:
-        url = _secret("CHANGEFLOW_JDBC_URL")
-        live = {name: JdbcTable(spark, url, name, arguments.key) for name in arguments.live}
-        return CaptureSource.live(live, log), arguments.live
-    stored = partial(load, spark, arguments.source)
-    tables = capture_filter(stored("source_tables"), arguments.databases, arguments.tables)
-    source = CaptureSource.stored(tables, stored("source_columns"), stored("snapshot_rows"), log)
-    return source, table_names(tables)
+    if given.envelopes:
+        return arguments.lines(spark, given).reshaped(from_envelopes)
+    return FolderLog(spark, given.log, schema, max_batch_bytes=given.max_batch_bytes)
+
+
+def _capture_source(spark: SparkSession, given: Namespace) -> tuple[CaptureSource, list[str]]:
+    keys, stored = arguments.table_keys(given), partial(load, spark, given.source)
+    if given.live:
+        url = arguments.secret("CHANGEFLOW_JDBC_URL")
+        live = {name: JdbcTable(spark, url, name, keys.of(name)) for name in given.live}
+        declared = {name: table.sql_types() for name, table in live.items()}
+    else:
+        declared = declared_types(stored("source_columns"))
+    for name, sql_types in arguments.column_types(given).items():
+        declared.setdefault(name, {}).update(sql_types)
+    columns = columns_frame(spark, declared)
+    log = _log(spark, given, RECORD_SCHEMA, partial(as_change_records, columns=columns, keys=keys))
+    if given.live:
+        return replace(CaptureSource.live(live, log), columns=columns), given.live
+    tables = capture_filter(stored("source_tables"), given.databases, given.tables)
+    return CaptureSource.stored(tables, columns, stored("snapshot_rows"), log), table_names(tables)

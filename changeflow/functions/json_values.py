@@ -7,6 +7,8 @@ JSON type than the one asked for reads as null, and bad text never fails a job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,9 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_END_MARK = "changeflow: end of text"
+# Drawn anew in each process, so that no text can bring its own.
+_END_MARK = uuid.uuid4().hex[:16]
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
 
 
@@ -80,6 +84,16 @@ def number_at(value: ColumnOrName, path: str, sql_type: str) -> Column:
     return F.when(is_number, F.try_variant_get(value, path, sql_type))
 
 
+def instant_at(value: ColumnOrName, path: str = "$") -> Column:
+    """An ISO 8601 string with ``Z`` or an offset. Without either, it names no instant."""
+    text = F.try_variant_get(value, path, "string")
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp_ltz"))
+
+
+def field_path(name: str) -> str:
+    return f'$["{name}"]'
+
+
 def is_integer(value: ColumnOrName) -> Column:
     """Whether a value is an integer, even one too large for ``integer_at``."""
     return F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
@@ -87,7 +101,7 @@ def is_integer(value: ColumnOrName) -> Column:
 
 def typed_field(value: ColumnOrName, field: T.StructField) -> Column:
     """Read back from an object what ``to_json`` writes for a column of this name and type."""
-    path, data_type = f'$["{field.name}"]', field.dataType
+    path, data_type = field_path(field.name), field.dataType
     if isinstance(data_type, T.StringType):
         return string_at(value, path)
     if isinstance(data_type, T.IntegralType):
@@ -98,7 +112,9 @@ def typed_field(value: ColumnOrName, field: T.StructField) -> Column:
         return boolean_at(value, path)
     if isinstance(data_type, T.BinaryType):
         return F.try_to_binary(string_at(value, path), F.lit("base64"))
-    if isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType):
+    if isinstance(data_type, T.TimestampType):
+        return instant_at(value, path)
+    if isinstance(data_type, T.DateType | T.TimestampNTZType):
         return string_at(value, path).try_cast(data_type)
     return F.try_variant_get(value, path, data_type.simpleString())
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import micros_in
@@ -14,7 +17,8 @@ from changeflow.functions.json_values import integer_at
 from changeflow.functions.temporal_text import DEFAULT_ZONE
 from changeflow.operators.alerts import DEFAULT_MENTIONS, after_image, alert_payload
 from changeflow.operators.cooldown import resume_throttle
-from changeflow.operators.startup import end_of_log, startup_latest
+from changeflow.operators.filters import matches_table
+from changeflow.operators.startup import startup_latest
 from changeflow.operators.windows import TEN_MINUTES, time_window, window_label, with_bounds
 from changeflow.plans.frames import cached, union_all
 from changeflow.sinks.webhook import OUTCOME_SCHEMA, Webhook, post_messages
@@ -28,19 +32,64 @@ from changeflow.sources.envelope_lines import (
     valid_lines,
 )
 from changeflow.sources.logs import Log
-from changeflow.storage.tables import BatchFolder, KeyedTable, RunningTotals
+from changeflow.storage.paths import SharedFolder
+from changeflow.storage.tables import BatchFolder, KeyedTable, RunningTotals, StateTable
 from changeflow.storage.workspace import Workspace, write_table
-from changeflow.streaming.envelope_log import follow_envelopes
+from changeflow.streaming.envelope_log import follow_envelopes, last_handled_position
 from changeflow.streaming.ledger import Ledger
 from changeflow.streaming.runner import JobOptions
 
 ALERT_INTERVAL = "10 minutes"
+DEFAULT_ROUTE = "alerts"
 
 _MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, line_id BIGINT, body STRING"
 _DIGEST_KEY = ["window_start", "window_end", *TABLE]
 _DIGEST_KEY_SCHEMA = f"window_start TIMESTAMP, window_end TIMESTAMP, {TABLE_SCHEMA}"
 
 
+@dataclass(frozen=True)
+class Route:
+    """A chat that hears of each table whose whole ``db.table`` matches one of the ``tables``."""
+
+    name: str
+    tables: Sequence[str]
+    webhook: Webhook
+    mentions: Sequence[str] = DEFAULT_MENTIONS
+
+
+def route_alerts(
+    lines: Log, routes: Sequence[Route], output: str, options: JobOptions
+) -> BatchFolder:
+    """Post each new row image to every route that wants it, and record all outcomes in a table.
+
+    There is no snapshot: a route starts at the end of the log as of its first run, and keeps that
+    position. A failed post is recorded and not retried. After a crash, the posts of the unfinished
+    batch are repeated, so each alert goes out at least once.
+    """
+    if len({route.name for route in routes}) < max(len(routes), 1):
+        raise ValueError("name at least one route, and each differently")
+    schema = f"route STRING, {TABLE_SCHEMA}, {_MESSAGE_SCHEMA}, {OUTCOME_SCHEMA}"
+    deliveries = BatchFolder(lines.spark, output, schema)
+    notes = SharedFolder(lines.spark, options.state_path("notes"))
+    note_of = {route.name: f"start-of-{quote(route.name, safe='')}" for route in routes}
+
+    def follow(settings: JobOptions) -> None:
+        started = [route for route in routes if notes.exists(note_of[route.name])]
+        starts = {route.name: notes.read_json(note_of[route.name]) for route in started}
+        post = partial(_post_routes, started, starts, deliveries, settings)
+        follow_envelopes(lines, partial(_new_images, started, starts), post, settings)
+
+    if unstarted := [note for note in note_of.values() if not notes.exists(note)]:
+        # One pass serves the running routes and finds the end, so no line is read a second time.
+        follow(replace(options, drain=True))
+        end = last_handled_position(lines.spark, options)
+        for note in unstarted:
+            notes.write_json(note, end)
+    if not (unstarted and options.drain):
+        follow(replace(options, interval=options.interval or ALERT_INTERVAL))
+    return deliveries
+
+
 def alert_on_changes(
     lines: Log,
     table: str,
@@ -49,30 +98,38 @@ def alert_on_changes(
     options: JobOptions,
     mentions: Sequence[str] = DEFAULT_MENTIONS,
 ) -> BatchFolder:
-    """Post each new row image of ``table``, and record every outcome in a delivery table.
+    """``route_alerts`` for one table and one chat."""
+    route = Route(DEFAULT_ROUTE, [re.escape(table)], webhook, mentions)
+    return route_alerts(lines, [route], output, options)
 
-    There is no snapshot: the first run takes the end of the log as its start position, and later
-    runs keep that. A failed post is recorded and not retried. After a crash, the posts of the
-    unfinished batch are repeated, so each alert goes out at least once.
-    """
-    deliveries = BatchFolder(lines.spark, output, f"{_MESSAGE_SCHEMA}, {OUTCOME_SCHEMA}")
-    start = options.remembered(
-        lines.spark,
-        "start-position",
-        lambda: end_of_log(valid_lines(parse_lines(lines.read())), POSITION),
-    )
 
-    def narrow(valid: DataFrame) -> DataFrame:
-        return _images_of(startup_latest(valid, POSITION, start), table)
+def _new_images(
+    routes: Sequence[Route], starts: Mapping[str, list | None], valid: DataFrame
+) -> DataFrame:
+    if not routes:
+        return valid.select(*POSITION, "line_id").orderBy(*map(F.desc, POSITION)).limit(1)
+    earliest = None if None in starts.values() else min(starts.values())
+    patterns = [pattern for route in routes for pattern in route.tables]
+    return _images_of(startup_latest(valid, POSITION, earliest), matches_table(patterns))
 
-    def post(changes: DataFrame, batch: int) -> None:
-        messages = _messages(changes, mentions).select(*POSITION, "line_id", "body")
-        deliveries.append(post_messages(messages, webhook), batch)
-        options.echo(deliveries.written_by, batch)
 
-    paced = replace(options, interval=options.interval or ALERT_INTERVAL)
-    follow_envelopes(lines, narrow, post, paced)
-    return deliveries
+def _post_routes(
+    routes: Sequence[Route],
+    starts: Mapping[str, list | None],
+    deliveries: BatchFolder,
+    options: JobOptions,
+    changes: DataFrame,
+    batch: int,
+) -> None:
+    def posted(route: Route) -> DataFrame:
+        new = startup_latest(changes, POSITION, starts[route.name])
+        messages = _messages(new.where(matches_table(route.tables)), route.mentions)
+        messages = messages.select(*TABLE, *POSITION, "line_id", "body")
+        return post_messages(messages, route.webhook).withColumn("route", F.lit(route.name))
+
+    if routes:
+        deliveries.append(union_all(map(posted, routes)), batch)
+        options.echo(deliveries.written_by, batch)
 
 
 def deliver_backlog(
@@ -82,7 +139,8 @@ def deliver_backlog(
     valid = valid_lines(parse_lines(lines))
     changes = first_per_position(valid.select(*POSITION, "line_id", "op", "after"))
     messages = _messages(changes, mentions).select(*POSITION, "line_id", "body")
-    return write_table(post_messages(messages, webhook), output)
+    with cached(messages):
+        return write_table(post_messages(messages, webhook), output)
 
 
 def alert_with_cooldown(
@@ -96,16 +154,19 @@ def alert_with_cooldown(
     """Put alerts for ``table`` in an outbox, but for each row at most one per ``cooldown``.
 
     Changes within a row's cooldown are held back for good and do not prolong it; ``n_held`` on
-    the row's next alert says how many there were.
+    the row's next alert says how many there were. Where batches end changes nothing, except that a
+    change which turns up after a later one of its row was sent goes to the ``late`` quarantine.
     """
     spark = lines.spark
     outbox = BatchFolder(
         spark, output, f"{_MESSAGE_SCHEMA}, row_id BIGINT, arrived_at TIMESTAMP, n_held BIGINT"
     )
-    last_alerts = KeyedTable(
+    too_late = options.quarantine_folder(spark, "late")
+    last_alerts = StateTable(
         spark,
         options.state_path("last_alerts"),
-        "row_id BIGINT, time BIGINT, weight BIGINT",
+        "row_id BIGINT, time BIGINT, weight BIGINT, "
+        f"origin STRUCT<line_id BIGINT, {POSITION_SCHEMA}>",
         keys=["row_id"],
         order=["time"],
     )
@@ -119,13 +180,15 @@ def alert_with_cooldown(
         )
         waiting = last_alerts.lookup(candidates.select("row_id"), before=batch)
         with cached(waiting), Workspace(spark, "cooldown") as workspace:
-            chosen = resume_throttle(candidates, waiting, micros_in(cooldown), workspace)
+            chosen, late = resume_throttle(candidates, waiting, micros_in(cooldown), workspace)
+            missed = after_image(alerts.join(late, "origin", "left_semi")).drop("origin", "after")
+            too_late.append(missed.withColumn("reason", F.lit("after_later_alert")), batch)
             sent = alerts.join(chosen.select("origin", "n_held"), "origin")
             outbox.append(_messages(sent, mentions), batch)
             last_alerts.upsert(chosen, batch)
         options.echo(outbox.written_by, batch)
 
-    follow_envelopes(lines, lambda valid: _images_of(valid, table), choose, options)
+    follow_envelopes(lines, lambda valid: _images_of(valid, is_table(table)), choose, options)
     return outbox
 
 
@@ -171,10 +234,10 @@ def alert_digest(
     return outbox
 
 
-def _images_of(changes: DataFrame, table: str) -> DataFrame:
-    """Keep every position, since any line can claim one, but new images only for ``table``."""
-    image = F.when(is_table(table), F.col("after")).alias("after")
-    return changes.select(*POSITION, "line_id", "arrived_at", "op", image)
+def _images_of(changes: DataFrame, wanted: Column) -> DataFrame:
+    """Keep every position, since any line can claim one, but only the ``wanted`` new images."""
+    image = F.when(wanted, F.col("after")).alias("after")
+    return changes.select(*POSITION, *TABLE, "line_id", "arrived_at", "op", image)
 
 
 def _messages(changes: DataFrame, mentions: Sequence[str]) -> DataFrame:

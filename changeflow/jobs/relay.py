@@ -60,5 +60,5 @@ def relay_records(
         quarantine.append(unsound_records(raw), batch)
         write_once(sound_changes(raw), batch)
 
-    run_streams(options, Stream("log", records.stream(), handle))
+    run_streams(options, Stream.of("log", records, handle))
     return folder, counts

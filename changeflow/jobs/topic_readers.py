@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.operators.changelog import KeyedSchema
-from changeflow.operators.upserts import OFFSET_ORDER, decode_upserts, upsert_changelog
+from changeflow.operators.upserts import (
+    OFFSET_ORDER,
+    decode_upserts,
+    split_stale,
+    upsert_changelog,
+)
 from changeflow.operators.windows import processing_time
 from changeflow.plans.frames import cached, union_all
-from changeflow.plans.skew import salted_join
 from changeflow.sources.logs import Log
-from changeflow.storage.tables import BatchFolder, KeyedTable
+from changeflow.storage.tables import BatchFolder, KeyedTable, StateTable
 from changeflow.streaming.runner import BatchHandler, JobOptions, Stream
 
 
@@ -58,21 +62,19 @@ def changelog_reader(
 ) -> TopicReader:
     """Append the ``+I``, ``-U``, ``+U`` and ``-D`` rows that the records cause.
 
-    Each key's last value is held across batches; a record at or below its position is ignored.
+    Each key's last value is held across batches. A record at or below its position goes to the
+    ``stale`` quarantine.
     """
     schema = _effect_schema(table, order)
-    held = KeyedTable(topic.spark, options.state_path("held_values"), schema, table.keys, order)
+    held = StateTable(topic.spark, options.state_path("held_values"), schema, table.keys, order)
     folder = BatchFolder(topic.spark, output, _effect_schema(table, order, "row_kind STRING"))
-    position = F.struct(*order)
+    set_aside = options.quarantine_folder(topic.spark, "stale")
 
     def emit(effects: DataFrame, batch: int) -> None:
         with cached(held.lookup(effects.select(*table.keys), before=batch)) as earlier:
-            reached = earlier.select(*table.keys, position.alias("_reached"))
-            fresh = (
-                salted_join(effects.distinct(), reached, table.keys, order[0], "left")
-                .where(F.isnull("_reached") | (position > F.col("_reached")))
-                .selectExpr("* EXCEPT (_reached)", "true AS _fresh")
-            )
+            fresh, stale = split_stale(effects.distinct(), earlier, table, order)
+            set_aside.append(stale, batch)
+            fresh = fresh.withColumn("_fresh", F.lit(True))
             # The held values go in as each key's first record; what they cause is not emitted.
             with cached(union_all([fresh, earlier])) as seeded:
                 folder.append(upsert_changelog(seeded, table, order).where("_fresh"), batch)

@@ -21,7 +21,7 @@ from changeflow.plans.frames import cached, latest_per_key
 from changeflow.plans.skew import salted_join
 from changeflow.sources.catalog import is_table
 from changeflow.sources.databases import CaptureSource, KeyedSource
-from changeflow.storage.tables import KeyedTable, RunningTotals
+from changeflow.storage.tables import KeyedTable, RunningTotals, StateTable
 from changeflow.streaming.keyed_log import keyed_stream
 from changeflow.streaming.mixed_log import follow_tables
 from changeflow.streaming.runner import JobOptions, run_streams
@@ -29,7 +29,7 @@ from changeflow.streaming.runner import JobOptions, run_streams
 _MONEY = "DECIMAL(38,2)"
 
 
-class _RowStates(KeyedTable):
+class _RowStates(StateTable):
     """The latest state of each row of one source table, reduced to some typed image fields."""
 
     def __init__(self, spark: SparkSession, path: str, table: str, fields: Mapping[str, str]):
@@ -97,6 +97,10 @@ def maintain_joined_view(
     parents = _RowStates(
         spark, options.state_path("parents"), link.parent, dict.fromkeys(parent_fields, "STRING")
     )
+    # Every child that a parent has ever had, stored in the order of the parents.
+    families = StateTable(
+        spark, options.state_path("families"), "parent BIGINT, row_id BIGINT", ["parent", "row_id"]
+    )
     inherited = "".join(f", `parent_{name}` STRING" for name in parent_fields)
     view = KeyedTable(
         spark, output, f"{children.schema.toDDL()}, has_parent BOOLEAN{inherited}", ["row_id"]
@@ -104,10 +108,12 @@ def maintain_joined_view(
 
     def update(changes: DataFrame, batch: int) -> None:
         with cached(changes):
-            changed_parents = parents.merge(changes, batch).select("row_id").toDF(link.field)
-            reached = children.keys_ever_with(changed_parents)
-            affected = children.merge(changes, batch).select("row_id").union(reached)
-        with cached(children.lookup(affected)) as rows:
+            changed_parents = parents.merge(changes, batch).selectExpr("row_id AS parent")
+            changed = children.merge(changes, batch).select(link.field, "row_id")
+        families.upsert(changed.toDF("parent", "row_id").dropna(), batch)
+        reached = families.lookup(changed_parents, before=batch)
+        affected = changed.select("row_id").union(reached.select("row_id"))
+        with cached(affected), cached(children.lookup(affected)) as rows:
             owners = parents.lookup(rows.select(F.col(link.field).alias("row_id")).dropna())
             owners = existing(owners).selectExpr(
                 f"row_id AS `{link.field}`",
@@ -152,9 +158,13 @@ def maintain_history(
     def merge(changes: DataFrame, batch: int) -> None:
         timed = changes.withColumnRenamed("changed_at", "valid_from")
         with cached(row_effects(timed, target, keep=["seq", "valid_from"])) as arrived:
-            stored = history.lookup(arrived.select(*target.keys), before=batch)
-            with cached(unsettled_versions(stored, arrived, target.keys)) as versions:
-                history.upsert(revise_bounds(versions, target.keys), batch)
+            # Settled versions are filtered in the files, so a long history is never shuffled.
+            oldest = arrived.agg(F.min("seq")).first()[0]
+            can_move = F.isnull("to_seq") | (F.col("to_seq") >= F.lit(oldest))
+            with cached(history.keys_ever(arrived[target.keys], can_move, batch)) as unsettled:
+                stored = history.lookup(unsettled, before=batch).where(can_move)
+                with cached(unsettled_versions(stored, arrived, target.keys)) as versions:
+                    history.upsert(revise_bounds(versions, target.keys), batch)
         options.echo(history.written_by, batch)
 
     run_streams(options, keyed_stream(source, target, load, merge, options))

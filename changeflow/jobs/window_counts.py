@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from changeflow.functions.clock import FIRST_MICRO, instant_from_seconds, micros_in
+from changeflow.functions.clock import instant_from_seconds, micros_in
 from changeflow.operators.windows import (
     TEN_MINUTES,
     WINDOW_KEY,
@@ -22,6 +22,7 @@ from changeflow.plans.frames import cached
 from changeflow.sources.flat_messages import parse_flat
 from changeflow.sources.logs import Log
 from changeflow.storage.tables import BatchFolder, KeyedTable
+from changeflow.streaming.arrival_clock import ArrivalClock
 from changeflow.streaming.runner import JobOptions, Stream, run_streams
 
 
@@ -32,17 +33,14 @@ def count_by_message_time(
     size: timedelta = TEN_MINUTES,
     slide: timedelta | None = None,
     time_field: str = "ts",
-    max_lateness: timedelta | None = None,
 ) -> KeyedTable:
     """Keep the count ``n`` per table and window of ``time_field``, corrected by late messages.
 
-    The field is ``ts`` or a timestamp column of the log. With ``max_lateness``, windows that much
-    older than the newest message leave the state, and later messages for them are not counted.
+    The field is ``ts`` or a timestamp column of the log. No message is ever too late, so the state
+    keeps every window; ``count_closed_windows`` bounds it by setting late messages aside.
     """
     parsed = parse_flat(messages.stream())
     timed = parsed.select("table_name", _instant(parsed, time_field).alias("time"))
-    if max_lateness is not None:
-        timed = timed.withWatermark("time", f"{micros_in(max_lateness)} microseconds")
     return _keep_updated(window_change_count(timed, "time", size, slide), output, options)
 
 
@@ -52,10 +50,16 @@ def count_by_processing_time(
     options: JobOptions,
     size: timedelta = TEN_MINUTES,
     slide: timedelta | None = None,
+    clock_slack: timedelta = timedelta(hours=1),
 ) -> KeyedTable:
-    """Keep the count ``n`` per table and window of the clock at which the job reads a message."""
+    """Keep the count ``n`` per table and window of the clock at which the job reads a message.
+
+    Nothing can be late on this clock, so a window leaves the state ``clock_slack`` after its end.
+    The slack allows for a restart on a machine whose clock is behind.
+    """
     counts = (
         processing_time(parse_flat(messages.stream()))
+        .withWatermark("proc_time", f"{micros_in(clock_slack)} microseconds")
         .groupBy(time_window("proc_time", size, slide), "table_name")
         .agg(
             F.count("*").alias("n"),
@@ -97,7 +101,8 @@ def count_closed_windows(
 
     Windows are by ``ts`` and close ``wait`` after their end, on the clock of ``arrived_at``. A
     watermark would follow ``ts`` itself, so that one message from the future closed every window,
-    and would discard late messages unseen. Only the open windows are carried from batch to batch.
+    and would discard late messages unseen. Only the open windows are carried from batch to batch,
+    and a run removes its own copies of them as soon as no replay can need them.
     """
     spark = messages.spark
     stream = messages.stream()
@@ -105,12 +110,12 @@ def count_closed_windows(
     open_windows = BatchFolder(spark, options.state_path("open"), f"{WINDOW_SCHEMA}, n BIGINT")
     too_late = BatchFolder(spark, late_output, f"{WINDOW_SCHEMA}, {stream.schema.toDDL()}")
     closes_at = F.unix_micros("window_end") + micros_in(wait)
+    arrival_clock = ArrivalClock(spark, options)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        was = options.remembered(spark, f"clock-after-{batch - 1}", lambda: FIRST_MICRO)
-        clock = F.greatest(F.unix_micros("arrived_at"), F.lit(was))
-        newest = arrivals.agg(F.coalesce(F.max(clock), F.lit(was)))
-        now = options.remembered(spark, f"clock-after-{batch}", lambda: newest.first()[0])
+        arrival_clock.advance(arrivals, batch)
+        clock = F.greatest(F.unix_micros("arrived_at"), F.lit(arrival_clock.after(batch - 1)))
+        now = arrival_clock.after(batch)
 
         window = time_window(instant_from_seconds("ts"), size)
         timed = with_bounds(parse_flat(arrivals).select(*arrivals.columns, "table_name", window))
@@ -122,6 +127,7 @@ def count_closed_windows(
             with cached(counted.groupBy(*WINDOW_KEY).agg(F.sum("n").alias("n"))) as counts:
                 published.append(counts.where(closes_at <= now), batch)
                 open_windows.append(counts.where(closes_at > now), batch)
+        open_windows.discard(batch - 2)
         options.echo(published.written_by, batch)
 
     run_streams(options, Stream("messages", stream, handle))

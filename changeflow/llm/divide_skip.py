@@ -37,7 +37,7 @@ class InvertedIndex:
     ) -> Iterator[tuple[int, int]]:
         """Yield ``(set, overlap)`` for the sets with ``threshold`` or more of the distinct tokens.
 
-        Only sets whose byte in ``wanted`` is 1 are considered. The caller may clear bytes between
+        Only sets that have a 1 in ``wanted`` are considered. The caller may clear bytes between
         results, and the merge then skips those sets.
         """
         lists = find_sorted(self._vocabulary, tokens)
@@ -75,7 +75,7 @@ class InvertedIndex:
             popped = [heappop(heap) for _ in range(needed - 1)]
             # No set below the head of the next list can be on enough lists.
             reachable = heap[0][0]
-            if reachable == least and wanted[least]:
+            if reachable == least == wanted.find(1, least):
                 while heap and heap[0][0] == least:
                     popped.append(heappop(heap))
                 yield least, len(popped)

@@ -47,8 +47,9 @@ def scan_licenses(
     with Scratch(files.sparkSession, "license-notices") as scratch:
         noted = scratch.save(_with_notices(spread(files), cues))
         stating = noted.where(F.size("notices") > 0).withColumn("key", F.xxhash64("notices"))
-        # The same header heads millions of files, and is compared once.
-        distinct = stating.select("key", "notices").distinct()
+        # The same header heads millions of files, and is compared once. This also leaves the
+        # notices partitioned by their key, so their terms are counted without another shuffle.
+        distinct = stating.select("key", "notices").dropDuplicates(["key"])
         matches = _best_matches(distinct, templates, min_cosine)
         judged = scratch.join_back(stating.drop("notices"), matches, "key", "left").drop("key")
         judged = judged.unionByName(noted.where(F.size("notices") == 0).drop("notices"), True)

@@ -25,8 +25,9 @@ from changeflow.llm.round_robin import Rotation
 from changeflow.llm.scratch import keep
 from changeflow.llm.tasks import Columns, as_binaries, flat_bytes, map_chunks
 from changeflow.llm.token_ids import worker_encoder
+from changeflow.plans.lookup import broadcast_if_small
 
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_PARTITION = 32
 
 
 def pack_mixture(
@@ -113,20 +114,17 @@ def _with_queue_starts(tokenized: DataFrame, totals: list[int]) -> DataFrame:
     widths = ", ".join(f"{(2**63 - 1) // count}L" for count in slices)
     sliced = tokenized.withColumn("slice", F.expr(f"rank div array({widths})[queue]"))
 
-    def tokens_before(along: Window) -> Column:
-        earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("doc_tokens").over(earlier))
+    # The number of slices follows the cluster's parallelism, not the size of the corpus.
+    sizes = sliced.groupBy("queue", "slice").agg(F.sum("doc_tokens").alias("tokens")).toArrow()
+    sizes = sizes.sort_by([("queue", "ascending"), ("slice", "ascending")])
+    starts = bounds_of(sizes["tokens"].to_numpy())[:-1] - bounds_of(totals)[sizes["queue"]]
+    slice_starts = sliced.sparkSession.createDataFrame(sizes.append_column("slice_start", [starts]))
 
-    slice_starts = (
-        sliced.groupBy("queue", "slice")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .withColumn("slice_start", tokens_before(Window.partitionBy("queue").orderBy("slice")))
-        .drop("doc_tokens")
-    )
-    within = Window.partitionBy("queue", "slice").orderBy("rank", "doc_id", "source")
+    along = Window.partitionBy("queue", "slice").orderBy("rank", "doc_id", "source")
+    within = F.sum("doc_tokens").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        sliced.withColumn("within", tokens_before(within))
-        .join(slice_starts, ["queue", "slice"])
+        sliced.withColumn("within", F.zeroifnull(within))
+        .join(broadcast_if_small(slice_starts), ["queue", "slice"])
         .selectExpr(
             "doc_id", "source", "doc_tokens", "ids", "queue", "slice_start + within AS queue_start"
         )

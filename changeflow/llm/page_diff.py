@@ -11,9 +11,9 @@ Only line hashes move while pages are paired and aligned. The HTML is shuffled o
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +27,23 @@ from changeflow.llm.scratch import Scratch, keep
 from changeflow.llm.tasks import Columns, map_chunks
 from changeflow.plans.frames import earliest_per_key
 
-# The places in URL order at which partners are looked for, nearest first.
-_OFFSETS = (-1, 1, -2, 2)
+# The places in URL order at which partners are looked for.
+_OFFSETS = (-2, -1, 1, 2)
 _URL = r"^(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)"
 
 
-def extract_main_text(pages: DataFrame, partners: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, quorum: int = 2) -> DataFrame:
     """The main text of each of ``pages`` (``page_id``, ``url``, ``html``), one line per block.
 
-    A line is template if it aligns with each of the page's ``partners`` (1 to 4) nearest pages, or
-    with as many as there are. Copies of the page itself are not partners. Returns ``page_id``,
-    ``url``, ``text`` and ``n_template_lines``, the number of lines that differencing deleted.
+    A page's partners are the two before and the two after it in path order, less its own copies. A
+    line is template if it aligns with ``quorum`` of them, or with all if there are fewer. Returns
+    ``page_id``, ``url``, ``text`` and ``n_template_lines``, the number that differencing deleted.
 
     Null HTML gives an empty text. A page with a null URL, or alone on its host, is cleaned by its
     markup only. Ids may be null or repeated, and each row gives one row.
     """
-    if not 1 <= partners <= len(_OFFSETS):
-        raise ValueError(f"partners must be from 1 to {len(_OFFSETS)}")
+    if not 1 <= quorum <= len(_OFFSETS):
+        raise ValueError(f"quorum must be from 1 to {len(_OFFSETS)}")
     keyed = spread(pages).select(
         "page_id", "url", *row_key("page_id", "url", "html"), F.make_valid_utf8("html").alias("html")
     )
@@ -57,11 +57,11 @@ def extract_main_text(pages: DataFrame, partners: int = 2) -> DataFrame:
         )
         outlines = scratch.save(outlines.where(F.size("lines") > 0).distinct())
         places = earliest_per_key(outlines, ["host", "path"], ROW_KEY).select(
-            "host", "path", F.struct("path", "signature", "lines").alias("page")
+            "host", "path", F.struct("signature", "lines").alias("page")
         )
         aligned = map_chunks(
             outlines.join(_neighbours(places, scratch), ["host", "path"]),
-            partial(_shared_lines, partners),
+            partial(_shared_lines, quorum),
             "shared ARRAY<INT>",
             carry=ROW_KEY,
             sized_by="path",
@@ -148,21 +148,16 @@ def _outline(chunk: pa.RecordBatch) -> Columns:
     return {"signature": signatures, "lines": hashes}
 
 
-def _shared_lines(partners: int, chunk: pa.RecordBatch) -> Columns:
+def _shared_lines(quorum: int, chunk: pa.RecordBatch) -> Columns:
     shared = []
-    for start in range(0, len(chunk), 256):
-        for page in chunk.slice(start, 256).to_pylist():
-            nearest = _by_nearness(page)[:partners]
-            aligned = [set(common_subsequence(page["lines"], other["lines"])) for other in nearest]
-            shared.append(sorted(set.intersection(*aligned)) if aligned else [])
+    for row in chunk.select(["signature", "lines", "nearby"]).to_struct_array():
+        signature, lines, nearby = row.as_py().values()
+        partners = [near["lines"] for near in nearby if near and near["signature"] != signature]
+        votes = Counter(place for other in partners for place in common_subsequence(lines, other))
+        shared.append([place for place, n in votes.items() if n >= min(quorum, len(partners))])
     return {"shared": shared}
 
 
-def _by_nearness(page: dict) -> list[dict]:
-    others = [near for near in page["nearby"] if near and near["signature"] != page["signature"]]
-    return sorted(others, key=lambda near: -len(commonprefix([page["path"], near["path"]])))
-
-
 def _main_text(chunk: pa.RecordBatch) -> Columns:
     texts, counts = [], []
     for html, shared in zip(chunk["html"].to_pylist(), chunk["shared"].to_pylist(), strict=True):

@@ -10,7 +10,8 @@ corpus is sharded in a way that keeps equal windows together:
 3. The variants are dealt into shards by anchor. Each shard gets a run-length index, whose matching
    statistics mark the windows that also start elsewhere.
 
-An anchor with too many variants for a shard is split into its single windows, which Spark counts.
+A common line is an anchor with too many variants for a shard. These are cut again with a longer
+anchor, which takes in what tells them apart. The last anchor is the window itself: one variant.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import GOLDEN, eight_byte_view, hash_spans, owner_at, run_starts
@@ -30,6 +31,8 @@ from changeflow.llm.scratch import Scratch, keep
 from changeflow.llm.tasks import Columns, flat_bytes, map_chunks, map_groups
 from changeflow.plans.frames import union_all
 
+# A piece of a document, at byte offset ``origin``. At first each document is one piece.
+_PIECE = [*ROW_KEY, "origin"]
 _SPAN = [*ROW_KEY, "start", "end"]
 _SPAN_SCHEMA = "row_id BIGINT, row_hash BIGINT, start INT, end INT"
 # A position within a stretch fits into the low half of a 32-bit key.
@@ -68,69 +71,65 @@ def _repeated_spans(
     texts: DataFrame, min_length: int, shard_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
-    cut = partial(_segments, min_length)
-    segments = scratch.save(map_chunks(texts, cut, f"{_SPAN_SCHEMA}, anchor BIGINT, digest BIGINT"))
-    recurring = segments.groupBy("anchor").count().where("count > 1")
-    shared = scratch.save(segments.join(recurring.hint("shuffle_hash"), "anchor", "left_semi"))
-    variants = scratch.save(
-        shared.groupBy("anchor", "digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*_SPAN)).alias("first"))
-        .select("anchor", "digest", "copies", "first.*")
-    )
-    # Where every variant has copies, each window of the anchor is already known to repeat.
-    undecided = (
-        variants.groupBy("anchor")
-        .agg(F.min("copies").alias("fewest"), F.sum(F.expr("end - start")).alias("size"))
-        .where("fewest = 1")
-        .select("anchor", (F.col("size") > shard_bytes).alias("crowded"))
-    )
-    fetched = scratch.save(_with_content(variants.join(undecided, "anchor"), texts))
-    return union_all(
-        [
-            shared.join(variants.where("copies > 1"), ["anchor", "digest"], "left_semi"),
-            _indexed_matches(fetched.where("NOT crowded"), min_length, shard_bytes),
-            _counted_matches(fetched.where("crowded"), min_length),
-        ]
-    ).select(*_SPAN)
-
-
-def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each variant's bytes. They are asked for per document, so no text is copied."""
+    pieces, found = texts.selectExpr(*ROW_KEY, "0 AS origin", "1L AS copies", "text"), []
+    for share in (0.4, 0.92, 1):
+        anchor_length = max(round(share * min_length), 8)
+        shared = _shared_segments(pieces, min_length, anchor_length, scratch)
+        first = F.min(F.struct(*_PIECE, "start", "end")).alias("first")
+        variants = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), first)
+        variants = scratch.save(variants.select("anchor", "digest", "copies", "first.*"))
+        copied = variants.where("copies > 1").hint("shuffle_hash")
+        found.append(shared.join(copied, ["anchor", "digest"], "left_semi"))
+        if anchor_length == min_length:
+            break
+        # Where every variant has copies, each window of the anchor is already known to repeat.
+        undecided = (
+            variants.groupBy("anchor")
+            .agg(F.min("copies").alias("fewest"), F.sum(F.expr("end - start")).alias("size"))
+            .where("fewest = 1")
+            .select("anchor", (F.col("size") > shard_bytes).alias("crowded"))
+        )
+        wanted = scratch.join_back(variants, undecided, "anchor")
+        fetched = scratch.save(_with_text(wanted, pieces))
+        found.append(_indexed_matches(fetched.where("NOT crowded"), min_length, shard_bytes))
+        pieces = fetched.where("crowded").selectExpr(*ROW_KEY, "start AS origin", "copies", "text")
+        if pieces.isEmpty():
+            break
+    return union_all(spans.select(*_SPAN) for spans in found)
+
+
+def _shared_segments(
+    pieces: DataFrame, min_length: int, anchor_length: int, scratch: Scratch
+) -> DataFrame:
+    """The segments whose anchor occurs more than once."""
+    schema = f"{_SPAN_SCHEMA}, origin INT, copies BIGINT, anchor BIGINT, digest BIGINT"
+    segments = scratch.save(map_chunks(pieces, partial(_segments, min_length, anchor_length), schema))
+    counts = segments.groupBy("anchor").agg(F.sum("copies").alias("total"))
+    recurring = counts.where("total > 1").select("anchor")
+    return scratch.save(scratch.join_back(segments, recurring, "anchor", "left_semi"))
+
+
+def _with_text(variants: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add each variant's bytes. They are asked for per piece, so that no piece is copied."""
     wanted = F.collect_list(F.struct("anchor", "copies", "crowded", "start", "end"))
-    per_text = texts.join(variants.groupBy(*ROW_KEY).agg(wanted.alias("wanted")), ROW_KEY)
-    filled = F.transform(
-        "wanted",
-        lambda v: v.withField("content", F.substring("text", v.start + 1, v.end - v.start)),
-    )
-    return per_text.select(*ROW_KEY, F.inline(filled))
+    asked = pieces.join(variants.groupBy(*_PIECE).agg(wanted.alias("wanted")), _PIECE)
+
+    def filled(variant: Column) -> Column:
+        skipped, length = variant.start - F.col("origin"), variant.end - variant.start
+        return variant.withField("text", F.substring("text", skipped + 1, length))
+
+    return asked.select(*ROW_KEY, F.inline(F.transform("wanted", filled)))
 
 
 def _indexed_matches(variants: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     size = variants.selectExpr("sum(end - start)").first()[0] or 0
     shard = F.pmod("anchor", F.lit(size // shard_bytes + 1)).alias("shard")
-    sharded = variants.select(shard, *_SPAN, "content")
+    sharded = variants.select(shard, *_SPAN, "text")
     return map_groups(sharded, ["shard"], partial(_match_shard, min_length), _SPAN_SCHEMA)
 
 
-def _counted_matches(variants: DataFrame, min_length: int) -> DataFrame:
-    """The repeated windows of crowded anchors, spread over tasks by each window's own hash."""
-    windows = variants.selectExpr(
-        "*", f"explode(sequence(0, end - start - {min_length})) AS step"
-    ).selectExpr(
-        *ROW_KEY,
-        "start + step AS start",
-        f"start + step + {min_length} AS end",
-        "anchor",
-        "copies",
-        f"xxhash64(substring(content, step + 1, {min_length})) AS digest",
-    )
-    totals = windows.groupBy("anchor", "digest").agg(F.sum("copies").alias("total"))
-    return windows.join(totals.where("total > 1"), ["anchor", "digest"], "left_semi")
-
-
-def _segments(min_length: int, chunk: pa.RecordBatch) -> Columns:
+def _segments(min_length: int, anchor_length: int, chunk: pa.RecordBatch) -> Columns:
     data, bounds = flat_bytes(chunk["text"])
-    anchor_length = max(min_length * 2 // 5, 8)
     chosen = _anchor_positions(data, min_length, anchor_length)
     # Windows from here on would run over the end of their text.
     stops = np.maximum(bounds[1:] - min_length + 1, bounds[:-1])
@@ -142,8 +141,10 @@ def _segments(min_length: int, chunk: pa.RecordBatch) -> Columns:
     inside = edges[:-1] < stops[owners]
     starts, ends = edges[:-1][inside], edges[1:][inside] + min_length - 1
     anchors = hash_spans(data, chosen[starts], np.full(len(starts), anchor_length))
+    owners, shifts = owners[inside], chunk["origin"].to_numpy() - bounds[:-1]
     return {
-        **_spans_of(chunk, owners[inside], starts, ends, -bounds),
+        **_spans_of(chunk, owners, starts, ends, shifts),
+        **{name: chunk[name].take(owners) for name in ("origin", "copies")},
         "anchor": anchors.view(np.int64),
         "digest": hash_spans(data, starts, ends - starts).view(np.int64),
     }
@@ -166,7 +167,7 @@ def _anchor_positions(data: np.ndarray, min_length: int, anchor_length: int) ->
 
 
 def _match_shard(min_length: int, shard: pa.Table) -> Columns:
-    data, bounds = flat_bytes(shard["content"])
+    data, bounds = flat_bytes(shard["text"])
     repeated = RunLengthIndex.build(data, bounds).matching_statistics() >= min_length
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2] + min_length - 1

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,19 @@ _WORD_WISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_WISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_WISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# These steps treat the letters of Latin-1 one by one, and leave a word of them in one piece.
+_PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _MEMO_BYTES = 160 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 512
 
 
 class TextEncoder:
@@ -48,9 +53,11 @@ class TextEncoder:
         reserved = "".join(token["content"] for token in settings["added_tokens"])
         self._word_wise = (
             (settings["normalizer"] or {}).get("normalizers") == _WORD_WISE_NORMALIZERS
-            and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORD_WISE_SPLIT]
+            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_WISE_SPLITTERS
             and not any(map(str.isspace, reserved))
+            and not any(token["content"].isalpha() for token in settings["added_tokens"])
         )
+        self._spelling = {ord(c): self._spelled(c) for c in _PLAIN_LETTERS if self._word_wise}
         marks = set(string.punctuation) - set(reserved)
         self._is_letter = bytes(chr(code) in string.ascii_letters for code in range(256))
         self._is_mark = bytes(chr(code) in marks for code in range(256))
@@ -86,22 +93,24 @@ class TextEncoder:
     def _ids_of(self, words: np.ndarray) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize(words[places]), strict=True):
-                found[place] = self._memo[words[place]] = ids
-                self._memo_bytes += _MEMO_ENTRY_BYTES + 2 * len(ids)
-        return found
-
-    def _tokenize(self, words: np.ndarray) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        cuts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+        known = zip(words, map(self._memo.get, words), strict=True)
+        return [self._learn(word) if ids is None else ids for word, ids in known]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _PLAIN_LETTERS.issuperset(text):
+            tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
+            ids = [token.id for token in tokens]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._memo[word] = array("I", ids).tobytes()
+        self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
+        return packed
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normal = self._tokenizer.normalizer.normalize_str(letter)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
 
 
 @lru_cache(maxsize=1)

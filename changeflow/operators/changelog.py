@@ -6,6 +6,7 @@ which are null where there is no such row or its key is unknown.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,28 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.json_values import typed_field
-from changeflow.plans.frames import as_schema, computed_once
+from changeflow.plans.frames import as_schema, computed_once, free_name
 
 # Names of the columns that travel next to a table's own in changelogs, topics and mirrors.
 RESERVED_NAMES = frozenset(
     "seq op step row_kind before after is_tombstone is_usable proc_time batch "
-    "msg_key msg_value msg_offset partition_no sent_at".split()
+    "msg_key msg_value msg_offset partition_no sent_at log_file log_pos log_row "
+    "applied_seq to_seq valid_from valid_to".split()
 )
 # Decimal digits needed to hold any value of each integer type.
 _DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 
 
 class KeyedSchema:
-    """A table's columns and its primary key."""
+    """A table's ``declared`` columns and its primary key.
+
+    Any names are allowed, and topics carry them as they are. In frames and stored tables, whose
+    columns are ``schema``, a name such as ``seq`` that belongs to change metadata becomes ``seq_``.
+    """
 
     def __init__(self, schema: T.StructType | str, keys: Sequence[str]):
-        self.schema = as_schema(schema).toNullable()
-        self.keys = list(keys)
+        self.declared = as_schema(schema).toNullable()
+        if not keys or not set(keys) <= set(self.declared.names):
+            raise ValueError(f"the key {keys} must be among the columns {self.declared.names}")
+        own: dict[str, str] = {}
+        for name in self.declared.names:
+            plain = re.sub(r"\W", "_", name, flags=re.ASCII)
+            own[name] = free_name(plain, [*RESERVED_NAMES, *own.values()])
+        self.schema = T.StructType([T.StructField(own[f.name], f.dataType) for f in self.declared])
+        self.keys = [own[key] for key in keys]
         self.values = [name for name in self.schema.names if name not in self.keys]
-        if not self.keys or not set(self.keys) <= set(self.schema.names):
-            raise ValueError(f"the key {self.keys} must be among the columns {self.schema.names}")
-        if taken := sorted(RESERVED_NAMES.intersection(map(str.lower, self.schema.names))):
-            raise ValueError(f"these column names are reserved: {', '.join(taken)}")
+
+    def as_declared(self, names: Sequence[str] | None = None) -> list[Column]:
+        """Some or all columns of ``schema`` under their declared names."""
+        declared = dict(zip(self.schema.names, self.declared.names, strict=True))
+        return [F.col(name).alias(declared[name]) for name in names or self.schema.names]
 
     def extended(self, extra: str, keys_only: bool = False) -> T.StructType:
         """The columns, or just the key columns, followed by those of a DDL string."""
@@ -98,12 +112,17 @@ def typed_changes(log: DataFrame, source: T.StructType | str, target: KeyedSchem
     return _drop_keyless_images(log.withColumns(images).drop(*flat), target.keys)
 
 
-def typed_changes_from_json(changes: DataFrame, target: KeyedSchema) -> DataFrame:
-    """Read parsed standard envelopes under a declared schema. A snapshot row counts as a create."""
+def typed_changes_from_json(
+    changes: DataFrame, target: KeyedSchema, source: T.StructType | str | None = None
+) -> DataFrame:
+    """Read parsed standard envelopes under a declared schema. A snapshot row counts as a create.
+
+    If the images have other field names, ``source`` lists them in the target's order.
+    """
+    source = as_schema(source or target.declared)
+    check_mapping(source, target.schema)
     images = {
-        f"_{side}": F.struct(
-            *[typed_field(side, field).alias(field.name) for field in target.schema]
-        )
+        f"_{side}": F.struct(*[typed_field(side, field) for field in source]).cast(target.schema)
         for side in ("before", "after")
     }
     typed = computed_once(changes, **images).drop("before", "after")

@@ -17,22 +17,24 @@ from changeflow.storage.workspace import Workspace
 
 def resume_throttle(
     candidates: DataFrame, last_chosen: DataFrame, cooldown: int, workspace: Workspace
-) -> DataFrame:
-    """Throttle new candidates, given the ``time`` and ``weight`` of each row's last chosen one.
+) -> tuple[DataFrame, DataFrame]:
+    """Throttle new candidates, given each row's last chosen one. Returns the chosen and the late.
 
-    Those come back too, with a null ``origin`` and their new weight. ``n_held`` is the number of
-    candidates held back before each newly chosen one.
+    The last chosen come back too, with their new ``weight``. ``n_held`` is the number held back
+    before each newly chosen candidate. A candidate is late if it precedes its row's last chosen
+    one: it could have changed a choice that cannot be taken back. All others get the same result
+    as if they had come in one batch.
     """
-    # The last chosen one competes again and, having no origin, wins every tie. A candidate that
-    # claims to be older is treated as arriving along with it.
-    floors = last_chosen.selectExpr("row_id", "time AS not_before")
-    new = salted_join(candidates, floors, ["row_id"], "origin", "left").selectExpr(
-        "row_id", "greatest(time, not_before) AS time", "origin", "1L AS weight"
+    floors = last_chosen.selectExpr("row_id", "(time, origin) AS floor")
+    compared = salted_join(candidates, floors, ["row_id"], "origin", "left").selectExpr(
+        "row_id", "time", "origin", "1L AS weight", "((time, origin) < floor) IS TRUE AS is_late"
     )
-    chosen = throttle(union_all([new, last_chosen]), cooldown, workspace)
+    in_time = compared.where("NOT is_late").drop("is_late")
+    chosen = throttle(union_all([in_time, last_chosen]), cooldown, workspace)
     # A row has at most one entry per cooldown here, however busy it is.
     previous_weight = F.lag("weight", 1, 1).over(Window.partitionBy("row_id").orderBy("time"))
-    return workspace.save(chosen.withColumn("n_held", previous_weight - 1))
+    chosen = workspace.save(chosen.withColumn("n_held", previous_weight - 1))
+    return chosen, compared.where("is_late")
 
 
 def throttle(

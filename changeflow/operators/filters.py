@@ -25,7 +25,12 @@ class Subscription:
         in_database = _matches_any(F.col("db_name"), self.databases)
         if not self.tables:
             return in_database
-        return in_database & _matches_any(F.concat_ws(".", *TABLE), self.tables)
+        return in_database & matches_table(self.tables)
+
+
+def matches_table(patterns: Sequence[str]) -> Column:
+    """Whether a row's whole ``db.table`` matches any of the regular expressions."""
+    return _matches_any(F.concat_ws(".", *TABLE), patterns)
 
 
 def _matches_any(name: Column, patterns: Sequence[str]) -> Column:

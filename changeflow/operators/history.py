@@ -39,10 +39,10 @@ def row_versions(changes: DataFrame) -> DataFrame:
         "row_image",
     )
     bounded = scan_in_order(
-        events.distinct(),
+        events,
         ROW,
         ["from_seq"],
-        profile=events,
+        drop_copies=True,
         next_event=following("event"),
         n_earlier=total_before("is_version"),
     )
@@ -61,9 +61,7 @@ def unsettled_versions(stored: DataFrame, arrived: DataFrame, keys: Sequence[str
 
     Stored versions are marked ``is_stored``, and stand in for any copy among the arrivals.
     """
-    oldest = arrived.agg(F.min("seq")).scalar()
-    still_open = stored.where(F.isnull("to_seq") | (F.col("to_seq") >= oldest))
-    together = union_all([still_open.withColumn("is_stored", F.lit(True)), arrived])
+    together = union_all([stored.withColumn("is_stored", F.lit(True)), arrived])
     return latest_per_key(together, [*keys, "seq"], ["is_stored"])
 
 

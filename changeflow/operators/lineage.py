@@ -32,7 +32,7 @@ def key_moves(changes: DataFrame, key: str, workspace: Workspace) -> DataFrame:
             ) AS (id, new_id, arrival)""",
     ).where("id IS NOT NULL")
     linked = scan_in_order(
-        events.distinct(), ["id"], ["seq"], profile=events, prior=last_known("arrival")
+        events, ["id"], ["seq"], drop_copies=True, prior=last_known("arrival")
     )
     moves = linked.where("arrival IS NULL").selectExpr(
         "seq AS node",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import utc_day
-from changeflow.plans.skew import slice_count
+from changeflow.plans.skew import by_sketch_merger
 from changeflow.sources.catalog import TABLE
 from changeflow.sources.change_records import LAG_MS, ROW
 
@@ -63,9 +63,13 @@ def heavy_hitters(changes: DataFrame, share: float) -> DataFrame:
     """
     # Database and table names are segments of a dotted topic, so they hold no dots themselves.
     keys = changes.select(F.concat_ws(".", *ROW).alias("key"))
-    summary = keys.coalesce(slice_count(changes.sparkSession)).selectExpr(
-        "count(*) AS n_total",
-        f"approx_top_k(key, {math.ceil(2 / share)}, {math.ceil(24 / share)}) AS top",
+    tracked = math.ceil(24 / share)
+    parts = by_sketch_merger(keys).agg(
+        F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch")
+    )
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    summary = parts.selectExpr(
+        "sum(n) AS n_total", f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS top"
     )
     return (
         summary.selectExpr("n_total", "inline(top)")

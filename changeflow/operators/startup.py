@@ -7,15 +7,20 @@ its ``snapshot_seq``, so the snapshot and the changes above that position fit wi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import to_json
+from changeflow.plans.frames import collect_metadata
 from changeflow.plans.lookup import broadcast_if_small
 from changeflow.sources.catalog import TABLE, SnapshotPosition
 from changeflow.sources.change_records import CHANGE_COLUMNS, ROW
 
+_MAX_TOPIC_FILTERS = 32
+
 
 def snapshot_scan(rows: DataFrame, key: str, position: SnapshotPosition) -> DataFrame:
     """Turn every row of a typed table into a snapshot change with a JSON image."""
@@ -33,7 +38,8 @@ def snapshot_scan(rows: DataFrame, key: str, position: SnapshotPosition) -> Data
 def snapshot_changes(snapshot_rows: DataFrame, tables: DataFrame) -> DataFrame:
     """The stored snapshots of ``tables`` as a change frame, each at its own position and time."""
     positions = tables.select(*TABLE, "snapshot_seq", "snapshot_at")
-    return snapshot_rows.join(broadcast_if_small(positions), TABLE).selectExpr(
+    listed = snapshot_rows.where(_among(collect_metadata(tables.select(*TABLE), "tables")))
+    return listed.join(broadcast_if_small(positions), TABLE).selectExpr(
         *ROW,
         "snapshot_seq AS seq",
         "'read' AS op",
@@ -47,17 +53,30 @@ def snapshot_changes(snapshot_rows: DataFrame, tables: DataFrame) -> DataFrame:
 
 def after_snapshot(changes: DataFrame, tables: DataFrame) -> DataFrame:
     """The changes of ``tables`` that their snapshots do not hold yet."""
-    return _relative_to_snapshot(changes, tables, "seq > snapshot_seq")
+    return _relative_to_snapshot(changes, tables, later=True)
 
 
 def up_to_snapshot(changes: DataFrame, tables: DataFrame) -> DataFrame:
     """The changes of ``tables`` that their snapshots should already hold."""
-    return _relative_to_snapshot(changes, tables, "seq <= snapshot_seq")
+    return _relative_to_snapshot(changes, tables, later=False)
+
+
+def _relative_to_snapshot(changes: DataFrame, tables: DataFrame, later: bool) -> DataFrame:
+    """The join decides. The literal filters follow from it, but only they can reach the scan."""
+    positions = tables.select(*TABLE, "snapshot_seq")
+    listed, seq = collect_metadata(positions, "tables"), F.col("seq")
+    bounds = [table.snapshot_seq for table in listed] or [0]
+    changes = changes.where(_among(listed) & (seq > min(bounds) if later else seq <= max(bounds)))
+    if "topic" in changes.columns and 0 < len(listed) <= _MAX_TOPIC_FILTERS:
+        names = [f".{table.db_name}.{table.table_name}" for table in listed]
+        changes = changes.where(reduce(or_, map(F.col("topic").contains, names)))
+    positioned = changes.join(broadcast_if_small(positions), TABLE)
+    return positioned.where((seq > F.col("snapshot_seq")) == later).select(*CHANGE_COLUMNS)
 
 
-def _relative_to_snapshot(changes: DataFrame, tables: DataFrame, condition: str) -> DataFrame:
-    positioned = changes.join(broadcast_if_small(tables.select(*TABLE, "snapshot_seq")), TABLE)
-    return positioned.where(condition).select(*CHANGE_COLUMNS)
+def _among(tables: Sequence[Row]) -> Column:
+    databases, names = (sorted({table[part] for table in tables}) for part in TABLE)
+    return F.col("db_name").isin(databases) & F.col("table_name").isin(names)
 
 
 def startup_initial(snapshot_rows: DataFrame, changes: DataFrame, tables: DataFrame) -> DataFrame:

@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import clock, json_values
 from changeflow.functions.json_values import integer_at
-from changeflow.plans.frames import as_schema, collect_metadata, computed_once, small_frame
+from changeflow.plans.frames import (
+    as_schema,
+    collect_metadata,
+    computed_once,
+    free_name,
+    small_frame,
+)
 from changeflow.plans.lookup import broadcast_if_small
-from changeflow.sources.catalog import TABLE
+from changeflow.sources.catalog import TABLE, base_type
 
 BOOKKEEPING = {"row_id": "BIGINT", "last_seq": "BIGINT", "is_tombstone": "BOOLEAN"}
 USAGE_SCHEMA = (
@@ -61,6 +67,14 @@ _CONVERSIONS = {
     "TIMESTAMP": _count("TIMESTAMP", clock.instant_from_micros),
 }
 _AS_TEXT = _Conversion("STRING", json_values.text_at)
+_MAX_DECIMAL_DIGITS = 38
+
+
+def _conversion_of(sql_type: str | None) -> _Conversion:
+    """A decimal that declares its digits keeps them; as text, if there are too many for Spark."""
+    if digits := re.fullmatch(r"DECIMAL\((\d+)(, *\d+)?\)", sql_type or ""):
+        return _number(sql_type) if int(digits[1]) <= _MAX_DECIMAL_DIGITS else _AS_TEXT
+    return _CONVERSIONS.get(base_type(sql_type or ""), _AS_TEXT)
 
 
 class TypedColumn(NamedTuple):
@@ -81,7 +95,7 @@ class TypedColumn(NamedTuple):
 
     @property
     def _conversion(self) -> _Conversion:
-        return _CONVERSIONS.get(self.sql_type, _AS_TEXT)
+        return _conversion_of(self.sql_type)
 
 
 @dataclass
@@ -137,10 +151,8 @@ class Layout:
 
     def _append(self, wish: str, field: str, origin: str, sql_type: str | None = None) -> None:
         """Add a column under a plain name that differs from the others by more than case."""
-        taken = {*BOOKKEEPING, *(column.name.lower() for column in self.columns)}
-        name = re.sub(r"\W", "_", wish).lstrip("_") or "field"
-        while name.lower() in taken:
-            name += "_"
+        taken = [*BOOKKEEPING, *(column.name for column in self.columns)]
+        name = free_name(re.sub(r"\W", "_", wish).lstrip("_") or "field", taken)
         self.columns.append(TypedColumn(name, field, origin, sql_type))
 
 
@@ -165,8 +177,8 @@ def misfit_fields(states: DataFrame, layouts: Mapping[str, Layout]) -> dict[str,
     )
     value, sql_type = F.col("value"), F.col("sql_type")
     misfit = F.when(F.isnull(sql_type), True).when(F.is_variant_null(value), False)
-    for name, conversion in _CONVERSIONS.items():
-        misfit = misfit.when(sql_type == name, F.isnull(conversion.read(value)))
+    for name in sorted({name for *_, name in known}):
+        misfit = misfit.when(sql_type == name, F.isnull(_conversion_of(name).read(value)))
     typed = fields.join(broadcast_if_small(types), ["name", "field"], "left")
     found = typed.select("name", F.when(misfit, F.col("field"))).distinct()
     per_table: dict[str, set[str]] = defaultdict(set)

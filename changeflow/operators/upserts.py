@@ -17,16 +17,17 @@ from changeflow.functions.json_values import to_json, typed_field, with_objects
 from changeflow.operators.changelog import KeyedSchema
 from changeflow.plans.frames import latest_per_key
 from changeflow.plans.ordered import previous, scan_in_order, total_before
+from changeflow.plans.skew import Skew, salted_join
 
 OFFSET_ORDER = ("msg_offset", "partition_no")
 
 
 def encode_upserts(effects: DataFrame, table: KeyedSchema) -> DataFrame:
     """Turn effects into ``seq``, ``msg_key`` and ``msg_value``. Equal keys get equal text."""
-    row = to_json(F.struct(*table.schema.names), keep_nulls=True)
+    row = to_json(F.struct(*table.as_declared()), keep_nulls=True)
     return effects.select(
         "seq",
-        to_json(F.struct(*table.keys)).alias("msg_key"),
+        to_json(F.struct(*table.as_declared(table.keys))).alias("msg_key"),
         F.when(~F.col("is_tombstone"), row).alias("msg_value"),
     )
 
@@ -38,8 +39,8 @@ def decode_upserts(records: DataFrame, table: KeyedSchema) -> DataFrame:
     null or a JSON object, so a broken value neither replaces nor deletes a row.
     """
     columns = {
-        field.name: typed_field("_key" if field.name in table.keys else "_value", field)
-        for field in table.schema
+        name: typed_field("_key" if name in table.keys else "_value", field)
+        for name, field in zip(table.schema.names, table.declared, strict=True)
     }
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in table.keys)
     parsed = with_objects(records, _key="msg_key", _value="msg_value").withColumns(columns)
@@ -58,6 +59,28 @@ def unusable_upserts(records: DataFrame, table: KeyedSchema) -> DataFrame:
     return decode_upserts(records, table).where("NOT is_usable").select(*records.columns)
 
 
+def split_stale(
+    effects: DataFrame,
+    reached: DataFrame,
+    table: KeyedSchema,
+    order: Sequence[str],
+    skew: Skew | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The effects beyond the position that their key has ``reached``, and the others.
+
+    The others have their position, the ``row`` that they would have set, and a ``reason``.
+    """
+    position, limit = F.struct(*order), F.col("_reached")
+    limits = reached.select(*table.keys, position.alias("_reached"))
+    compared = salted_join(effects, limits, table.keys, order[0], "left", skew)
+    reason = F.when(position == limit, "repeated").otherwise("after_newer_change").alias("reason")
+    row = F.struct(*table.as_declared()).alias("row")
+    return (
+        compared.where(F.isnull(limit) | (position > limit)).drop("_reached"),
+        compared.where(position <= limit).select(*order, row, "is_tombstone", reason),
+    )
+
+
 def partition_of(key: Column | str, n_partitions: int) -> Column:
     return F.pmod(F.hash(key), F.lit(n_partitions))
 
@@ -68,10 +91,10 @@ def assign_offsets(records: DataFrame, n_partitions: int) -> DataFrame:
         {"partition_no": partition_of("msg_key", n_partitions), "_one": F.lit(1)}
     )
     numbered = scan_in_order(
-        placed.distinct(),
+        placed,
         ["partition_no"],
         ["seq", "msg_key"],
-        profile=placed,
+        drop_copies=True,
         msg_offset=total_before("_one"),
     )
     return numbered.drop("_one")
@@ -90,7 +113,8 @@ def upsert_changelog(
     """Rebuild the old values that an upsert topic does not carry.
 
     A value gives ``+I`` for an absent key, or else ``-U`` with the held row and ``+U``. A
-    tombstone gives ``-D`` with the held row, or nothing for an absent key.
+    tombstone gives ``-D`` with the held row, or nothing for an absent key. ``effects`` are read
+    more than once, so store or cache them if they have just been decoded.
     """
     state = F.struct(F.when(~F.col("is_tombstone"), F.struct(*table.schema.names)).alias("row"))
     packed = effects.withColumn("_new", state).drop("is_tombstone", *table.values)

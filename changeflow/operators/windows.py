@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import floor_div, micros_in
 from changeflow.functions.temporal_text import DEFAULT_ZONE, timestamp_text
+from changeflow.plans.ordered import scan_in_order, total_before
 
 TEN_MINUTES = timedelta(minutes=10)
 
@@ -106,7 +107,27 @@ def window_collect(
     """Gather the distinct ``item`` structs of each key and window as ``items``, sorted.
 
     Each list is one value and is never cut short, so choose keys as fine as a single row and
-    items as narrow as a position and an operation.
+    items as narrow as a position and an operation, or use ``window_collect_in_parts``.
     """
     items = F.sort_array(F.collect_set(F.struct(*item))).alias("items")
     return with_bounds(rows.groupBy(time_window(time, size), *keys).agg(items))
+
+
+def window_collect_in_parts(
+    rows: DataFrame,
+    time: str,
+    size: timedelta,
+    keys: Sequence[str],
+    item: Sequence[str],
+    part_size: int = 10_000,
+) -> DataFrame:
+    """The lists of ``window_collect``, cut into rows of ``part_size`` items, numbered by ``part``.
+
+    Nothing is lost, and no task holds a hot key's whole window. Keys must not be null, and the
+    first field of ``item`` must be an integer that is never null, such as a log position.
+    """
+    groups = ["window_start", "window_end", *keys]
+    items = with_bounds(rows.select(time_window(time, size), *keys, *item, F.lit(1).alias("_one")))
+    ranked = scan_in_order(items, groups, item, drop_copies=True, _rank=total_before("_one"))
+    parts = ranked.groupBy(*groups, F.expr(f"_rank div {part_size} AS part"))
+    return parts.agg(F.sort_array(F.collect_list(F.struct(*item))).alias("items"))

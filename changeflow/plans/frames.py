@@ -16,6 +16,14 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def free_name(wish: str, taken: Iterable[str]) -> str:
+    """``wish``, with underscores added until it differs from the ``taken`` by more than case."""
+    taken = {name.lower() for name in taken}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)

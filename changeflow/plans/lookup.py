@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampType
@@ -10,10 +12,12 @@ BROADCAST_BYTES = 128 * 1024 * 1024
 # Files are compressed, so a size taken from them gets a lower limit than a measured one.
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
+# Up to so many wanted rows are grouped into so many ranges, if the files are worth a further job.
+_MAX_LISTED_ROWS, _MAX_RANGES, _MIN_PRUNED_BYTES = 10_000, 64, 512 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate of a frame's size, from its files or local rows; this runs no job."""
+    """The optimiser's estimate of a frame's size, from its files or local rows. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -31,26 +35,55 @@ def restrict_to(
 ) -> DataFrame:
     """The ``stored`` rows that equal some row of ``wanted`` in its columns, null matching null.
 
-    One pass over ``wanted`` measures its size and the range of its first column. The range is
-    pushed down to skip stored files. If the size allows it, ``wanted`` is broadcast and the
-    stored rows are filtered where they lie; otherwise both sides are shuffled.
+    One pass over ``wanted`` measures its size and the range of its first column. That range, or
+    for a modest number of rows several narrow ones, is pushed down to skip stored files and pages.
+    If the size allows it, ``wanted`` is broadcast and the stored rows are filtered where they lie;
+    otherwise both sides are shuffled.
     """
     names, leading = wanted.columns, wanted.schema.fields[0]
     is_instant = isinstance(leading.dataType, TimestampType)
     bound = f"unix_micros({leading.name})" if is_instant else leading.name
-    size, low, high, has_null = wanted.selectExpr(
+    size, count, low, high, has_null = wanted.selectExpr(
         f"sum(octet_length(cast(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES})",
+        "count(*)",
         f"min({bound})",
         f"max({bound})",
         f"any({leading.name} IS NULL)",
     ).first()
     if size is None:
         return stored.limit(0)
-    if is_instant:
-        low, high = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
     if not has_null and isinstance(leading.dataType, IntegralType | StringType | TimestampType):
-        stored = stored.where(stored[leading.name].between(low, high))
+        ranges = [(low, high)]
+        if low < high and count <= _MAX_LISTED_ROWS and estimated_bytes(stored) > _MIN_PRUNED_BYTES:
+            ranges = _narrow_ranges(sorted({row[0] for row in wanted.selectExpr(bound).collect()}))
+        stored = stored.where(_within(leading.name, ranges, is_instant))
     probes = wanted.toDF(*[f"_wanted_{name}" for name in names])
     probes = F.broadcast(probes) if size <= broadcast_bytes else probes.distinct()
     matches = " AND ".join(f"{name} <=> _wanted_{name}" for name in names)
     return stored.join(probes, F.expr(matches), "left_semi")
+
+
+def _narrow_ranges(values: Sequence[int] | Sequence[str]) -> list[tuple]:
+    """Cover ascending values with a bounded number of ranges, leaving out the widest gaps."""
+    places = [
+        int.from_bytes(value.encode()[:16].ljust(16, b"\0")) if isinstance(value, str) else value
+        for value in values
+    ]
+    widest = sorted(range(1, len(values)), key=lambda i: places[i - 1] - places[i])
+    starts = [0, *sorted(widest[: _MAX_RANGES - 1])]
+    ends = [*starts[1:], len(values)]
+    return [(values[start], values[end - 1]) for start, end in zip(starts, ends, strict=True)]
+
+
+def _within(column: str, ranges: Sequence[tuple], is_instant: bool) -> str:
+    """SQL for lying in any of the ranges, nested evenly to keep the expression shallow."""
+    if len(ranges) > 1:
+        halves = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+        return " OR ".join(f"({_within(column, half, is_instant)})" for half in halves)
+
+    def literal(value: int | str) -> str:
+        if isinstance(value, str):
+            return f"string(X'{value.encode().hex()}')"
+        return f"timestamp_micros({value})" if is_instant else str(value)
+
+    return f"{column} >= {literal(ranges[0][0])} AND {column} <= {literal(ranges[0][1])}"

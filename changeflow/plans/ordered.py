@@ -30,6 +30,7 @@ class Measure:
     over: Callable[[str, WindowSpec], Column]
     summarize: Callable[[str, Column], Column]
     combine: Callable[[str, str], Column] = F.coalesce
+    counts_copies: bool = False
 
 
 def previous(column: str) -> Measure:
@@ -61,6 +62,16 @@ def least_before(column: str) -> Measure:
     )
 
 
+def greatest_before(column: str) -> Measure:
+    """The greatest value among the key's earlier rows."""
+    return Measure(
+        column,
+        lambda value, window: F.max(value).over(_earlier(window)),
+        lambda value, _order: F.max(value),
+        F.greatest,
+    )
+
+
 def total_before(column: str) -> Measure:
     """The sum over the key's earlier rows, 0 for its first."""
     return Measure(
@@ -68,6 +79,7 @@ def total_before(column: str) -> Measure:
         lambda value, window: F.zeroifnull(F.sum(value).over(_earlier(window))),
         lambda value, _order: F.sum(value),
         lambda within, beyond: F.col(within) + F.zeroifnull(beyond),
+        counts_copies=True,
     )
 
 
@@ -81,31 +93,37 @@ def scan_in_order(
     order: Sequence[str],
     *,
     profile: DataFrame | None = None,
+    drop_copies: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, evaluated along the rows of each key.
 
-    ``order`` must be unique within a key and start with an integer column that is never null.
+    ``order`` must be unique within a key and start with an integer column that is never null. With
+    ``drop_copies``, rows may be repeated verbatim, and are dropped within the same shuffle.
     Rows with a null key are kept, but their measures mean nothing. Hot keys are looked for in
-    ``profile``, if given: any cheaper frame that is much alike, such as the rows with their copies.
+    ``profile``, if given: any cheaper frame that is much alike.
     """
     skew = Skew.measure(rows if profile is None else profile, keys, order[0])
 
-    def along(groups: Sequence[str]) -> dict[str, Column]:
+    def scanned(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*order)
-        return {name: measure.over(measure.column, window) for name, measure in measures.items()}
+        once = frame.repartition(*groups).distinct() if drop_copies else frame
+        return once.withColumns({name: m.over(m.column, window) for name, m in measures.items()})
 
     if not skew.hot_hashes:
-        return rows.withColumns(along(keys))
+        return scanned(rows, keys)
 
     hot, groups = skew.is_hot(keys), [*keys, _SLICE]
     sliced = rows.withColumn(_SLICE, F.when(hot, skew.slice_of(order[0])).otherwise(-1))
+    needed = dict.fromkeys([*groups, *order, *(m.column for m in measures.values())])
+    crowded = sliced.where(hot).select(*needed)
+    if drop_copies and any(m.counts_copies for m in measures.values()):
+        crowded = crowded.distinct()
     beyond = {name: f"_beyond_{name}" for name in measures}
     position = F.struct(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     edges = (
-        sliced.where(hot)
-        .groupBy(*groups)
+        crowded.groupBy(*groups)
         .agg(*[m.summarize(m.column, position).alias(name) for name, m in measures.items()])
         .select(
             *groups, *[m.over(name, across).alias(beyond[name]) for name, m in measures.items()]
@@ -113,7 +131,7 @@ def scan_in_order(
     )
     # The window leaves the rows partitioned by the join keys, so they are not shuffled again.
     return (
-        sliced.withColumns(along(groups))
+        scanned(sliced, groups)
         .join(edges, groups, "left")
         .select(
             *rows.columns,

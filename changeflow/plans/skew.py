@@ -6,12 +6,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
 _MIN_SLICES = 64
 _MAX_SLICES = 4096
+_SKETCH_MERGERS = 64
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -20,6 +22,14 @@ def slice_count(spark: SparkSession) -> int:
     return min(max(_SLICES_PER_PARTITION * partitions, _MIN_SLICES), _MAX_SLICES)
 
 
+def by_sketch_merger(rows: DataFrame) -> GroupedData:
+    """Group rows so that each task sketches its own, and a few dozen tasks merge the sketches.
+
+    A plain global aggregate would leave all the tasks' sketches to a single one.
+    """
+    return rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("_merger")
+
+
 @dataclass(frozen=True)
 class Skew:
     """How a table's rows spread over keys and positions; a few thousand numbers at most.
@@ -31,6 +41,7 @@ class Skew:
     slices: int
     hot_hashes: tuple[int, ...]
     cuts: tuple[int, ...]
+    first_position: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], position: str | None = None) -> Skew:
@@ -43,10 +54,13 @@ class Skew:
         shares = ", ".join(f"{step / slices}D" for step in range(1, slices))
         measured = [f"hash({', '.join(keys)})", position or "cast(NULL AS BIGINT)"]
         sketches = [f"percentile_approx({x}, array({shares}), {4 * slices})" for x in measured]
-        # Coalescing bounds the number of partial sketches that the last task has to merge.
-        n_rows, hashes, cuts = rows.coalesce(slices).selectExpr("count(*)", *sketches).first()
-        hot = tuple(value for value, times in Counter(hashes or ()).items() if times > 1)
-        return cls(n_rows, slices, hot, tuple(sorted(set(cuts or ()))))
+        summaries = map(F.expr, ["count(*)", f"min({measured[1]})", *sketches])
+        parts = by_sketch_merger(rows).agg(*summaries).collect()
+        counts, firsts, hashes, positions = ([part[i] for part in parts] for i in range(1, 5))
+        hot = tuple(value for value, times in Counter(_pooled(hashes, counts)).items() if times > 1)
+        cuts = tuple(sorted(set(_pooled(positions, counts))))
+        first = min((value for value in firsts if value is not None), default=None)
+        return cls(sum(counts), slices, hot, cuts, first)
 
     def is_hot(self, keys: Sequence[str]) -> Column:
         if not self.hot_hashes:
@@ -63,6 +77,18 @@ class Skew:
         )
 
 
+def _pooled(quantiles: Sequence[list[int] | None], counts: Sequence[int]) -> list[int]:
+    """The quantiles of a table, from as many quantiles of each of its parts and their sizes."""
+    parts = [(values, count) for values, count in zip(quantiles, counts, strict=True) if values]
+    if not parts:
+        return []
+    values = np.array([values for values, _ in parts], np.int64)
+    width, order = values.shape[1], np.argsort(values, axis=None)
+    passed = np.cumsum(np.repeat([float(count) for _, count in parts], width)[order])
+    targets = (np.arange(width) + 0.5) / width * passed[-1]
+    return values.ravel()[order[np.searchsorted(passed, targets)]].tolist()
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,

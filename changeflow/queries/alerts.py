@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import field_count, integer_at, string_at, with_objects
 from changeflow.jobs.alert import (
+    Route,
     alert_digest,
     alert_on_changes,
     alert_with_cooldown,
     deliver_backlog,
+    route_alerts,
 )
+from changeflow.jobs.overdue import Deadline, OverdueAlerts
 from changeflow.operators import alerts, startup
 from changeflow.operators.alerts import MESSAGE_SCHEMA, alert_payload
 from changeflow.plans.frames import computed_once
@@ -26,6 +29,8 @@ from changeflow.sources.replay import Replay
 
 ALERTED_TABLE = "store.users"
 ALERTS_START_AT = datetime(2024, 10, 28, 12, tzinfo=UTC)
+ROUTE_ADDED_AT = datetime(2024, 11, 4, 2, tzinfo=UTC)
+NEW_BASKETS = Deadline("store.baskets", "status", "new", timedelta(hours=24))
 STAND_IN_URL = "https://chat.invalid/webhook"
 
 
@@ -54,6 +59,41 @@ def alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert one chat on all user tables, add a second for the store at a restart, and list both."""
+    data = Recording(spark, data_dir)
+    replay = Replay.split_at(
+        data["envelope_lines"], data.path("log"), "arrived_at", ALERTS_START_AT, ROUTE_ADDED_AT
+    )
+    webhook = Webhook(STAND_IN_URL, transport=accept_everything)
+    routes = [
+        Route("people", [".*[.]users", "store[.]users.*"], webhook),
+        Route("shop", ["store[.].*"], webhook, mentions=["sales"]),
+    ]
+    for delivery in replay.deliveries():
+        listed = routes[: delivery + 1]
+        deliveries = route_alerts(replay.log, listed, data.path("deliveries"), data.job_options())
+    return _with_posted_row(deliveries.read()).select(
+        "route",
+        "line_id",
+        F.concat_ws(".", *TABLE).alias("full_name"),
+        integer_at("posted", "$.id").alias("row_id"),
+        field_count("posted").alias("n_fields"),
+        F.from_json("body", MESSAGE_SCHEMA)["text"]["mentioned_list"].alias("mentions"),
+        "body",
+    )
+
+
+def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baskets that stayed new for a day: when each fell due, and when it moved on."""
+    data = Recording(spark, data_dir)
+    replay = data.replay_lines_by_arrival()
+    for _ in replay.deliveries():
+        job = OverdueAlerts(replay.log, NEW_BASKETS, data.path("overdue"), data.job_options())
+        job.run()
+    return job.overdue().select("line_id", "row_id", "due_at", "ended_at")
+
+
 def startup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of all tables that are new to a job which starts midway through the log."""
     lines = Recording(spark, data_dir).envelopes()
@@ -93,7 +133,7 @@ def webhook_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on the users that remain if each row may cause one per ten minutes."""
     data = Recording(spark, data_dir)
-    replay = data.replay("envelope_lines", "line_id", also_by="arrived_at")
+    replay = data.replay_lines_by_arrival()
     for _ in replay.deliveries():
         outbox = alert_with_cooldown(
             replay.log, ALERTED_TABLE, data.path("outbox"), data.job_options()

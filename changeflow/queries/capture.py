@@ -160,8 +160,9 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def startup_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run's tables as one change frame: their snapshots, then each later change once."""
     data = Recording(spark, data_dir)
-    changes = data.snapshot_and_changes(data["source_tables"].where("capture_run = 1"))
-    return changes.select(*ROW, "seq", "op", "before_image", "after_image").distinct()
+    tables = data["source_tables"].where("capture_run = 1")
+    changes = startup.startup_initial(data["snapshot_rows"], data.distinct_changes(), tables)
+    return changes.select(*ROW, "seq", "op", "before_image", "after_image")
 
 
 def new_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +170,9 @@ def new_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Recording(spark, data_dir)
     wanted = data.captured_tables()
     missed = startup.new_table_backfill(
-        wanted.where("capture_run = 1"), wanted, data["snapshot_rows"], data.changes()
+        wanted.where("capture_run = 1"), wanted, data["snapshot_rows"], data.distinct_changes()
     )
-    return missed.select(*ROW, "seq", "op", "before_image", "after_image").distinct()
+    return missed.select(*ROW, "seq", "op", "before_image", "after_image")
 
 
 def flat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

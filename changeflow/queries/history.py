@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.clock import EPOCH
 from changeflow.jobs.views import maintain_history
+from changeflow.operators import stays
 from changeflow.operators.history import daily_net_changes, enrich_as_of, row_versions
 from changeflow.operators.lineage import cascaded_rows, key_moves, statement_groups
 from changeflow.operators.mirror import current_state, existing
@@ -103,3 +104,9 @@ def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of statements that share no row, and so can be replayed in parallel."""
     data = Recording(spark, data_dir)
     return statement_groups(data.envelopes(), data.workspace)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tasks move from one status to another, and how long they stay in each."""
+    data = Recording(spark, data_dir)
+    return stays.status_transitions(data.changes().where(is_table(TASKS)), "status", data.workspace)

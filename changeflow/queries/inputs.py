@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from changeflow.operators.changelog import KeyedSchema, typed_changes
 from changeflow.operators.history import ForeignKey
@@ -13,7 +14,7 @@ from changeflow.sources.catalog import SnapshotPosition, is_table, snapshot_posi
 from changeflow.sources.change_records import sound_changes
 from changeflow.sources.databases import CaptureSource, KeyedSource
 from changeflow.sources.dataset import SCHEMAS, load
-from changeflow.sources.envelope_lines import parse_lines, valid_lines
+from changeflow.sources.envelope_lines import POSITION, parse_lines, valid_lines
 from changeflow.sources.flat_messages import parse_flat
 from changeflow.sources.logs import Log
 from changeflow.sources.replay import Replay
@@ -56,13 +57,25 @@ class Recording:
         return JobOptions(self.path("checkpoint"), drain=True, quarantine=self.path("quarantine"))
 
     def replay(
-        self, table: str, order: str, n_deliveries: int = 2, also_by: str | None = None
+        self, table: str, order: str, n_deliveries: int = 2, file_format: str = "parquet"
     ) -> Replay:
-        return Replay.in_order(self[table], self.path("log"), order, n_deliveries, also_by)
+        return Replay.in_order(self[table], self.path("log"), order, n_deliveries, file_format)
+
+    def replay_lines_by_arrival(self) -> Replay:
+        """The envelope lines by ``arrived_at``, but no resend ahead of the line that it repeats."""
+        lines = self["envelope_lines"]
+        same_change = Window.partitionBy(*POSITION, F.expr("if(reason IS NULL, NULL, line_id)"))
+        original = F.min_by("arrived_at", "line_id").over(same_change)
+        released = F.greatest("arrived_at", original).alias("released_at")
+        timed = self.workspace.save(parse_lines(lines).select(*lines.columns, released))
+        return Replay.in_order(timed, self.path("log"), "released_at")
 
     def changes(self) -> DataFrame:
         return sound_changes(self["change_records"])
 
+    def distinct_changes(self) -> DataFrame:
+        return sound_changes(self["change_records"].distinct())
+
     def envelopes(self) -> DataFrame:
         return valid_lines(parse_lines(self["envelope_lines"]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.jobs.maintenance import merge_into_replica, store_replica
-from changeflow.jobs.replicate import replicate, replicate_inserts
+from changeflow.jobs.replicate import replicate, replicate_envelopes, replicate_inserts
 from changeflow.operators import changelog, replicas
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import MEMBERS, Recording, members_schema, users_schema
@@ -50,6 +50,21 @@ def replicate_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replicate_declared_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the baskets under a composite key and column names that change metadata has too."""
+    data = Recording(spark, data_dir)
+    source = "id BIGINT, user_id BIGINT, status STRING, amount DECIMAL(18,2), updated_at TIMESTAMP"
+    target = changelog.KeyedSchema(
+        "seq BIGINT, batch BIGINT, op STRING, step DECIMAL(18,2), sent_at TIMESTAMP", ["seq", "op"]
+    )
+    replay, topic = data.replay("envelope_lines", "line_id"), FolderTopic(spark, data.path("topic"))
+    for _ in replay.deliveries():
+        baskets = replicate_envelopes(
+            replay.log, "store.baskets", source, target, topic, data.path("out"), data.job_options()
+        )
+    return existing(baskets.read()).select(*target.as_declared())
+
+
 def keyed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' changes as insert, retract and delete rows in the target's columns."""
     users = users_schema()

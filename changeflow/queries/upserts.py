@@ -48,7 +48,8 @@ def upsert_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a full changelog, old values included, from the topic."""
-    changelog = upserts.upsert_changelog(_effects(Recording(spark, data_dir)), users_schema())
+    data = Recording(spark, data_dir)
+    changelog = upserts.upsert_changelog(data.workspace.save(_effects(data)), users_schema())
     return changelog.select("partition_no", "msg_offset", "row_kind", "user_id", "user_name")
 
 

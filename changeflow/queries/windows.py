@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from changeflow.operators.windows import (
     TEN_MINUTES,
     window_change_count,
     window_collect,
+    window_collect_in_parts,
     window_label,
 )
 from changeflow.queries.inputs import Recording
 from changeflow.sources.change_records import ROW
 
 FIVE_MINUTES = timedelta(minutes=5)
+PART_SIZE = 20
 
 
 def window_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,13 @@ def window_collect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def window_collect_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's positions and operations within a UTC day, in numbered parts of bounded size."""
+    changes, day = Recording(spark, data_dir).changes(), timedelta(days=1)
+    parts = window_collect_in_parts(changes, "read_at", day, ROW, ["seq", "op"], PART_SIZE)
+    return parts.selectExpr("window_start", *ROW, "part", "items.seq AS seqs", "items.op AS ops")
+
+
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts in ten-minute windows of change time that slide by five minutes."""
     data = Recording(spark, data_dir)
@@ -78,11 +88,12 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_processing_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages in windows of the job's own clock, and sum those up per table."""
+    """Count messages in windows of the job's own clock, print them, and sum up per table."""
     data = Recording(spark, data_dir)
     replay = data.replay("flat_messages", "msg_id")
+    options = replace(data.job_options(), console=True)
     for _ in replay.deliveries():
-        counts = count_by_processing_time(replay.log, data.path("counts"), data.job_options())
+        counts = count_by_processing_time(replay.log, data.path("counts"), options)
     return (
         counts.read()
         .groupBy("table_name")

@@ -2,14 +2,48 @@
 
 from __future__ import annotations
 
+import fcntl
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changeflow.functions.json_values import to_json
 
+# Send this module's functions along with each task, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def console_sink(rows: DataFrame, batch: int, max_rows: int) -> None:
-    """Print a batch with no value cut short.
 
-    A console can't take a large batch, so Spark says when it shows only the first ``max_rows``.
-    The job's own output always has them all.
+def console_sink(rows: DataFrame) -> None:
+    """Print every row as one line of JSON. A lone string column is taken to be that JSON.
+
+    Each task prints its own rows, so nothing is collected and nothing is cut. The lines appear in
+    the executors' logs; with a local master that is the terminal's error stream.
     """
-    print(f"Batch {batch}", flush=True)
-    rows.show(max_rows, truncate=False)
+    is_json = [kind for _, kind in rows.dtypes] == ["string"]
+    lines = rows if is_json else rows.select(to_json(F.struct("*"), keep_nulls=True))
+    printed = lines.toDF("line").mapInArrow(partial(_print_batches, write_out), "n_lines BIGINT")
+    printed.write.format("noop").mode("append").save()
+
+
+def write_out(text: str) -> None:
+    """Write whole lines. An executor's workers share one pipe, so they take turns."""
+    with open(1, "wb", closefd=False) as out:
+        fcntl.lockf(out, fcntl.LOCK_EX)
+        try:
+            out.write(text.encode())
+            out.flush()
+        finally:
+            fcntl.lockf(out, fcntl.LOCK_UN)
+
+
+def _print_batches(
+    write: Callable[[str], None], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        write("".join(f"{line}\n" for line in batch["line"].to_pylist()))
+        yield pa.record_batch({"n_lines": [len(batch)]})

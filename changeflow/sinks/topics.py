@@ -12,12 +12,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from changeflow.operators.upserts import partition_of
 from changeflow.sources.logs import FolderLog, Log, Reader
 from changeflow.storage.paths import SharedFolder
 from changeflow.storage.tables import BatchFolder
 
+DEFAULT_BATCH_RECORDS = 5_000_000
+# The producer's settings, unless a topic's options say otherwise.
+PRODUCER_DEFAULTS = {
+    "kafka.acks": "1",
+    "kafka.retries": "10",
+    "kafka.retry.backoff.ms": "500",
+    "kafka.max.request.size": "10485760",
+}
+
 
 class Topic(Log):
     @abstractmethod
@@ -50,7 +60,8 @@ class FolderTopic(Topic):
     def load(self, reader: Reader) -> DataFrame:
         SharedFolder(self.spark, self.path).create()
         schema = "seq BIGINT, msg_key STRING, msg_value STRING, partition_no INT"
-        return FolderLog(self.spark, self.path, schema).load(reader)
+        # A key's records may lie in any file of a published batch, so none may be split.
+        return FolderLog(self.spark, self.path, schema, max_batch_bytes=None).load(reader)
 
 
 @dataclass(frozen=True)
@@ -58,19 +69,26 @@ class KafkaTopic(Topic):
     """A Kafka topic, through Spark's ``spark-sql-kafka`` package. Delivery is at least once.
 
     ``options`` go to the connector; prefix client settings with ``kafka.``, as in ``kafka.acks``.
+    A stream reads at most ``max_batch_records`` in a batch; the others wait for the next.
     """
 
     spark: SparkSession
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_batch_records: int = DEFAULT_BATCH_RECORDS
 
     def publish(self, records: DataFrame, batch: int, keyed: bool) -> None:
         writer = to_kafka_records(records, keyed).write.format("kafka").mode("append")
-        writer.options(**self._options(topic=self.name)).save()
+        # With several requests in flight, a retry could overtake a key's later record.
+        in_order = {"kafka.max.in.flight.requests.per.connection": "1"} if keyed else {}
+        writer.options(**self._options(topic=self.name, **PRODUCER_DEFAULTS, **in_order)).save()
 
     def load(self, reader: Reader) -> DataFrame:
+        is_stream = isinstance(reader, DataStreamReader)
+        limit = {"maxOffsetsPerTrigger": str(self.max_batch_records)} if is_stream else {}
         options = self._options(
+            **limit,
             subscribe=self.name,
             startingOffsets="earliest",
             includeHeaders="true",

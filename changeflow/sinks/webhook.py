@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import http.client
+import math
 import sys
-import urllib.error
-import urllib.request
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
+from ssl import SSLEOFError
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,19 +31,38 @@ OUTCOME_SCHEMA = "outcome STRING, status INT, error STRING"
 HEADERS = {"Content-Type": "application/json; charset=utf-8", "Accept": "application/json"}
 
 
-def http_post(url: str, body: bytes, timeout: float) -> int:
-    request = urllib.request.Request(url, data=body, headers=HEADERS, method="POST")
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            return refusal.code
+class HttpTransport:
+    """Posts over one kept-alive connection per host and thread."""
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple, http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, body: bytes, timeout: float) -> int:
+        scheme, host, path, query, _ = urlsplit(url)
+        key, target = (scheme, host, threading.get_ident()), (path or "/") + (query and f"?{query}")
+        if key in self._connections:
+            # The other end may have closed the idle connection, which only shows when it is used.
+            with suppress(ConnectionError, SSLEOFError):
+                return self._exchange(key, target, body)
+        kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+        self._connections[key] = kind(host, timeout=timeout)
+        return self._exchange(key, target, body)
+
+    def _exchange(self, key: tuple, target: str, body: bytes) -> int:
+        connection = self._connections[key]
+        try:
+            connection.request("POST", target, body, HEADERS)
+            response = connection.getresponse()
+            response.read()
+        except Exception:
+            self._connections.pop(key).close()
+            raise
+        return response.status
 
 
 @dataclass(frozen=True)
 class Webhook:
-    """An endpoint. Each task keeps up to ``concurrency`` posts in flight.
+    """An endpoint. A task sends about ``posts_per_task`` messages, ``concurrency`` at a time.
 
     The URL usually holds a secret key, so it is never printed or stored.
     """
@@ -47,20 +70,23 @@ class Webhook:
     url: str = field(repr=False)
     timeout: float = 10.0
     concurrency: int = 1
-    transport: Transport = http_post
+    transport: Transport = field(default_factory=HttpTransport)
+    posts_per_task: int = 1_000
 
 
 def post_messages(messages: DataFrame, webhook: Webhook) -> DataFrame:
     """Post each ``body`` once and add its ``outcome``, HTTP ``status`` and kind of ``error``.
 
     The outcome is ``delivered``, ``refused``, ``timeout`` or ``failed``, and none of them stops
-    the other posts. Every evaluation of the result posts again, so write it, then read that.
+    the other posts. The messages are counted first, so they should be stored or cached. Every
+    evaluation of the result posts again, so write it, then read that.
     """
     outcome = StructType.fromDDL(OUTCOME_SCHEMA)
     post = partial(_attempt, webhook.transport, webhook.url, webhook.timeout)
-    # The shuffle sizes the number of senders to the messages, and completes all earlier work
-    # before the first post, so that no failure there can repeat one.
-    return messages.hint("rebalance").mapInArrow(
+    # A post's time does not depend on its size, and a retried task repeats all of its posts. The
+    # shuffle also completes all earlier work first, so that no failure there can repeat one.
+    n_senders = max(math.ceil(messages.count() / webhook.posts_per_task), 1)
+    return messages.repartition(n_senders).mapInArrow(
         partial(_post_batches, post, webhook.concurrency), StructType([*messages.schema, *outcome])
     )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.json_values import field_path, integer_at, text_at
 from changeflow.plans.frames import collect_metadata, small_frame
 
 TABLE = ["db_name", "table_name"]
@@ -29,6 +31,45 @@ class SnapshotPosition(NamedTuple):
         return f"{self.db_name}.{self.table_name}"
 
 
+@dataclass(frozen=True)
+class TableKeys:
+    """The primary key columns of each ``db.table``, and those of all others. A key may be empty."""
+
+    by_table: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    default: Sequence[str] = ("id",)
+
+    def of(self, table: str) -> Sequence[str]:
+        return self.by_table.get(table, self.default)
+
+    def texts(self, image: Column) -> Column:
+        """The texts of the key's fields in a parsed image, nulls included."""
+        return self._per_table(lambda key: _key_texts(image, key))
+
+    def row_id(self, image: Column) -> Column:
+        return self._per_table(lambda key: row_id_of(image, key))
+
+    def _per_table(self, of_key: Callable[[Sequence[str]], Column]) -> Column:
+        chosen = F.when(F.lit(False), None)
+        for name, key in self.by_table.items():
+            chosen = chosen.when(is_table(name), of_key(key))
+        return chosen.otherwise(of_key(self.default))
+
+
+def row_id_of(image: Column, key: Sequence[str]) -> Column:
+    """A key that is one integer, as it is; any other as a 64-bit hash of its texts.
+
+    Without a key, or if all of it is missing, the whole image is hashed.
+    """
+    texts = _key_texts(image, key)
+    has_key = F.exists(texts, F.isnotnull)
+    hashed = F.xxhash64(F.when(has_key, F.to_json(texts)).otherwise(F.to_json(image)))
+    return F.coalesce(integer_at(image, field_path(key[0])), hashed) if len(key) == 1 else hashed
+
+
+def _key_texts(image: Column, key: Sequence[str]) -> Column:
+    return F.array(*[text_at(image, field_path(name)) for name in key]).cast("array<string>")
+
+
 def split_name(full_name: str) -> tuple[str, str]:
     """The database and the table of ``db.table``."""
     db_name, _, table_name = full_name.partition(".")
@@ -64,6 +105,21 @@ def positions_frame(spark: SparkSession, positions: Sequence[SnapshotPosition])
     )
 
 
+def columns_frame(spark: SparkSession, sql_types: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Catalog rows for the columns of each ``db.table``; the inverse of ``declared_types``."""
+    columns = [
+        (*split_name(table), name, ordinal, sql_type)
+        for table, declared in sql_types.items()
+        for ordinal, (name, sql_type) in enumerate(declared.items(), 1)
+    ]
+    return small_frame(spark, COLUMN_SCHEMA, columns)
+
+
+def base_type(sql_type: str) -> str:
+    """A declared type in upper case and without its digits: ``datetime(6)`` is ``DATETIME``."""
+    return sql_type.partition("(")[0].upper()
+
+
 def declared_types(columns: DataFrame) -> dict[str, dict[str, str]]:
     """For each ``db.table``, its columns in order with their upper-cased SQL types."""
     declared: dict[str, dict[str, str]] = defaultdict(dict)

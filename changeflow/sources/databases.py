@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import epoch_micros
-from changeflow.plans.frames import empty_frame, small_frame, union_all
+from changeflow.plans.frames import empty_frame, union_all
 from changeflow.sources.catalog import (
-    COLUMN_SCHEMA,
     SnapshotPosition,
+    columns_frame,
     snapshot_positions,
     split_name,
 )
@@ -63,12 +63,8 @@ class CaptureSource:
             seq, now = _last_seq(log), epoch_micros(datetime.now(UTC))
             return [SnapshotPosition(*split_name(name), seq, now) for name in names]
 
-        columns = [
-            (*split_name(name), column, ordinal, sql_type)
-            for name, table in tables.items()
-            for ordinal, (column, sql_type) in enumerate(table.sql_types().items(), 1)
-        ]
-        return cls(small_frame(log.spark, COLUMN_SCHEMA, columns), snapshot_rows, positions, log)
+        declared = {name: table.sql_types() for name, table in tables.items()}
+        return cls(columns_frame(log.spark, declared), snapshot_rows, positions, log)
 
     @property
     def spark(self) -> SparkSession:

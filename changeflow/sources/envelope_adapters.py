@@ -3,6 +3,9 @@
 Use either function with ``Log.reshaped``. Both fold a MySQL log position into one ``seq``: the
 file's number in the high bits, and below it the event's byte offset plus the row's index. Every
 row takes up at least a byte of its event, so that sum never reaches the next event's offset.
+
+Of two lines at one position the first is kept. A line that is not a change, or whose position
+cannot be folded, is passed on in a form that the jobs quarantine.
 """
 
 from __future__ import annotations
@@ -13,46 +16,73 @@ from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import floor_div, instant_from_millis
 from changeflow.functions.json_values import typed_field
-from changeflow.plans.frames import as_schema
-from changeflow.sources.catalog import is_table
-from changeflow.sources.envelope_lines import changed_row_id, parse_lines, valid_lines
+from changeflow.operators.temporals import counted_envelope_image, with_temporal_types
+from changeflow.plans.frames import as_schema, computed_once, earliest_per_key
+from changeflow.sources.catalog import TableKeys, is_table
+from changeflow.sources.envelope_lines import changed_image, parse_lines
 
-_SEQ = "shiftleft(bigint(substring_index(log_file, '.', -1)), 40) + log_pos + log_row AS seq"
+_FILE_NUMBER = "try_cast(substring_index(log_file, '.', -1) AS BIGINT)"
+_OFFSET = "try_add(log_pos, log_row)"
+_FITS = f"{_FILE_NUMBER} BETWEEN 0 AND {2**23 - 1} AND {_OFFSET} BETWEEN 0 AND {2**40 - 1}"
 _OP_NAME = "decode(op, 'c', 'CREATE', 'u', 'UPDATE', 'd', 'DELETE', 'r', 'READ') AS op_name"
 
 
-def as_change_records(lines: DataFrame, key: str = "id") -> DataFrame:
-    """The lines as raw change records of tables whose primary key is the integer field ``key``.
+def as_change_records(
+    lines: DataFrame, columns: DataFrame, keys: TableKeys = TableKeys()
+) -> DataFrame:
+    """The lines as raw change records, with the declared dates and times as a snapshot holds them.
 
-    A line that is not a change becomes a record that jobs quarantine, with the reason as its
-    topic and the line itself as its image.
+    An unusable line has the reason as its topic, and the line itself as its image.
     """
-    return parse_lines(lines).select(
-        F.expr(_SEQ),
+    parsed = with_temporal_types(_first_lines(lines), columns)
+    images = {f"_{side}": counted_envelope_image(side) for side in ("before", "after")}
+    return computed_once(parsed, **images).select(
+        "seq",
         F.expr("coalesce(reason, concat_ws('.', 'log', db_name, table_name)) AS topic"),
-        changed_row_id(key).alias("row_id"),
+        keys.row_id(changed_image("_before", "_after")).alias("row_id"),
         F.expr(_OP_NAME),
         floor_div(F.col("source_ts_ms"), 1000).alias("ts_sec"),
-        F.expr("to_json(before) AS before_image"),
-        F.expr("if(reason IS NULL, to_json(after), payload) AS after_image"),
+        F.expr("to_json(_before) AS before_image"),
+        F.expr("if(reason IS NULL, to_json(_after), payload) AS after_image"),
         F.expr("arrived_at AS read_at"),
     )
 
 
 def as_keyed_log(lines: DataFrame, table: str, schema: StructType | str) -> DataFrame:
-    """The valid lines of one ``db.table`` as the log of a keyed table with these columns."""
+    """The lines of one ``db.table`` as the log of a keyed table with these columns.
+
+    An unusable line has a ``reason``, its ``payload`` and no ``seq``.
+    """
     images = [
         typed_field(side, field).alias(f"{side}_{field.name}")
         for side in ("before", "after")
         for field in as_schema(schema)
     ]
     return (
-        valid_lines(parse_lines(lines))
-        .where(is_table(table))
+        _first_lines(lines)
+        .where(is_table(table) | F.isnotnull("reason"))
         .select(
-            F.expr(_SEQ),
+            "seq",
             F.expr("if(op = 'r', 'c', op) AS op"),
             *images,
             instant_from_millis("source_ts_ms").alias("changed_at"),
+            "reason",
+            "payload",
+        )
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each ``seq``, and all unusable lines; only these keep their payload."""
+    reason = F.expr(f"coalesce(reason, if({_FITS}, NULL, 'bad_position'))")
+    numbered = (
+        parse_lines(lines)
+        .withColumn("reason", reason)
+        .selectExpr(
+            "* EXCEPT (payload)",
+            f"if(reason IS NULL, shiftleft({_FILE_NUMBER}, 40) + {_OFFSET}, NULL) AS seq",
+            "if(reason IS NULL, NULL, payload) AS payload",
+            "if(reason IS NULL, NULL, line_id) AS _unusable",
         )
     )
+    return earliest_per_key(numbered, ["seq", "_unusable"], ["line_id"])

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.json_values import integer_at, object_at, string_at, with_objects
+from changeflow.functions.json_values import (
+    field_path,
+    integer_at,
+    object_at,
+    string_at,
+    with_objects,
+)
 from changeflow.plans.frames import computed_once, earliest_per_key
 
 POSITION = ["log_file", "log_pos", "log_row"]
@@ -60,6 +66,11 @@ def first_per_position(changes: DataFrame) -> DataFrame:
     return earliest_per_key(changes, POSITION, ["line_id"])
 
 
+def changed_image(before: str = "before", after: str = "after") -> Column:
+    """The row that a change leaves behind, or the one that it deletes."""
+    return F.expr(f"if(op = 'd', {before}, {after})")
+
+
 def changed_row_id(key: str = "id") -> Column:
-    """The integer ``key`` of the row that a change leaves behind, or of the one it deletes."""
-    return integer_at(F.expr("if(op = 'd', before, after)"), f"$.{key}")
+    """The integer ``key`` of the ``changed_image``."""
+    return integer_at(changed_image(), field_path(key))

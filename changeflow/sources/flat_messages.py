@@ -17,12 +17,16 @@ FLAT_SCHEMA = {
 }
 
 
-def parse_flat(messages: DataFrame, text: str = "payload") -> DataFrame:
-    """Add the envelope's columns to the messages that name a table, and skip the others.
+def with_flat_fields(messages: DataFrame, text: str = "payload") -> DataFrame:
+    """Add the envelope's columns to every message; they are null where it has no such field.
 
     Only top-level fields count, so a row image with a column called ``table`` or ``ts`` cannot be
     taken for them. Columns that the caller does not use are never extracted.
     """
     fields = {name: read("_envelope", path) for name, (read, path) in FLAT_SCHEMA.items()}
-    parsed = with_objects(messages, _envelope=text).withColumns(fields)
-    return parsed.where("table_name IS NOT NULL").drop("_envelope")
+    return with_objects(messages, _envelope=text).withColumns(fields).drop("_envelope")
+
+
+def parse_flat(messages: DataFrame, text: str = "payload") -> DataFrame:
+    """The messages that name a table, with their envelope's columns."""
+    return with_flat_fields(messages, text).where("table_name IS NOT NULL")

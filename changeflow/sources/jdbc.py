@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 from changeflow.functions.clock import wall_clock_micros
-from changeflow.functions.json_values import to_json
+from changeflow.functions.json_values import to_json, with_objects
+from changeflow.sources.catalog import base_type, row_id_of
 
 # The SQL type names that differ from Spark's.
 _SQL_TYPES = {
@@ -30,26 +32,31 @@ _AS_INTEGER = {
     "DATETIME": wall_clock_micros,
     "TIMESTAMP": F.unix_micros,
 }
+_SAMPLED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table with an integer primary ``key``, read over ``chunks`` connections at a time.
+    """A table whose primary ``key`` is one column, several or none.
 
+    If the key begins with a number or a string, the table is read over ``chunks`` connections.
     ``properties`` are Spark's JDBC options, such as ``user``, ``password`` and ``fetchsize``.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     table: str
-    key: str
+    key: str | Sequence[str]
     chunks: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def key_columns(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
     def read(self) -> DataFrame:
         """Every row, in key ranges that hold about equally many."""
-        predicates = chunk_predicates(self.key, self._cuts())
-        return self._load(self.table, predicates=predicates)
+        return self._load(self.table, predicates=self._predicates())
 
     def sql_types(self) -> dict[str, str]:
         """The table's columns in order, with the SQL types that a catalog would declare."""
@@ -59,24 +66,35 @@ class JdbcTable:
         """Every ``row_id`` with its ``row_image`` as a log holds it, with times as integers."""
         rows = self.read()
         counts = {
-            column.name: _AS_INTEGER[_sql_type(column)](column.name)
+            column.name: _AS_INTEGER[sql_type](column.name)
             for column in rows.schema
-            if _sql_type(column) in _AS_INTEGER
+            if (sql_type := base_type(_sql_type(column))) in _AS_INTEGER
         }
-        return rows.withColumns(counts).select(
-            F.col(self.key).cast("long").alias("row_id"),
-            to_json(F.struct("*"), keep_nulls=True).alias("row_image"),
-        )
+        spelled = {name.lower(): name for name in rows.columns}
+        key = [spelled[name.lower()] for name in self.key_columns]
+        image = to_json(F.struct("*"), keep_nulls=True).alias("row_image")
+        parsed = with_objects(rows.withColumns(counts).select(image), _image="row_image")
+        return parsed.select(row_id_of(F.col("_image"), key).alias("row_id"), "row_image")
+
+    def _predicates(self) -> list[str]:
+        if self.key_columns and self.chunks > 1:
+            column = self.key_columns[0]
+            keys = self._load(f"(SELECT {column} FROM {self.table}) q")
+            if isinstance(keys.schema[0].dataType, IntegralType | DecimalType):
+                return chunk_predicates(column, self._number_cuts(column))
+            if isinstance(keys.schema[0].dataType, StringType):
+                return text_chunk_predicates(column, self._text_cuts(keys))
+        return ["1 = 1"]
 
-    def _cuts(self) -> list[int]:
+    def _number_cuts(self, column: str) -> list[int]:
         """Key quantiles, from a scan of the key alone; ids have gaps, so equal widths won't do."""
-        extent = f"(SELECT MIN({self.key}) AS lo, MAX({self.key}) AS hi FROM {self.table}) q"
+        extent = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.table}) q"
         low, high = self._load(extent).first()
-        if low == high or self.chunks < 2:
+        if low == high:
             return []
         keys = self._load(
-            f"(SELECT {self.key} FROM {self.table}) q",
-            column=self.key,
+            f"(SELECT {column} FROM {self.table}) q",
+            column=column,
             lowerBound=low,
             upperBound=high,
             numPartitions=self.chunks,
@@ -85,6 +103,12 @@ class JdbcTable:
         cuts = keys.agg(F.percentile_approx(keys[0], shares)).first()[0]
         return sorted({int(cut) for cut in cuts or ()})
 
+    def _text_cuts(self, keys: DataFrame) -> list[str]:
+        """Quantiles of a sample, each cut short before the first character that needs quoting."""
+        drawn = keys.dropna().orderBy(F.xxhash64(keys[0])).take(_SAMPLED_KEYS)
+        texts = sorted(re.match(r"[\w.@-]*", row[0])[0] for row in drawn) or [""]
+        return sorted({texts[len(texts) * n // self.chunks] for n in range(1, self.chunks)})
+
     def _load(self, relation: str, **partitioning) -> DataFrame:
         # Wall-clock columns must not pass through the zone of whichever machine reads them.
         properties = {"preferTimestampNTZ": "true", **self.properties}
@@ -94,7 +118,11 @@ class JdbcTable:
 def _sql_type(column: StructField) -> str:
     if column.metadata.get("logical_time_type"):
         return "TIME"
+    if isinstance(column.dataType, DecimalType):
+        return column.dataType.simpleString().upper()
     spark_type = column.dataType.typeName()
+    if spark_type == "timestamp_ntz" and column.metadata.get("scale"):
+        return f"DATETIME({min(column.metadata['scale'], 6)})"
     return _SQL_TYPES.get(spark_type, spark_type.upper())
 
 
@@ -103,4 +131,11 @@ def chunk_predicates(key: str, cuts: Sequence[int]) -> list[str]:
     if not cuts:
         return ["1 = 1"]
     between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-    return [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
+
+def text_chunk_predicates(key: str, cuts: Sequence[str]) -> list[str]:
+    """The same for strings. A key goes with the last cut that it reaches, in any collation."""
+    below = [f"{key} < '{cut}'" for cut in cuts]
+    reached = [" AND ".join([f"{key} >= '{cut}'", *below[n:]]) for n, cut in enumerate(cuts, 1)]
+    return [f"{' AND '.join(below)} OR {key} IS NULL", *reached]

@@ -1,17 +1,22 @@
-"""Logs that can be read either whole, as they stand now, or as a stream."""
+"""Logs that can be read either whole, as they stand now, or as a stream of batches."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 Reader = DataFrameReader | DataStreamReader
 
+DEFAULT_BATCH_BYTES = 4 * 1024**3
+# Line ids leave room for this many lines in each batch.
+_LINES_PER_BATCH = 2**32
+
 
 class Log(ABC):
     """An ever-growing sequence of records."""
@@ -20,16 +25,21 @@ class Log(ABC):
 
     @abstractmethod
     def load(self, reader: Reader) -> DataFrame:
-        """The records, through a batch or a streaming reader."""
+        """The stored rows, through a batch or a streaming reader."""
+
+    def records(self, loaded: DataFrame, batch: int) -> DataFrame:
+        """The records in one batch of stored rows. For most logs these are the same."""
+        return loaded
 
     def read(self) -> DataFrame:
-        return self.load(self.spark.read)
+        return self.records(self.load(self.spark.read), 0)
 
     def stream(self) -> DataFrame:
-        return self.load(self.spark.readStream)
+        """The records as one streaming frame, for logs whose records are made row by row."""
+        return self.records(self.load(self.spark.readStream), 0)
 
     def reshaped(self, reshape: Callable[[DataFrame], DataFrame]) -> Log:
-        """The same log seen through a row-by-row transformation."""
+        """The same log with a transformation applied to the records of each batch."""
         return _ReshapedLog(self.spark, self, reshape)
 
 
@@ -40,36 +50,61 @@ class _ReshapedLog(Log):
     reshape: Callable[[DataFrame], DataFrame]
 
     def load(self, reader: Reader) -> DataFrame:
-        return self.reshape(self.original.load(reader))
+        return self.original.load(reader)
+
+    def records(self, loaded: DataFrame, batch: int) -> DataFrame:
+        return self.reshape(self.original.records(loaded, batch))
 
 
 @dataclass(frozen=True)
 class FolderLog(Log):
     """Files that appear in a folder or below it.
 
-    ``options`` go to Spark's reader; ``maxBytesPerTrigger`` bounds the size of a batch.
+    A batch takes the oldest new files, up to ``max_batch_bytes``; the others wait for the next.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    max_batch_bytes: int | None = DEFAULT_BATCH_BYTES
 
     def load(self, reader: Reader) -> DataFrame:
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
         return reader.load(
-            self.path, self.file_format, self.schema, recursiveFileLookup="true", **self.options
+            self.path, self.file_format, self.schema, recursiveFileLookup="true", **limit
         )
 
 
-def text_log(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> Log:
-    """Plain text files as ``line_id``, ``arrived_at`` and ``payload``.
+@dataclass(frozen=True)
+class TextLog(Log):
+    """Plain text files as ``line_id``, ``arrived_at`` (the file's time) and ``payload``.
 
-    The lines of a file arrive together, so they share its modification time as their number.
+    Line ids are unique, and rise by batch, file time, file name and place in the file.
     """
-    arrival = "_metadata.file_modification_time"
-    return FolderLog(spark, path, "value STRING", "text", options or {}).reshaped(
-        lambda lines: lines.selectExpr(
-            f"unix_micros({arrival}) AS line_id", f"{arrival} AS arrived_at", "value AS payload"
+
+    spark: SparkSession
+    path: str
+    max_batch_bytes: int | None = DEFAULT_BATCH_BYTES
+
+    def load(self, reader: Reader) -> DataFrame:
+        files = FolderLog(self.spark, self.path, "value STRING", "text", self.max_batch_bytes)
+        return files.load(reader).selectExpr(
+            "_metadata.file_modification_time AS arrived_at",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "value AS payload",
+        )
+
+    def records(self, loaded: DataFrame, batch: int) -> DataFrame:
+        # One task reads a block, in order, so the places within it are consecutive.
+        block = ["arrived_at", "file", "block"]
+        placed = loaded.withColumn("place", F.monotonically_increasing_id())
+        sizes = placed.groupBy(*block).agg(F.count("*").alias("n"), F.max("place").alias("last"))
+        lines_so_far = F.sum("n").over(Window.partitionBy(F.col("n") > 0).orderBy(*block))
+        # One row per input split: no more than Spark already holds to schedule the batch.
+        shifts = F.broadcast(sizes.select(*block, (lines_so_far - F.col("last")).alias("shift")))
+        first_id = batch % 2**31 * _LINES_PER_BATCH
+        return placed.join(shifts, block, "left").selectExpr(
+            f"{first_id}L + place + shift AS line_id", "arrived_at", "payload"
         )
-    )

@@ -17,17 +17,25 @@ from changeflow.storage.paths import SharedFolder
 class Replay:
     """Releases the rows of a table, unchanged, into a folder that ``log`` follows.
 
-    ``delivery`` gives each row's turn, from 0 to ``n_deliveries - 1``. Running a job after each
-    delivery takes it through as many stops and restarts as it would have met in production.
+    A new delivery begins at each of the ``cuts`` in ``position``, and is read as one batch. Running
+    a job after each delivery takes it through as many stops and restarts.
     """
 
-    def __init__(self, rows: DataFrame, path: str, delivery: Column, n_deliveries: int):
-        self.log = FolderLog(rows.sparkSession, path, rows.schema)
+    def __init__(
+        self,
+        rows: DataFrame,
+        path: str,
+        position: Column,
+        cuts: Sequence[int],
+        file_format: str = "parquet",
+    ):
+        self.log = FolderLog(rows.sparkSession, path, rows.schema, file_format, None)
         self._folder = SharedFolder(rows.sparkSession, path)
         self._held_back = self._folder.pending_name()
-        self._n_deliveries = n_deliveries
-        numbered = rows.withColumn("delivery", delivery)
-        numbered.write.partitionBy("delivery").parquet(self._folder.path(self._held_back))
+        self._n_deliveries = len(cuts) + 1
+        turn = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+        writer = rows.withColumn("delivery", turn).write.partitionBy("delivery")
+        writer.save(self._folder.path(self._held_back), file_format)
 
     @classmethod
     def in_order(
@@ -36,28 +44,19 @@ class Replay:
         path: str,
         order: str,
         n_deliveries: int = 2,
-        also_by: str | None = None,
+        file_format: str = "parquet",
     ) -> Replay:
-        """Deliveries of about equal size along an integer or timestamp column.
-
-        With ``also_by``, the log is cut only where that second column is in order too.
-        """
-        position = _as_number(rows, order)
+        """Deliveries of about equal size along an integer or timestamp column."""
+        is_time = isinstance(rows.schema[order].dataType, TimestampType)
+        position = F.unix_micros(order) if is_time else F.col(order)
         shares = [turn / n_deliveries for turn in range(1, n_deliveries)]
         cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-        if also_by and cuts:
-            second = _as_number(rows, also_by)
-            orderly = [
-                F.max(F.when(position < cut, second)) < F.min(F.when(position >= cut, second))
-                for cut in cuts
-            ]
-            cuts = [cut for cut, ok in zip(cuts, rows.agg(*orderly).first(), strict=True) if ok]
-        return cls(rows, path, _turn(position, cuts), len(cuts) + 1)
+        return cls(rows, path, position, cuts, file_format)
 
     @classmethod
-    def split_at(cls, rows: DataFrame, path: str, time: str, moment: datetime) -> Replay:
-        """Two deliveries: the rows from before ``moment``, then the rest."""
-        return cls(rows, path, _turn(F.unix_micros(time), [epoch_micros(moment)]), 2)
+    def split_at(cls, rows: DataFrame, path: str, time: str, *moments: datetime) -> Replay:
+        """One delivery up to each of the ``moments``, and then the rest."""
+        return cls(rows, path, F.unix_micros(time), [epoch_micros(moment) for moment in moments])
 
     def deliveries(self) -> Iterator[int]:
         """Release the next delivery at each step, and yield its number."""
@@ -66,12 +65,3 @@ class Replay:
             if self._folder.exists(held):
                 self._folder.publish(held, f"delivery-{turn}")
             yield turn
-
-
-def _as_number(rows: DataFrame, name: str) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampType)
-    return F.unix_micros(name) if is_time else F.col(name)
-
-
-def _turn(position: Column, cuts: Sequence[int]) -> Column:
-    return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))

@@ -21,6 +21,7 @@ class SharedFolder:
         self.root = str(root).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
@@ -46,6 +47,13 @@ class SharedFolder:
         """Rename a finished result into place, refusing to replace anything."""
         if self.exists(name) or not self._fs.rename(self._locate(pending), self._locate(name)):
             raise OSError(f"cannot publish {self.path(name)}; is another writer running?")
+        self._published.add(name)
+
+    def discard(self, name: str) -> None:
+        """Remove a result that this very object published. Anything else is left alone."""
+        if name in self._published:
+            self._published.remove(name)
+            self._fs.delete(self._locate(name), True)
 
     def write_json(self, name: str, value: Any) -> None:
         """Store a small value, such as a log position, under a name that is still free."""

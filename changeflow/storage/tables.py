@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -15,14 +15,16 @@ from changeflow.plans.lookup import restrict_to
 from changeflow.storage.paths import SharedFolder
 
 FOLD_EVERY = 16
+# A lookup reads whole Parquet pages, so keyed tables are written with small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _BATCH = "_batch"
 _DEFINITION = "_definition.json"
 
 
-def _write_once(folder: SharedFolder, name: str, rows: DataFrame) -> None:
+def _write_once(folder: SharedFolder, name: str, rows: DataFrame, **options: str) -> None:
     if not folder.exists(name):
         pending = folder.pending_name()
-        rows.write.parquet(folder.path(pending))
+        rows.write.options(**options).parquet(folder.path(pending))
         folder.publish(pending, name)
 
 
@@ -41,6 +43,10 @@ class BatchFolder:
         columns = self._schema.names if self._schema else ["*"]
         _write_once(self._folder, f"batch={batch}", rows.select(*columns))
 
+    def discard(self, batch: int) -> None:
+        """Remove a batch of a job's own state, if this object appended it."""
+        self._folder.discard(f"batch={batch}")
+
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self._folder.names())
 
@@ -98,7 +104,8 @@ class KeyedTable:
 
     Every 16 batches are folded into one segment, every 16 of those into one, and so on, so the
     number of segments read grows with the logarithm of the number of batches. Batch 0 is the
-    initial load, usually far larger than the rest, and is never rewritten.
+    initial load, usually far larger than the rest, and is never rewritten. Files are sorted by key,
+    so a lookup skips the pages that hold none of its keys.
     """
 
     def __init__(
@@ -140,7 +147,7 @@ class KeyedTable:
         if self._order:
             rows = latest_per_key(rows, self.keys, self._order)
         stamped = rows.selectExpr("*", f"{batch}L AS {_BATCH}")
-        self._write(_Segment(batch, batch), stamped)
+        self._write(_Segment(batch, batch), stamped if batch else self._in_bulk(stamped))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch upserted."""
@@ -170,9 +177,13 @@ class KeyedTable:
         recent = self._scan(segments).where(F.col(self._order[0]) >= lowest)
         return self._merge(recent, segments).drop(_BATCH)
 
-    def keys_ever_with(self, values: DataFrame) -> DataFrame:
-        """A superset of the keys whose current row has one of these non-key ``values``."""
-        return self._matching(values, self._live_segments()).select(*self.keys)
+    def keys_ever(self, wanted: DataFrame, condition: Column, before: int) -> DataFrame:
+        """Of the keys in ``wanted``, those whose row meets ``condition`` or once did.
+
+        Unlike a filter on ``lookup``, this one reaches the files and needs no merge.
+        """
+        rows = self._matching(wanted, self._live_segments(before))
+        return rows.where(condition).select(*self.keys)
 
     def superseded(self) -> list[str]:
         """Folders whose rows were folded into a larger segment; a retention job may expire them."""
@@ -189,7 +200,8 @@ class KeyedTable:
         return [segment for segment in self._segments if before is None or segment.last < before]
 
     def _write(self, segment: _Segment, rows: DataFrame) -> None:
-        _write_once(self._folder, segment.name, rows)
+        in_order = rows.sortWithinPartitions(*self.keys)
+        _write_once(self._folder, segment.name, in_order, **_SMALL_PAGES)
         self._segments = _uncovered([*self._live_segments(), segment])
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
@@ -212,7 +224,30 @@ class KeyedTable:
         for block, members in groupby(later, lambda segment: segment.widest_block_before(batch)):
             parts = list(members)
             if len(parts) > 1:
-                self._write(block, self._merge(self._scan(parts), parts))
+                self._write(block, self._in_bulk(self._merge(self._scan(parts), parts)))
+                self._retire(parts)
+
+    def _in_bulk(self, rows: DataFrame) -> DataFrame:
+        """How to lay out a large segment: the initial load, or a fold."""
+        return rows
+
+    def _retire(self, folded: Sequence[_Segment]) -> None:
+        """Others may still be reading an output's folded segments, so they stay."""
+
+
+class StateTable(KeyedTable):
+    """A keyed table that only its own job reads, a few keys at a time.
+
+    Large segments are partitioned by key range, so a key lies in one file of each. Segments that
+    this run wrote are removed once they have been folded.
+    """
+
+    def _in_bulk(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys)
+
+    def _retire(self, folded: Sequence[_Segment]) -> None:
+        for segment in folded:
+            self._folder.discard(segment.name)
 
 
 class RunningTotals(KeyedTable):

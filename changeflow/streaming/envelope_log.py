@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.operators.startup import end_of_log
 from changeflow.plans.frames import cached
 from changeflow.sources.envelope_lines import (
+    POSITION,
     POSITION_SCHEMA,
     first_per_position,
     parse_lines,
@@ -18,22 +20,38 @@ from changeflow.sources.logs import Log
 from changeflow.streaming.ledger import Ledger
 from changeflow.streaming.runner import BatchHandler, JobOptions, Stream, run_streams
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-def follow_envelopes(
-    lines: Log, narrow: Callable[[DataFrame], DataFrame], handle: BatchHandler, options: JobOptions
-) -> None:
+
+def envelope_stream(
+    lines: Log, narrow: Narrowing, handle: BatchHandler, options: JobOptions
+) -> Stream:
     """Quarantine the lines that are not changes, and hand over the first line of each position.
 
     ``narrow`` reduces the parsed lines to what the handler needs, keeping ``line_id`` and the
     position, before they are shuffled to drop resends.
     """
     quarantine = options.quarantine_folder(lines.spark)
-    ledger = Ledger(lines.spark, options.state_path("handled"), POSITION_SCHEMA)
-    handle_new = ledger.only_new(handle)
+    handle_new = _ledger(lines.spark, options).only_new(handle)
 
-    def handle_lines(parsed: DataFrame, batch: int) -> None:
-        with cached(parsed):
+    def handle_lines(arrived: DataFrame, batch: int) -> None:
+        with cached(parse_lines(arrived)) as parsed:
             quarantine.append(rejected_lines(parsed), batch)
             handle_new(first_per_position(narrow(valid_lines(parsed))), batch)
 
-    run_streams(options, Stream("lines", parse_lines(lines.stream()), handle_lines))
+    return Stream.of("lines", lines, handle_lines)
+
+
+def follow_envelopes(
+    lines: Log, narrow: Narrowing, handle: BatchHandler, options: JobOptions
+) -> None:
+    run_streams(options, envelope_stream(lines, narrow, handle, options))
+
+
+def last_handled_position(spark: SparkSession, options: JobOptions) -> list | None:
+    """The greatest position that the stream of this checkpoint has handed over, if any."""
+    return end_of_log(_ledger(spark, options).read(), POSITION)
+
+
+def _ledger(spark: SparkSession, options: JobOptions) -> Ledger:
+    return Ledger(spark, options.state_path("handled"), POSITION_SCHEMA)

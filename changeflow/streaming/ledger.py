@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changeflow.plans.frames import as_schema, cached
-from changeflow.storage.tables import KeyedTable
+from changeflow.plans.lookup import broadcast_if_small
+from changeflow.storage.tables import StateTable
 from changeflow.streaming.runner import BatchHandler, JobOptions
 
 
@@ -15,12 +16,15 @@ class Ledger:
 
     A resend may come at any time, so no watermark could ever expire them. They are kept in a table
     rather than in executor state. Put first the column that grows over time: a batch then reads
-    only the part of the ledger that lies within its own range.
+    only the parts of the ledger around its own identities, however late a straggler is.
     """
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType | str):
         schema = as_schema(identity)
-        self._seen = KeyedTable(spark, path, schema, schema.names)
+        self._seen = StateTable(spark, path, schema, schema.names)
+
+    def read(self) -> DataFrame:
+        return self._seen.read()
 
     def only_new(self, handle: BatchHandler) -> BatchHandler:
         """Wrap a handler so that it gets no row whose identity an earlier batch had.
@@ -34,8 +38,11 @@ class Ledger:
                 return
             identity = self._seen.keys
             with cached(rows):
-                repeats = self._seen.lookup(rows.select(*identity), before=batch)
-                with cached(rows.join(repeats, identity, "left_anti")) as new:
+                with cached(self._seen.lookup(rows.select(*identity), before=batch)) as repeats:
+                    new = rows
+                    # Counting fills the cache, whose size then decides about the broadcast.
+                    if repeats.count():
+                        new = rows.join(broadcast_if_small(repeats.select("*")), identity, "anti")
                     handle(new, batch)
                     self._seen.upsert(new, batch)
 

@@ -18,6 +18,7 @@ from changeflow.streaming.runner import BatchHandler, JobOptions, Stream, run_st
 
 # Each table list numbers its batches in a range of its own, so the numbers only ever rise.
 _BATCHES_PER_LIST = 2**32
+_BATCHES_PER_CATCH_UP = 2**24
 
 TableList = list[SnapshotPosition]
 
@@ -60,7 +61,7 @@ class _Capture:
         drop_copies: bool,
     ):
         spark = source.spark
-        self._source, self._wanted = source, wanted
+        self._source, self._wanted, self._options = source, wanted, options
         self._handle_snapshot = handle
         self._handle_log = each_seq_once(spark, options, handle) if drop_copies else handle
         self._quarantine = options.quarantine_folder(spark)
@@ -91,12 +92,13 @@ class _Capture:
         if earlier:
             loads.append(partial(self._catch_up, sorted(set(listed) - set(earlier[-1]))))
         followed = [table for table in listed if table.full_name in self._wanted]
-        return Stream(
+        return Stream.of(
             "log",
-            self._source.log.stream(),
+            self._source.log,
             partial(self._follow, followed),
-            loads,
+            loads=loads,
             first_batch=len(earlier) * _BATCHES_PER_LIST,
+            numbers_per_load=_BATCHES_PER_CATCH_UP if earlier else 1,
         )
 
     def _snapshot(self, tables: TableList, batch: int) -> None:
@@ -105,7 +107,10 @@ class _Capture:
         self._handle_snapshot(snapshot_changes(rows, positions), batch)
 
     def _catch_up(self, tables: TableList, batch: int) -> None:
-        self._hand_over(tables, self._source.log.read(), batch)
+        """Go through the log so far as a stream of its own, so that batches keep their bound."""
+        handle = partial(self._hand_over, tables)
+        stream = Stream.of(f"catch-up-{batch}", self._source.log, handle, first_batch=batch)
+        run_streams(replace(self._options, drain=True, max_restarts=0), stream)
 
     def _follow(self, tables: TableList, records: DataFrame, batch: int) -> None:
         self._quarantine.append(unsound_records(records), batch)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sinks.console import console_sink
+from changeflow.sources.logs import Log
 from changeflow.storage.paths import SharedFolder
 from changeflow.storage.tables import BatchFolder
 
@@ -34,14 +35,13 @@ class JobOptions:
     and the next run carries on from it. A batch starts every ``interval``, or at the job's own
     default pace; with ``drain`` the job instead handles what is there and returns. Records that
     the job cannot use go to ``quarantine``, by default a folder in the checkpoint. ``console``
-    also prints the output, up to ``console_rows`` rows of each batch.
+    also prints every row of the output as a line of JSON.
     """
 
     checkpoint: str
     interval: str | None = None
     drain: bool = False
     console: bool = False
-    console_rows: int = 1_000
     quarantine: str | None = None
     max_restarts: int = 2
     restart_delay_seconds: float = 5.0
@@ -49,13 +49,18 @@ class JobOptions:
     def state_path(self, name: str) -> str:
         return f"{self.checkpoint}/{name}"
 
-    def quarantine_folder(self, spark: SparkSession) -> BatchFolder:
-        return BatchFolder(spark, self.quarantine or self.state_path("quarantine"))
+    def quarantine_path(self, kind: str = "") -> str:
+        """Rows of another ``kind``, such as late changes, go to ``<quarantine>-<kind>``."""
+        path = (self.quarantine or self.state_path("quarantine")).rstrip("/")
+        return f"{path}-{kind}" if kind else path
+
+    def quarantine_folder(self, spark: SparkSession, kind: str = "") -> BatchFolder:
+        return BatchFolder(spark, self.quarantine_path(kind))
 
     def echo(self, rows_of: Callable[[int], DataFrame], batch: int) -> None:
         """Print the rows of a batch if the console is on; otherwise they are not even looked up."""
         if self.console:
-            console_sink(rows_of(batch), batch, self.console_rows)
+            console_sink(rows_of(batch))
 
     def remembered(self, spark: SparkSession, name: str, compute: Callable[[], Any]) -> Any:
         """A small value that the first run computes and every later run reads back."""
@@ -69,8 +74,8 @@ class JobOptions:
 class Stream:
     """A streaming DataFrame and what to do with each of its batches.
 
-    Batches are numbered upwards from ``first_batch``. The first numbers go to the ``loads``:
-    steps such as a snapshot, which each run once, with their number, before the stream starts.
+    Batches are numbered upwards from ``first_batch``. The first numbers go to the ``loads``,
+    ``numbers_per_load`` to each: steps such as a snapshot, run once before the stream starts.
     """
 
     name: str
@@ -79,6 +84,16 @@ class Stream:
     loads: Sequence[Callable[[int], None]] = ()
     output_mode: str = "append"
     first_batch: int = 0
+    numbers_per_load: int = 1
+
+    @classmethod
+    def of(cls, name: str, log: Log, handle: BatchHandler, **settings: Any) -> Stream:
+        """A stream that hands over the records of each batch of a log."""
+
+        def handle_records(loaded: DataFrame, batch: int) -> None:
+            handle(log.records(loaded, batch), batch)
+
+        return cls(name, log.load(log.spark.readStream), handle_records, **settings)
 
 
 def run_streams(options: JobOptions, *streams: Stream) -> None:
@@ -113,12 +128,13 @@ def _run_once(streams: Sequence[Stream], options: JobOptions) -> None:
 
 def _run_loads(stream: Stream, options: JobOptions) -> None:
     spark = stream.rows.sparkSession
-    for batch, load in enumerate(stream.loads, stream.first_batch):
+    for number, load in enumerate(stream.loads):
+        batch = stream.first_batch + number * stream.numbers_per_load
         options.remembered(spark, f"{stream.name}-loaded-{batch}", partial(load, batch))
 
 
 def _start(stream: Stream, options: JobOptions) -> StreamingQuery:
-    first_batch = stream.first_batch + len(stream.loads)
+    first_batch = stream.first_batch + len(stream.loads) * stream.numbers_per_load
     writer = (
         stream.rows.writeStream.outputMode(stream.output_mode)
         .option("checkpointLocation", options.state_path(f"streams/{stream.name}"))

@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from changeflow.session import build_session
+from changeflow.sinks import console
 from changeflow.sources.dataset import SCHEMAS
 from changeflow.storage.workspace import Workspace
 from changeflow.streaming.runner import JobOptions
@@ -35,6 +36,19 @@ def options(tmp_path):
     return JobOptions(str(tmp_path / "checkpoint"), drain=True, restart_delay_seconds=0)
 
 
+@pytest.fixture
+def printed(tmp_path, monkeypatch):
+    """Sends the executors' console to a file, and returns a function that reads its lines."""
+    path = tmp_path / "console.txt"
+
+    def write(text):
+        with path.open("ab", buffering=0) as file:
+            file.write(text.encode())
+
+    monkeypatch.setattr(console, "write_out", write)
+    return lambda: path.read_text("utf-8").splitlines()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -156,6 +156,8 @@ class Inbox:
     def deliver(self, *rows):
         name = f"{len(list(self._folder.iterdir()))}.parquet"
         pq.write_table(_arrow_table(self.log.schema, rows), self._folder / f"_{name}")
+        # Streams order files by their time in milliseconds, so no two may share one.
+        time.sleep(0.01)
         (self._folder / f"_{name}").rename(self._folder / name)
 
 
@@ -210,3 +212,17 @@ def wait_until(condition, seconds=180):
     while not condition():
         assert time.monotonic() < deadline, "timed out"
         time.sleep(0.2)
+
+
+def rows_read(spark, action):
+    """How many rows the tasks of ``action`` read from files, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    action()
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    return sum(stage.inputRecords() for stage in stages)

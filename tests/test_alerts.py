@@ -1,24 +1,36 @@
-import io
+import http.client
 import json
 import random
 import urllib.error
-import urllib.request
-from contextlib import nullcontext
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.jobs.alert import (
+    Route,
     alert_digest,
     alert_on_changes,
     alert_with_cooldown,
     deliver_backlog,
+    route_alerts,
 )
+from changeflow.jobs.overdue import Deadline, OverdueAlerts
 from changeflow.operators.alerts import alert_payload
 from changeflow.operators.cooldown import throttle
 from changeflow.sinks.stand_ins import fail_by_row_id
-from changeflow.sinks.webhook import Webhook, http_post, post_messages
-from tests.helpers import Inbox, as_dicts, assert_rows, at, crash_after_each_write, frame, line
+from changeflow.sinks.webhook import HttpTransport, Webhook, post_messages
+from tests.helpers import (
+    Inbox,
+    as_dicts,
+    assert_rows,
+    at,
+    crash_after_each_write,
+    frame,
+    line,
+    rows_read,
+)
 
 # The address and its key are made up for these tests.
 URL = "https://chat.invalid/send?key=made-up"
@@ -34,16 +46,38 @@ def test_any_text_makes_a_valid_one_line_message(spark):
         assert "\n" not in row["body"]
 
 
-def test_a_post_is_json_with_a_timeout_and_returns_any_status(monkeypatch):
-    def answer(request, timeout):
-        assert (request.full_url, request.method, timeout) == (URL, "POST", 2.5)
-        assert request.get_header("Content-type") == "application/json; charset=utf-8"
-        if request.data == b"refuse":
-            raise urllib.error.HTTPError(URL, 429, "slow down", {}, io.BytesIO())
-        return nullcontext(SimpleNamespace(status=204))
+def test_posts_are_json_and_share_a_connection_until_it_is_closed(monkeypatch):
+    connections = []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            assert (host, timeout) == ("chat.invalid", 2.5)
+            self.bodies = []
+            connections.append(self)
+
+        def request(self, method, target, body, headers):
+            assert (method, target) == ("POST", "/send?key=made-up")
+            assert headers["Content-Type"] == "application/json; charset=utf-8"
+            if len(self.bodies) == 2:
+                raise http.client.RemoteDisconnected
+            self.bodies.append(body)
+
+        def getresponse(self):
+            return SimpleNamespace(status=int(self.bodies[-1]), read=bytes)
+
+        def close(self):
+            pass
 
-    monkeypatch.setattr(urllib.request, "urlopen", answer)
-    assert [http_post(URL, body, 2.5) for body in (b"{}", b"refuse")] == [204, 429]
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    post = HttpTransport()
+    assert [post(URL, body, 2.5) for body in (b"204", b"429", b"200")] == [204, 429, 200]
+    assert [connection.bodies for connection in connections] == [[b"204", b"429"], [b"200"]]
+
+
+def test_posts_are_spread_over_tasks_by_their_number(spark):
+    messages = spark.range(100, numPartitions=1).selectExpr("string(id) AS body")
+    posted = post_messages(messages, Webhook(URL, transport=lambda *_: 200, posts_per_task=20))
+    assert_rows(posted.groupBy(F.spark_partition_id()).count().select("count"), [(20,)] * 5)
 
 
 @pytest.mark.parametrize("concurrency", [1, 4])
@@ -161,7 +195,8 @@ def test_a_cooldown_lasts_across_restarts(spark, tmp_path, options):
     for minutes in ([0, 4], [9, 10, 19], [3, 20]):
         inbox.deliver(*[line(n, n, after={"id": 7}, arrived=at(n)) for n in minutes])
         outbox = alert_with_cooldown(inbox.log, "shop.users", str(tmp_path / "out"), options)
-    assert_rows(outbox.read().select("line_id", "n_held"), [(0, 0), (10, 2), (20, 2)])
+    assert_rows(outbox.read().select("line_id", "n_held"), [(0, 0), (10, 2), (20, 1)])
+    assert_rows(options.quarantine_folder(spark, "late").read().select("line_id"), [(3,)])
     assert json.loads(outbox.read().first().body)["text"]["content"] == '{"id":7}'
 
 
@@ -182,3 +217,74 @@ def test_a_digest_counts_a_row_once_across_batches_and_crashes(
     (row,) = as_dicts(outbox.read())
     assert row["content"] == "[2024-01-01 08:00:00-2024-01-01 08:10:00] shop.users changes=4 rows=2"
     assert json.loads(row["body"])["text"]["content"] == row["content"]
+
+
+@pytest.mark.parametrize(
+    ("batches", "sent", "late"),
+    [
+        ([[(1, 5), (2, 0), (3, 12)]], [(2, 0), (3, 1)], []),
+        ([[(1, 5)], [(2, 0), (3, 12)]], [(1, 0)], [(2, "after_later_alert")]),
+        ([[(1, 0), (2, 8)], [(3, 4), (4, 12)]], [(1, 0), (4, 2)], []),
+    ],
+)
+def test_a_late_candidate_counts_as_in_one_batch_or_is_set_aside(
+    spark, tmp_path, options, batches, sent, late
+):
+    inbox = Inbox(spark, tmp_path, "envelope_lines")
+    for batch in batches:
+        inbox.deliver(*[line(n, n, after={"id": 7}, arrived=at(minute)) for n, minute in batch])
+        outbox = alert_with_cooldown(inbox.log, "shop.users", str(tmp_path / "out"), options)
+    assert_rows(outbox.read().select("line_id", "n_held"), sent)
+    assert_rows(options.quarantine_folder(spark, "late").read().select("line_id", "reason"), late)
+
+
+def test_a_first_start_reads_the_history_once(spark, tmp_path, options):
+    inbox, webhook = Inbox(spark, tmp_path, "envelope_lines"), Webhook(URL)
+    inbox.deliver(*[line(n, n, after={"id": n}) for n in range(5_000)])
+
+    def start():
+        alert_on_changes(inbox.log, "shop.users", webhook, str(tmp_path / "out"), options)
+
+    assert 5_000 <= rows_read(spark, start) < 5_100
+
+
+def test_an_added_route_starts_at_the_end_while_the_first_carries_on(
+    spark, tmp_path, options, monkeypatch
+):
+    options = crash_after_each_write(monkeypatch, options)
+    inbox = Inbox(spark, tmp_path, "envelope_lines")
+    users = Route("users", [".*[.]users"], Webhook(URL, transport=lambda *_: 500), ["a"])
+    shop = Route("shop", ["shop[.].*"], Webhook(URL, transport=lambda *_: 200), [])
+    for turn, routes in enumerate([[users], [users, shop], [users, shop]]):
+        tables = enumerate(["shop.users", "shop.users_old", "audit.users"], 10 * turn)
+        inbox.deliver(*[line(n, n, after={}, table=table) for n, table in tables])
+        deliveries = route_alerts(inbox.log, routes, str(tmp_path / "out"), options)
+    assert_rows(
+        deliveries.read().select("route", "line_id", "status"),
+        [("users", n, 500) for n in (10, 12, 20, 22)] + [("shop", n, 200) for n in (20, 21)],
+    )
+
+
+def test_a_wait_falls_due_without_a_change_and_its_end_is_recorded(
+    spark, tmp_path, options, monkeypatch
+):
+    def status(number, row_id, value, minute, pos=None):
+        return line(number, pos or number, after={"id": row_id, "s": value}, arrived=at(minute))
+
+    options = crash_after_each_write(monkeypatch, options)
+    inbox = Inbox(spark, tmp_path, "envelope_lines")
+    deadline = Deadline("shop.users", "s", "new", timedelta(minutes=10))
+    deliveries = [
+        [status(10, 1, "new", 0), status(11, 2, "new", 1), status(12, 3, "new", 2)],
+        [status(13, 1, "new", 5), status(14, 2, None, 6), status(15, 3, "paid", 7, pos=1)]
+        + [(16, at(12), "only moves the clock")],
+        [status(17, 1, "paid", 3), status(18, 1, "paid", 13), status(19, 2, "new", 14)],
+    ]
+    for delivery in deliveries:
+        inbox.deliver(*delivery)
+        job = OverdueAlerts(inbox.log, deadline, str(tmp_path / "out"), options)
+        job.run()
+    assert_rows(job.overdue(), [(at(10), 10, 1, at(13)), (at(12), 12, 3, None)])
+    assert_rows(job.outbox.read().select("batch", "row_id"), [(1, 1), (1, 3)])
+    set_aside = options.quarantine_folder(spark, "late").read()
+    assert_rows(set_aside.select("line_id", "reason"), [(15, "stale"), (17, "out_of_order")])

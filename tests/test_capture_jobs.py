@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from changeflow.functions.temporal_text import TemporalFormat
 from changeflow.jobs.archive import archive_records, read_archive
 from changeflow.jobs.capture import capture_to_folder, capture_to_topic, capture_window_counts
+from changeflow.jobs.database_capture import CapturedTables, capture_databases
 from changeflow.jobs.relay import relay_lines, relay_records
+from changeflow.operators.filters import Subscription
 from changeflow.sinks.topics import FolderTopic
-from changeflow.sources.catalog import snapshot_positions
+from changeflow.sources.catalog import TableKeys, snapshot_positions
 from changeflow.sources.databases import CaptureSource
-from changeflow.sources.replay import Replay
 from changeflow.streaming import runner
 from changeflow.streaming.runner import JobOptions, Stream, run_streams
 from tests.helpers import (
@@ -101,7 +102,7 @@ def test_a_table_that_is_listed_again_catches_up_without_a_snapshot(
 
 
 def test_a_topic_gets_unkeyed_envelopes_and_the_console_sees_them(
-    spark, inbox, source, tmp_path, options, capsys
+    spark, inbox, source, tmp_path, options, printed
 ):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     inbox.deliver(record(11, op="INSERT", after={"opens": 1_500_000}, ts=5))
@@ -116,7 +117,7 @@ def test_a_topic_gets_unkeyed_envelopes_and_the_console_sees_them(
         "op": "c",
         "ts": 5,
     }
-    assert message.msg_value in capsys.readouterr().out
+    assert message.msg_value in printed()
 
 
 def test_a_strict_capture_fails_on_a_time_outside_one_day(inbox, source, tmp_path, options):
@@ -201,8 +202,44 @@ def test_archive_loads_may_overlap_and_repeat(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("second_order", "sizes"), [("id", [4, 10]), ("-id", [10])])
-def test_a_replay_is_cut_only_where_both_orders_agree(spark, tmp_path, second_order, sizes):
-    rows = spark.range(10).selectExpr("id", f"{second_order} AS other")
-    replay = Replay.in_order(rows, str(tmp_path), "id", also_by="other")
-    assert [replay.log.read().count() for _ in replay.deliveries()] == sizes
+def test_a_catch_up_keeps_to_the_batch_bound(inbox, source, tmp_path, options):
+    for seq in (31, 32, 33):
+        inbox.deliver(record(seq, table=CARTS))
+    capture_to_folder(source, [ITEMS], str(tmp_path / "out"), options)
+    file_by_file = replace(source, log=replace(inbox.log, max_batch_bytes=1))
+    output = capture_to_folder(file_by_file, [ITEMS, CARTS], str(tmp_path / "out"), options)
+    assert_rows(output.read().where("seq > 30").groupBy("batch").count().drop("batch"), [(1,)] * 3)
+
+
+def test_whole_databases_are_captured_whatever_their_keys(
+    spark, tmp_path, options, monkeypatch, printed
+):
+    options = replace(crash_after_each_write(monkeypatch, options), console=True)
+    types = dict(d="date", t="TIME", ms="DATETIME", us="DATETIME(6)", z="TIMESTAMP", odd="TIMESTAMP")
+    keys = TableKeys({"shop.users": ["mail"], "shop.lines": ["order", "no"]}, default=[])
+    tables = CapturedTables(Subscription(["shop"]), keys, {"shop[.]notes": types})
+    sent = dict(d=1, t=1500, ms=1500, us=1500, z="1970-01-01T01:00:00.50+01:00", odd="1970-01-01")
+    first = [line(1, 1, after={"mail": "a@b"}), line(2, 2, "d", before={"no": 1.5}, table="shop.lines")]
+    second = [
+        line(3, 1, after={"mail": "resend"}),
+        line(4, 3, after={"mail": "a@b"}, file=""),
+        line(5, 4, after=sent, table="shop.notes"),
+        line(6, 5, after={}, table="other.users"),
+    ]
+    lines, topic = Inbox(spark, tmp_path, "envelope_lines"), FolderTopic(spark, f"{tmp_path}/topic")
+    for delivery in (first, second):
+        lines.deliver(*delivery)
+        output = capture_databases(lines.log, tables, topic, str(tmp_path / "out"), options)
+    assert_rows(
+        output.read().select("line_id", "row_key"),
+        [(1, ["a@b"]), (2, [None, "1.5"]), (4, ["a@b"]), (5, [])],
+    )
+    assert_rows(topic.read().select("msg_value"), [(text,) for text in printed()])
+    assert json.loads(topic.read().where("seq = 5").first().msg_value)["after"] == {
+        "d": "1970-01-02",
+        "t": "00:00:00.0015",
+        "ms": "1970-01-01 00:00:01.5",
+        "us": "1970-01-01 00:00:00.0015",
+        "z": "1970-01-01 08:00:00.5",
+        "odd": "1970-01-01",
+    }

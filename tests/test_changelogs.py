@@ -90,12 +90,15 @@ def test_a_target_that_could_lose_data_is_refused(spark, target):
         insert_select(frame(spark, "id BIGINT, fee DECIMAL(6,2)", []), target)
 
 
-@pytest.mark.parametrize(
-    ("schema", "keys"), [("id INT", []), ("id INT", ["no"]), ("id INT, Seq INT", ["id"])]
-)
-def test_a_schema_needs_a_key_and_free_names(spark, schema, keys):
-    with pytest.raises(ValueError, match="key|reserved"):
-        KeyedSchema(schema, keys)
+@pytest.mark.parametrize("keys", [[], ["no"]])
+def test_a_schema_needs_a_key_among_its_columns(spark, keys):
+    with pytest.raises(ValueError, match="key"):
+        KeyedSchema("id INT", keys)
+
+
+def test_names_of_change_metadata_are_set_apart_within_frames(spark):
+    table = KeyedSchema("Seq INT, seq_ INT, `unit price` INT", ["Seq"])
+    assert (table.schema.names, table.keys) == (["Seq_", "seq__", "unit_price"], ["Seq_"])
 
 
 def test_every_column_type_survives_a_topic(spark):

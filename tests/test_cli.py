@@ -1,6 +1,10 @@
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changeflow.cli import main
 from changeflow.operators.mirror import existing
@@ -59,7 +63,7 @@ def test_mirror(spark, tmp_path, records):
     assert_rows(mirror.select("table_name", "last_seq"), [("carts", 0), ("items", 1)])
 
 
-def test_replicate(spark, tmp_path, capsys):
+def test_replicate(spark, tmp_path, printed):
     frame(spark, "members", [(1, "old")]).write.parquet(str(tmp_path / "members"))
     inbox = Inbox(spark, tmp_path, "member_changes")
     inbox.deliver(member_change(6, "u", (1, None), (1, "new")))
@@ -69,7 +73,7 @@ def test_replicate(spark, tmp_path, capsys):
     run(tmp_path, "replicate", inbox.log.path, *source, *target, *mode)
     result = spark.read.parquet(str(tmp_path / "out")).select("row_kind", "k", "v")
     assert_rows(result, [("+I", 1, "old"), ("-U", 1, "old"), ("+U", 1, "new")])
-    assert "+U" in capsys.readouterr().out
+    assert sorted(json.loads(text)["row_kind"] for text in printed()) == ["+I", "+U", "-U"]
 
 
 def test_alert_follows_text_files(spark, tmp_path):
@@ -91,3 +95,93 @@ def test_alert_needs_its_address_from_the_environment(spark, tmp_path, monkeypat
 def test_query(spark, data_dir, capsys):
     main(["query", "table_change_totals", data_dir])
     assert "n_messages" in capsys.readouterr().out
+
+
+@pytest.fixture
+def text_log(spark, tmp_path):
+    """A folder for text files, which tasks read in blocks of a few lines."""
+    (tmp_path / "log").mkdir()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    yield tmp_path / "log"
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def write_twice_with_bad_lines(folder):
+    """Sixty changes and then a resend of each, followed by two lines that are broken on purpose."""
+    changes = [line(0, n, after={"id": n, "v": v})[2] for v in ("first", "resend") for n in range(60)]
+    bad = [line(0, 1, "x", file="")[2], line(0, 2, after={"id": 99}, file="")[2]]
+    (folder / "changes.txt").write_text("\n".join(changes + bad))
+
+
+def test_alerts_take_the_first_line_of_a_position_in_a_split_file(spark, tmp_path, text_log):
+    settings = ["--tables", "shop[.].*", "--dry-run", "--concurrency", 2]
+    (text_log / "history.txt").write_text(line(0, 0, after={}, file="log.0")[2])
+    run(tmp_path, "alert", text_log, *settings)
+    write_twice_with_bad_lines(text_log)
+    run(tmp_path, "alert", text_log, *settings)
+    posted = spark.read.parquet(str(tmp_path / "out")).orderBy("line_id").collect()
+    assert [row.line_id - posted[0].line_id for row in posted] == [row.log_pos for row in posted]
+    assert len(posted) == 60 and all("first" in row.body for row in posted)
+
+
+def test_a_capture_of_envelopes_goes_on_after_bad_lines(spark, tmp_path, records, text_log):
+    write_twice_with_bad_lines(text_log)
+    catalog(spark, {"shop.users": 0}).write.parquet(f"{tmp_path}/source_tables.parquet", "append")
+    run(tmp_path, "capture", text_log, "--source", tmp_path, "--tables", ".*users", "--envelopes")
+    written = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(written) == 60 and all("first" in row.envelope for row in written)
+    quarantined = spark.read.parquet(f"{tmp_path}/checkpoint/quarantine")
+    assert_rows(quarantined.select("topic"), [("bad_op",), ("bad_position",)])
+
+
+def test_a_replication_of_envelopes_goes_on_after_bad_lines(spark, tmp_path, text_log):
+    write_twice_with_bad_lines(text_log)
+    frame(spark, "id INT, v STRING", [(-1, "first")]).write.parquet(str(tmp_path / "users"))
+    source = ["--snapshot", tmp_path / "users", 0, "--source-schema", "id INT, v STRING"]
+    target = ["--target-schema", "seq INT, op STRING", "--key", "seq", "--topic", tmp_path / "topic"]
+    run(tmp_path, "replicate", text_log, *source, *target, "--table", "shop.users", "--envelopes")
+    copy = KeyedTable.open(spark, str(tmp_path / "out")).read()
+    assert_rows(copy.select("seq_", "op_"), [(n, "first") for n in range(-1, 60)])
+    quarantined = spark.read.parquet(f"{tmp_path}/checkpoint/quarantine-log")
+    assert_rows(quarantined.select("reason"), [("bad_op",), ("bad_position",)])
+
+
+def test_kafka_settings_reach_the_writer(tmp_path, text_log, monkeypatch):
+    seen = {}
+    options = DataFrameWriter.options
+    monkeypatch.setattr(DataFrameWriter, "options", lambda w, **o: seen.update(o) or options(w, **o))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: None)
+    (text_log / "one.txt").write_text(line(0, 1, after={})[2])
+    (tmp_path / "client.properties").write_text("# Security\nsecurity.protocol = SSL\n")
+    kafka = ["--kafka", "acks=all", "--kafka-config", tmp_path / "client.properties"]
+    run(tmp_path, "capture-databases", text_log, "--topic", "kafka://b.invalid:1/flat", *kafka)
+    expected = {"acks": "all", "security.protocol": "SSL", "max.request.size": "10485760"}
+    assert {name: seen[f"kafka.{name}"] for name in expected} == expected
+    assert (seen["topic"], seen["kafka.bootstrap.servers"]) == ("flat", "b.invalid:1")
+
+
+def test_split_overdue_and_erase(spark, tmp_path, text_log):
+    flat = json.dumps({"database": "a", "table": "b", "op": "c", "after": {"id": 1, "x": 2}})
+    (text_log / "one.txt").write_text(f"{flat}\n{line(0, 1, 'd', before={'id': 1, 'x': 2})[2]}")
+    (tmp_path / "rules.toml").write_text('[facts]\ntables = ["a.b"]\ncolumns = ["x"]')
+    run(tmp_path, "split", text_log, "--rules", tmp_path / "rules.toml")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/facts").select("row_id", "x"), [(1, "2")])
+    run(tmp_path / "due", "overdue", text_log, "--table", "shop.users", "--state", "x=2", "--wait", 1)
+    assert_rows(spark.read.parquet(f"{tmp_path}/due/out/outbox"), [])
+    folders = [f"--{name}={tmp_path}/erased-{name}" for name in ("output", "quarantine")]
+    main(["erase", f"--log={text_log}", "--table=shop.users", *folders])
+    (erased,) = spark.read.parquet(f"{tmp_path}/erased-output").collect()
+    assert json.loads(erased.payload)["before"] == {"id": 1}
+
+
+def test_the_console_prints_every_envelope_of_a_large_batch_as_one_json_line(tmp_path, text_log):
+    for part in range(4):
+        lines = [line(0, n, after={"id": n, "note": "é" * n})[2] for n in range(part, 3_000, 4)]
+        (text_log / f"{part}.txt").write_text("\n".join(lines))
+    folders = [f"--{name}={tmp_path / name}" for name in ("log", "checkpoint", "topic", "output")]
+    command = [sys.executable, "-m", "changeflow", "capture-databases", "--drain", "--console"]
+    done = subprocess.run(
+        [*command, *folders], cwd=Path(__file__).parents[1], capture_output=True, timeout=300
+    )
+    printed = [json.loads(text) for text in done.stderr.splitlines() if b'"database"' in text]
+    assert sorted(envelope["after"]["id"] for envelope in printed) == [*range(3_000)]

@@ -26,6 +26,7 @@ def test_only_one_complete_object_is_readable(spark):
         "{}{}",
         "{},{}",
         "{}]",
+        '{},"changeflow: end of text"',
     ]
     rows = parsed(spark, readable + unreadable).select("text", F.isnotnull("object"))
     assert_rows(rows, [(text, text in readable) for text in readable + unreadable])

@@ -4,18 +4,32 @@ import json
 import uuid
 from contextlib import closing
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from changeflow.cli import main
 from changeflow.jobs.replicate import replicate_to_table
+from changeflow.operators.envelopes import flat_envelope
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import users_schema
+from changeflow.sources.change_records import sound_changes
 from changeflow.sources.databases import KeyedSource
-from changeflow.sources.envelope_adapters import as_keyed_log
+from changeflow.sources.envelope_adapters import as_change_records, as_keyed_log
 from changeflow.sources.jdbc import JdbcTable
-from tests.helpers import Inbox, as_dicts, assert_rows, frame, line, member_change
+from changeflow.storage.tables import KeyedTable
+from tests.helpers import (
+    Inbox,
+    as_dicts,
+    assert_rows,
+    changes,
+    declared,
+    frame,
+    line,
+    member_change,
+    record,
+)
 
 
 @pytest.fixture
@@ -94,3 +108,44 @@ def test_envelopes_become_a_keyed_log_in_position_order(spark):
     log = as_keyed_log(frame(spark, "envelope_lines", lines), "shop.users", "id INT").orderBy("seq")
     changes = [(row.op, row.before_id, row.after_id) for row in log.collect()]
     assert changes == [("c", None, 1), ("u", 1, 3), ("d", 3, None)]
+
+
+def test_times_print_alike_from_a_snapshot_and_from_an_envelope(spark):
+    columns = declared(spark, "shop.users", seen="TIMESTAMP", made="DATETIME")
+    sent = {"id": 1, "seen": "2024-10-27T03:33:20Z", "made": 1_730_000_000_000}
+    held = {"id": 1, "seen": 1_730_000_000_000_000, "made": 1_730_000_000_000_000}
+    adapted = as_change_records(frame(spark, "envelope_lines", [line(1, 1, after=sent)]), columns)
+    for rows in (sound_changes(adapted), changes(spark, record(1, after=held, table="shop.users"))):
+        shown = json.loads(flat_envelope(rows, columns).first().envelope)["after"]
+        assert shown == {"id": 1, "seen": "2024-10-27 11:33:20", "made": "2024-10-27 03:33:20"}
+
+
+def test_string_and_composite_keys_are_mirrored_with_every_decimal_digit(
+    spark, database, tmp_path, monkeypatch
+):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database)) as connection:
+        for statement in (
+            "CREATE TABLE shop.users (mail VARCHAR(20), fee DECIMAL(20, 10))",
+            "INSERT INTO shop.users VALUES ('a@x', 1), ('o''hara@x', 0.0123456789), ('Z', 2)",
+            "CREATE TABLE shop.lines (cart INT, item INT, n INT)",
+            "INSERT INTO shop.lines VALUES (1, 1, 5), (1, 2, 6)",
+        ):
+            connection.createStatement().execute(statement)
+    monkeypatch.setenv("CHANGEFLOW_JDBC_URL", database)
+    (tmp_path / "log").mkdir()
+    later = [
+        line(0, 1, "d", before={"MAIL": "a@x"}),
+        line(0, 2, "u", after={"CART": 1, "ITEM": 2, "N": 7}, table="shop.lines"),
+    ]
+    tables = ["--live", "shop.users", "shop.lines", "--key", "MAIL", "shop.lines=CART,ITEM"]
+    folders = [f"--{name}={tmp_path / name}" for name in ("log", "output", "checkpoint")]
+    for number, lines in enumerate([[], later]):
+        (tmp_path / "log" / f"{number}.txt").write_text("\n".join(text for *_, text in lines))
+        main(["mirror", "--typed", "--envelopes", "--drain", *tables, *folders])
+
+    def mirrored(table, *names):
+        stored = KeyedTable.open(spark, f"{tmp_path}/output/tables/shop.{table}")
+        return existing(stored.read()).select(*names)
+
+    assert_rows(mirrored("users", "MAIL", "FEE"), [("o'hara@x", Decimal("0.0123456789")), ("Z", 2)])
+    assert_rows(mirrored("lines", "ITEM", "N"), [(1, 5), (2, 7)])

@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide whether a query holds up on a large input."""
 
+import re
+
 import pytest
 
+from changeflow.operators.history import row_versions
 from changeflow.operators.startup import startup_latest
-from changeflow.queries import alerts, capture, monitoring, temporals, upserts
+from changeflow.queries import alerts, audits, capture, monitoring, temporals, upserts
 from changeflow.queries.inputs import Recording
 
 
@@ -66,3 +69,31 @@ def test_an_ordered_scan_shuffles_its_rows_once_and_by_slice(spark, data_dir):
 def test_the_top_rows_are_chosen_before_the_shuffle_by_table(spark, data_dir):
     plan = plan_of(monitoring.hot_rows(spark, data_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def formatted_plan(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def test_a_changelog_scans_decoded_rows_and_parses_nothing_again(spark, data_dir):
+    assert "parseJson" not in plan_of(upserts.upsert_changelog(spark, data_dir))
+
+
+def versions_of_rows(spark, data_dir):
+    return row_versions(Recording(spark, data_dir).changes())
+
+
+@pytest.mark.parametrize(
+    "query", [versions_of_rows, audits.lost_change_audit, capture.startup_initial]
+)
+def test_images_are_shuffled_once(spark, data_dir, query):
+    plan = formatted_plan(query(spark, data_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("_image" in columns for columns in shuffled) == 1
+
+
+def test_tables_and_positions_reach_the_scans_of_a_start_up(spark, data_dir):
+    plan = formatted_plan(capture.startup_initial(spark, data_dir))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    for expected in ("GreaterThan(seq,", "StringContains(topic,.plan.tasks)", "In(table_name,"):
+        assert expected in pushed

@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from changeflow.jobs.replicate import replicate, replicate_inserts
+from changeflow.jobs.replicate import replicate, replicate_envelopes, replicate_inserts
 from changeflow.jobs.topic_readers import changelog_reader, table_reader
+from changeflow.operators.changelog import KeyedSchema
 from changeflow.operators.mirror import existing
 from changeflow.queries.inputs import users_schema
 from changeflow.sinks.topics import FolderTopic, from_kafka_records, to_kafka_records
@@ -19,6 +20,7 @@ from tests.helpers import (
     assert_rows,
     crash_after_each_write,
     frame,
+    line,
     member_change,
     running,
     upsert,
@@ -134,6 +136,8 @@ def test_a_running_changelog_holds_values_and_ignores_old_records(
         reader.output.read().select("msg_offset", "row_kind", "user_name"),
         [(5, "+I", "held"), (6, "-U", "held"), (6, "+U", None), (7, "-D", None)],
     )
+    stale = options.quarantine_folder(spark, "stale").read().select("msg_offset", "reason")
+    assert_rows(stale, [(4, "after_newer_change"), (5, "repeated")])
 
 
 def test_kafka_records_leave_in_key_order_and_come_back_with_their_position(spark):
@@ -151,3 +155,41 @@ def test_kafka_records_leave_in_key_order_and_come_back_with_their_position(spar
     )
     records = [list(row.values())[:3] for row in as_dicts(from_kafka_records(received))]
     assert records == [[1, "a", json.dumps("é")], [77, "a", "{}"], [3, "a", None]]
+
+
+@pytest.mark.parametrize(("batches", "late"), [([[20, 15]], []), ([[20], [15]], [15])])
+def test_every_change_reaches_the_running_result_or_the_late_folder(
+    spark, inbox, source, topic, tmp_path, options, batches, late
+):
+    for batch in batches:
+        inbox.deliver(*[member_change(seq, "u", (1, None), (1, f"v{seq}")) for seq in batch])
+        result = replicate(source, users_schema(), topic, f"{tmp_path}/out", options, True)
+    emitted = result.read().where("row_kind = '+U'").select("seq")
+    assert_rows(emitted, [(seq,) for seq in (15, 20) if seq not in late])
+    assert_rows(
+        options.quarantine_folder(spark, "late").read().select("seq", "row.user_name", "reason"),
+        [(seq, f"v{seq}", "after_newer_change") for seq in late],
+    )
+
+
+def test_columns_named_like_metadata_replicate_under_a_composite_key(
+    spark, topic, tmp_path, options, monkeypatch
+):
+    options = crash_after_each_write(monkeypatch, options)
+    lines, source = Inbox(spark, tmp_path, "envelope_lines"), "id INT, state STRING, n INT"
+    target = KeyedSchema("seq BIGINT, op STRING, batch INT", ["seq", "op"])
+    new, paid = {"id": 1, "state": "new"}, {"id": 1, "state": "paid", "n": 5}
+    first = [line(1, 1, "u", new, paid, file="b"), line(2, 2, after={"id": 2}, file="b")]
+    late = [line(3, 9, after=new, file="a"), line(4, 10, after={**new, "state": "New"}, file="a")]
+    for delivery in (first, late):
+        lines.deliver(*delivery)
+        copy = replicate_envelopes(
+            lines.log, "shop.users", source, target, topic, str(tmp_path / "out"), options
+        )
+    assert_rows(existing(copy.read()).select(target.as_declared()), [(1, "paid", 5), (1, "New", None)])
+    assert_rows(
+        topic.read().where("seq = 0").select("msg_key", "msg_value"),
+        [('{"seq":1,"op":"new"}', None), ('{"seq":1,"op":"paid"}', '{"seq":1,"op":"paid","batch":5}')],
+    )
+    assert_rows(options.quarantine_folder(spark, "null-keys").read().select("line_id"), [(2,)])
+    assert_rows(options.quarantine_folder(spark, "late").read().select("log_pos"), [(9,)])

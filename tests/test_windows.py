@@ -1,6 +1,7 @@
 import json
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -74,18 +75,13 @@ def test_a_late_message_corrects_its_window_after_a_crash(spark, tmp_path, optio
     assert_rows(counts.read().select("window_start", "n"), [(at(0), 2), (at(10), 1), (at(5000), 1)])
 
 
-def test_a_lateness_limit_leaves_old_windows_as_they_were(spark, tmp_path, options):
-    inbox = Inbox(spark, tmp_path, "flat_messages")
-    for minutes in ([1, 5000], [2, 5001]):
-        inbox.deliver(*[message(at(0), at(minute)) for minute in minutes])
-        counts = count_by_message_time(
-            inbox.log,
-            str(tmp_path / "counts"),
-            options,
-            time_field="arrived_at",
-            max_lateness=timedelta(hours=1),
-        )
-    assert_rows(counts.read().select("window_start", "n"), [(at(0), 1), (at(5000), 2)])
+def test_lists_in_parts_lose_nothing_of_a_hot_key(spark):
+    rows = [(7, n, at(0)) for n in [*range(250), 3, 4]] + [(8, 1, at(0)), (7, 999, at(10))]
+    changes = frame(spark, "key INT, seq BIGINT, time TIMESTAMP", rows)
+    parts = windows.window_collect_in_parts(changes, "time", windows.TEN_MINUTES, ["key"], ["seq"], 100)
+    expected = [(at(0), 7, n, [*range(250)][100 * n : 100 * n + 100]) for n in range(3)]
+    expected += [(at(0), 8, 0, [1]), (at(10), 7, 0, [999])]
+    assert_rows(parts.select("window_start", "key", "part", "items.seq"), expected)
 
 
 def test_processing_time_is_the_real_clock(spark, tmp_path, options):
@@ -115,3 +111,26 @@ def test_a_window_is_published_once_and_then_forgotten(spark, tmp_path, options,
     assert_rows(late.read().select("arrived_at"), [(at(20),), (at(7),)])
     state = BatchFolder(spark, options.state_path("open")).read().where("batch = 2")
     assert_rows(state.select("window_start"), [(at(10),), (at(9000),)])
+
+
+def test_a_long_run_keeps_no_state_for_closed_windows(spark, tmp_path, options):
+    inbox = Inbox(spark, tmp_path, "flat_messages")
+    for n in range(50):
+        inbox.deliver(message(at(10 * n), at(10 * n)))
+    file_by_file = replace(inbox.log, max_batch_bytes=1)
+    published, _ = count_closed_windows(file_by_file, f"{tmp_path}/out", f"{tmp_path}/late", options)
+    assert len(published.batches()) == 50 and published.read().count() == 48
+    state = BatchFolder(spark, options.state_path("open"))
+    assert state.batches() == [48, 49]
+    assert_rows(state.read().select("window_start").distinct(), [(at(n),) for n in (470, 480, 490)])
+    assert len(list((tmp_path / "checkpoint" / "notes").glob("clock-*"))) == 2
+
+
+def test_past_windows_of_processing_time_leave_the_state(spark, tmp_path, options):
+    inbox, instant = Inbox(spark, tmp_path, "flat_messages"), timedelta(milliseconds=1)
+    for _ in range(4):
+        inbox.deliver(message(at(0), at(0)))
+    file_by_file, output = replace(inbox.log, max_batch_bytes=1), str(tmp_path / "counts")
+    counts = count_by_processing_time(file_by_file, output, options, instant, clock_slack=instant)
+    assert_rows(counts.read().select("n"), [(1,)] * 4)
+    assert spark.read.format("statestore").load(options.state_path("streams/counts")).count() == 1
