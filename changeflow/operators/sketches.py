@@ -68,9 +68,9 @@ def heavy_hitters(changes: DataFrame, share: float) -> DataFrame:
         F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch")
     )
     merged = f"approx_top_k_combine(sketch, {tracked})"
-    summary = parts.selectExpr(
-        "sum(n) AS n_total", f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS top"
-    )
+    top = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS top")
+    # Spark cannot combine no sketches at all. With a constant key, an empty log has no group.
+    summary = parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n_total"), top)
     return (
         summary.selectExpr("n_total", "inline(top)")
         .where(F.col("count") >= F.col("n_total") * (0.75 * share))
