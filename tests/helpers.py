@@ -214,15 +214,24 @@ def wait_until(condition, seconds=180):
         time.sleep(0.2)
 
 
-def rows_read(spark, action):
-    """How many rows the tasks of ``action`` read from files, by Spark's own task metrics."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_stage():
-        context.listenerBus().waitUntilEmpty()
-        return context.dagScheduler().nextStageId()
-
-    first = next_stage()
-    action()
-    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
-    return sum(stage.inputRecords() for stage in stages)
+def rows_read(spark, action, folder):
+    """How many rows the tasks of ``action`` read from files, by an event log kept in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder.mkdir()
+    settings = jvm.SparkConf(False).set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "action", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.listenerBus().addToEventLogQueue(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    lines = [line for log in folder.rglob("events_*") for line in log.read_bytes().splitlines()]
+    tasks = [json.loads(line) for line in lines if b'"Event":"SparkListenerTaskEnd"' in line]
+    metrics = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+    return sum(measured["Input Metrics"]["Records Read"] for measured in metrics)

@@ -245,7 +245,7 @@ def test_a_first_start_reads_the_history_once(spark, tmp_path, options):
     def start():
         alert_on_changes(inbox.log, "shop.users", webhook, str(tmp_path / "out"), options)
 
-    assert 5_000 <= rows_read(spark, start) < 5_100
+    assert 5_000 <= rows_read(spark, start, tmp_path / "events") < 5_100
 
 
 def test_an_added_route_starts_at_the_end_while_the_first_carries_on(

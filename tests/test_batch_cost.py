@@ -88,7 +88,7 @@ def test_ten_times_the_state_is_not_read_ten_times_over(spark, tmp_path, monkeyp
         inbox, change, run = job(spark, folder, size, JobOptions(f"{folder}/state", drain=True))
         run()
         inbox.deliver(*[change(n * size // 10 + n) for n in range(10)])
-        return rows_read(spark, run)
+        return rows_read(spark, run, folder / "events")
 
     small, large = cost(10_000), cost(100_000)
-    assert large <= 2 * small and large < 20_000
+    assert 0 < large <= 2 * small and large < 20_000
