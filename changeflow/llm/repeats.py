@@ -6,7 +6,8 @@ corpus is sharded in a way that keeps equal windows together:
 1. Each window picks an *anchor*, one of its substrings, by its content alone. Consecutive windows
    with the same anchor form a *segment*. Equal windows thus lie in segments with equal anchors.
 2. Anchors that occur once are dropped, and equal segments collapse into one *variant* with a
-   count. So far only hashes have moved, and a million copies of a text have become one.
+   count, first within each task. So far only hashes have moved, and a million copies of a text have
+   become one. Segments count as equal if both their anchors' and their own 64-bit hashes are.
 3. The variants are dealt into shards by anchor. Each shard gets a run-length index, whose matching
    statistics mark the windows that also start elsewhere.
 
@@ -35,6 +36,7 @@ from changeflow.plans.frames import union_all
 _PIECE = [*ROW_KEY, "origin"]
 _SPAN = [*ROW_KEY, "start", "end"]
 _SPAN_SCHEMA = "row_id BIGINT, row_hash BIGINT, start INT, end INT"
+_SEGMENT_SCHEMA = f"{_SPAN_SCHEMA}, origin INT, copies BIGINT, anchor BIGINT, digest BIGINT"
 # A position within a stretch fits into the low half of a 32-bit key.
 _STRETCH = 1 << 16
 
@@ -52,9 +54,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1
     """
     if not 8 <= min_length <= _STRETCH // 2:
         raise ValueError(f"min_length must be between 8 and {_STRETCH // 2}")
-    texts = spread(docs).select(
-        "doc_id", *row_key("doc_id", "text"), F.col("text").cast("binary")
-    )
+    texts = spread(docs).select("doc_id", *row_key("doc_id", "text"), F.col("text").cast("binary"))
     with Scratch(docs.sparkSession, "repeat-search") as scratch:
         found = _repeated_spans(texts.drop("doc_id"), min_length, shard_bytes, scratch)
         marks = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("marks")
@@ -74,7 +74,10 @@ def _repeated_spans(
     pieces, found = texts.selectExpr(*ROW_KEY, "0 AS origin", "1L AS copies", "text"), []
     for share in (0.4, 0.92, 1):
         anchor_length = max(round(share * min_length), 8)
-        shared = _shared_segments(pieces, min_length, anchor_length, scratch)
+        cut = partial(_segments, min_length, anchor_length)
+        segments = scratch.save(map_chunks(pieces, cut, _SEGMENT_SCHEMA))
+        found.append(segments.where("copies = 0"))
+        shared = _with_recurring_anchor(segments.where("copies > 0"), scratch)
         first = F.min(F.struct(*_PIECE, "start", "end")).alias("first")
         variants = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), first)
         variants = scratch.save(variants.select("anchor", "digest", "copies", "first.*"))
@@ -98,12 +101,7 @@ def _repeated_spans(
     return union_all(spans.select(*_SPAN) for spans in found)
 
 
-def _shared_segments(
-    pieces: DataFrame, min_length: int, anchor_length: int, scratch: Scratch
-) -> DataFrame:
-    """The segments whose anchor occurs more than once."""
-    schema = f"{_SPAN_SCHEMA}, origin INT, copies BIGINT, anchor BIGINT, digest BIGINT"
-    segments = scratch.save(map_chunks(pieces, partial(_segments, min_length, anchor_length), schema))
+def _with_recurring_anchor(segments: DataFrame, scratch: Scratch) -> DataFrame:
     counts = segments.groupBy("anchor").agg(F.sum("copies").alias("total"))
     recurring = counts.where("total > 1").select("anchor")
     return scratch.save(scratch.join_back(segments, recurring, "anchor", "left_semi"))
@@ -129,6 +127,7 @@ def _indexed_matches(variants: DataFrame, min_length: int, shard_bytes: int) ->
 
 
 def _segments(min_length: int, anchor_length: int, chunk: pa.RecordBatch) -> Columns:
+    """A segment has 0 ``copies`` if it repeats an earlier one of the chunk, which counts for it."""
     data, bounds = flat_bytes(chunk["text"])
     chosen = _anchor_positions(data, min_length, anchor_length)
     # Windows from here on would run over the end of their text.
@@ -141,15 +140,25 @@ def _segments(min_length: int, anchor_length: int, chunk: pa.RecordBatch) -> Col
     inside = edges[:-1] < stops[owners]
     starts, ends = edges[:-1][inside], edges[1:][inside] + min_length - 1
     anchors = hash_spans(data, chosen[starts], np.full(len(starts), anchor_length))
+    digests = hash_spans(data, starts, ends - starts)
     owners, shifts = owners[inside], chunk["origin"].to_numpy() - bounds[:-1]
     return {
         **_spans_of(chunk, owners, starts, ends, shifts),
-        **{name: chunk[name].take(owners) for name in ("origin", "copies")},
+        "origin": chunk["origin"].take(owners),
+        "copies": _pooled(chunk["copies"].to_numpy()[owners], anchors, digests),
         "anchor": anchors.view(np.int64),
-        "digest": hash_spans(data, starts, ends - starts).view(np.int64),
+        "digest": digests.view(np.int64),
     }
 
 
+def _pooled(copies: np.ndarray, anchors: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Move the counts of equal segments to the first of them."""
+    _, firsts, variants = np.unique(digests, return_index=True, return_inverse=True)
+    heirs, pooled = firsts[variants], np.zeros_like(copies)
+    np.add.at(pooled, np.where(anchors[heirs] == anchors, heirs, np.arange(len(copies))), copies)
+    return pooled
+
+
 def _anchor_positions(data: np.ndarray, min_length: int, anchor_length: int) -> np.ndarray:
     """For each window, the leftmost anchor whose first eight bytes hash lowest."""
     view, choices = eight_byte_view(data), min_length - anchor_length + 1
