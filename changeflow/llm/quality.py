@@ -28,6 +28,8 @@ _NGRAM_SIZES = (2, 3, 4)
 # Vector 0 stands for no feature. Vector 1 is shared by all pairs of twice the same word, which
 # would otherwise have to be learned word by word.
 _NONE, _STUTTER = 0, 1
+# A word has a dozen or more character n-grams, which would drown its one pair in the average.
+_PAIR_WEIGHT = 4
 # One past the last code point; it marks the start and the end of a word.
 _WORD_EDGE = 0x110000
 
@@ -118,15 +120,17 @@ class _Features:
         for start, end in pairwise(self.text_bounds.tolist()):
             words = self.words[start:end]
             own = self.subwords[ranges(self.subword_bounds[words], sizes[words])]
-            numbers, counts = counted(np.concatenate([own, self.pairs[start:end]]))
+            pairs = np.repeat(self.pairs[start:end], _PAIR_WEIGHT)
+            numbers, counts = counted(np.concatenate([own, pairs]))
             bags.append((numbers, (counts / max(counts.sum(), 1)).astype(np.float32)))
         return bags
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Per text, the average of one value per vector; 0 for a text without words."""
         per_word = sums_between(values[self.subwords], self.subword_bounds)
-        totals = sums_between(per_word[self.words] + values[self.pairs], self.text_bounds)
-        counts = sums_between(np.diff(self.subword_bounds)[self.words] + 1, self.text_bounds)
+        totals = per_word[self.words] + _PAIR_WEIGHT * values[self.pairs]
+        counts = np.diff(self.subword_bounds)[self.words] + _PAIR_WEIGHT
+        totals, counts = (sums_between(terms, self.text_bounds) for terms in (totals, counts))
         return totals / np.maximum(counts, 1)
 
 
