@@ -9,7 +9,8 @@ shingle; a null or blank text has none and links with nothing. Shingles are comp
 3. Each set joins the family of its *leader*, the most typical set that it shares a prefix shingle
    with. Families are cut into shards of bounded size, and every shard gets a copy of the leader.
 4. Each shard is indexed and searched with its own sets, by DivideSkip. Then sets visit the other
-   shards that hold one of their prefix shingles, so that no link is missed.
+   shards that hold one of their prefix shingles, so that no link is missed. A shard with many
+   visitors is copied, and each copy receives a bounded part of them.
 
 When only groups are wanted, both searches skip the sets that a query is already connected to. A
 million near copies then take a million searches and no visits, instead of all pairs.
@@ -24,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import bounds_of
@@ -163,11 +164,12 @@ class JaccardJoin:
 
 @dataclass(frozen=True)
 class _Shards:
-    """The ranked sets, their prefix shingles, and the ``leader`` and ``shard`` of each."""
+    """The ranked sets, their prefix shingles, and each one's ``leader``, ``shard`` and weight."""
 
     ranked: DataFrame
     prefixes: DataFrame
     placed: DataFrame
+    shard_shingles: int
 
     @classmethod
     def build(cls, ranked: DataFrame, shard_shingles: int, scratch: Scratch) -> _Shards:
@@ -186,11 +188,9 @@ class _Shards:
             .agg(F.min("best").set_id.alias("leader"))
         )
         members = scratch.save(members)
-        parts = members.groupBy("leader").agg(F.expr(f"sum(weight) div {shard_shingles} + 1 parts"))
-        placed = scratch.join_back(members, parts, "leader").selectExpr(
-            "set_id", "leader", "concat(leader, '/', pmod(xxhash64(set_id), parts)) AS shard"
-        )
-        return cls(ranked, prefixes.select("set_id", "shingle"), scratch.save(placed))
+        placed = scratch.join_back(members, _parts(members, "leader", shard_shingles), "leader")
+        placed = scratch.save(placed.select("set_id", "leader", "weight", _own_part("leader")))
+        return cls(ranked, prefixes.select("set_id", "shingle"), placed, shard_shingles)
 
     def home_searches(self) -> DataFrame:
         """Each shard's sets and leader, all of them both indexed and queries."""
@@ -205,7 +205,7 @@ class _Shards:
         Such sets share a prefix shingle, and at most one of the two has that shingle's most
         frequent label. So sets with that label stay at home, and only the others travel.
         """
-        homes = self.placed.join(labels, "set_id").select("set_id", "shard", "label")
+        homes = self.placed.join(labels, "set_id").select("set_id", "shard", "label", "weight")
         holders = self.prefixes.join(homes, "set_id")
         disputed = (
             holders.groupBy("shingle", "label")
@@ -217,18 +217,30 @@ class _Shards:
         holders = scratch.save(scratch.join_back(holders, disputed, "shingle"))
         routes = (
             holders.where("label <> majority")
-            .selectExpr("set_id", "label", "shingle", "shard AS home")
+            .selectExpr("set_id", "label", "weight", "shingle", "shard AS home")
             .join(holders.select("shingle", "shard").distinct(), "shingle")
             .where("shard <> home")
         )
-        routes = scratch.save(routes.select("set_id", "shard", "label").distinct())
-        hosts = homes.join(routes.select("shard").distinct(), "shard", "left_semi")
+        routes = scratch.save(routes.select("set_id", "shard", "label", "weight").distinct())
+        parts = scratch.save(_parts(routes, "shard", self.shard_shingles))
+        visitors = routes.join(parts, "shard").select("set_id", "label", _own_part("shard"))
+        every_part = "explode(transform(sequence(0, parts - 1), n -> concat(shard, '/', n))) shard"
+        hosts = homes.join(parts, "shard").selectExpr("set_id", "label", every_part)
         roles = hosts.selectExpr("*", "true AS indexed", "false AS is_query").unionByName(
-            routes.selectExpr("*", "false AS indexed", "true AS is_query")
+            visitors.selectExpr("*", "false AS indexed", "true AS is_query")
         )
         return roles.join(self.ranked, "set_id")
 
 
+def _parts(sets: DataFrame, group: str, shard_shingles: int) -> DataFrame:
+    """Per ``group``, the number of ``parts`` that its sets' weight calls for."""
+    return sets.groupBy(group).agg(F.expr(f"sum(weight) div {shard_shingles} + 1 AS parts"))
+
+
+def _own_part(group: str) -> Column:
+    return F.expr(f"concat({group}, '/', pmod(xxhash64({group}, set_id), parts)) AS shard")
+
+
 class _ShardSearch:
     """One shard's index. Sets with equal ``labels`` are connected, and are not compared."""
 
