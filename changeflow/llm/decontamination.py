@@ -101,7 +101,7 @@ def longest_matches(
 def _with_matches(
     rows: DataFrame, carry: list[str], benchmark: DataFrame, window: int, block_bytes: int
 ) -> DataFrame:
-    """The ``carry`` columns, with ``n_words`` and the ``matches`` and ``item_ids`` of all blocks."""
+    """The ``carry`` columns, ``n_words``, and the ``matches`` and ``item_ids`` of all blocks."""
     if window < 1:
         raise ValueError("window must be at least one word")
 

@@ -96,7 +96,9 @@ def _best_splits(rows: DataFrame) -> DataFrame:
     histogram = (
         rows.select("*", F.posexplode("features").alias("feature", "value"))
         # Features are paired, and a node is offered one of each pair.
-        .where("pmod(xxhash64(tree, node, feature div 2) % 2 + feature, 2) = 0 OR size(features) = 1")
+        .where(
+            "pmod(xxhash64(tree, node, feature div 2) % 2 + feature, 2) = 0 OR size(features) = 1"
+        )
         .groupBy("tree", "node", "feature", "value")
         .agg(F.sum("weight").alias("total"), F.sum(F.expr("weight * label")).alias("ones"))
         .repartition("tree", "node")

@@ -84,7 +84,9 @@ def read_page(html: str) -> tuple[str, list[Line]]:
     reader.end_line()
     lines = reader.lines
     if any(line.zone == Zone.ARTICLE for line in lines):
-        lines = [ln if ln.zone == Zone.ARTICLE else ln._replace(zone=Zone.FURNITURE) for ln in lines]
+        lines = [
+            ln if ln.zone == Zone.ARTICLE else ln._replace(zone=Zone.FURNITURE) for ln in lines
+        ]
     return "\n".join(reader.headings.values()), lines
 
 

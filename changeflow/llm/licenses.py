@@ -92,7 +92,9 @@ def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
     plain = F.regexp_replace(plain, r"(?<=\d)\.0\b", "")
     words = F.regexp_extract_all(plain, F.lit(r"\d++\.\d++|[\p{L}\d]++"), 0)
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> words[i] || ' ' || word)"
-    terms = computed_once(passages, words=words).selectExpr(*keys, f"explode(words || {pairs}) term")
+    terms = computed_once(passages, words=words).selectExpr(
+        *keys, f"explode(words || {pairs}) term"
+    )
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

@@ -45,7 +45,9 @@ def extract_main_text(pages: DataFrame, quorum: int = 2) -> DataFrame:
     if not 1 <= quorum <= len(_OFFSETS):
         raise ValueError(f"quorum must be from 1 to {len(_OFFSETS)}")
     keyed = spread(pages).select(
-        "page_id", "url", *row_key("page_id", "url", "html"), F.make_valid_utf8("html").alias("html")
+        "page_id", "url", *row_key("page_id", "url", "html"), F.make_valid_utf8("html").alias(
+            "html"
+        )
     )
     with Scratch(pages.sparkSession, "page-pairs") as scratch:
         outlines = map_chunks(

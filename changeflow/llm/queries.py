@@ -35,7 +35,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that lie in ten-word quotes of the benchmark, and the items quoted."""
+    """Per document, the words inside ten-word quotes of the benchmark, and the items quoted."""
     docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",

@@ -22,8 +22,8 @@ DICTIONARY = """
 
 # How the keys of well-known issuers begin.
 ISSUER_PREFIXES = (
-    "AKIA|ASIA|AIza|SG[.]|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_live_|sk-|xox[abps]-"
-    "|-----BEGIN"
+    "AKIA|ASIA|AIza|SG[.]|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_live_|sk-"
+    "|xox[abps]-|-----BEGIN"
 )
 
 # Words beside a credential, and words beside harmless random strings.

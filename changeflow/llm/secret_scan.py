@@ -100,13 +100,17 @@ class SecretScanner:
 
     def _scanned(self, rows: DataFrame) -> DataFrame:
         """Add the scored ``candidates`` and the ``gaps`` around them, which are null if none."""
-        rows = computed_once(rows, matches=F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0))
+        rows = computed_once(
+            rows, matches=F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0)
+        )
         gaps = F.when(F.size("matches") > 0, F.split("text", CANDIDATE_PATTERN))
 
         def described(value: Column, place: Column) -> Column:
             before, after = F.col("gaps")[place], F.col("gaps")[place + 1]
             features = secret_features(value, before, after, F.col("path"))
-            return F.struct(value.alias("value"), F.length(before).alias("gap"), features.alias("x"))
+            return F.struct(
+                value.alias("value"), F.length(before).alias("gap"), features.alias("x")
+            )
 
         def scored(found: Column) -> Column:
             return found.withField("score", self.forest.probability(found.x)).dropFields("x")

@@ -166,7 +166,7 @@ def _count_pairs(vocabulary: Broadcast, chunk: pa.RecordBatch) -> Columns:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows: all whose ``total``, 2 or more, reaches the lowest level that fits."""
+    """At most ``limit`` rows: all whose ``total``, 2 or more, reaches the least fitting level."""
     level = F.floor(16 * F.log2("total")).alias("level")
     histogram = counts.where("total > 1").groupBy(level).count().collect()
     levels, sizes = np.array(sorted(histogram, reverse=True), int).reshape(-1, 2).T

@@ -96,7 +96,9 @@ def test_a_score_depends_on_the_text_alone(spark, request, name):
     assert len({row.score for row in scored if row.doc_id in (900, 901)}) == 1
 
 
-@pytest.mark.parametrize(("kind", "least", "most"), [(QualityModel, 0.5, 0.5), (ToxicityModel, 0, 0.4)])
+@pytest.mark.parametrize(
+    ("kind", "least", "most"), [(QualityModel, 0.5, 0.5), (ToxicityModel, 0, 0.4)]
+)
 def test_with_nothing_to_learn_from_no_document_is_rejected(spark, kind, least, most):
     model = kind.fit(frame(spark, []), frame(spark, [], LABELS))
     assert model.score(frame(spark, [])).collect() == []

@@ -59,7 +59,9 @@ def hits_by_sliding(docs, benchmark, window):
 
 
 def assert_exact(spark, docs, benchmark, window=10, **options):
-    found = find_contamination(frame(spark, docs), frame(spark, benchmark, ITEMS), window, **options)
+    found = find_contamination(
+        frame(spark, docs), frame(spark, benchmark, ITEMS), window, **options
+    )
     assert rows_of(found.drop("matches")) == rows_of(hits_by_sliding(docs, benchmark, window))
 
 

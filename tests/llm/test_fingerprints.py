@@ -21,7 +21,9 @@ def exact(first, second):
 
 def test_texts_with_few_shingles_are_measured_exactly(spark):
     text = prose(50, 1)
-    pairs = [(text, edited(text, 2, 1)), (text[:120], text), ("Two  Words", "two\nwords"), ("a", "b")]
+    pairs = [
+        (text, edited(text, 2, 1)), (text[:120], text), ("Two  Words", "two\nwords"), ("a", "b")
+    ]
     pairs += [(None, ""), (" ", text), (text, None), ("la " * 99, "la " * 5), ("a b", "b a")]
     assert estimates(spark, BottomK(), pairs) == [exact(*pair) for pair in pairs]
 

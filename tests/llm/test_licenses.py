@@ -17,7 +17,9 @@ def wording(license_id):
 
 
 def header(license_id):
-    lines = ["Copyright 2020 Made-up Ltd. All rights reserved.", *textwrap.wrap(wording(license_id))]
+    lines = [
+        "Copyright 2020 Made-up Ltd. All rights reserved.", *textwrap.wrap(wording(license_id))
+    ]
     return "".join(f"# {line}\n" for line in lines) + f"\n{prose(500, 1)}"
 
 
@@ -48,7 +50,9 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_ancestor(spark
         "lib/own/LICENSE.txt": ("Ask us first.", "NOASSERTION", "lib/own/LICENSE.txt"),
         "lib/own/w.c": ("", "NOASSERTION", "lib/own/LICENSE.txt"),
     }
-    rows = [(0, "one", path, text) for path, (text, *_) in tree.items()] + [(0, "two", "lib/y.c", "")]
+    rows = [(0, "one", path, text) for path, (text, *_) in tree.items()] + [
+        (0, "two", "lib/y.c", "")
+    ]
     expected = [(path, *found) for path, (_, *found) in tree.items()] + [("lib/y.c", None, None)]
     assert scanned(spark, rows, "path", "license", "stated_in") == rows_of(expected)
 

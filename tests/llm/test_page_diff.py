@@ -76,7 +76,9 @@ def test_differencing_alone_removes_the_template_of_each_section(spark):
 def test_copies_and_odd_rows_keep_their_text(spark):
     urls = ["https://a.test/1", "https://a.test/1/?utm_source=x", "https://a.test/1-print"]
     rows = [(1, url, unmarked_page(1)) for url in [*urls, urls[0]]]
-    rows += [(None, "https://a.test/0", unmarked_page(0)), (2, "https://a.test/2", unmarked_page(2))]
+    rows += [
+        (None, "https://a.test/0", unmarked_page(0)), (2, "https://a.test/2", unmarked_page(2))
+    ]
     rows += [(3, "https://a.test/3", None), (4, None, "<nav>menu</nav>no url"), (5, "alone", "<p>")]
     long_lines = [f"line {n}" for n in range(40_000)]
     rows += [(6, "https://a.test/6", f"<div>The Gazette</div><p>{'<p>'.join(long_lines)}")]

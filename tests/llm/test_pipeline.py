@@ -18,7 +18,9 @@ def through_the_stages(spark, docs, folder, workspace):
     return results
 
 
-def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, data_dir, corpus_sql, workspace):
+def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(
+    spark, data_dir, corpus_sql, workspace
+):
     def labelled(quality):
         statement = f"""SELECT text FROM documents JOIN labels USING (doc_id)
                         WHERE quality = {quality} AND n_chars > 2000 ORDER BY doc_id"""
@@ -45,7 +47,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, data_dir, c
 
 
 def test_an_empty_table_passes_through(spark, small_dir, workspace):
-    results = through_the_stages(spark, frame(spark, [], SCHEMAS["documents"]), small_dir, workspace)
+    results = through_the_stages(
+        spark, frame(spark, [], SCHEMAS["documents"]), small_dir, workspace
+    )
     assert all(result.isEmpty() for result in results.values())
 
 
