@@ -215,11 +215,15 @@ def test_whole_databases_are_captured_whatever_their_keys(
     spark, tmp_path, options, monkeypatch, printed
 ):
     options = replace(crash_after_each_write(monkeypatch, options), console=True)
-    types = dict(d="date", t="TIME", ms="DATETIME", us="DATETIME(6)", z="TIMESTAMP", odd="TIMESTAMP")
+    types = dict(
+        d="date", t="TIME", ms="DATETIME", us="DATETIME(6)", z="TIMESTAMP", odd="TIMESTAMP"
+    )
     keys = TableKeys({"shop.users": ["mail"], "shop.lines": ["order", "no"]}, default=[])
     tables = CapturedTables(Subscription(["shop"]), keys, {"shop[.]notes": types})
     sent = dict(d=1, t=1500, ms=1500, us=1500, z="1970-01-01T01:00:00.50+01:00", odd="1970-01-01")
-    first = [line(1, 1, after={"mail": "a@b"}), line(2, 2, "d", before={"no": 1.5}, table="shop.lines")]
+    first = [
+        line(1, 1, after={"mail": "a@b"}), line(2, 2, "d", before={"no": 1.5}, table="shop.lines")
+    ]
     second = [
         line(3, 1, after={"mail": "resend"}),
         line(4, 3, after={"mail": "a@b"}, file=""),

@@ -108,7 +108,9 @@ def text_log(spark, tmp_path):
 
 def write_twice_with_bad_lines(folder):
     """Sixty changes and then a resend of each, followed by two lines that are broken on purpose."""
-    changes = [line(0, n, after={"id": n, "v": v})[2] for v in ("first", "resend") for n in range(60)]
+    changes = [
+        line(0, n, after={"id": n, "v": v})[2] for v in ("first", "resend") for n in range(60)
+    ]
     bad = [line(0, 1, "x", file="")[2], line(0, 2, after={"id": 99}, file="")[2]]
     (folder / "changes.txt").write_text("\n".join(changes + bad))
 
@@ -138,7 +140,9 @@ def test_a_replication_of_envelopes_goes_on_after_bad_lines(spark, tmp_path, tex
     write_twice_with_bad_lines(text_log)
     frame(spark, "id INT, v STRING", [(-1, "first")]).write.parquet(str(tmp_path / "users"))
     source = ["--snapshot", tmp_path / "users", 0, "--source-schema", "id INT, v STRING"]
-    target = ["--target-schema", "seq INT, op STRING", "--key", "seq", "--topic", tmp_path / "topic"]
+    target = [
+        "--target-schema", "seq INT, op STRING", "--key", "seq", "--topic", tmp_path / "topic"
+    ]
     run(tmp_path, "replicate", text_log, *source, *target, "--table", "shop.users", "--envelopes")
     copy = KeyedTable.open(spark, str(tmp_path / "out")).read()
     assert_rows(copy.select("seq_", "op_"), [(n, "first") for n in range(-1, 60)])
@@ -149,7 +153,9 @@ def test_a_replication_of_envelopes_goes_on_after_bad_lines(spark, tmp_path, tex
 def test_kafka_settings_reach_the_writer(tmp_path, text_log, monkeypatch):
     seen = {}
     options = DataFrameWriter.options
-    monkeypatch.setattr(DataFrameWriter, "options", lambda w, **o: seen.update(o) or options(w, **o))
+    monkeypatch.setattr(
+        DataFrameWriter, "options", lambda w, **o: seen.update(o) or options(w, **o)
+    )
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: None)
     (text_log / "one.txt").write_text(line(0, 1, after={})[2])
     (tmp_path / "client.properties").write_text("# Security\nsecurity.protocol = SSL\n")

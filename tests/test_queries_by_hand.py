@@ -138,7 +138,9 @@ def test_window_collect_changes_orders_by_position(query):
 
 def test_snapshot_typed_table(query):
     types = dict(due_days="date", start_micros="TIME", created_at="Timestamp", legacy_day="DATE")
-    booking = (1, None, -1, 86_400_000_000, None, at(microseconds=120_000), "soon", None, True, None)
+    booking = (
+        1, None, -1, 86_400_000_000, None, at(microseconds=120_000), "soon", None, True, None
+    )
     result = query(
         "snapshot_typed_table",
         source_tables=[table("campus.bookings")],
@@ -158,12 +160,16 @@ def test_new_table_backfill_covers_only_the_added_tables(query):
         snapshot_rows=[(1, "shop", "items", "{}"), (1, "shop", "old", "{}"), (1, "a", "b", "{}")],
         change_records=[record(20), record(21), record(21), record(22, table="shop.old")],
     )
-    assert_rows(result.select("table_name", "seq", "op"), [("items", 20, "read"), ("items", 21, "u")])
+    assert_rows(
+        result.select("table_name", "seq", "op"), [("items", 20, "read"), ("items", 21, "u")]
+    )
 
 
 def test_change_record_validation_quarantines_what_is_not_ok(query, quarantined):
     log = [record(1, before={}, after={}), record(2, None), record(2, None), record(3, table="")]
-    result = query("change_record_validation", source_tables=[table("shop.items")], change_records=log)
+    result = query(
+        "change_record_validation", source_tables=[table("shop.items")], change_records=log
+    )
     assert_rows(result.where("status = 'ok'").select("seq"), [(1,)])
     assert_rows(quarantined("seq", "topic"), [(2, "srv.shop.items"), (3, "srv.")])
 
@@ -188,7 +194,9 @@ def test_topic_compaction_writes_files_in_offset_order(query, quarantined, tmp_p
     query("topic_compaction", upsert_records=TOPIC + UNUSABLE)
     for partition in (0, 1):
         files = sorted((tmp_path / "topic" / f"partition_no={partition}").glob("*.parquet"))
-        offsets = [n for file in files for n in pq.ParquetFile(file).read()["msg_offset"].to_pylist()]
+        offsets = [
+            n for file in files for n in pq.ParquetFile(file).read()["msg_offset"].to_pylist()
+        ]
         assert offsets == [*range(150 + partition, 200, 2)]
     assert_rows(quarantined("*"), UNUSABLE)
 
@@ -214,7 +222,9 @@ def test_status_transitions(query):
 
 def test_topic_split_appends_facts_and_keeps_dimensions_current(query, quarantined):
     scan, desks = {"id": 1, "gate": 1.5, "ok": True}, "depot.desks"
-    messages = [flat(1, "c", scan), flat(2, "d", scan), flat(3, "c", {"id": 1, "clerk": "a"}, desks)]
+    messages = [
+        flat(1, "c", scan), flat(2, "d", scan), flat(3, "c", {"id": 1, "clerk": "a"}, desks)
+    ]
     messages += [flat(4, "u", {"id": 1, "table": "t"}, desks), flat(6, "d", {"id": 2}, desks)]
     messages += [flat(5, "c", {"id": 2}, desks), flat(7, "c", {}), flat(8, "r", scan)]
     result = query("topic_split_job", flat_messages=[*messages, flat(9, "c", scan, "a.b")])
@@ -229,7 +239,9 @@ def test_erasure_clears_gone_users_and_changes_nothing_the_second_time(
     gone, back = {"id": 1, "nick": "gone"}, {"id": 2, "nick": "back"}
     lines = [line(1, 9, "d", gone, ts_ms=None), line(2, 5, after=gone), (3, START, "gone")]
     lines += [line(4, 6, "d", back), line(5, 7, after=back), line(6, 8, after=gone)]
-    lines = [(n, time, text.replace("shop", "store" if n < 6 else "audit")) for n, time, text in lines]
+    lines = [
+        (n, time, text.replace("shop", "store" if n < 6 else "audit")) for n, time, text in lines
+    ]
     lines += [line(7, 10, "u", {"user_id": 1}, {"id": None, "user_id": 2}, "store.baskets")]
     result = {row.line_id: row for row in query("log_erasure_job", envelope_lines=lines).collect()}
     assert {n: row.n_fields for n, row in result.items() if row.erased} == {1: 1, 2: 1, 7: 1}

@@ -72,7 +72,9 @@ def test_the_top_rows_are_chosen_before_the_shuffle_by_table(spark, data_dir):
 
 
 def formatted_plan(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def test_a_changelog_scans_decoded_rows_and_parses_nothing_again(spark, data_dir):

@@ -186,7 +186,9 @@ def test_columns_named_like_metadata_replicate_under_a_composite_key(
         copy = replicate_envelopes(
             lines.log, "shop.users", source, target, topic, str(tmp_path / "out"), options
         )
-    assert_rows(existing(copy.read()).select(target.as_declared()), [(1, "paid", 5), (1, "New", None)])
+    assert_rows(
+        existing(copy.read()).select(target.as_declared()), [(1, "paid", 5), (1, "New", None)]
+    )
     assert_rows(
         topic.read().where("seq = 0").select("msg_key", "msg_value"),
         [('{"seq":1,"op":"new"}', None), ('{"seq":1,"op":"paid"}', '{"seq":1,"op":"paid","batch":5}')],

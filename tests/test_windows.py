@@ -78,7 +78,9 @@ def test_a_late_message_corrects_its_window_after_a_crash(spark, tmp_path, optio
 def test_lists_in_parts_lose_nothing_of_a_hot_key(spark):
     rows = [(7, n, at(0)) for n in [*range(250), 3, 4]] + [(8, 1, at(0)), (7, 999, at(10))]
     changes = frame(spark, "key INT, seq BIGINT, time TIMESTAMP", rows)
-    parts = windows.window_collect_in_parts(changes, "time", windows.TEN_MINUTES, ["key"], ["seq"], 100)
+    parts = windows.window_collect_in_parts(
+        changes, "time", windows.TEN_MINUTES, ["key"], ["seq"], 100
+    )
     expected = [(at(0), 7, n, [*range(250)][100 * n : 100 * n + 100]) for n in range(3)]
     expected += [(at(0), 8, 0, [1]), (at(10), 7, 0, [999])]
     assert_rows(parts.select("window_start", "key", "part", "items.seq"), expected)
@@ -118,7 +120,9 @@ def test_a_long_run_keeps_no_state_for_closed_windows(spark, tmp_path, options):
     for n in range(50):
         inbox.deliver(message(at(10 * n), at(10 * n)))
     file_by_file = replace(inbox.log, max_batch_bytes=1)
-    published, _ = count_closed_windows(file_by_file, f"{tmp_path}/out", f"{tmp_path}/late", options)
+    published, _ = count_closed_windows(
+        file_by_file, f"{tmp_path}/out", f"{tmp_path}/late", options
+    )
     assert len(published.batches()) == 50 and published.read().count() == 48
     state = BatchFolder(spark, options.state_path("open"))
     assert state.batches() == [48, 49]
