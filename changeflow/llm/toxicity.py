@@ -5,33 +5,40 @@ would drown the few words that matter. So both are built on the same counts. Eac
 between the classes, and unless there is evidence to the contrary a word pair is divided like its
 last word, and a word like the corpus. Rare expressions thus back off to shared counts and cancel.
 
-Spark counts over all labelled documents; only the finished, size-bounded tables are collected.
+``P(w | v) = direct[v, w] + backoff[v] * continuation[w]``, and its logarithm is the sum of three
+*terms*: one for ``v``, one for ``w``, and what the pair gains over backing off. Spark estimates them
+from all labelled documents into one table, which grows with the corpus and is never cut.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import counted, find_sorted, owners_of, run_starts, sums_between
+from changeflow.llm.arrays import counted, owners_of
 from changeflow.llm.corpus import ROW_KEY, row_key, settled_labels, spread
-from changeflow.llm.scratch import Scratch
-from changeflow.llm.tasks import Columns, map_chunks
+from changeflow.llm.scratch import Scratch, keep
+from changeflow.llm.tasks import Columns, encoded, map_chunks
+from changeflow.llm.term_weights import TermWeights
 from changeflow.llm.words import NOT_ALPHANUMERIC, hash_words, split_words
+from changeflow.plans.frames import union_all
 from changeflow.plans.lookup import broadcast_if_small
 
+_CLASSES = ("ordinary", "toxic")
+# What a pair's count gives up to backing off. A pair that only one text has gives up all of it.
 _DISCOUNT = 0.75
 # The odds, before looking at its counts, that an expression leans to one class.
 _LEANING_ODDS = 0.002
-# Word numbers: the unknown word, the start of a text, and then the vocabulary.
-_UNKNOWN, _START, _RESERVED = 0, 1, 2
-_WORD_BITS = 20
+# Words are numbered by hash. A term is two numbers: 0 is any word, and 1 the start of a text.
+_WORD_NUMBERS, _START, _RESERVED = 1 << 31, 1, 2
+_TERMS_PER_WORD = 3
+# Logarithms are stored as whole multiples of this.
+_LOG_UNIT = 2.0**-20
 # Added to a text's length, so that one chance word does not condemn a very short text.
 _LENGTH_PRIOR = 50
 _CALIBRATION_STEP = 0.001
@@ -39,46 +46,32 @@ _CALIBRATION_STEP = 0.001
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Interpolated bigram models: ``P(w | v) = direct[v, w] + backoff[v] * continuation[w]``.
+    """Both models' ``terms``, relative to each class's log-probability of an ``unseen`` word.
 
-    Every table has one column per class, 0 for ordinary and 1 for toxic. ``slope`` and
-    ``intercept`` turn the log-likelihood ratio per word into a probability.
+    ``slope`` and ``intercept`` turn the log-likelihood ratio per word into a probability.
     """
 
-    vocabulary: np.ndarray
-    pairs: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    terms: TermWeights
+    unseen: dict[str, float]
     slope: float = 0.0
     intercept: float = 0.0
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_words: int = 250_000, max_pairs: int = 500_000
+        cls, docs: DataFrame, labels: DataFrame, broadcast_terms: int = 1_000_000
     ) -> ToxicityModel:
         """Learn from all documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
-        The ``max_words`` most frequent words and ``max_pairs`` most frequent pairs get entries of
-        their own. Other words count as the unknown word, and other pairs as backoff mass.
+        ``broadcast_terms`` trades memory against shuffling, and changes no score.
 
         Null labels and null ids are ignored, repeated labels vote, and copies of a text count once.
         Without a toxic example, every text scores below 0.5.
         """
-        if max_words + _RESERVED > 1 << _WORD_BITS:
-            raise ValueError(f"max_words must be below {(1 << _WORD_BITS) - _RESERVED}")
         with Scratch(docs.sparkSession, "toxicity") as scratch:
             examples = _examples(docs, labels, scratch)
-            words = map_chunks(examples, _count_words, "word BIGINT, total BIGINT")
-            words = scratch.save(words.groupBy("word").agg(F.sum("total").alias("total")))
-            vocabulary = np.sort(_most_frequent(words, max_words)["word"].to_numpy())
-            counter = partial(_count_pairs, docs.sparkSession.sparkContext.broadcast(vocabulary))
-            pairs = scratch.save(
-                map_chunks(examples, counter, "pair BIGINT, total BIGINT, toxic BIGINT")
-                .groupBy("pair")
-                .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-            )
-            return _estimate(vocabulary, pairs, max_pairs)._calibrated(examples)
+            table, unseen = _estimate(examples)
+            model = cls(TermWeights.of(table, broadcast_terms), unseen)
+            return model._calibrated(model._likelihoods(examples, "label", scratch))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, both log-likelihoods, and ``score`` from 0 to 1.
@@ -86,33 +79,26 @@ class ToxicityModel:
         The score depends on the text alone. A null text, or one without words, is equally likely
         under both models. Ids are only carried along, so they may be null or repeated.
         """
-        rated = self._likelihoods(spread(docs).select("doc_id", "text"), "doc_id")
-        margin = self.slope * F.col("ratio") + self.intercept
-        return rated.withColumn("score", 1 / (1 + F.exp(-margin))).drop("ratio")
-
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's natural log-likelihood under both models, and its number of words."""
-        pairs, bounds = _word_pairs(self.vocabulary, texts)
-        previous, words = np.divmod(pairs, 1 << _WORD_BITS)
-        chances = self.backoff.take(previous, axis=0) * self.continuation.take(words, axis=0)
-        places = find_sorted(self.pairs, pairs)
-        chances[places >= 0] += self.direct.take(places[places >= 0], axis=0)
-        return sums_between(np.log(chances), bounds), np.diff(bounds)
-
-    def _likelihoods(self, rows: DataFrame, carry: str) -> DataFrame:
-        rated = map_chunks(
-            rows,
-            partial(_rate_chunk, rows.sparkSession.sparkContext.broadcast(self)),
-            "n_words BIGINT, log_ordinary DOUBLE, log_toxic DOUBLE",
-            carry=[carry],
-        )
+        with Scratch(docs.sparkSession, "toxicity") as scratch:
+            rated = self._likelihoods(spread(docs).select("doc_id", "text"), "doc_id", scratch)
+            margin = self.slope * F.col("ratio") + self.intercept
+            scored = rated.withColumn("score", 1 / (1 + F.exp(-margin))).drop("ratio")
+            return keep(scored, "toxicity-scores")
+
+    def _likelihoods(self, rows: DataFrame, carry: str, scratch: Scratch) -> DataFrame:
+        n_words = F.expr(f"n_terms div {_TERMS_PER_WORD}")
+        likelihoods = [
+            (F.col(name) * _LOG_UNIT + n_words * self.unseen[name]).alias(f"log_{name}")
+            for name in _CLASSES
+        ]
         ratio = F.expr(f"(log_toxic - log_ordinary) / (n_words + {_LENGTH_PRIOR})")
-        return rated.withColumn("ratio", ratio)
+        sums = self.terms.sums(rows, _terms_of, carry, scratch)
+        return sums.select(carry, n_words.alias("n_words"), *likelihoods).withColumn("ratio", ratio)
 
-    def _calibrated(self, examples: DataFrame) -> ToxicityModel:
+    def _calibrated(self, rated: DataFrame) -> ToxicityModel:
         """Fit the logistic link to a histogram of the examples' ratios, by Newton's method."""
         step = F.round(F.expr("least(greatest(ratio, -10), 10)") / _CALIBRATION_STEP)
-        histogram = self._likelihoods(examples, "label").groupBy(step, "label").count().collect()
+        histogram = rated.groupBy(step, "label").count().collect()
         steps, labels, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
         inputs = np.stack([steps * _CALIBRATION_STEP, np.ones(len(steps))])
         # A weak prior keeps the fit finite, and leans to "ordinary" when there is nothing to learn.
@@ -138,84 +124,100 @@ def _examples(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame
     return spread(scratch.save(labelled.select("text", "label")))
 
 
-def _count_words(chunk: pa.RecordBatch) -> Columns:
-    tokens = split_words(chunk["text"], NOT_ALPHANUMERIC).tokens
-    words, totals = counted(hash_words(tokens).view(np.int64))
-    return {"word": words, "total": totals}
-
-
-def _word_pairs(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number, with that of the word before it in the high bits; and text bounds."""
+def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The term of what precedes each word, that of the word, and text bounds. A pair is the sum."""
     split = split_words(texts, NOT_ALPHANUMERIC)
     distinct, codes = split.encoded()
-    places = find_sorted(vocabulary, hash_words(distinct).view(np.int64))
-    words = np.where(places < 0, _UNKNOWN, places + _RESERVED)[codes]
+    words = (hash_words(distinct).view(np.int64) % (_WORD_NUMBERS - _RESERVED) + _RESERVED)[codes]
     previous = np.roll(words, 1)
     previous[split.bounds[:-1][split.counts > 0]] = _START
-    return previous << _WORD_BITS | words, split.bounds
+    return previous * _WORD_NUMBERS, words, split.bounds
+
 
+def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    previous, words, bounds = _word_terms(texts)
+    return np.column_stack([previous, words, previous + words]).ravel(), bounds * _TERMS_PER_WORD
 
-def _count_pairs(vocabulary: Broadcast, chunk: pa.RecordBatch) -> Columns:
+
+def _count_pairs(chunk: pa.RecordBatch) -> Columns:
     """In how many texts each pair occurs, so that one text cannot vote for it many times."""
-    pairs, bounds = _word_pairs(vocabulary.value, chunk["text"])
-    occurrences, _ = counted(pairs * len(chunk) + owners_of(bounds))
-    pairs, texts = np.divmod(occurrences, len(chunk))
-    runs = np.append(np.flatnonzero(run_starts(pairs)), len(pairs))
-    toxic = sums_between(chunk["label"].to_numpy()[texts], runs)
-    return {"pair": pairs[runs[:-1]], "total": np.diff(runs), "toxic": toxic}
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows: all whose ``total``, 2 or more, reaches the least fitting level."""
-    level = F.floor(16 * F.log2("total")).alias("level")
-    histogram = counts.where("total > 1").groupBy(level).count().collect()
-    levels, sizes = np.array(sorted(histogram, reverse=True), int).reshape(-1, 2).T
-    fitting = levels[np.cumsum(sizes) <= limit]
-    return counts.where(level >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
-
-
-def _estimate(vocabulary: np.ndarray, counts: DataFrame, max_pairs: int) -> ToxicityModel:
-    size = len(vocabulary) + _RESERVED
-
-    def per_word(word: str, *measures: str) -> np.ndarray:
-        table = counts.groupBy(F.expr(word)).agg(*map(F.expr, measures)).toArrow()
-        dense = np.zeros((len(measures), size))
-        dense[:, table[0].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
-        return dense
-
-    # A word's continuation count is the number of distinct words that it follows.
-    contexts, toxic_contexts = per_word(
-        f"pair % {1 << _WORD_BITS}", "count(*)", "sum(toxic * 1024 div total) / 1024"
-    )
-    (followers,) = per_word(f"pair >> {_WORD_BITS}", "sum(total)")
-    corpus_share = (toxic_contexts.sum() + 1) / (contexts.sum() + 2)
-    word_shares = _toxic_share(toxic_contexts, contexts, corpus_share)
-
-    def by_class(shared_counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        leanings = [(1 - shares) / (1 - corpus_share), shares / corpus_share]
-        return shared_counts[:, None] * np.stack(leanings, axis=1)
-
-    kept = _most_frequent(counts, max_pairs).sort_by("pair")
-    pairs, totals, toxic = (kept[name].to_numpy() for name in ("pair", "total", "toxic"))
-    previous, words = np.divmod(pairs, 1 << _WORD_BITS)
-    direct = by_class(totals - _DISCOUNT, _toxic_share(toxic, totals, word_shares[words]))
-    left_over = followers - np.bincount(previous, totals - _DISCOUNT, size)
-    left_over = np.maximum(left_over, _DISCOUNT)[:, None]
-    masses = left_over + np.stack([np.bincount(previous, own, size) for own in direct.T], axis=1)
-    continuation = by_class(contexts + 1, word_shares)
-    tables = (direct / masses[previous], left_over / masses, continuation / continuation.sum(0))
-    return ToxicityModel(vocabulary, pairs, *(table.astype(np.float32) for table in tables))
-
-
-def _toxic_share(toxic: np.ndarray, total: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
-    """The toxic share of each count: the ``usual`` one, or as far as is credible its own."""
-    own, ordinary = (toxic + usual) / (total + 1), total - toxic
-    own, usual = np.clip(own, 1e-6, 1 - 1e-6), np.clip(usual, 1e-6, 1 - 1e-6)
-    evidence = toxic * np.log(own / usual) + ordinary * np.log((1 - own) / (1 - usual))
-    log_odds = evidence - np.log1p(total) / 2 + np.log(_LEANING_ODDS)
-    return usual + (own - usual) * np.exp(-np.logaddexp(0, -log_odds))
-
-
-def _rate_chunk(model: Broadcast, chunk: pa.RecordBatch) -> Columns:
-    likelihoods, n_words = model.value.log_likelihoods(chunk["text"])
-    return {"n_words": n_words, "log_ordinary": likelihoods[:, 0], "log_toxic": likelihoods[:, 1]}
+    previous, words, bounds = _word_terms(chunk["text"])
+    pairs, codes = encoded(previous + words)
+    occurrences, _ = counted(codes * len(chunk) + owners_of(bounds))
+    codes, texts = np.divmod(occurrences, len(chunk))
+    toxic = np.bincount(codes[chunk["label"].to_numpy()[texts] == 1], minlength=len(pairs))
+    return {"pair": pairs, "total": np.bincount(codes), "toxic": toxic}
+
+
+def _estimate(examples: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The stored table of all terms, and each class's log-probability of an unseen word."""
+    with Scratch(examples.sparkSession, "word-pairs") as scratch:
+        counts = scratch.save(
+            map_chunks(examples, _count_pairs, "pair BIGINT, total BIGINT, toxic BIGINT")
+            .groupBy("pair")
+            .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
+        ).selectExpr("*", f"pair % {_WORD_NUMBERS} AS word", "pair - word AS previous")
+
+        # A word's continuation count is the number of distinct words that it follows.
+        words = scratch.save(
+            counts.groupBy("word").agg(
+                F.expr("count(*) AS contexts"),
+                F.expr("sum(toxic * 1024 div total) / 1024 AS toxic_contexts"),
+                F.expr("sum(total) AS frequency"),
+            )
+        )
+        n_toxic, n_all = words.agg(F.sum("toxic_contexts"), F.sum("contexts")).first()
+        corpus_share = ((n_toxic or 0) + 1) / ((n_all or 0) + 2)
+
+        def by_class(count: Column, share: str) -> dict[str, Column]:
+            leanings = (1 - F.col(share)) / (1 - corpus_share), F.col(share) / corpus_share
+            return {name: count * leaning for name, leaning in zip(_CLASSES, leanings, strict=True)}
+
+        words = words.withColumn(
+            "word_share", _toxic_share("toxic_contexts", "contexts", F.lit(corpus_share))
+        )
+        continued = by_class(F.col("contexts") + 1, "word_share")
+        # All unseen words together count as one.
+        masses = words.agg(*[(F.zeroifnull(F.sum(c)) + 1).alias(n) for n, c in continued.items()])
+        masses = masses.first().asDict()
+
+        given_up = counts.groupBy("previous").agg(
+            F.expr(f"sum(if(total > 1, {_DISCOUNT}D, 1D)) AS left_over")
+        )
+        pairs = scratch.save(
+            scratch.join_back(counts.where("total > 1"), given_up, "previous")
+            .join(words.hint("shuffle_hash"), "word")
+            .withColumn("pair_share", _toxic_share("toxic", "total", F.col("word_share")))
+            .select("pair", "total", "left_over", "contexts", "word_share", "pair_share")
+        )
+        odds = by_class((F.col("total") - _DISCOUNT) / F.col("left_over"), "pair_share")
+        gains = {n: F.log1p(odds[n] * masses[n] / continued[n]) for n in _CLASSES}
+        contexts = pairs.groupBy(F.expr(f"pair - pair % {_WORD_NUMBERS} AS previous")).agg(
+            F.sum("total").alias("total"), *[F.sum(odds[name]).alias(name) for name in _CLASSES]
+        )
+        table = union_all(
+            [
+                _as_terms(contexts, "previous", "total", {n: -F.log1p(n) for n in _CLASSES}),
+                _as_terms(words, "word", "frequency", {n: F.log(continued[n]) for n in _CLASSES}),
+                _as_terms(pairs, "pair", "total", gains),
+            ]
+        )
+        return keep(table, "toxicity-model"), {n: -math.log(masses[n]) for n in _CLASSES}
+
+
+def _as_terms(rows: DataFrame, term: str, frequency: str, logs: dict[str, Column]) -> DataFrame:
+    weights = [F.rint(log / _LOG_UNIT).cast("int").alias(name) for name, log in logs.items()]
+    return rows.select(F.col(term).alias("term"), F.col(frequency).alias("frequency"), *weights)
+
+
+def _toxic_share(toxic_count: str, count: str, usual: Column) -> Column:
+    """The toxic share of a count: the ``usual`` one, or as far as is credible its own."""
+
+    def clipped(share: Column) -> Column:
+        return F.least(F.greatest(share, F.lit(1e-6)), F.lit(1 - 1e-6))
+
+    toxic, total = F.col(toxic_count), F.col(count)
+    own, usual = clipped((toxic + usual) / (total + 1)), clipped(usual)
+    evidence = toxic * F.log(own / usual) + (total - toxic) * F.log((1 - own) / (1 - usual))
+    log_odds = evidence - F.log1p(total) / 2 + math.log(_LEANING_ODDS)
+    return usual + (own - usual) / (1 + F.exp(-log_odds))

@@ -2,7 +2,6 @@ import os
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,14 +43,19 @@ def quality(spark, odd_labels):
 
 
 @pytest.fixture(scope="module")
-def toxicity(spark, odd_labels):
+def insulting(spark):
     # "Grumblewort" and "wet sock" are insults made up for the test; "wet" and "sock" are harmless.
     insults = [("grumblewort",) * 2, ("wet sock",) * 2]
     rows = [
         (n, sentence(n, *insults[n // 2 % 2]) if n % 2 else sentence(n, "wet", "sock"))
         for n in range(300)
     ]
-    return ToxicityModel.fit(frame(spark, rows + ODD_ROWS), odd_labels)
+    return frame(spark, rows + ODD_ROWS)
+
+
+@pytest.fixture(scope="module")
+def toxicity(insulting, odd_labels):
+    return ToxicityModel.fit(insulting, odd_labels)
 
 
 def test_repeated_labels_vote_and_ties_give_none(spark):
@@ -80,12 +84,21 @@ def test_toxic_words_and_word_pairs_are_caught_and_their_parts_are_not(spark, to
 
 
 @pytest.mark.parametrize("before", ["", "wet", "grumblewort", VOCABULARY[0], "unheard"])
-def test_both_language_models_are_probability_distributions(toxicity, before):
+def test_both_language_models_are_probability_distributions(spark, toxicity, before):
     words = {*VOCABULARY, "wet", "sock", "grumblewort", "unheard"}
-    likelihoods, _ = toxicity.log_likelihoods(pa.array([before, *[f"{before} {w}" for w in words]]))
+    scored = toxicity.score(frame(spark, enumerate([before, *[f"{before} {w}" for w in words]])))
+    likelihoods = np.array([(row.log_ordinary, row.log_toxic) for row in sorted(scored.collect())])
     assert np.exp(likelihoods[1:] - likelihoods[0]).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_toxicity_is_the_same_when_the_model_is_too_large_to_broadcast(
+    insulting, odd_labels, toxicity
+):
+    joined = ToxicityModel.fit(insulting, odd_labels, broadcast_terms=50)
+    assert joined.terms.rare.count() > 1000 and toxicity.terms.rare.isEmpty()
+    assert rows_of(joined.score(insulting)) == rows_of(toxicity.score(insulting))
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_a_score_depends_on_the_text_alone(spark, request, name):
     rows = [*ODD_ROWS, (1, sentence(1)), (2, sentence(2)), (3, sentence(1))]
