@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from changeflow.llm.arrays import find_sorted, sums_between
 from changeflow.llm.scratch import Scratch
 from changeflow.llm.tasks import Columns, as_lists, encoded, map_chunks
+from changeflow.plans.frames import union_all
 
 # The number of bits in the bitmap: the greatest prime below 2 ** 26.
 _SLOTS = 67_108_859
+# The join takes the terms in so many slices, of which only one has shuffle files at a time.
+_SLICES = 3
 
 TermsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -68,16 +71,17 @@ class TermWeights:
             carry=[carry],
         )
         begun = scratch.save(begun.withColumn("row", F.monotonically_increasing_id()))
+        added = [F.sum(name).alias(name) for name in self.columns]
+        asked = begun.select("row", F.explode("pending").alias("term"))
         # Both sides come straight from a shuffle, so adaptive execution can split a hot term.
-        rest = (
-            begun.select("row", F.explode("pending").alias("term"))
-            .join(self.rare.hint("shuffle_hash"), "term")
-            .groupBy("row")
-            .agg(F.struct(*[F.sum(name).alias(name) for name in self.columns]).alias("rest"))
-        )
-        totals = [f"{name} + zeroifnull(rest.{name}) AS {name}" for name in self.columns]
-        joined = begun.join(rest.hint("shuffle_hash"), "row", "left")
-        return joined.selectExpr(carry, "n_terms", *totals)
+        found = asked.join(self.rare.hint("shuffle_hash"), "term")
+        slices = [
+            scratch.save(found.where(f"pmod(term, {_SLICES}) = {n}").groupBy("row").agg(*added))
+            for n in range(_SLICES)
+        ]
+        parts = union_all([begun.drop("pending"), *slices])
+        known = [F.max(name).alias(name) for name in (carry, "n_terms")]
+        return parts.groupBy("row").agg(*known, *added).drop("row")
 
 
 @dataclass(frozen=True)
