@@ -6,8 +6,8 @@ between the classes, and unless there is evidence to the contrary a word pair is
 last word, and a word like the corpus. Rare expressions thus back off to shared counts and cancel.
 
 ``P(w | v) = direct[v, w] + backoff[v] * continuation[w]``, and its logarithm is the sum of three
-*terms*: one for ``v``, one for ``w``, and what the pair gains over backing off. Spark estimates them
-from all labelled documents into one table, which grows with the corpus and is never cut.
+*terms*: one for ``v``, one for ``w``, and what the pair gains over backing off. Spark estimates
+them from all labelled documents into one table, which grows with the corpus and is never cut.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ def test_sums_are_exact_however_much_is_broadcast(spark, broadcast_terms):
     draw = random.Random(0)
     terms = [0, 63, -1, *(draw.randrange(-(2**63), 2**63) for _ in range(300))]
     weights = {term: draw.randrange(-(2**30), 2**30) for term in terms[:200]}
-    table = spark.createDataFrame([(t, draw.randrange(1, 99), w) for t, w in weights.items()], TABLE)
+    entries = [(term, draw.randrange(1, 99), weight) for term, weight in weights.items()]
+    table = spark.createDataFrame(entries, TABLE)
     lists = [(n % 7 or None, draw.choices(terms, k=n * n)) for n in range(30)] * 2
     docs = frame(spark, [(n, " ".join(map(str, own))) for n, own in lists] + [(1, None)])
 
