@@ -113,7 +113,9 @@ def _sum_frequent(shipped: Broadcast, terms_of: TermsOf, chunk: pa.RecordBatch)
     frequent: _Frequent = shipped.value
     terms, bounds = terms_of(chunk["text"])
     distinct, codes = encoded(terms)
-    places = find_sorted(frequent.terms, distinct)
+    # Searches in ascending order stay within the processor's cache.
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = find_sorted(frequent.terms, distinct[order])
     pending = np.flatnonzero(((places < 0) & frequent.may_be_rare(distinct))[codes])
     return {
         "n_terms": np.diff(bounds),
