@@ -8,12 +8,16 @@ last word, and a word like the corpus. Rare expressions thus back off to shared
 ``P(w | v) = direct[v, w] + backoff[v] * continuation[w]``, and its logarithm is the sum of three
 *terms*: one for ``v``, one for ``w``, and what the pair gains over backing off. Spark estimates
 them from all labelled documents into one table, which grows with the corpus and is never cut.
+
+A pair that is divided like its last word gains exactly as much in one model as in the other. Its
+term cancels in the ratio, so scoring is exact without looking it up, and that is most of the table.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ _CLASSES = ("ordinary", "toxic")
 _DISCOUNT = 0.75
 # The odds, before looking at its counts, that an expression leans to one class.
 _LEANING_ODDS = 0.002
+# A pair is divided unlike its last word only if it more likely leans than not.
+_CREDIBLE_PAIR = 0.5
 # Words are numbered by hash. A term is two numbers: 0 is any word, and 1 the start of a text.
 _WORD_NUMBERS, _START, _RESERVED = 1 << 31, 1, 2
 _TERMS_PER_WORD = 3
@@ -46,13 +52,16 @@ _CALIBRATION_STEP = 0.001
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models' ``terms``, relative to each class's log-probability of an ``unseen`` word.
+    """Both models' ``table`` of terms, relative to their log-probability of an ``unseen`` word.
 
+    ``contrasts`` has the difference between the models for every term in which they differ.
     ``slope`` and ``intercept`` turn the log-likelihood ratio per word into a probability.
     """
 
-    terms: TermWeights
+    table: DataFrame
     unseen: dict[str, float]
+    contrasts: TermWeights
+    broadcast_terms: int
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -70,30 +79,48 @@ class ToxicityModel:
         with Scratch(docs.sparkSession, "toxicity") as scratch:
             examples = _examples(docs, labels, scratch)
             table, unseen = _estimate(examples)
-            model = cls(TermWeights.of(table, broadcast_terms), unseen)
-            return model._calibrated(model._likelihoods(examples, "label", scratch))
+            differing = table.where("toxic <> ordinary").selectExpr(
+                "term", "frequency", "toxic - ordinary AS contrast"
+            )
+            model = cls(table, unseen, TermWeights.of(differing, broadcast_terms), broadcast_terms)
+            return model._calibrated(model._ratios(examples, "label", scratch))
+
+    @cached_property
+    def terms(self) -> TermWeights:
+        """All terms of both models, ready to be looked up."""
+        return TermWeights.of(self.table, self.broadcast_terms)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_words``, both log-likelihoods, and ``score`` from 0 to 1.
+        """Per row: ``doc_id``, ``n_words``, ``log_ratio``, and ``score`` from 0 to 1.
 
-        The score depends on the text alone. A null text, or one without words, is equally likely
-        under both models. Ids are only carried along, so they may be null or repeated.
+        ``log_ratio`` is the toxic log-likelihood less the ordinary one. The score depends on the
+        text alone. A null text, or one without words, is equally likely under both models. Ids are
+        only carried along, so they may be null or repeated. Other columns are ignored.
         """
         with Scratch(docs.sparkSession, "toxicity") as scratch:
-            rated = self._likelihoods(spread(docs).select("doc_id", "text"), "doc_id", scratch)
+            rated = self._ratios(spread(docs).select("doc_id", "text"), "doc_id", scratch)
             margin = self.slope * F.col("ratio") + self.intercept
             scored = rated.withColumn("score", 1 / (1 + F.exp(-margin))).drop("ratio")
             return keep(scored, "toxicity-scores")
 
-    def _likelihoods(self, rows: DataFrame, carry: str, scratch: Scratch) -> DataFrame:
-        n_words = F.expr(f"n_terms div {_TERMS_PER_WORD}")
-        likelihoods = [
-            (F.col(name) * _LOG_UNIT + n_words * self.unseen[name]).alias(f"log_{name}")
-            for name in _CLASSES
-        ]
-        ratio = F.expr(f"(log_toxic - log_ordinary) / (n_words + {_LENGTH_PRIOR})")
-        sums = self.terms.sums(rows, _terms_of, carry, scratch)
-        return sums.select(carry, n_words.alias("n_words"), *likelihoods).withColumn("ratio", ratio)
+    def likelihoods(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``n_words``, ``log_ordinary`` and ``log_toxic``; 0 without words.
+
+        This takes the same rows as ``score``, but costs more, since it needs every term.
+        """
+        with Scratch(docs.sparkSession, "toxicity") as scratch:
+            texts = spread(docs).select("doc_id", "text")
+            sums = self.terms.sums(texts, _terms_of, "doc_id", scratch)
+            logs = [_logarithm(name, self.unseen[name]).alias(f"log_{name}") for name in _CLASSES]
+            return keep(sums.select("doc_id", _n_words(), *logs), "toxicity-likelihoods")
+
+    def _ratios(self, rows: DataFrame, carry: str, scratch: Scratch) -> DataFrame:
+        log_ratio = _logarithm("contrast", self.unseen["toxic"] - self.unseen["ordinary"])
+        return (
+            self.contrasts.sums(rows, _terms_of, carry, scratch)
+            .select(carry, _n_words(), log_ratio.alias("log_ratio"))
+            .withColumn("ratio", F.expr(f"log_ratio / (n_words + {_LENGTH_PRIOR})"))
+        )
 
     def _calibrated(self, rated: DataFrame) -> ToxicityModel:
         """Fit the logistic link to a histogram of the examples' ratios, by Newton's method."""
@@ -112,6 +139,15 @@ class ToxicityModel:
         return replace(self, slope=float(fitted[0]), intercept=float(fitted[1]))
 
 
+def _n_words() -> Column:
+    return F.expr(f"n_terms div {_TERMS_PER_WORD} AS n_words")
+
+
+def _logarithm(term_sum: str, unseen: float) -> Column:
+    """A text's logarithm, from the sum of its terms and that of a word without any."""
+    return F.col(term_sum) * _LOG_UNIT + _n_words() * unseen
+
+
 def _examples(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """``text`` and ``label`` of the labelled documents, but of copies only the least id's."""
     keyed = docs.select("doc_id", *row_key("doc_id", "text"), "text")
@@ -166,34 +202,35 @@ def _estimate(examples: DataFrame) -> tuple[DataFrame, dict[str, float]]:
                 F.expr("sum(total) AS frequency"),
             )
         )
-        n_toxic, n_all = words.agg(F.sum("toxic_contexts"), F.sum("contexts")).first()
+        totals = words.agg(F.sum("toxic_contexts"), F.sum("contexts"), F.count("*"))
+        n_toxic, n_all, n_words = totals.first()
         corpus_share = ((n_toxic or 0) + 1) / ((n_all or 0) + 2)
 
-        def by_class(count: Column, share: str) -> dict[str, Column]:
-            leanings = (1 - F.col(share)) / (1 - corpus_share), F.col(share) / corpus_share
-            return {name: count * leaning for name, leaning in zip(_CLASSES, leanings, strict=True)}
-
         words = words.withColumn(
             "word_share", _toxic_share("toxic_contexts", "contexts", F.lit(corpus_share))
         )
-        continued = by_class(F.col("contexts") + 1, "word_share")
+        continued = _by_class(F.col("contexts") + 1, "word_share", corpus_share)
         # All unseen words together count as one.
         masses = words.agg(*[(F.zeroifnull(F.sum(c)) + 1).alias(n) for n, c in continued.items()])
-        masses = masses.first().asDict()
+        masses, shared_mass = masses.first().asDict(), (n_all or 0) + n_words + 1
 
         given_up = counts.groupBy("previous").agg(
             F.expr(f"sum(if(total > 1, {_DISCOUNT}D, 1D)) AS left_over")
         )
+        pair_share = _toxic_share("toxic", "total", F.col("word_share"), _CREDIBLE_PAIR)
         pairs = scratch.save(
             scratch.join_back(counts.where("total > 1"), given_up, "previous")
             .join(words.hint("shuffle_hash"), "word")
-            .withColumn("pair_share", _toxic_share("toxic", "total", F.col("word_share")))
+            .withColumn("pair_share", pair_share)
             .select("pair", "total", "left_over", "contexts", "word_share", "pair_share")
         )
-        odds = by_class((F.col("total") - _DISCOUNT) / F.col("left_over"), "pair_share")
-        gains = {n: F.log1p(odds[n] * masses[n] / continued[n]) for n in _CLASSES}
+        # A pair's discounted count, on the scale of the shared continuation counts.
+        direct = (F.col("total") - _DISCOUNT) / F.col("left_over") * shared_mass
+        beyond_word = _by_class(direct / (F.col("contexts") + 1), "pair_share", F.col("word_share"))
+        gains = {name: F.log1p(beyond_word[name]) for name in _CLASSES}
+        kept = _by_class(direct, "pair_share", corpus_share)
         contexts = pairs.groupBy(F.expr(f"pair - pair % {_WORD_NUMBERS} AS previous")).agg(
-            F.sum("total").alias("total"), *[F.sum(odds[name]).alias(name) for name in _CLASSES]
+            F.sum("total").alias("total"), *[(F.sum(kept[n]) / masses[n]).alias(n) for n in kept]
         )
         table = union_all(
             [
@@ -210,7 +247,13 @@ def _as_terms(rows: DataFrame, term: str, frequency: str, logs: dict[str, Column
     return rows.select(F.col(term).alias("term"), F.col(frequency).alias("frequency"), *weights)
 
 
-def _toxic_share(toxic_count: str, count: str, usual: Column) -> Column:
+def _by_class(count: Column, share: str, usual: Column | float) -> dict[str, Column]:
+    """A shared count as each class has it. Where the ``share`` is the ``usual`` one, both agree."""
+    leanings = (1 - F.col(share)) / (1 - usual), F.col(share) / usual
+    return {name: count * leaning for name, leaning in zip(_CLASSES, leanings, strict=True)}
+
+
+def _toxic_share(toxic_count: str, count: str, usual: Column, least_credence: float = 0) -> Column:
     """The toxic share of a count: the ``usual`` one, or as far as is credible its own."""
 
     def clipped(share: Column) -> Column:
@@ -220,4 +263,5 @@ def _toxic_share(toxic_count: str, count: str, usual: Column) -> Column:
     own, usual = clipped((toxic + usual) / (total + 1)), clipped(usual)
     evidence = toxic * F.log(own / usual) + (total - toxic) * F.log((1 - own) / (1 - usual))
     log_odds = evidence - F.log1p(total) / 2 + math.log(_LEANING_ODDS)
-    return usual + (own - usual) / (1 + F.exp(-log_odds))
+    credence = 1 / (1 + F.exp(-log_odds))
+    return usual + (own - usual) * F.when(credence >= least_credence, credence).otherwise(0)

@@ -86,7 +86,8 @@ def test_toxic_words_and_word_pairs_are_caught_and_their_parts_are_not(spark, to
 @pytest.mark.parametrize("before", ["", "wet", "grumblewort", VOCABULARY[0], "unheard"])
 def test_both_language_models_are_probability_distributions(spark, toxicity, before):
     words = {*VOCABULARY, "wet", "sock", "grumblewort", "unheard"}
-    scored = toxicity.score(frame(spark, enumerate([before, *[f"{before} {w}" for w in words]])))
+    texts = [before, *[f"{before} {word}" for word in words]]
+    scored = toxicity.likelihoods(frame(spark, enumerate(texts)))
     likelihoods = np.array([(row.log_ordinary, row.log_toxic) for row in sorted(scored.collect())])
     assert np.exp(likelihoods[1:] - likelihoods[0]).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
@@ -96,7 +97,18 @@ def test_toxicity_is_the_same_when_the_model_is_too_large_to_broadcast(
 ):
     joined = ToxicityModel.fit(insulting, odd_labels, broadcast_terms=50)
     assert joined.terms.rare.count() > 1000 and toxicity.terms.rare.isEmpty()
+    assert joined.contrasts.rare.count() > 500 and toxicity.contrasts.rare.isEmpty()
     assert rows_of(joined.score(insulting)) == rows_of(toxicity.score(insulting))
+    assert rows_of(joined.likelihoods(insulting)) == rows_of(toxicity.likelihoods(insulting))
+
+
+def test_the_terms_that_scoring_skips_cancel_exactly(spark, toxicity):
+    texts = [sentence(n, *["wet sock", "grumblewort", "unheard"][: n % 4]) for n in range(280, 320)]
+    docs = frame(spark, enumerate(texts + [text for _, text in ODD_ROWS]))
+    both = toxicity.likelihoods(docs).selectExpr("doc_id", "log_toxic - log_ordinary")
+    ratios = toxicity.score(docs).select("doc_id", "log_ratio")
+    assert dict(ratios.collect()) == pytest.approx(dict(both.collect()), abs=1e-9)
+    assert len(toxicity.contrasts.frequent.value.terms) < toxicity.table.count() / 2
 
 
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
