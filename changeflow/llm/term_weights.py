@@ -70,6 +70,8 @@ class TermWeights:
             f"n_terms BIGINT, {sums}, pending ARRAY<BIGINT>",
             carry=[carry],
         )
+        if not self.frequent.value.rare_slots.any():
+            return begun.drop("pending")
         begun = scratch.save(begun.withColumn("row", F.monotonically_increasing_id()))
         added = [F.sum(name).alias(name) for name in self.columns]
         asked = begun.select("row", F.explode("pending").alias("term"))

@@ -9,8 +9,8 @@ last word, and a word like the corpus. Rare expressions thus back off to shared
 *terms*: one for ``v``, one for ``w``, and what the pair gains over backing off. Spark estimates
 them from all labelled documents into one table, which grows with the corpus and is never cut.
 
-A pair that is divided like its last word gains exactly as much in one model as in the other. Its
-term cancels in the ratio, so scoring is exact without looking it up, and that is most of the table.
+A word or pair that is divided in the usual way has exactly the same term in both models. It cancels
+in the ratio, so scoring is exact without looking it up, and that is most of the table.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ _CLASSES = ("ordinary", "toxic")
 _DISCOUNT = 0.75
 # The odds, before looking at its counts, that an expression leans to one class.
 _LEANING_ODDS = 0.002
-# A pair is divided unlike its last word only if it more likely leans than not.
-_CREDIBLE_PAIR = 0.5
+# How likely a leaning has to be, given the counts, to have any effect. Pairs need far more: there
+# are many of them, and the near copies of one text repeat its pairs but give no word a new context.
+_CREDIBLE_WORD, _CREDIBLE_PAIR = 0.02, 0.99
 # Words are numbered by hash. A term is two numbers: 0 is any word, and 1 the start of a text.
 _WORD_NUMBERS, _START, _RESERVED = 1 << 31, 1, 2
 _TERMS_PER_WORD = 3
@@ -206,9 +207,8 @@ def _estimate(examples: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         n_toxic, n_all, n_words = totals.first()
         corpus_share = ((n_toxic or 0) + 1) / ((n_all or 0) + 2)
 
-        words = words.withColumn(
-            "word_share", _toxic_share("toxic_contexts", "contexts", F.lit(corpus_share))
-        )
+        word_share = _toxic_share("toxic_contexts", "contexts", F.lit(corpus_share), _CREDIBLE_WORD)
+        words = words.withColumn("word_share", word_share)
         continued = _by_class(F.col("contexts") + 1, "word_share", corpus_share)
         # All unseen words together count as one.
         masses = words.agg(*[(F.zeroifnull(F.sum(c)) + 1).alias(n) for n, c in continued.items()])
@@ -253,7 +253,7 @@ def _by_class(count: Column, share: str, usual: Column | float) -> dict[str, Col
     return {name: count * leaning for name, leaning in zip(_CLASSES, leanings, strict=True)}
 
 
-def _toxic_share(toxic_count: str, count: str, usual: Column, least_credence: float = 0) -> Column:
+def _toxic_share(toxic_count: str, count: str, usual: Column, least_credence: float) -> Column:
     """The toxic share of a count: the ``usual`` one, or as far as is credible its own."""
 
     def clipped(share: Column) -> Column:

@@ -13,6 +13,7 @@ from tests.llm.corpora import frame, prose, rows_of
 
 LABELS = "doc_id BIGINT, label INT"
 VOCABULARY = prose(300, 0).split()
+RARE_PASSAGE = prose(300, 7)
 ODD_ROWS = [(None, "no id"), (900, None), (900, ""), *[(901, " \n")] * 2, (902, "字" * 300_000)]
 BRIEF = Training(steps=2_000)
 
@@ -50,6 +51,7 @@ def insulting(spark):
         (n, sentence(n, *insults[n // 2 % 2]) if n % 2 else sentence(n, "wet", "sock"))
         for n in range(300)
     ]
+    rows[:4] = [(n, f"{text} {RARE_PASSAGE}") for n, text in rows[:4]]
     return frame(spark, rows + ODD_ROWS)
 
 
@@ -85,7 +87,7 @@ def test_toxic_words_and_word_pairs_are_caught_and_their_parts_are_not(spark, to
 
 @pytest.mark.parametrize("before", ["", "wet", "grumblewort", VOCABULARY[0], "unheard"])
 def test_both_language_models_are_probability_distributions(spark, toxicity, before):
-    words = {*VOCABULARY, "wet", "sock", "grumblewort", "unheard"}
+    words = {*VOCABULARY, *RARE_PASSAGE.split(), "wet", "sock", "grumblewort", "unheard"}
     texts = [before, *[f"{before} {word}" for word in words]]
     scored = toxicity.likelihoods(frame(spark, enumerate(texts)))
     likelihoods = np.array([(row.log_ordinary, row.log_toxic) for row in sorted(scored.collect())])
